@@ -20,7 +20,7 @@ def net_flow(inflow: Column, redemptions: Column) -> Column:
 
 def percent_of(part: Column, whole: Column, result: DecimalType) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is zero."""
-    return rounded_ratio(part * 100, whole, result)
+    return rounded_ratio(part, whole, result, times=100)
 
 
 def return_pct(quote: Column, earlier: Column) -> Column:

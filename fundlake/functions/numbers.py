@@ -12,9 +12,13 @@ from pyspark.sql.types import DataType, DecimalType
 STAGING_NUMBER = DecimalType(30, 12)
 
 _MANTISSA = r"^ *+[+-]?+(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)"
-_PLAIN_NUMBER = _MANTISSA + r" *+\z"
-_ANY_NUMBER = _MANTISSA + r"(?:[eE]([+-]?+[0-9]++))?+ *+\z"
-_ZERO_MANTISSA = "^[^1-9eE]*+[eE]"
+_ANY_NUMBER = _MANTISSA + r"(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Spark writes a number out in full to round it, which takes minutes for a nine-digit exponent.
+_EXPANDABLE_NUMBER = _MANTISSA + r"(?:[eE][+-]?+0*[0-9]{1,5})? *+\z"
+_ZERO_WHATEVER_THE_EXPONENT = "^[^1-9eE]*+[eE]|[eE]-0*+[0-9]{6}"
+
+# Far more than the relative error of a few operations on doubles.
+_DOUBLE_ERROR = 1e-14
 
 
 def is_number(text: Column) -> Column:
@@ -22,23 +26,15 @@ def is_number(text: Column) -> Column:
     return text.rlike(_ANY_NUMBER)
 
 
-def try_number(text: Column) -> Column:
-    """The value of ``text`` to 12 places; null unless it is a number of magnitude below 1e18."""
-    value = F.replace(text, F.lit(","), F.lit(".")).try_cast(STAGING_NUMBER)
-    exponent = F.regexp_extract(text, _ANY_NUMBER, 1).try_cast("double")
-    # Exponents beyond the reach of the digits are settled without expanding the number.
-    reach = F.length(text) + STAGING_NUMBER.precision
-    return (
-        F.when(text.rlike(_PLAIN_NUMBER), value)
-        .when(exponent.isNull(), None)
-        .when(text.rlike(_ZERO_MANTISSA) | (exponent < -reach), 0)
-        .when(exponent <= reach, value)
-    )
+def parse_number(text: Column) -> Column:
+    """The value of ``text`` to 12 places; zero if it is missing, unreadable or 1e18 and beyond."""
+    return F.coalesce(_expand(text), F.lit(0))
 
 
-def parse_number(text: Column) -> Column:
-    """Like :func:`try_number`, but missing, unreadable and oversized values count as zero."""
-    return F.coalesce(try_number(text), F.lit(0))
+def try_number(text: Column) -> Column:
+    """Like :func:`parse_number`, but null wherever zero would not be the true value."""
+    vanishes = is_number(text) & text.rlike(_ZERO_WHATEVER_THE_EXPONENT)
+    return F.coalesce(_expand(text), F.when(vanishes, 0))
 
 
 def round_decimal(value: Column, places: int) -> Column:
@@ -51,17 +47,20 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, result: DecimalType) -> Column:
-    """The exact quotient of two decimals, rounded half away from zero; null if it has none.
+def rounded_ratio(
+    numerator: Column, denominator: Column, result: DecimalType, times: int = 1
+) -> Column:
+    """``times`` the exact quotient of two decimals, rounded half away from zero; null if none.
 
-    Spark rounds a decimal quotient itself, and rounding that again can tip a near-tie the wrong
-    way. Here the quotient is cut off one place past the result instead, which cannot.
+    Decimal division is slow, so the quotient is first taken in doubles. That settles the last
+    place unless it is a near-tie or very large, and only those rows are divided exactly.
     """
-    places = result.scale + 1
-    scaled = numerator * F.lit(Decimal(10**places))
-    whole = safe_divide(scaled - F.try_mod(scaled, denominator), denominator)
-    cut_off = whole.cast(DecimalType(30, 0)) * F.lit(Decimal(1).scaleb(-places))
-    return round_decimal(cut_off, result.scale).cast(result)
+    quotient = safe_divide(numerator.cast("double"), denominator.cast("double"))
+    units = quotient * float(times * 10**result.scale)
+    nearest = F.rint(units)
+    is_settled = F.abs(units - nearest) + F.abs(units) * _DOUBLE_ERROR < 0.5
+    settled = (nearest.cast("long") * _power_of_ten(-result.scale)).cast(result)
+    return F.when(is_settled, settled).otherwise(_exact_ratio(numerator, denominator, result, times))
 
 
 def total(value: Column | str, result: DataType | str) -> Column:
@@ -72,3 +71,21 @@ def total(value: Column | str, result: DataType | str) -> Column:
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the values differ. Unlike a variance, it has no rounding noise."""
     return F.min(value) < F.max(value)
+
+
+def _expand(text: Column) -> Column:
+    with_point = F.replace(text, F.lit(","), F.lit("."))
+    return F.when(text.rlike(_EXPANDABLE_NUMBER), with_point).try_cast(STAGING_NUMBER)
+
+
+def _exact_ratio(numerator: Column, denominator: Column, result: DecimalType, times: int) -> Column:
+    """Spark rounds a decimal quotient itself, and rounding that again can tip a near-tie the wrong
+    way. Here the quotient is cut off one place past the result instead, which cannot."""
+    places = result.scale + 1
+    scaled = numerator * F.lit(Decimal(times * 10**places))
+    whole = safe_divide(scaled - F.try_mod(scaled, denominator), denominator)
+    return (whole.cast(DecimalType(30, 0)) * _power_of_ten(-places)).cast(result)
+
+
+def _power_of_ten(exponent: int) -> Column:
+    return F.lit(Decimal(1).scaleb(exponent))
