@@ -49,8 +49,10 @@ def betas(facts: DataFrame, funds: DataFrame) -> DataFrame:
     """Beta, alpha and correlation of each fund's returns against the plain mean of its class."""
     classed = with_class(plausible_returns(daily_quotes(facts)), funds)
     returns = materialize(classed.select(FUND, CLASS, DAY, RETURN), "returns")
-    means = returns.groupBy(CLASS, DAY).agg(F.avg(RETURN).alias("benchmark"), F.count("*").alias("n"))
-    benchmarks = materialize(means.where(F.col("n") >= MIN_BENCHMARK_FUNDS), "benchmarks")
+    means = returns.groupBy(CLASS, DAY).agg(
+        F.avg(RETURN).alias("benchmark"), F.count("*").alias("n_funds")
+    )
+    benchmarks = materialize(means.where(F.col("n_funds") >= MIN_BENCHMARK_FUNDS), "benchmarks")
 
     covariance = F.covar_pop(RETURN, "benchmark")
     beta = F.when(varies("benchmark"), F.try_divide(covariance, F.var_pop("benchmark")))

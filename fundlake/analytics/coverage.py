@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.analytics.history import by_date, daily_reports, to_date
@@ -19,8 +19,9 @@ def filled_positions(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     weekdays = calendar.select("full_date").where(is_weekday("full_date"))
     first, last = weekdays.agg(F.min("full_date"), F.max("full_date")).first()
 
-    def last_known(value: str, where_known: str):
-        return F.last(F.when(F.col(where_known) != 0, F.col(value)), ignorenulls=True).over(to_date())
+    def last_known(value: str, measure: str) -> Column:
+        known = F.when(F.col(measure) != 0, F.col(value))
+        return F.last(known, ignorenulls=True).over(to_date())
 
     carried = daily_reports(facts, QUOTE, NET_ASSETS).select(
         FUND,
@@ -46,25 +47,26 @@ def reporting_gaps(facts: DataFrame) -> DataFrame:
     is still silent.
     """
     reports = facts.where(is_weekday(DAY)).select(FUND, DAY)
+    # One row per distinct date: the calendar bounds this list, not the number of facts.
     days = sorted(row[DAY] for row in reports.select(DAY).distinct().collect())
-    # One row per distinct date: the calendar bounds it, not the number of facts.
-    business_days = F.broadcast(
-        local_frame(
-            facts.sparkSession,
-            zip(days, range(len(days)), [None, *days], [*days[1:], None]),
-            f"{DAY} date, nth long, day_before date, first_missing date",
-        )
+    business_days = local_frame(
+        facts.sparkSession,
+        zip(days, range(len(days)), [None, *days], [*days[1:], None]),
+        f"{DAY} date, nth long, day_before date, day_after date",
     )
-    following = {name: F.lead(name).over(by_date()) for name in (DAY, "nth", "day_before")}
+
+    def at_next_report(name: str, otherwise: object = None) -> Column:
+        return F.coalesce(F.lead(name).over(by_date()), F.lit(otherwise))
+
     gaps = (
         reports.distinct()
-        .join(business_days, DAY)
+        .join(F.broadcast(business_days), DAY)
         .select(
             FUND,
-            "first_missing",
-            F.coalesce(following["day_before"], F.lit(max(days, default=None))).alias("last_missing"),
-            (F.coalesce(following["nth"], F.lit(len(days))) - F.col("nth") - 1).alias("n_days"),
-            following[DAY].alias("resumed_on"),
+            F.col("day_after").alias("first_missing"),
+            at_next_report("day_before", max(days, default=None)).alias("last_missing"),
+            (at_next_report("nth", len(days)) - F.col("nth") - 1).alias("n_days"),
+            at_next_report(DAY).alias("resumed_on"),
         )
     )
     return gaps.where(F.col("n_days") > 0)

@@ -31,7 +31,8 @@ def calendar_rollup(facts: DataFrame, funds: DataFrame, calendar: DataFrame) ->
     Period columns that a ``grain`` does not use are 0. Dates outside the calendar are left out.
     """
     periods = ["year", "quarter", "month"]
-    days = keep_first(calendar, ["full_date"], ["date_id"]).select(F.col("full_date").alias(DAY), *periods)
+    dated = calendar.select("date_id", "full_date", *periods)
+    days = keep_first(dated, ["full_date"], ["date_id"]).withColumnRenamed("full_date", DAY)
     fund_months = (
         daily_reports(facts, *FLOW_TOTALS.values())
         .join(days, DAY)
@@ -49,7 +50,8 @@ def calendar_rollup(facts: DataFrame, funds: DataFrame, calendar: DataFrame) ->
         )
     )
     grain = F.lit(["month", "quarter", "year", "all"])[F.col("unused")].alias("grain")
-    return rolled.select(CLASS, grain, *periods, "n_reports", "n_funds", *FLOW_TOTALS).na.fill(0, periods)
+    counts = ["n_reports", "n_funds", *FLOW_TOTALS]
+    return rolled.select(CLASS, grain, *periods, *counts).na.fill(0, periods)
 
 
 def calendar_day_average(facts: DataFrame, n_days: int = 7) -> DataFrame:
@@ -61,7 +63,8 @@ def calendar_day_average(facts: DataFrame, n_days: int = 7) -> DataFrame:
         F.count(NET_FLOW).over(period).alias("n_flows"),
         F.sum(NET_FLOW).over(period).alias("flow_sum"),
     )
-    return summed.withColumn("flow_average", rounded_ratio(F.col("flow_sum"), F.col("n_flows"), MONEY))
+    average = rounded_ratio(F.col("flow_sum"), F.col("n_flows"), MONEY)
+    return summed.withColumn("flow_average", average)
 
 
 def redemption_streaks(facts: DataFrame, min_reports: int = 5) -> DataFrame:

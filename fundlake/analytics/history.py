@@ -7,7 +7,7 @@ bounded however large or skewed the fact table is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundlake.operators.dedup import keep_last
@@ -33,6 +33,19 @@ def to_date() -> WindowSpec:
     return by_date().rowsBetween(Window.unboundedPreceding, 0)
 
 
+def before_date() -> WindowSpec:
+    """A fund's daily rows before the current one."""
+    return by_date().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def months_away(name: str, offset: int) -> Column:
+    """Over rows per fund and ``month_start``: a value of the month before (-1) or after (1)."""
+    by_month = whole_fund().orderBy("month_start")
+    neighbour = F.lead("month_start", offset).over(by_month)
+    is_adjacent = neighbour == F.add_months("month_start", offset)
+    return F.when(is_adjacent, F.lead(name, offset).over(by_month))
+
+
 def daily_reports(facts: DataFrame, *measures: str) -> DataFrame:
     """Some ``measures`` of the last loaded report of each fund and date."""
     narrow = facts.select(FUND, DAY, REPORT_ID, *measures)

@@ -1,30 +1,17 @@
-"""Fund managers: what follows when they change, how they are tied together, and their spellings."""
+"""Fund managers: what follows when they change, and how they are tied together."""
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.analytics.history import daily_reports
 from fundlake.operators.components import connected_components
-from fundlake.operators.dedup import keep_first
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.series import over_series, previous_value
 from fundlake.schemas import DAY, FUND, MANAGER, NET_FLOW, NOT_INFORMED, VERSION_ID
 from fundlake.session import materialize
 
-# Brazilian legal forms, as they end a company name once punctuation is gone.
-LEGAL_FORMS = ("LTDA", "LIMITADA", "SA", "S A", "EIRELI", "ME", "EPP")
-# In shorter names, one letter more or less is likelier another name than a typo.
-MIN_TYPO_LENGTH = 10
-
-_UNACCENTED = {
-    letter: unicodedata.normalize("NFD", letter)[0]
-    for letter in map(chr, range(ord("À"), ord("Ý") + 1))
-}
-
 
 def flows_around_changes(facts: DataFrame, funds: DataFrame, n_days: int = 30) -> DataFrame:
     """Reports and net flow in the ``n_days`` before and from each change of a fund's manager."""
@@ -36,10 +23,15 @@ def flows_around_changes(facts: DataFrame, funds: DataFrame, n_days: int = 30) -
         lambda rows, series: previous_value(rows, series, MANAGER, "old_gestor"),
     ).withColumnRenamed(MANAGER, "new_gestor")
     old, new = F.col("old_gestor"), F.col("new_gestor")
-    changes = materialize(paired.where((old != new) & _is_named(old) & _is_named(new)), "changes")
-
-    moments = changes.select(FUND, "change_date").distinct()
-    offset = F.datediff(DAY, "change_date")
+    changes = materialize(paired.where((old != new) & is_named(old) & is_named(new)), "changes")
+
+    offset = F.col("offset")
+    nearby_days = (
+        changes.select(FUND, "change_date")
+        .distinct()
+        .withColumn("offset", F.explode(F.sequence(F.lit(-n_days), F.lit(n_days - 1))))
+        .withColumn(DAY, F.date_add("change_date", offset))
+    )
     sides = {"before": offset < 0, "after": offset >= 0}
     measures = {
         name: measure
@@ -51,8 +43,7 @@ def flows_around_changes(facts: DataFrame, funds: DataFrame, n_days: int = 30) -
     }
     around = (
         daily_reports(facts.join(changes, FUND, "left_semi"), NET_FLOW)
-        .join(moments, FUND)
-        .where(offset.between(-n_days, n_days - 1))
+        .join(nearby_days, [FUND, DAY])
         .groupBy(FUND, "change_date")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
@@ -65,7 +56,7 @@ def flows_around_changes(facts: DataFrame, funds: DataFrame, n_days: int = 30) -
 
 def manager_groups(funds: DataFrame) -> DataFrame:
     """Each manager's group: all who are linked to it through funds that passed between them."""
-    mandates = funds.where(_is_named(F.col(MANAGER))).select(FUND, MANAGER)
+    mandates = funds.where(is_named(F.col(MANAGER))).select(FUND, MANAGER)
     # Linking every manager of a fund to one of them connects the same groups as linking all pairs.
     anchors = mandates.groupBy(FUND).agg(F.min(MANAGER).alias("anchor"))
     roots = connected_components(lookup_join(mandates, anchors, [FUND]).select(MANAGER, "anchor"))
@@ -85,84 +76,6 @@ def manager_groups(funds: DataFrame) -> DataFrame:
     return lookup_join(managers, groups, ["group_name"]).select(MANAGER, *groups.columns)
 
 
-def resolve_spellings(mentions: DataFrame) -> DataFrame:
-    """Give each spelling of a manager among ``mentions`` (fund and manager) its ``manager_name``.
-
-    Spellings are equal if they differ only in case, accents, punctuation, spacing or legal form. A
-    name is a typo of a more widely used one if it is that name with one letter dropped, added or
-    moved, or with one letter changed and filed for one of the same funds. ``match`` says how a
-    spelling was placed: 'preferred' for the one with the most funds, 'format' or 'typo'.
-    """
-    named = mentions.where(_is_named(F.col(MANAGER))).select(FUND, MANAGER).distinct()
-    mandates = materialize(named.withColumn("plain", plain_name(F.col(MANAGER))), "mandates")
-    roots = connected_components(_typo_links(mandates)).withColumnRenamed("node", "plain")
-    spellings = (
-        mandates.groupBy(MANAGER, "plain")
-        .agg(F.count("*").alias("n_funds"))
-        .join(roots, "plain", "left")
-        .withColumn("root", F.coalesce("root", "plain"))
-    )
-    preference = F.struct(-F.col("n_funds"), -F.length("plain"), -F.octet_length(F.trim(MANAGER)), MANAGER)
-    identities = spellings.groupBy("root").agg(
-        F.min_by(MANAGER, preference).alias("manager_name"),
-        F.min_by("plain", preference).alias("preferred_plain"),
-        F.count("*").alias("n_spellings"),
-    )
-    match = (
-        F.when(F.col(MANAGER) == F.col("manager_name"), "preferred")
-        .when(F.col("plain") == F.col("preferred_plain"), "format")
-        .otherwise("typo")
-    )
-    return lookup_join(spellings, identities, ["root"]).select(
-        MANAGER, "manager_name", match.alias("match"), "n_funds", "n_spellings"
-    )
-
-
-def plain_name(name: Column) -> Column:
-    """A company name in upper-case words, without accents, punctuation and legal form."""
-    letters = F.translate(F.upper(name), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    words = F.trim(F.regexp_replace(F.regexp_replace(letters, r"\p{M}", ""), r"[^\p{L}0-9]+", " "))
-    return F.regexp_replace(words, f"( ({'|'.join(LEGAL_FORMS)}))+$", "")
-
-
-def _typo_links(mandates: DataFrame) -> DataFrame:
-    """Link each plain name to the most widely used name that it could be a typo of.
-
-    Similar names meet under a shared key: the name with one letter left out. Each key only offers
-    its most used name, so there are no pairs to enumerate, and each name takes one link, so a typo
-    that resembles two managers does not merge them.
-    """
-    plain, gap = F.col("plain"), F.col("gap")
-    usage = mandates.groupBy("plain").agg(F.count_distinct(FUND).alias("n_funds"))
-    shortened = F.when(gap == 0, plain).otherwise(F.overlay(plain, F.lit(""), gap, 1))
-    keyed = (
-        usage.where(F.length(plain) >= MIN_TYPO_LENGTH)
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(plain))))
-        .where((gap == 0) | ~F.substr(plain, gap, F.lit(1)).rlike("[0-9]"))
-        .select(
-            "plain",
-            "gap",
-            shortened.alias("key"),
-            F.struct(-F.col("n_funds"), -F.length(plain), plain).alias("rank"),
-        )
-    )
-    leaders = keep_first(keyed, ["key"], ["rank", "gap"]).toDF("leader", "its_gap", "key", "its_rank")
-    options = lookup_join(keyed, leaders, ["key"]).where(plain != F.col("leader"))
-    chosen = materialize(
-        options.groupBy("plain").agg(
-            F.min_by("leader", "its_rank").alias("leader"),
-            F.min_by(gap == F.col("its_gap"), F.struct("its_rank", "gap")).alias("letter_changed"),
-        ),
-        "typos",
-    )
-    same_fund = (
-        chosen.where("letter_changed")
-        .join(mandates.select("plain", FUND), "plain")
-        .join(mandates.select(plain.alias("leader"), FUND), ["leader", FUND], "left_semi")
-    )
-    trusted = chosen.where(~F.col("letter_changed"))
-    return trusted.select("plain", "leader").union(same_fund.select("plain", "leader"))
-
-
-def _is_named(manager: Column) -> Column:
+def is_named(manager: Column) -> Column:
+    """Whether a manager is given at all."""
     return manager != NOT_INFORMED

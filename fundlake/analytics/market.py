@@ -52,7 +52,7 @@ def administrator_shares(facts: DataFrame, funds: DataFrame) -> DataFrame:
         "administered",
     )
     markets = held.groupBy("month_start").agg(F.sum("net_assets").alias("market"))
-    placed = rank_descending(held, "month_start", "net_assets", "place")
+    placed = rank_descending(held, ["month_start"], "net_assets", "place")
     return lookup_join(placed, markets, ["month_start"]).select(
         *held.columns,
         percent_of(F.col("net_assets"), F.col("market"), DecimalType(7, 4)).alias("share_pct"),

@@ -19,14 +19,17 @@ _PRECISION = 1e-13
 
 
 def money_weighted_growth(facts: DataFrame) -> DataFrame:
-    """Per fund, the factor by which its opening assets and later flows grew into its closing assets.
+    """Per fund, the factor by which opening assets and later flows grew into the closing assets.
 
     Each flow grows for the share of the period that was left when it came. ``growth`` is the
     smallest such factor, or null unless 0.01 falls short and 100 overshoots.
     """
     funded = F.when(F.col(NET_ASSETS) > 0, F.col(DAY))
     spans = daily_reports(facts, NET_ASSETS, NET_FLOW).withColumns(
-        {"start_date": F.min(funded).over(whole_fund()), "end_date": F.max(funded).over(whole_fund())}
+        {
+            "start_date": F.min(funded).over(whole_fund()),
+            "end_date": F.max(funded).over(whole_fund()),
+        }
     )
     day, start, end = F.col(DAY), F.col("start_date"), F.col("end_date")
     # The opening assets count as a deposit and the closing assets as a withdrawal.
@@ -44,8 +47,8 @@ def money_weighted_growth(facts: DataFrame) -> DataFrame:
         .groupBy(FUND, "start_date", "end_date")
         .agg(F.sort_array(F.collect_list(payment)).alias("payments"))
     )
-    solve = F.pandas_udf(_balancing_growth, "double")
-    return payments.withColumn("growth", solve("payments.amount", "payments.weight")).drop("payments")
+    growth = F.pandas_udf(_balancing_growth, "double")("payments.amount", "payments.weight")
+    return payments.select(FUND, "start_date", "end_date", growth.alias("growth"))
 
 
 def _balancing_growth(amounts: pd.Series, weights: pd.Series) -> pd.Series:
@@ -61,7 +64,8 @@ def _balancing_growth(amounts: pd.Series, weights: pd.Series) -> pd.Series:
     def per_fund(terms: np.ndarray) -> np.ndarray:
         return np.bincount(fund, terms, len(amounts))
 
-    solvable = (per_fund(amount * MIN_GROWTH**weight) < 0) & (per_fund(amount * MAX_GROWTH**weight) > 0)
+    at_least, at_most = (per_fund(amount * x**weight) for x in (MIN_GROWTH, MAX_GROWTH))
+    solvable = (at_least < 0) & (at_most > 0)
     t = np.full(len(amounts), math.log(MIN_GROWTH))
     reach, active = np.ones(len(amounts)), solvable
     while active.any():

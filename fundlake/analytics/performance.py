@@ -7,7 +7,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.analytics.history import by_date, current_funds, daily_quotes, to_date, whole_fund
+from fundlake.analytics.history import (
+    by_date,
+    current_funds,
+    daily_quotes,
+    months_away,
+    to_date,
+    whole_fund,
+)
 from fundlake.functions.dates import month_start
 from fundlake.functions.finance import FALL_PCT, drawdown_pct, return_pct
 from fundlake.schemas import DAY, FUND, HOLDERS, NAME, NET_ASSETS, PRICE, QUOTE
@@ -28,12 +35,10 @@ def monthly_returns(facts: DataFrame) -> DataFrame:
             F.min_by(QUOTE, DAY).alias("open_quote"),
         )
     )
-    by_month = whole_fund().orderBy("month_start")
-    follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     based = months.withColumns(
         {
-            "last_close": F.when(follows_on, F.lag("close_quote").over(by_month)),
-            "first_quote": F.first("open_quote").over(by_month),
+            "last_close": months_away("close_quote", -1),
+            "first_quote": F.first("open_quote").over(whole_fund().orderBy("month_start")),
         }
     )
     close = F.col("close_quote")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from fundlake.analytics.history import (
     RETURN,
     TRADING_DAYS,
+    before_date,
     by_date,
     daily_quotes,
     plausible_returns,
     returns_of,
-    to_date,
     whole_fund,
 )
 from fundlake.functions.numbers import varies
@@ -56,12 +56,11 @@ def _with_weighted_variance(numbered: DataFrame) -> DataFrame:
     step = (F.col("nth") - 1) % _DECAY_BLOCK
     block = F.col("nth") - step
     square = F.col(RETURN) ** 2 * F.when(F.col("nth") == 1, 1.0).otherwise(1 - DECAY)
-    in_block = Window.partitionBy(FUND, block).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(FUND, block).orderBy(DAY)
     decay = F.pow(F.lit(DECAY), step)
     summed = numbered.withColumn("own", F.sum(square / decay).over(in_block) * decay)
     block_end = F.when(step == _DECAY_BLOCK - 1, F.col("own"))
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.zeroifnull(F.last(block_end, ignorenulls=True).over(earlier))
+    carried = F.zeroifnull(F.last(block_end, ignorenulls=True).over(before_date()))
     return summed.withColumn("variance", F.col("own") + carried * decay * DECAY)
 
 

@@ -29,12 +29,13 @@ def correlated_siblings(facts: DataFrame, funds: DataFrame, threshold: float = 0
     """All pairs of funds of one manager whose returns correlate over at least 60 shared dates.
 
     The result is exact. Each pair has its own shared dates, which no index can anticipate, so the
-    correlations come from matrix products over tiles of a manager's funds. Only matches become rows.
+    correlations come from matrix products over tiles of a manager's funds, spread over the cluster.
+    Only matches become rows.
     """
 
     def correlate(table: pa.Table, split: int) -> pa.Table:
-        matrix = ReturnMatrix.of(table)
-        n_days, correlation = _shared_date_correlations(matrix, slice(split or None), slice(split, None))
+        sides = slice(split or None), slice(split, None)
+        n_days, correlation = _shared_date_correlations(ReturnMatrix.of(table), *sides)
         row, column = _matches((correlation >= threshold) & (n_days >= MIN_VECTOR_DAYS), split)
         return pa.table(
             {
@@ -55,8 +56,9 @@ def twin_funds(facts: DataFrame, threshold: float = 0.95, miss_rate: float = 0.0
     """Pairs of funds anywhere in the market whose return vectors have a cosine of ``threshold``.
 
     Random hyperplanes sort the funds into buckets several times over, and only funds that share a
-    bucket are compared. Buckets multiply with the market. Every similarity returned is the true one;
-    a pair right at the threshold is missed with a chance of ``miss_rate``, closer pairs less often.
+    bucket are compared. Buckets multiply with the market. Every similarity returned is the true
+    one. A pair right at the threshold is missed with a chance of ``miss_rate``, closer pairs less
+    often.
     """
     histories = materialize(return_histories(facts), "histories")
     bits = max(MIN_BITS, (histories.count() // FUNDS_PER_BUCKET).bit_length())
@@ -81,7 +83,9 @@ def twin_funds(facts: DataFrame, threshold: float = 0.95, miss_rate: float = 0.0
         return pa.table({**_pair_names(table, row, column + split), "similarity": found})
 
     hashed = histories.mapInArrow(add_buckets, f"{histories.schema.toDDL()}, buckets array<long>")
-    banded = materialize(hashed, "buckets").select("*", F.posexplode("buckets").alias("band", "bucket"))
+    banded = materialize(hashed, "buckets").select(
+        "*", F.posexplode("buckets").alias("band", "bucket")
+    )
     schema = "fund_a string, fund_b string, similarity double"
     return compare_in_tiles(banded, ["band", "bucket"], FUND, match, schema)
 

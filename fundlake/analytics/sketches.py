@@ -32,7 +32,7 @@ def daily_fund_sketches(facts: DataFrame) -> DataFrame:
 
 
 def reporting_funds(sketches: DataFrame) -> DataFrame:
-    """Rows and estimated distinct funds per day, month, quarter and overall, from daily sketches."""
+    """Rows and estimated funds per day, month, quarter and overall, from the daily sketches."""
     starts = {
         "day": F.col(DAY),
         "month": month_start(DAY),
@@ -70,7 +70,8 @@ def heavy_keys(raw_daily: DataFrame, share: float = 0.01) -> DataFrame:
     if share < 14 / TRACKED_KEYS:
         raise ValueError(f"{TRACKED_KEYS} counters cannot tell a share of {share} from half of it")
     keys = raw_daily.select(
-        clean_key(F.col(FUND)).alias(FUND), F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("group")
+        clean_key(F.col(FUND)).alias(FUND),
+        F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("group")
     )
     sketches = (
         keys.where(F.col(FUND).isNotNull())

@@ -30,7 +30,8 @@ from fundlake.schemas import (
     QUOTE,
     ROW_ID,
 )
-from fundlake.sources.delimited import SEPARATOR, DelimitedFiles
+from fundlake.sources.delimited import DelimitedFiles
+from fundlake.sources.quoting import SEPARATOR
 
 
 def file_layouts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -38,9 +39,8 @@ def file_layouts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Files that are not named like registries are judged as daily files.
     """
-    registry = registry_files(spark, raw_dir)
-    others = DelimitedFiles(spark, raw_dir, "*.csv").sizes.keys() - registry.sizes.keys()
-    daily = DelimitedFiles(spark, raw_dir, "*.csv", names=others)
+    registry, all_csv = registry_files(spark, raw_dir), DelimitedFiles(spark, raw_dir, "*.csv")
+    daily = all_csv.only(all_csv.sizes.keys() - registry.sizes.keys())
     judged = inspect_files(registry, cleaning.REGISTRY_LAYOUT).unionByName(
         inspect_files(daily, cleaning.DAILY_LAYOUT)
     )
@@ -72,13 +72,14 @@ def stage_volumes(raw_registry: DataFrame, raw_daily: DataFrame) -> DataFrame:
     )
     dated = F.col(DAY).isNotNull()
     reported = (
-        cleaning.parse_daily(raw_daily)
+        cleaning.identify_daily(raw_daily)
         .groupBy(FILE, FUND, DAY)
         .agg(F.count("*").alias("daily_rows"), F.count(DAY).alias("dated_rows"))
         .select(FUND, "daily_rows", "dated_rows", dated.cast("long").alias("reports"))
     )
     counts = ("registry_rows", "daily_rows", "dated_rows", "reports")
-    per_fund = union_all([registered, reported]).groupBy(FUND).agg(*(F.sum(n).alias(n) for n in counts))
+    sums = [F.sum(name).alias(name) for name in counts]
+    per_fund = union_all([registered, reported]).groupBy(FUND).agg(*sums)
 
     valid = F.col(FUND).isNotNull()
     known = valid & F.col("registry_rows").isNotNull()

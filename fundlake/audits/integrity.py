@@ -35,8 +35,9 @@ def version_faults(funds: DataFrame) -> DataFrame:
         lambda rows, series: previous_value(rows, series, "end", "previous"),
     )
     start, end, previous_end = F.col("valid_from"), F.col("valid_to"), F.col("previous.valid_to")
+    has_previous = F.col("previous").isNotNull()
     faults = {
-        "n_overlaps": F.col("previous").isNotNull() & (previous_end.isNull() | (previous_end > start)),
+        "n_overlaps": has_previous & (previous_end.isNull() | (previous_end > start)),
         "n_gaps": previous_end < start,
         "n_reversed": end < start,
         "n_flag_conflicts": F.col("is_current") == end.isNotNull(),
@@ -51,12 +52,12 @@ def version_faults(funds: DataFrame) -> DataFrame:
 
 def link_faults(facts: DataFrame, funds: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per month: the facts without a proper fund or date, and those beyond one per fund and day."""
-    known_days = calendar.select(F.col("full_date").alias(DAY), F.lit(True).alias("dated")).distinct()
+    known_days = calendar.select(F.col("full_date").alias(DAY), F.lit(True).alias("dated"))
     rows = F.col("rows")
     fund_months = (
         facts.groupBy(FUND, DAY)
         .agg(F.count("*").alias("rows"))
-        .join(known_days, DAY, "left")
+        .join(known_days.distinct(), DAY, "left")
         .groupBy(FUND, month_start(DAY).alias("month_start"))
         .agg(
             F.sum(rows).alias("rows"),

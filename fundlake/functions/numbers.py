@@ -60,7 +60,8 @@ def rounded_ratio(
     nearest = F.rint(units)
     is_settled = F.abs(units - nearest) + F.abs(units) * _DOUBLE_ERROR < 0.5
     settled = (nearest.cast("long") * _power_of_ten(-result.scale)).cast(result)
-    return F.when(is_settled, settled).otherwise(_exact_ratio(numerator, denominator, result, times))
+    exact = _exact_ratio(numerator, denominator, result, times)
+    return F.when(is_settled, settled).otherwise(exact)
 
 
 def total(value: Column | str, result: DataType | str) -> Column:

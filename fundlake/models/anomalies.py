@@ -1,20 +1,19 @@
 """Finding the daily reports that do not look like the others.
 
-Each report is described by a few signals that are free of the fund's size. What is normal is learned
-from the reports themselves: each signal's centre and spread per class, from quantiles that outliers
-cannot move, and how the signals usually vary together.
+Each report is described by a few signals that are free of the fund's size. What is normal is
+learned from the reports themselves: each signal's centre and spread per class, from quantiles that
+outliers cannot move, and how the signals usually vary together.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.analytics.history import by_date, daily_reports, with_class
+from fundlake.analytics.history import before_date, by_date, daily_reports, with_class
 from fundlake.models.training import clip
+from fundlake.operators.columns import union_all
 from fundlake.operators.ordering import rank_descending
 from fundlake.schemas import (
     CLASS,
@@ -42,18 +41,21 @@ MIN_SPREADS = {
     "flow_mismatch": 0.001,
     "missing_measures": 0.1,
 }
+SIGNALS = tuple(MIN_SPREADS)
 REVIEW_SCORE = 8.0
 
-# A normal distribution has this many standard deviations between its 1% and 99% quantiles.
+_QUANTILES = {"low": 0.01, "centre": 0.5, "high": 0.99}
+# A normal distribution has this many standard deviations between the low and the high quantile.
 _DEVIATIONS_IN_BULK = 4.65
 _ORDINARY_DEVIATIONS = 3.0
+_BINS_PER_LOG_UNIT = 16
 
 
-def unusual_reports(facts: DataFrame, funds: DataFrame, min_score: float = REVIEW_SCORE) -> DataFrame:
-    """The :func:`score_reports` from ``min_score`` up, with ``review_rank`` 1 for the oddest."""
-    scored = score_reports(facts, funds).where(F.col("score") >= min_score)
-    unusual = materialize(scored.withColumn("market", F.lit(0)), "unusual")
-    return rank_descending(unusual, "market", "score", "review_rank").drop("market")
+def rank_for_review(scores: DataFrame, min_score: float = REVIEW_SCORE) -> DataFrame:
+    """Add ``review_rank`` to :func:`score_reports`: 1 for the oddest, null below ``min_score``."""
+    stored, is_unusual = materialize(scores, "scores"), F.col("score") >= min_score
+    ranked = rank_descending(stored.where(is_unusual), [], "score", "review_rank")
+    return union_all([ranked, stored.where(~is_unusual)])
 
 
 def score_reports(facts: DataFrame, funds: DataFrame) -> DataFrame:
@@ -62,60 +64,88 @@ def score_reports(facts: DataFrame, funds: DataFrame) -> DataFrame:
     The score is a Mahalanobis distance: about 2 for an ordinary report.
     """
     signals = materialize(with_class(_signals(facts), funds), "signals")
-    bulk = (F.percentile_approx(name, [0.01, 0.5, 0.99], 1000).alias(f"bulk_{name}") for name in MIN_SPREADS)
 
     def deviation(name: str) -> Column:
-        low, centre, high = (F.col(f"bulk_{name}")[at] for at in range(3))
-        spread = F.greatest((high - low) / _DEVIATIONS_IN_BULK, F.lit(MIN_SPREADS[name]))
-        return F.zeroifnull((F.col(name) - centre) / spread)
-
-    norms = materialize(signals.groupBy(CLASS).agg(*bulk), "norms")
-    deviations = signals.join(norms, CLASS).withColumns({name: deviation(name) for name in MIN_SPREADS})
-    axes = (
-        sum(float(weight) * F.col(name) for weight, name in zip(row, MIN_SPREADS) if weight)
-        for row in _whitening(deviations)
-    )
-    strongest = F.greatest(*(F.struct(F.abs(name), F.lit(name).alias("name")) for name in MIN_SPREADS))
+        norm = F.col(f"norms.{name}")
+        return F.zeroifnull((F.col(name) - norm["centre"]) / norm["spread"])
+
+    normed = signals.join(materialize(_class_norms(signals), "norms"), CLASS)
+    deviations = normed.withColumns({name: deviation(name) for name in SIGNALS})
+    axes = [
+        sum(float(weight) * F.col(name) for weight, name in zip(weights, SIGNALS) if weight)
+        for weights in _whitening(deviations)
+    ]
+    strengths = [F.struct(F.abs(name), F.lit(name).alias("name")) for name in SIGNALS]
     return deviations.select(
         REPORT_ID,
         FUND,
         DAY,
         CLASS,
         F.sqrt(sum(axis**2 for axis in axes)).alias("score"),
-        strongest["name"].alias("main_signal"),
+        F.greatest(*strengths)["name"].alias("main_signal"),
     )
 
 
 def _signals(facts: DataFrame) -> DataFrame:
+    """Each report's signals in units of their least spread; null where they cannot be told."""
     levels = (QUOTE, NET_ASSETS, PORTFOLIO, HOLDERS)
-    known = daily_reports(facts, *MEASURES).withColumns(
-        {name: F.when(F.col(name) > 0, F.col(name).cast("double")) for name in levels}
+    known = (
+        daily_reports(facts, *MEASURES)
+        .withColumns({name: F.col(name).cast("double") for name in MEASURES})
+        .withColumns({name: F.when(F.col(name) > 0, F.col(name)) for name in levels})
     )
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
 
     def growth(name: str) -> Column:
-        return F.col(name) / F.last(name, ignorenulls=True).over(earlier)
+        return F.col(name) / F.last(name, ignorenulls=True).over(before_date())
 
     assets, assets_before = F.col(NET_ASSETS), F.lag(NET_ASSETS).over(by_date())
     size = F.greatest(assets, assets_before)
     expected = assets_before * F.col(QUOTE) / F.lag(QUOTE).over(by_date()) + F.col(NET_FLOW)
     signals = {
         "quote_jump": F.log(growth(QUOTE)),
-        "unexplained_assets": (assets - expected) / F.greatest(size, expected),
+        "unexplained_assets": F.try_divide(assets - expected, F.greatest(size, expected)),
         "large_flow": F.col(NET_FLOW) / size,
         "holders_jump": F.log(growth(HOLDERS)),
         "portfolio_gap": F.log(F.col(PORTFOLIO) / assets),
         "flow_mismatch": (F.col(NET_FLOW) - F.col(INFLOW) + F.col(REDEMPTIONS)) / size,
         "missing_measures": sum(F.col(name).isNull().cast("double") for name in MEASURES),
     }
-    return known.withColumns(signals).select(REPORT_ID, FUND, DAY, *signals)
+    scaled = [(signals[name] / unit).alias(name) for name, unit in MIN_SPREADS.items()]
+    return known.select(REPORT_ID, FUND, DAY, *scaled)
+
+
+def _class_norms(signals: DataFrame) -> DataFrame:
+    """Per class, ``norms``: the ``centre`` and ``spread`` of each signal.
+
+    The quantiles come from histograms whose bins widen with the distance from zero. Counting is
+    far cheaper than a quantile sketch, and does not depend on the order of the rows.
+    """
+    bins = {name: F.rint(F.asinh(name) * _BINS_PER_LOG_UNIT) for name in SIGNALS}
+    binned = signals.withColumns(bins).unpivot(CLASS, list(SIGNALS), "signal", "bin")
+    counts = binned.groupBy(CLASS, "signal", "bin").agg(F.count("bin").alias("n"))
+    histogram = Window.partitionBy(CLASS, "signal")
+    up_to_bin = F.sum("n").over(histogram.orderBy("bin"))
+    shares = counts.withColumn("share", F.try_divide(up_to_bin, F.sum("n").over(histogram)))
+    value = F.sinh(F.col("bin") / _BINS_PER_LOG_UNIT)
+    quantiles = shares.groupBy(CLASS, "signal").agg(
+        *(F.min(F.when(F.col("share") >= at, value)).alias(name) for name, at in _QUANTILES.items())
+    )
+    spread = F.greatest((F.col("high") - F.col("low")) / _DEVIATIONS_IN_BULK, F.lit(1.0))
+    norm = F.struct("centre", spread.alias("spread"))
+    by_signal = [F.max(F.when(F.col("signal") == name, norm)).alias(name) for name in SIGNALS]
+    return quantiles.groupBy(CLASS).agg(F.struct(*by_signal).alias("norms"))
 
 
 def _whitening(deviations: DataFrame) -> np.ndarray:
     """A matrix that turns the signals of ordinary reports into uncorrelated ones."""
-    ordinary = [clip(F.col(name), _ORDINARY_DEVIATIONS).alias(name) for name in MIN_SPREADS]
-    moments = [F.zeroifnull(F.avg(F.col(a) * F.col(b))) for a, b in product(MIN_SPREADS, repeat=2)]
-    covariance = np.reshape(deviations.select(*ordinary).agg(*moments).first(), (len(ordinary), -1))
+    clipped = [clip(F.col(name), _ORDINARY_DEVIATIONS).alias(name) for name in SIGNALS]
+    lower = np.tril_indices(len(SIGNALS))
+    products = [F.col(SIGNALS[row]) * F.col(SIGNALS[column]) for row, column in zip(*lower)]
+    n_rows, *sums = deviations.select(*clipped).agg(F.count("*"), *map(F.sum, products)).first()
+
+    covariance = np.zeros((len(SIGNALS), len(SIGNALS)))
+    if n_rows:
+        covariance[lower] = np.array(sums) / n_rows
     # The signals are in units of their spread already, which may be wider than what they show.
     np.fill_diagonal(covariance, np.maximum(covariance.diagonal(), 1) + 0.01)
     return np.tril(np.linalg.inv(np.linalg.cholesky(covariance)))

@@ -16,7 +16,7 @@ from fundlake.analytics.history import (
     whole_fund,
 )
 from fundlake.functions.numbers import varies
-from fundlake.models.training import feature_vector, in_fixed_order
+from fundlake.models.training import feature_vector, fit_repeatably
 from fundlake.schemas import CLASS, DAY, FUND, FUND_TYPE, NAME, NOT_INFORMED
 from fundlake.session import materialize
 
@@ -50,15 +50,16 @@ def peer_groups(facts: DataFrame, n_groups: int = 6) -> DataFrame:
     standardised = ((F.col(name) - mean) / F.lit(sd) for name, (mean, sd) in zip(traits, scales))
     points = profiles.withColumn("features", feature_vector(standardised))
     k_means = KMeans(k=n_groups, seed=SEED, tol=0.01, predictionCol="peer_group")
-    return k_means.fit(in_fixed_order(points, n_funds, FUND)).transform(points).drop("features")
+    return fit_repeatably(k_means, points, n_funds, FUND).transform(points).drop("features")
 
 
 def predict_classes(facts: DataFrame, funds: DataFrame) -> DataFrame:
     """Propose a class for every current fund that reported on at least 20 dates.
 
-    A class is unknown if it is missing or merely repeats the fund type. The other funds are ``split``
-    into 'train' and 'test', and only the training classes are learned from. A logistic regression
-    weighs the words of the name, the type, the volatility and the class the fund moves most like.
+    A class is unknown if it is missing or merely repeats the fund type. The other funds are
+    ``split`` into 'train' and 'test', and only the training classes are learned from. A logistic
+    regression weighs the words of the name, the type, the volatility and the class that the fund
+    moves most like.
     """
     is_known = (F.col(CLASS) != NOT_INFORMED) & ~F.col(CLASS).eqNullSafe(F.col(FUND_TYPE))
     split = (
@@ -75,22 +76,29 @@ def predict_classes(facts: DataFrame, funds: DataFrame) -> DataFrame:
         .withColumn("taught", F.when(F.col("split") == "train", F.col("known_class"))),
         "funds",
     )
+    # One entry per class, which is less than the model itself holds.
     sizes = dict(described.where(F.col("taught").isNotNull()).groupBy("taught").count().collect())
     classes = F.array(*map(F.lit, sorted(sizes))).cast("array<string>")
     if len(sizes) < 2:
         predicted = described.withColumn("prediction", F.lit(0))
     else:
-        hashing = HashingTF(numFeatures=HASHED_TOKENS, binary=True, inputCol="tokens", outputCol="features")
-        examples = hashing.transform(materialize(_with_tokens(described, facts), "tokens"))
-        taught = examples.where(F.col("taught").isNotNull()).withColumn(
-            "label", F.array_position(classes, F.col("taught")) - 1
-        )
-        regression = LogisticRegression(regParam=0.003, standardization=False, maxIter=30, tol=1e-3)
-        predicted = regression.fit(in_fixed_order(taught, sum(sizes.values()), FUND)).transform(examples)
+        labelled = described.withColumn("label", F.array_position(classes, F.col("taught")) - 1)
+        predicted = _classify(_with_tokens(labelled, facts), n_labelled=sum(sizes.values()))
     proposal = F.get(classes, F.col("prediction").cast("int")).alias("predicted_class")
     return predicted.select(FUND, "split", "known_class", proposal)
 
 
+def _classify(examples: DataFrame, n_labelled: int) -> DataFrame:
+    """Learn from the ``tokens`` of the examples with a ``label``; give all a ``prediction``."""
+    hashing = HashingTF(
+        numFeatures=HASHED_TOKENS, binary=True, inputCol="tokens", outputCol="features"
+    )
+    hashed = hashing.transform(materialize(examples, "tokens"))
+    regression = LogisticRegression(regParam=0.003, standardization=False, maxIter=30, tol=1e-3)
+    labelled = hashed.where(F.col("label").isNotNull())
+    return fit_repeatably(regression, labelled, n_labelled, FUND).transform(hashed)
+
+
 def _with_tokens(described: DataFrame, facts: DataFrame) -> DataFrame:
     """Add ``tokens``: everything the class model may know about a fund, as words."""
     volatility = F.stddev_pop(RETURN).over(whole_fund())
@@ -128,4 +136,5 @@ def _with_tokens(described: DataFrame, facts: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.upper(NAME), F.lit(r"(\p{L}+)")),
         F.array(*(F.concat_ws(":", F.lit(kind), value) for kind, value in marks.items())),
     )
-    return described.join(behaviour, FUND, "left").select(*described.columns, tokens.alias("tokens"))
+    observed = described.join(behaviour, FUND, "left")
+    return observed.select(*described.columns, tokens.alias("tokens"))

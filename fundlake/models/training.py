@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 50_000
+MAX_TASKS = 20_000
 
 
-def in_fixed_order(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
-    """Arrange rows by their unique ``keys`` alone, whatever files or cluster they came from.
+def fit_repeatably(estimator: Estimator, rows: DataFrame, n_rows: int, *keys: str) -> Model:
+    """Fit on rows arranged by their unique ``keys``, whatever files or cluster they came from.
 
     Seeded sampling and floating-point sums both depend on that arrangement.
     """
-    return rows.repartition(1 + n_rows // ROWS_PER_TASK, *keys).sortWithinPartitions(*keys)
+    tasks = min(1 + n_rows // ROWS_PER_TASK, MAX_TASKS)
+    return estimator.fit(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
 
 def feature_vector(features: Iterable[Column]) -> Column:

@@ -14,13 +14,13 @@ from decimal import Decimal
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.analytics.history import daily_reports, whole_fund
 from fundlake.functions.dates import week_start
 from fundlake.functions.numbers import total
-from fundlake.models.training import clip, feature_vector, in_fixed_order
+from fundlake.models.training import clip, feature_vector, fit_repeatably
 from fundlake.schemas import DAY, FUND, MONEY_TOTAL, NET_ASSETS, NET_FLOW
 from fundlake.session import materialize
 
@@ -35,16 +35,17 @@ _TRENDS = ("last_week", "last_day", "week_before", "usual")
 
 def forecast_flows(facts: DataFrame, cut_off: date) -> DataFrame:
     """The cases from ``cut_off`` on, with a ``forecast`` of their net flow by linear regression."""
-    share = clip(F.col("net_flow").cast("double") / F.col("base_assets"), SHARE_LIMIT)
     cases = weekly_cases(facts).withColumns(
-        {"features": feature_vector(map(F.col, _TRENDS)), "label": share}
+        {"features": feature_vector(map(F.col, _TRENDS)), "label": _share_of_assets("net_flow")}
     )
     past = cases.where(F.col("week_start") < cut_off)
     n_cases, n_moving = past.agg(F.count("*"), F.count_if(F.col("label") != 0)).first()
     coming = cases.where(F.col("week_start") >= cut_off)
     if n_moving > 1:
-        regression = LinearRegression(fitIntercept=False, regParam=1e-6, solver="l-bfgs", maxIter=20)
-        coming = regression.fit(in_fixed_order(past, n_cases, FUND, "week_start")).transform(coming)
+        regression = LinearRegression(
+            fitIntercept=False, regParam=1e-6, solver="l-bfgs", maxIter=20
+        )
+        coming = fit_repeatably(regression, past, n_cases, FUND, "week_start").transform(coming)
     else:
         coming = coming.withColumn("prediction", F.lit(0.0))
     return coming.select(*_CASE, (F.col("prediction") * F.col("base_assets")).alias("forecast"))
@@ -62,7 +63,7 @@ def redemption_risk(facts: DataFrame, cut_off: date) -> DataFrame:
     coming = cases.where(F.col("week_start") >= cut_off)
     if 0 < n_heavy < n_cases:
         regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-        coming = regression.fit(in_fixed_order(past, n_cases, FUND, "week_start")).transform(coming)
+        coming = fit_repeatably(regression, past, n_cases, FUND, "week_start").transform(coming)
         risk = vector_to_array(F.col("probability"))[1]
     else:
         risk = F.lit((n_heavy + 1) / (n_cases + 2))
@@ -84,7 +85,7 @@ def weekly_cases(facts: DataFrame) -> DataFrame:
     )
     by_week = whole_fund().orderBy(F.unix_date("week_start"))
 
-    def weeks_ago(n: int, name: str):
+    def weeks_ago(n: int, name: str) -> Column:
         return F.max(name).over(by_week.rangeBetween(-7 * n, -7 * n))
 
     recent, flow = by_week.rangeBetween(-7 * USUAL_WEEKS, -7), F.col("net_flow").cast("double")
@@ -98,5 +99,9 @@ def weekly_cases(facts: DataFrame) -> DataFrame:
     cases = weeks.withColumns(
         {"base_assets": weeks_ago(1, "assets"), "direction": weeks_ago(1, "sign"), **amounts}
     ).where(F.col("base_assets").isNotNull())
-    shares = (clip(F.col(n).cast("double") / F.col("base_assets"), SHARE_LIMIT).alias(n) for n in amounts)
+    shares = [_share_of_assets(name).alias(name) for name in amounts]
     return materialize(cases.select(*_CASE, "direction", *shares), "weekly-cases")
+
+
+def _share_of_assets(amount: str) -> Column:
+    return clip(F.col(amount).cast("double") / F.col("base_assets"), SHARE_LIMIT)

@@ -10,6 +10,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
+
+_FIXED_WIDTH = BooleanType | DateType | NumericType
 
 
 def keep_first(
@@ -34,12 +37,16 @@ def _keep_one(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    pick: Callable[[str, Column], Column],
+    pick: Callable[[Column, Column], Column],
     count_as: str | None,
 ) -> DataFrame:
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    # Picking column by column, not as one struct, keeps numeric rows in a hash aggregate.
-    picks = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(*picks, F.count("*").alias("_copies"))
-    counts = [F.col("_copies").alias(count_as)] if count_as else []
-    return chosen.select(*rows.columns, *counts)
+    values = {column.name: column.dataType for column in rows.schema if column.name not in keys}
+    groups, copies = rows.groupBy(*keys), F.count("*").alias(count_as or "_copies")
+    if len(order) == 1 and all(isinstance(kind, _FIXED_WIDTH) for kind in values.values()):
+        # Picked column by column, such rows stay in a hash aggregate and need no sort.
+        chosen = groups.agg(copies, *(pick(F.col(name), rank).alias(name) for name in values))
+    else:
+        chosen = groups.agg(copies, pick(F.struct(*values), rank).alias("_row"))
+        chosen = chosen.select("*", "_row.*")
+    return chosen.select(*rows.columns, *([count_as] if count_as else []))

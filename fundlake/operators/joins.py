@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.dedup import keep_last
+from fundlake.session import materialize
+
+# The most versions of one key that travel together as a list.
+MAX_LISTED_VERSIONS = 32
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that was just grouped by the join key.
 
@@ -23,8 +27,7 @@ def lookup_join(
     made for the join. Rebalancing stops Spark from reusing the lookup's grouping shuffle, which
     would leave the hot key in one task.
     """
-    condition = on if isinstance(on, Column) else list(on)
-    return rows.join(lookup.hint("rebalance"), condition, how)
+    return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
 def keep_known_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,27 +56,39 @@ def join_version_in_force(
     """Attach to each row the version valid on its ``day``, or nulls. No row is lost or doubled.
 
     A version is valid from ``valid_from`` until the day before ``valid_to``. Where versions
-    overlap, the latest start wins, then the highest id. Overlaps are settled on the dimension
-    alone, so the large side is joined once and never regrouped.
+    overlap, the latest start wins, then the highest id. Each row is joined to one short list of
+    its key's versions and picks from it. For keys with more versions than such a list holds, the
+    winner is settled once per day instead, so the work per row is bounded either way.
     """
-    periods = _periods_in_force(versions, key, version_id).withColumnRenamed(key, "_key")
-    inside = (F.col(day) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(day) < F.col("_to")))
-    joined = lookup_join(rows, periods, (F.col(key) == F.col("_key")) & inside, "left")
-    return joined.drop("_key", "_from", "_to")
-
-
-def _periods_in_force(versions: DataFrame, key: str, version_id: str) -> DataFrame:
-    """Cut each key's timeline wherever a version starts or ends, and name each piece's winner."""
-    spans = keep_last(versions, [key, "valid_from", "valid_to"], [version_id])
-    cuts = (
-        spans.select(key, F.explode(F.array("valid_from", "valid_to")).alias("_from"))
-        .where(F.col("_from").isNotNull())
-        .distinct()
-        .withColumn("_to", F.lead("_from").over(Window.partitionBy(key).orderBy("_from")))
-    )
-    covering = cuts.join(spans, key).where(
-        (F.col("valid_from") <= F.col("_from"))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_from")))
+    ranking = ["valid_from", version_id, "valid_to"]
+    details = [name for name in versions.columns if name not in (key, *ranking)]
+    version = F.struct(*ranking, *details)
+
+    def in_force(candidate: Column) -> Column:
+        start, end = candidate["valid_from"], candidate["valid_to"]
+        return (start <= F.col(day)) & (end.isNull() | (F.col(day) < end))
+
+    sizes = versions.groupBy(key).count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_LISTED_VERSIONS), "crowded-keys")
+    lists = (
+        versions.join(crowded, key, "left_anti")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(version), asc=False).alias("_versions"))
     )
-    winners = keep_last(covering, [key, "_from"], ["valid_from", version_id])
-    return winners.drop("valid_from", "valid_to")
+    joined = lookup_join(rows, lists, [key], "left")
+    winner = F.get(F.filter("_versions", in_force), 0)
+
+    if not crowded.isEmpty():
+        days = rows.select(key, day).distinct().join(crowded, key, "left_semi")
+        periods = keep_last(versions, [key, "valid_from", "valid_to"], [version_id])
+        settled = (
+            periods.join(materialize(days, "crowded-days"), key)
+            .where(in_force(version))
+            .groupBy(key, day)
+            .agg(F.max(version).alias("_settled"))
+        )
+        joined = lookup_join(joined, settled, [key, day], "left")
+        winner = F.coalesce(winner, "_settled")
+
+    found = [f"_winner.{name}" for name in (version_id, *details)]
+    return joined.withColumn("_winner", winner).select(*rows.columns, *found)

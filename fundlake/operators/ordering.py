@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.series import Series
@@ -15,8 +17,18 @@ _SLICES_PER_LOG_UNIT = 1024
 
 
 def sort_nulls_last(rows: DataFrame, name: str, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Sort all rows ascending by ``name``, with the nulls at the end."""
-    return rows.orderBy(F.asc_nulls_last(name), *tie_break)
+    """Sort all rows ascending by ``name``, with the nulls at the end.
+
+    Decimals are slow to compare, so they are sorted as doubles. Only values with more digits than
+    a double tells apart are compared exactly as well.
+    """
+    kind = rows.schema[name].dataType
+    if not isinstance(kind, DecimalType):
+        return rows.orderBy(F.asc_nulls_last(name), *tie_break)
+    rough = F.col(name).cast("double")
+    is_long = F.abs(rough) >= 10.0 ** (sys.float_info.dig - kind.scale)
+    keyed = rows.withColumns({"_rough": rough, "_exact": F.when(is_long, F.col(name))})
+    return keyed.orderBy(F.asc_nulls_last("_rough"), "_exact", *tie_break).select(*rows.columns)
 
 
 def surrogate_keys(
@@ -32,16 +44,20 @@ def surrogate_keys(
     return ordered.withColumn(name, F.monotonically_increasing_id() + F.lit(after + 1))
 
 
-def rank_descending(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+def rank_descending(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the same ``group`` with a greater, filled ``value``.
 
     Equal values are counted first and the counts are summed in slices of similar magnitude, so
-    neither a large group nor a large tie ends up in one task.
+    neither a large group nor a large tie ends up in one task. ``rows`` is read twice.
     """
-    ties = rows.groupBy(group, value).agg(F.count("*").alias("_ties"))
-    magnitude = F.floor(F.signum("_negated") * F.log1p(F.abs("_negated")) * _SLICES_PER_LOG_UNIT)
-    counted = Series(group, ("_negated",), (magnitude,)).running(
-        ties.withColumn("_negated", -F.col(value)), "_at_least", F.col("_ties"), F.sum
+    negated = -F.col(value)
+    magnitude = F.floor(F.signum(negated) * F.log1p(F.abs(negated)) * _SLICES_PER_LOG_UNIT)
+    ties = (
+        rows.groupBy(*group, value)
+        .agg(F.count("*").alias("_ties"))
+        .withColumns({"_negated": negated, "_magnitude": magnitude})
     )
-    places = counted.select(group, value, (F.col("_at_least") - F.col("_ties") + 1).alias(name))
-    return lookup_join(rows, places, [group, value]).select(*rows.columns, name)
+    largest_first = Series(tuple(group), ("_negated",), ("_magnitude",))
+    counted = largest_first.running(ties, "_at_least", F.col("_ties"), F.sum)
+    places = counted.select(*group, value, (F.col("_at_least") - F.col("_ties") + 1).alias(name))
+    return lookup_join(rows, places, [*group, value]).select(*rows.columns, name)

@@ -1,143 +1,101 @@
 """Ordered windows that stay parallel when one key holds a large share of the rows.
 
 A plain window sorts all rows of a key in one task. A sliced :class:`Series` cuts each key into
-consecutive slices instead. Every slice is summarised, the summaries are passed forward, and each
-slice then opens with a few lead-in rows that stand for everything before it. The results are the
-same; :func:`over_series` slices only the keys that need it.
+consecutive slices and works on each slice alone. Only what a slice must know of the earlier ones,
+a total or a few rows, is passed along. The results are the same either way, and
+:func:`over_series` slices only the keys that need it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundlake.operators.dedup import keep_last
-from fundlake.session import materialize
+from fundlake.operators.columns import union_all
+from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS
 
-SLICE_ROWS_SETTING = "spark.fundlake.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
 MAX_LISTED_KEYS = 1_000
+# How many rows of a barely hot key the search for hot keys expects to see.
+_SIGHTINGS = 100
 
-_VALUE, _STATE, _LEAD_IN = "_value", "_state", "_lead_in"
+Step = Callable[[DataFrame, "Series"], DataFrame]
 
-# Combines the states of a window's rows, up to the given offset from the current row.
-_Fold = Callable[[WindowSpec, int], Column]
 
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Series:
-    """The rows of each ``key``, taken in ``order``.
+    """The rows that agree in ``keys``, taken in ``order``.
 
-    ``slices`` are filled expressions, coarsest first, that never decrease along that order.
-    Without any, each key is one window partition.
+    ``slices`` are filled columns, coarsest first, that never decrease along that order. Without
+    any, each key is one window partition.
     """
 
-    key: str
+    keys: tuple[str, ...]
     order: tuple[str, ...]
-    slices: tuple[Column, ...] = ()
+    slices: tuple[str, ...] = ()
+
+    @property
+    def window(self) -> WindowSpec:
+        """The rows of one slice, or of one key if there are no slices."""
+        return Window.partitionBy(*self.slices, *self.keys).orderBy(*self.order)
 
     def then_by(self, name: str) -> Series:
         """The same series with one more tie-break."""
         return replace(self, order=(*self.order, name))
 
     def running(
-        self, rows: DataFrame, name: str, value: Column, aggregate: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add the ``sum``, ``min`` or ``max`` of ``value`` up to and including each row."""
-
-        def so_far(column: Column, window: WindowSpec, end: int = 0) -> Column:
-            return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, end))
-
-        if not self.slices:
-            return rows.withColumn(name, so_far(value, self._whole_key()))
-        sliced = self._cut(rows, value)
-        states = sliced.groupBy(self.key, *self._levels).agg(aggregate(F.col(_VALUE)).alias(_STATE))
-        before = self._pass_forward(
-            states, self._levels, lambda window, end: so_far(F.col(_STATE), window, end)
-        )
-        lead_in = before.withColumnRenamed(_STATE, _VALUE).withColumn(_LEAD_IN, F.lit(0))
-        return self._measure_slices(sliced, lead_in, name, so_far)
-
-    def trailing(
         self,
         rows: DataFrame,
         name: str,
         value: Column,
-        reach: int,
-        measure: Callable[[Column, WindowSpec], Column],
+        aggregate: Callable[[str], Column],
+        until: int = Window.currentRow,
     ) -> DataFrame:
-        """Add a window ``measure`` of ``value`` that looks back at most ``reach`` rows."""
-        if not self.slices:
-            return rows.withColumn(name, measure(value, self._whole_key()))
-
-        def newest(window: WindowSpec, end: int) -> Column:
-            tails = F.collect_list(_STATE).over(window.rowsBetween(end - reach, end))
-            return F.slice(F.sort_array(F.flatten(tails), asc=False), 1, reach)
-
-        sliced = self._cut(rows, value)
-        group = [self.key, *self._levels]
-        backwards = Window.partitionBy(*group).orderBy(*map(F.desc, self.order))
-        states = (
-            sliced.withColumn("_age", F.row_number().over(backwards))
-            .where(F.col("_age") <= reach)
-            .groupBy(*group)
-            .agg(F.collect_list(F.struct(*self.order, _VALUE)).alias(_STATE))
-        )
-        lead_in = (
-            self._pass_forward(states, self._levels, newest)
-            .select(*group, F.inline(_STATE))
-            .withColumn(_LEAD_IN, F.lit(0))
-        )
-        return self._measure_slices(sliced, lead_in, name, measure)
-
-    @property
-    def _levels(self) -> list[str]:
-        return [f"_slice_{depth}" for depth in range(len(self.slices))]
+        """Add the ``sum``, ``min`` or ``max`` of ``value`` from a key's first row ``until`` each.
 
-    def _whole_key(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(*self.order)
-
-    def _cut(self, rows: DataFrame, value: Column) -> DataFrame:
-        return rows.withColumns({_VALUE: value, **dict(zip(self._levels, self.slices))})
+        Every slice opens with an extra row that carries the result of all slices before it.
+        """
+        rows = rows.withColumn(name, value)
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, until)
+        if not self.slices:
+            return rows.withColumn(name, aggregate(name).over(so_far))
 
-    def _pass_forward(self, states: DataFrame, levels: Sequence[str], fold: _Fold) -> DataFrame:
-        """Swap each slice's own state for that of all earlier slices of its key.
+        totals = rows.groupBy(*self.slices, *self.keys).agg(aggregate(name).alias(name))
+        of_slices = Series(self.keys, self.slices[-1:], self.slices[:-1])
+        carried = of_slices.running(totals, name, F.col(name), aggregate, until=-1)
+        opened = union_all([rows.withColumn("_is_row", F.lit(True)), carried])
+        result = aggregate(name).over(so_far.orderBy(F.asc_nulls_first("_is_row"), *self.order))
+        return opened.withColumn(name, result).where("_is_row").drop("_is_row")
 
-        The work goes level by level, so no task sees more than the parts of one coarser slice.
-        """
-        *parents, level = levels
-        siblings = Window.partitionBy(self.key, *parents).orderBy(F.asc_nulls_first(level))
-        if parents:
-            so_far = states.withColumn(_STATE, fold(siblings, 0))
-            closing = keep_last(so_far, [self.key, *parents], [level]).drop(level)
-            opening = self._pass_forward(closing, parents, fold)
-            states = states.unionByName(opening, allowMissingColumns=True)
-        return states.withColumn(_STATE, fold(siblings, -1)).where(F.col(level).isNotNull())
-
-    def _measure_slices(
-        self,
-        sliced: DataFrame,
-        lead_in: DataFrame,
-        name: str,
-        measure: Callable[[Column, WindowSpec], Column],
+    def looking_back(
+        self, rows: DataFrame, reach: int, compute: Step, thin: Step | None = None
     ) -> DataFrame:
-        window = Window.partitionBy(self.key, *self._levels).orderBy(
-            F.asc_nulls_last(_LEAD_IN), *self.order
-        )
-        return (
-            sliced.unionByName(lead_in, allowMissingColumns=True)
-            .withColumn(name, measure(F.col(_VALUE), window))
-            .where(F.col(_LEAD_IN).isNull())
-            .drop(_VALUE, _LEAD_IN, *self._levels)
-        )
+        """Apply ``compute``, whose result for a row depends on at most ``reach`` rows before it.
 
-
-def slice_rows(spark: SparkSession) -> int:
-    """The most rows of one key that are sorted together; set by ``spark.fundlake.sliceRows``."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        ``compute`` gets an unsliced series and must pass unknown columns through. Inside a slice
+        it is right for all but the first ``reach`` rows. Those are settled in the next coarser
+        slice, among the first and last rows of their neighbours. ``thin`` may first drop rows of
+        a slice that have no effect on any result, and ``reach`` then counts the remaining rows.
+        """
+        if not self.slices:
+            return compute(rows, self)
+
+        pending, at_start, at_end = F.col("_pending"), F.col("_at_start"), F.col("_at_end")
+        rows, settled = rows.withColumn("_pending", F.lit(True)), []
+        for depth in range(len(self.slices), 0, -1):
+            part = Series((*self.slices[:depth], *self.keys), self.order)
+            rows = (thin(rows, part) if thin else rows).withColumns(
+                {
+                    "_at_start": F.row_number().over(part.window) <= reach,
+                    "_at_end": F.lead(pending, reach).over(part.window).isNull(),
+                }
+            )
+            settled.append(compute(rows, part).where(pending & ~at_start))
+            rows = rows.where(at_start | at_end).withColumn("_pending", pending & at_start)
+        settled.append(compute(rows, Series(self.keys, self.order)).where(pending))
+        return union_all(settled).drop("_pending", "_at_start", "_at_end")
 
 
 def number_slice(number: Column, width: int) -> Column:
@@ -145,37 +103,32 @@ def number_slice(number: Column, width: int) -> Column:
     return F.shiftright(number, width.bit_length() - 1)
 
 
-def over_series(
-    rows: DataFrame,
-    key: str,
-    day: str,
-    row_id: str,
-    compute: Callable[[DataFrame, Series], DataFrame],
-) -> DataFrame:
-    """Apply ``compute`` to each key's rows in order of ``day``, then the unique integer ``row_id``.
+def over_series(rows: DataFrame, key: str, day: str, row_id: str, compute: Step) -> DataFrame:
+    """Apply ``compute`` to the rows of each ``key`` in order of ``day``, then ``row_id``.
 
-    A count over the key column, run at once, finds the keys with more than :func:`slice_rows`
-    rows. They are sliced by day and id range; all others take a single plain shuffle.
+    All three must be filled, and ``row_id`` is a unique integer. A look at the key column, taken at
+    once, finds the hot keys. They are sliced by day and id range; the others take one plain
+    shuffle. If hot keys are too many to list, all keys are sliced.
     """
-    limit = slice_rows(rows.sparkSession)
-    whole = Series(key, (day, row_id))
-    hot_keys = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
-    listed = [row[key] for row in hot_keys.take(MAX_LISTED_KEYS + 1)]
-    if not listed:
+    whole = Series((key,), (day, row_id))
+    hot_keys = _hot_keys(rows, key)
+    if not hot_keys:
         return compute(rows, whole)
-    if len(listed) <= MAX_LISTED_KEYS:
-        is_hot = F.coalesce(F.col(key).isin(listed), F.col(key).isNull())
-        hot, rest = rows.where(is_hot), rows.where(~is_hot)
-    else:
-        hot_keys = materialize(hot_keys, "hot-keys")
-        hot, rest = (rows.join(hot_keys, key, how) for how in ("left_semi", "left_anti"))
-    sliced = replace(whole, slices=(F.col(day), number_slice(F.col(row_id), limit)))
-    return compute(rest, whole).unionByName(compute(hot, sliced))
+
+    is_hot = F.col(key).isin(hot_keys) if len(hot_keys) <= MAX_LISTED_KEYS else F.lit(True)
+    id_range = number_slice(F.col(row_id), SLICE_ROWS.of(rows.sparkSession))
+    hot = rows.where(is_hot).withColumn("_id_range", id_range)
+    sliced = compute(hot, replace(whole, slices=(day, "_id_range"))).drop("_id_range")
+    return compute(rows.where(~is_hot), whole).unionByName(sliced)
 
 
 def previous_value(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
     """Add the ``value`` of the row just before; null on a key's first row."""
-    return series.trailing(rows, name, F.col(value), 1, lambda v, window: F.lag(v).over(window))
+
+    def add(rows: DataFrame, part: Series) -> DataFrame:
+        return rows.withColumn(name, F.lag(value).over(part.window))
+
+    return series.looking_back(rows, 1, add)
 
 
 def moving_average(
@@ -183,12 +136,21 @@ def moving_average(
 ) -> DataFrame:
     """Add the mean ``value`` of the last ``n_rows`` rows, fewer at the start, skipping nulls."""
 
-    def mean(column: Column, window: WindowSpec) -> Column:
-        return F.avg(column).over(window.rowsBetween(1 - n_rows, 0))
+    def add(rows: DataFrame, part: Series) -> DataFrame:
+        return rows.withColumn(name, F.avg(value).over(part.window.rowsBetween(1 - n_rows, 0)))
 
-    return series.trailing(rows, name, F.col(value), n_rows - 1, mean)
+    return series.looking_back(rows, n_rows - 1, add)
 
 
 def running_peak(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
     """Add the highest ``value`` so far, the current row included, skipping nulls."""
     return series.running(rows, name, F.col(value), F.max)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that a sample suggests are hot. A wrong guess costs time, never a result."""
+    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SIGHTINGS / hot_rows)
+    seen = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    hot = seen.where(F.col("count") > hot_rows * fraction).orderBy(key)
+    return [row[key] for row in hot.take(MAX_LISTED_KEYS + 1)]

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.session import materialize
-
-TILE_ROWS_SETTING = "spark.fundlake.tileRows"
-DEFAULT_TILE_ROWS = 2_000
+from fundlake.settings import TILE_ROWS
 
 
 def compare_in_tiles(
@@ -29,15 +27,14 @@ def compare_in_tiles(
     spreads over the cluster. ``compare(table, split)`` must match the rows before ``split`` with
     those from it on or, if ``split`` is 0, all rows with each other. ``rows`` is read twice.
     """
-    tile_rows = int(rows.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
     sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
-    n_tiles = F.ceil(F.col("count") / tile_rows)
+    n_tiles = F.ceil(F.col("count") / TILE_ROWS.of(rows.sparkSession))
     dealt = (
         rows.join(materialize(sizes, "group-sizes"), list(group))
         .withColumn("_tile", F.pmod(F.xxhash64(member), n_tiles))
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .withColumns({"_low": F.least("_tile", "_partner"), "_high": F.greatest("_tile", "_partner")})
-        .drop("count", "_partner")
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        .withColumns({"_low": F.least("_tile", "_other"), "_high": F.greatest("_tile", "_other")})
+        .drop("count", "_other")
     )
 
     def compare_tiles(table: pa.Table) -> pa.Table:

@@ -13,7 +13,6 @@ from fundlake.functions.numbers import parse_number
 from fundlake.functions.text import clean_key, null_if_token
 from fundlake.operators.columns import (
     default_columns,
-    drop_null_rows,
     fallback_column,
     fill_text,
     filter_valid_key,
@@ -98,32 +97,32 @@ def clean_daily(raw: DataFrame, order: str = ROW_ID) -> DataFrame:
     return valid_daily_rows(daily_groups(raw, order))
 
 
-def parse_daily(raw: DataFrame) -> DataFrame:
-    """Type the daily columns in place and add net flow. No row is dropped.
-
-    Invalid keys and dates become null; absent and unreadable measures become zero.
-    """
+def identify_daily(raw: DataFrame) -> DataFrame:
+    """Clean the key and type the date of each record. Invalid ones become null."""
     named = resolve_alias(normalize_headers(raw), FUND, [name.lower() for name in KEY_HEADERS])
-    complete = default_columns(
-        require_columns(named, [FUND, DAY]), {name: F.lit("0") for name in FILED_MEASURES}
-    )
-    typed = complete.withColumns(
-        {
-            FUND: clean_key(F.col(FUND)),
-            DAY: parse_date(F.col(DAY)),
-            **{name: parse_number(F.col(name)) for name in FILED_MEASURES},
-        }
+    return require_columns(named, [FUND, DAY]).withColumns(
+        {FUND: clean_key(F.col(FUND)), DAY: parse_date(F.col(DAY))}
     )
+
+
+def parse_measures(records: DataFrame) -> DataFrame:
+    """Type the measures of each record and add net flow. Absent and unreadable ones become zero."""
+    complete = default_columns(records, {name: F.lit("0") for name in FILED_MEASURES})
+    typed = complete.withColumns({name: parse_number(F.col(name)) for name in FILED_MEASURES})
     return typed.withColumn(NET_FLOW, net_flow(F.col(INFLOW), F.col(REDEMPTIONS)))
 
 
 def daily_groups(raw: DataFrame, order: str) -> DataFrame:
-    """The first record and ``n_records`` of each file, fund and date, invalid ones included."""
-    typed = default_columns(parse_daily(raw), {FILE: F.lit("")})
-    narrow = typed.select(FILE, FUND, DAY, *MEASURES, order)
-    return keep_first(narrow, [FILE, FUND, DAY], [order], count_as="n_records")
+    """The first record and ``n_records`` of each fund, date and file, and whether it ``is_valid``.
+
+    Measures are still text. They are smaller that way, and only those that stay get parsed.
+    """
+    identified = default_columns(identify_daily(raw), {FILE: F.lit("")})
+    narrow = select_present(identified, [FUND, DAY, FILE, *FILED_MEASURES, order])
+    marked = narrow.withColumn("is_valid", F.col(FUND).isNotNull() & F.col(DAY).isNotNull())
+    return keep_first(marked, [FUND, DAY, FILE], [order], count_as="n_records")
 
 
 def valid_daily_rows(groups: DataFrame) -> DataFrame:
     """The lake rows among :func:`daily_groups`."""
-    return drop_null_rows(groups, [FUND, DAY]).select(FUND, DAY, *MEASURES, FILE)
+    return parse_measures(groups.where("is_valid")).select(FUND, DAY, *MEASURES, FILE)

@@ -9,12 +9,13 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.plans.lake import Lake
 from fundlake.plans.load import load_funds, load_warehouse
 from fundlake.plans.warehouse import Warehouse, WarehouseTable
+from fundlake.schemas import DAY
 from fundlake.sources.parquet import read_parquet
-from fundlake.sources.table import Notes
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +24,11 @@ class _Stopped(Exception):
     """The drill's stand-in for a job that dies."""
 
 
-class _StopsWhileAppending(WarehouseTable):
-    """A table that dies with new files on storage, before they become part of it."""
+class _DyingFacts(WarehouseTable):
+    """A fact table whose writer dies with only the first half of each month on storage."""
 
-    def amend_notes(self, notes: Notes, added: DataFrame) -> Notes:
+    def write_files(self, rows: DataFrame, spread: bool) -> dict[str, str | None]:
+        super().write_files(rows.where(F.dayofmonth(DAY) <= 15), spread)
         raise _Stopped(self.spec.name)
 
 
@@ -39,7 +41,7 @@ def load_with_two_stops(spark: SparkSession, lake: Lake, root: str, as_of: date)
 
     doomed = Warehouse(spark, root)
     facts = doomed.facts
-    doomed.facts = _StopsWhileAppending(spark, root, facts.spec, facts.partition_by, facts.cluster_by)
+    doomed.facts = _DyingFacts(spark, root, facts.spec, facts.partition_by, facts.cluster_by)
     try:
         load_warehouse(lake, doomed, as_of)
     except _Stopped as stop:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.columns import union_all
 from fundlake.operators.quality import row_counts
 from fundlake.plans.ingest import ingest
-from fundlake.plans.lake import DEFAULT_PREFIX, Lake, publish
+from fundlake.plans.lake import DEFAULT_PREFIX, Lake, publish, with_status
 from fundlake.plans.load import load_warehouse
 from fundlake.plans.processing import process_raw
 from fundlake.plans.reports import drawdown_report, returns_report
@@ -19,43 +20,55 @@ from fundlake.sources import files
 from fundlake.sources.parquet import write_parquet
 
 
+class Results(NamedTuple):
+    """The two written reports, and the rows and status of each stage's subjects."""
+
+    returns: DataFrame
+    drawdowns: DataFrame
+    volumes: DataFrame
+
+
 def run_all_stages(
     spark: SparkSession,
     landing_dir: str,
     root: str,
     as_of: date | None = None,
     arrivals: DataFrame | None = None,
-) -> DataFrame:
-    """Take the downloads in ``landing_dir`` to the two standard reports; return the returns report.
+) -> Results:
+    """Take the downloads in ``landing_dir`` to the two standard reports.
 
     Under ``root`` it keeps the folders ``raw``, ``processed``, ``lake``, ``warehouse`` and
-    ``reports``. The last holds ``returns``, ``drawdowns`` and ``volumes``, the counts of each stage
-    in the latest run. Running it again on the same downloads gives the same warehouse and reports.
+    ``reports``. The last holds the three tables of :class:`Results`. Running it again on the same
+    downloads gives the same warehouse and reports.
     """
-    raw, processed, lake, stored, reports = (
+    raw, processed, lake, stored, reported = (
         files.join(root, name) for name in ("raw", "processed", "lake", "warehouse", "reports")
     )
     ingested = ingest(spark, landing_dir, raw, arrivals)
     outcomes = process_raw(spark, raw, processed)
-    published = publish(spark, processed, lake)
+    published = with_status(publish(spark, processed, lake))
     warehouse = Warehouse(spark, stored)
     loaded = load_warehouse(Lake.at(files.join(lake, DEFAULT_PREFIX)), warehouse, as_of)
-
-    facts, funds = warehouse.facts.read(), warehouse.funds.read()
-    returns = write_parquet(returns_report(facts, funds), files.join(reports, "returns"))
-    drawdowns = write_parquet(drawdown_report(facts), files.join(reports, "drawdowns"))
+    reports = write_reports(warehouse, reported)
 
     counts = {
-        "ingested": ingested.groupBy("status").count(),
-        "read": outcomes.select("dataset", "rows_read"),
-        "cleaned": outcomes.select("dataset", "rows_clean"),
-        "published": published.select("table_name", "n_rows"),
-        "stored": loaded.select("table_name", "rows_after"),
-        "reported": row_counts({"returns": returns, "drawdowns": drawdowns}),
+        "ingested": ingested.groupBy("status").count().select(F.lit("files"), "count", "status"),
+        "read": outcomes.select("dataset", "rows_read", "status"),
+        "cleaned": outcomes.select("dataset", "rows_clean", "status"),
+        "published": published.select("table_name", "n_rows", "status"),
+        "stored": loaded.select("table_name", "rows_after", "status"),
+        "reported": row_counts(reports).withColumn("status", F.lit("written")),
     }
     volumes = union_all(
-        rows.toDF("subject", "n_rows").select(F.lit(stage).alias("stage"), "*")
+        rows.toDF("subject", "n_rows", "status").select(F.lit(stage).alias("stage"), "*")
         for stage, rows in counts.items()
     )
-    write_parquet(volumes.hint("rebalance"), files.join(reports, "volumes"))
-    return returns
+    recorded = write_parquet(volumes.hint("rebalance"), files.join(reported, "volumes"))
+    return Results(**reports, volumes=recorded)
+
+
+def write_reports(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
+    """Write the reports ``returns`` and ``drawdowns`` into ``folder``; return them, read back."""
+    facts, funds = warehouse.facts.read(), warehouse.funds.read()
+    reports = {"returns": returns_report(facts, funds), "drawdowns": drawdown_report(facts)}
+    return {name: write_parquet(rows, files.join(folder, name)) for name, rows in reports.items()}

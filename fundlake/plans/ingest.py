@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import name_matches
 from fundlake.operators.columns import union_all
 from fundlake.operators.dedup import keep_last
-from fundlake.operators.joins import lookup_join
 from fundlake.plans.cleaning import DAILY_LAYOUT, DAILY_PATTERN
 from fundlake.sources import archives, delimited
 
@@ -35,12 +35,13 @@ def ingest(
     if arrivals is None:
         arrivals = archives.list_landed(spark, landing_dir)
     delivered, damaged = archives.inventory(arrivals, landing_dir)
-    latest = keep_last(delivered, ["raw_name"], DELIVERY_ORDER)
-    log.info("wrote %d new or changed files to %s", archives.extract(latest, raw_dir), raw_dir)
+    latest = keep_last(delivered.rows, ["raw_name"], DELIVERY_ORDER)
+    n_written = archives.extract(replace(delivered, rows=latest), raw_dir)
+    log.info("wrote %d new or changed files to %s", n_written, raw_dir)
 
     identity = ["source_name", "raw_name"]
     written = latest.select(*identity, F.lit("written").alias("status"))
-    outcomes = lookup_join(delivered, written, identity, "left").na.fill({"status": "superseded"})
+    outcomes = delivered.rows.join(written, identity, "left").na.fill({"status": "superseded"})
     failed = damaged.withColumns({"raw_name": F.lit(""), "status": F.lit("failed")})
     return union_all([outcomes, failed]).select(*identity, "n_bytes", "sha256", "status")
 

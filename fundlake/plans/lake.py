@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.operators.columns import normalize_headers
 from fundlake.operators.quality import key_profile
@@ -60,6 +61,11 @@ def publish(
     return local_frame(spark, report, _REPORT_SCHEMA)
 
 
+def with_status(published: DataFrame) -> DataFrame:
+    """Add the ``status`` 'published' or 'failed' to the report of :func:`publish`."""
+    return published.withColumn("status", F.when(F.col("ok"), "published").otherwise("failed"))
+
+
 def _copy_table(spark: SparkSession, source: str, destination: str) -> tuple[int, int | None]:
     if files.qualify(spark, source) == files.qualify(spark, destination):
         raise ValueError("the destination is the table itself")

@@ -17,7 +17,17 @@ from fundlake.operators.quality import key_profile
 from fundlake.plans.calendar import DEFAULT_END, DEFAULT_START, load_calendar
 from fundlake.plans.lake import Lake
 from fundlake.plans.warehouse import Load, Warehouse, WarehouseTable
-from fundlake.schemas import ATTRIBUTES, DAY, FILE, FUND, MEASURES, NO_STATE, NOT_INFORMED, STATE
+from fundlake.schemas import (
+    ATTRIBUTES,
+    DAY,
+    FILE,
+    FUND,
+    MEASURES,
+    NAME,
+    NO_STATE,
+    NOT_INFORMED,
+    STATE,
+)
 from fundlake.sources import files
 from fundlake.sources.parquet import read_parquet
 
@@ -57,6 +67,19 @@ def load_funds(warehouse: Warehouse, registry: DataFrame, as_of: date | None = N
     return warehouse.funds.insert(stamp_version(new, as_of))
 
 
+def add_placeholder_funds(warehouse: Warehouse, daily: DataFrame) -> Load:
+    """Give each reporting fund without a version an empty one, so that its reports can be loaded.
+
+    It starts with the fund's first report. When the registry catches up, replace it with
+    :func:`fundlake.plans.versions.merge_versions`.
+    """
+    reporting = daily.groupBy(FUND).agg(F.min(DAY).alias("valid_from"))
+    unknown = keep_new_keys(reporting, warehouse.funds.read(), [FUND])
+    return warehouse.funds.insert(
+        unknown.withColumns({NAME: F.lit(NOT_INFORMED), "is_current": F.lit(True)})
+    )
+
+
 def load_facts(warehouse: Warehouse, daily: DataFrame) -> Load:
     """Add the reports of known funds whose fund and date are not stored yet.
 

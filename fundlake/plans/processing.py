@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,9 @@ def registry_files(spark: SparkSession, raw_dir: str) -> DelimitedFiles:
     return DelimitedFiles(spark, raw_dir, cleaning.REGISTRY_PATTERN, multiline=True)
 
 
-def daily_files(
-    spark: SparkSession, raw_dir: str, names: Collection[str] | None = None
-) -> DelimitedFiles:
-    """The daily-report files of a raw folder, or those of them that ``names`` lists."""
-    return DelimitedFiles(spark, raw_dir, cleaning.DAILY_PATTERN, names=names)
+def daily_files(spark: SparkSession, raw_dir: str) -> DelimitedFiles:
+    """The daily-report files of a raw folder."""
+    return DelimitedFiles(spark, raw_dir, cleaning.DAILY_PATTERN)
 
 
 def inspect_files(source: DelimitedFiles, layout: Layout) -> DataFrame:
@@ -127,10 +125,12 @@ def process_changed_files(
         .otherwise("kept")
     )
     actions = compared.select(FILE, action.alias("action"))
+    # Only names are collected: Spark needs them to plan the scan.
     changed = {row[FILE] for row in actions.where(F.col("action") != "kept").collect()}
     log.info("%d daily files are new or changed", len(changed))
     if changed or not daily.exists():
-        records = daily_files(daily.spark, raw_dir, changed).read(cleaning.DAILY_LAYOUT, [FUND, DAY])
+        source = daily_files(daily.spark, raw_dir).only(changed)
+        records = source.read(cleaning.DAILY_LAYOUT, required=[FUND, DAY])
         daily.replace(cleaning.clean_daily(records, "position"), partitions=changed)
         ledger.replace(recorded.join(present, FILE, "left_anti").unionByName(present))
     return actions

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.columns import drop_null_rows
 from fundlake.operators.constraints import fits_types
 from fundlake.operators.joins import lookup_join
-from fundlake.plans.cleaning import daily_groups, parse_daily
+from fundlake.plans.cleaning import daily_groups, identify_daily, parse_measures
 from fundlake.plans.load import stored_near
 from fundlake.plans.warehouse import Warehouse
 from fundlake.schemas import DAY, FACT, FUND, MEASURES, ROW_ID
@@ -26,41 +25,58 @@ def load_or_quarantine(
     'overflow' or 'loaded'. Both tables remember the name ``delivery``, so repeating the call
     finishes a stopped load and changes nothing after a complete one.
     """
-    done = {f"delivery:{delivery}": True}
-    pending = [t for t in (quarantine, warehouse.facts) if not t.note(f"delivery:{delivery}")]
-    parsed = parse_daily(raw.withColumn("as_read", F.struct(*raw.columns)))
-    if pending:
-        judged = materialize(_judge_first_records(warehouse, raw), "verdicts")
-    if quarantine in pending:
-        outcome = (
-            F.when(F.col(FUND).isNull(), "bad_key")
-            .when(F.col(DAY).isNull(), "bad_date")
-            .otherwise(F.coalesce("outcome", F.lit("duplicate")))
-        )
-        outcomes = parsed.join(judged.select(ROW_ID, "outcome"), ROW_ID, "left").select(
-            "as_read.*", outcome.alias("outcome"), F.lit(delivery).alias("delivery")
-        )
-        quarantine.append(outcomes.where(F.col("outcome") != "loaded"), done)
-    if warehouse.facts in pending:
-        accepted = judged.where(F.col("outcome") == "loaded").select(ROW_ID, FUND, DAY, *MEASURES)
-        warehouse.facts.insert(accepted, tie_break=[ROW_ID], notes=done)
+    receipt = f"delivery:{delivery}"
+    if not warehouse.facts.note(receipt):
+        verdicts = materialize(_judge_first_records(warehouse, raw), "verdicts")
+        accepted = verdicts.where(F.col("outcome") == "loaded")
+        if quarantine.note(receipt):
+            # What the stopped run set aside stays there, even if it could be loaded by now.
+            accepted = accepted.join(_set_aside(quarantine, delivery), ROW_ID, "left_anti")
+        else:
+            rejected = _rejected_rows(raw, verdicts).withColumn("delivery", F.lit(delivery))
+            quarantine.append(rejected, {receipt: True})
+        reports = accepted.select(ROW_ID, FUND, DAY, *MEASURES)
+        warehouse.facts.insert(reports, tie_break=[ROW_ID], notes={receipt: True})
 
-    rejected = quarantine.read().where(F.col("delivery") == delivery).select(ROW_ID, "outcome")
-    reported = parsed.select(ROW_ID, FUND, DAY).join(rejected, ROW_ID, "left")
+    identified = identify_daily(raw).select(ROW_ID, FUND, DAY)
+    reported = identified.join(_set_aside(quarantine, delivery), ROW_ID, "left")
     return reported.na.fill({"outcome": "loaded"})
 
 
 def _judge_first_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """The ``outcome`` of the first valid record of each file, fund and date."""
-    first = drop_null_rows(daily_groups(raw, ROW_ID), [FUND, DAY])
-    known = warehouse.funds.read().select(FUND, F.lit(True).alias("known")).distinct()
-    stored = stored_near(warehouse, parse_daily(raw)).select(FUND, DAY, F.lit(True).alias("stored"))
-    marked = lookup_join(first, known, [FUND], "left")
-    marked = lookup_join(marked, stored.distinct(), [FUND, DAY], "left")
+    known = warehouse.funds.read().select(FUND, F.lit(True).alias("known"))
+    stored = stored_near(warehouse, identify_daily(raw)).select(
+        FUND, DAY, F.lit(True).alias("stored")
+    )
+    marked = parse_measures(
+        daily_groups(raw, ROW_ID)
+        .where("is_valid")
+        .transform(lookup_join, known.distinct(), [FUND], "left")
+        .transform(lookup_join, stored.distinct(), [FUND, DAY], "left")
+    )
     outcome = (
         F.when(F.col("known").isNull(), "unknown_fund")
         .when(F.col("stored"), "already_stored")
-        .when(~fits_types(first, FACT.schema), "overflow")
+        .when(~fits_types(marked, FACT.schema), "overflow")
         .otherwise("loaded")
     )
     return marked.select(ROW_ID, FUND, DAY, *MEASURES, outcome.alias("outcome"))
+
+
+def _rejected_rows(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The raw rows that do not load, unchanged, with their ``outcome``."""
+    outcome = (
+        F.when(F.col("outcome").isNotNull(), F.col("outcome"))
+        .when(F.col(FUND).isNull(), "bad_key")
+        .when(F.col(DAY).isNull(), "bad_date")
+        .otherwise("duplicate")
+    )
+    judged = raw.join(verdicts.select(ROW_ID, "outcome"), ROW_ID, "left")
+    rejected = judged.where(~F.col("outcome").eqNullSafe("loaded"))
+    identified = identify_daily(rejected.withColumn("as_read", F.struct(*raw.columns)))
+    return identified.select("as_read.*", outcome.alias("outcome"))
+
+
+def _set_aside(quarantine: Table, delivery: str) -> DataFrame:
+    return quarantine.read().where(F.col("delivery") == delivery).select(ROW_ID, "outcome")

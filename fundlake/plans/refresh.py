@@ -1,26 +1,46 @@
 """Keeping the two standard reports as tables and updating them after facts were appended.
 
 A report table remembers the highest fact id it covers. A refresh recomputes each fund with newer
-facts from its earliest new date on, and rewrites the months from there. After facts were changed
-or removed, or fund versions changed, write a new table instead.
+facts from its earliest new date on, and rewrites only the months that those rows fall in. After
+facts were changed or removed, or fund versions changed, write a new table instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import month_start
+from fundlake.operators.columns import union_all
+from fundlake.operators.joins import lookup_join
 from fundlake.plans import reports
-from fundlake.schemas import DAY, FUND, QUOTE, REPORT_ID
+from fundlake.schemas import DAY, FUND, NET_FLOW, QUOTE, REPORT_ID
 from fundlake.session import materialize
 from fundlake.sources.table import Table
 
+# Calendar days in which nearly every fund has enough quotes to fill the moving average.
+RUN_UP_DAYS = 21
+
 _COVERED_ID = "covered_id"
 
 
+@dataclass(frozen=True)
+class _Outdated:
+    """The ``funds`` with new facts, each with its earliest new date, ``since``."""
+
+    funds: DataFrame
+    earliest: date
+
+    def rows_of(self, rows: DataFrame, days_before: int = 0) -> DataFrame:
+        """These funds' rows from ``days_before`` their date on. Older files stay unread."""
+        recent = rows.where(F.col(DAY) >= F.date_sub(F.lit(self.earliest), days_before))
+        return recent.join(self.funds, FUND).where(F.datediff("since", DAY) <= days_before)
+
+
 def report_table(spark: SparkSession, path: str) -> Table:
     """A table for one of the reports, partitioned by month."""
     return Table(spark, path, partition_by=month_start(DAY))
@@ -28,66 +48,62 @@ def report_table(spark: SparkSession, path: str) -> Table:
 
 def refresh_returns(report: Table, facts: DataFrame, funds: DataFrame) -> DataFrame:
     """Write or update the returns report, and return all of it."""
-
-    def tail(since: DataFrame) -> DataFrame:
-        # Every quote gives the report after it a row, so this many quotes refill the average.
-        newest_first = Window.partitionBy(FUND).orderBy(F.desc(DAY))
-        run_up = (
-            _before(facts, since)
-            .where(F.col(QUOTE).isNotNull())
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") <= reports.AVERAGED_REPORTS)
-            .groupBy(FUND)
-            .agg(F.min(DAY).alias("run_up_from"))
+    facts = facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
+
+    def recompute(outdated: _Outdated) -> DataFrame:
+        recent = outdated.rows_of(facts, RUN_UP_DAYS)
+        # Every quote gives the report after it a row. Funds with too few of them in the run-up,
+        # mostly young ones, start again from their first fact.
+        run_ups = recent.groupBy(FUND, "since").agg(
+            F.count(F.when(F.col(DAY) < F.col("since"), F.col(QUOTE))).alias("n_quotes")
         )
-        starts = materialize(since.join(run_up, FUND, "left"), "run-up")
-        needed = facts.join(starts, FUND).where(F.col(DAY) >= F.coalesce("run_up_from", "since"))
-        return _from_on(reports.returns_rows(needed, funds), since)
+        short = materialize(run_ups.where(F.col("n_quotes") < reports.AVERAGED_REPORTS), "short")
+        older = facts.join(short, FUND).where(F.datediff("since", DAY) > RUN_UP_DAYS)
+        needed = materialize(union_all([recent, older]).select(*facts.columns), "needed")
+        return outdated.rows_of(reports.returns_rows(needed, funds))
 
-    _refresh(report, facts, lambda: reports.returns_rows(facts, funds), tail)
+    _refresh(report, facts, lambda: reports.returns_rows(facts, funds), recompute)
     return report.read().select(*reports.RETURNS_COLUMNS)
 
 
 def refresh_drawdowns(report: Table, facts: DataFrame) -> DataFrame:
     """Write or update the drawdown report, and return all of it in no particular order."""
 
-    def tail(since: DataFrame) -> DataFrame:
-        carried = _before(facts, since).groupBy(FUND).agg(F.max(QUOTE).alias("carried"))
-        peaks = reports.running_peaks(_from_on(facts, since))
-        raised = peaks.join(materialize(carried, "peaks"), FUND, "left").withColumn(
-            reports.PEAK, F.greatest(reports.PEAK, "carried")
-        )
-        return reports.with_drawdown(raised.drop("carried"))
+    def recompute(outdated: _Outdated) -> DataFrame:
+        is_old = F.col(DAY) < outdated.earliest
+        lately = facts.where(~is_old).join(outdated.funds, FUND).where(F.col(DAY) < F.col("since"))
+        earlier = union_all([facts.where(is_old), lately])
+        carried = earlier.groupBy(FUND).agg(F.max(QUOTE).alias("carried"))
+        peaks = lookup_join(reports.running_peaks(outdated.rows_of(facts)), carried, [FUND], "left")
+        raised = peaks.withColumn(reports.PEAK, F.greatest(reports.PEAK, "carried"))
+        return reports.with_drawdown(raised)
 
-    _refresh(report, facts, lambda: reports.with_drawdown(reports.running_peaks(facts)), tail)
+    _refresh(report, facts, lambda: reports.with_drawdown(reports.running_peaks(facts)), recompute)
     return report.read().select(*reports.DRAWDOWN_COLUMNS)
 
 
 def _refresh(
     report: Table,
     facts: DataFrame,
-    whole: Callable[[], DataFrame],
-    tail: Callable[[DataFrame], DataFrame],
+    compute_all: Callable[[], DataFrame],
+    recompute: Callable[[_Outdated], DataFrame],
 ) -> None:
-    """``tail`` computes the report's rows for some funds, each from its date ``since`` on."""
     covered = report.note(_COVERED_ID)
     if covered is None:
-        report.replace(whole(), notes={_COVERED_ID: facts.agg(F.max(REPORT_ID)).first()[0]})
+        report.replace(compute_all(), notes={_COVERED_ID: facts.agg(F.max(REPORT_ID)).first()[0]})
         return
-    new = facts.where(F.col(REPORT_ID) > covered)
-    since = materialize(new.groupBy(FUND).agg(F.min(DAY).alias("since")), "since")
-    affected = _from_on(facts, since).agg(F.collect_set(report.partition_by), F.max(REPORT_ID))
-    months, highest_id = affected.first()
-    if months:
-        stored = report.read(months).join(since, FUND, "left")
-        standing = stored.where(F.col("since").isNull() | (F.col(DAY) < F.col("since")))
-        rows = standing.drop("since").unionByName(tail(since))
-        report.replace(rows, months, {_COVERED_ID: highest_id})
-
-
-def _before(rows: DataFrame, since: DataFrame) -> DataFrame:
-    return rows.join(since, FUND).where(F.col(DAY) < F.col("since")).drop("since")
 
-
-def _from_on(rows: DataFrame, since: DataFrame) -> DataFrame:
-    return rows.join(since, FUND).where(F.col(DAY) >= F.col("since")).drop("since")
+    arrivals = materialize(
+        facts.where(F.col(REPORT_ID) > covered)
+        .groupBy(FUND)
+        .agg(F.min(DAY).alias("since"), F.max(REPORT_ID).alias("newest")),
+        "arrivals",
+    )
+    earliest, newest = arrivals.agg(F.min("since"), F.max("newest")).first()
+    if newest is None:
+        return
+    outdated = _Outdated(arrivals.drop("newest"), earliest)
+    months = report.partitions_of(outdated.rows_of(facts))
+    stored = report.read(months).join(outdated.funds, FUND, "left")
+    standing = stored.where(F.col("since").isNull() | (F.col(DAY) < F.col("since")))
+    report.replace(union_all([standing, recompute(outdated)]), months, {_COVERED_ID: newest})

@@ -48,11 +48,15 @@ def returns_rows(facts: DataFrame, funds: DataFrame) -> DataFrame:
     """The rows of :func:`returns_report`, each with the id of its fact."""
     versions = funds.select(FUND, VERSION_ID, NAME, "is_current")
 
-    def compute(reports: DataFrame, series: Series) -> DataFrame:
+    def measure(reports: DataFrame, series: Series) -> DataFrame:
         paired = drop_null_rows(previous_value(reports, series, QUOTE, "previous"), ["previous"])
         named = join_current(paired, versions, FUND)
         return moving_average(named, series.then_by(VERSION_ID), NET_FLOW, "mean", AVERAGED_REPORTS)
 
+    def compute(reports: DataFrame, series: Series) -> DataFrame:
+        # Without idle reports, at least every second one has a quote and gives the next a row.
+        return series.looking_back(reports, 2 * AVERAGED_REPORTS, measure, thin=_drop_idle_reports)
+
     reports = facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
     measured = over_series(reports, FUND, DAY, REPORT_ID, compute).withColumns(
         {
@@ -84,3 +88,10 @@ def running_peaks(facts: DataFrame) -> DataFrame:
 def with_drawdown(peaks: DataFrame) -> DataFrame:
     """Add the percent fall of the quote from the peak."""
     return peaks.withColumn(DRAWDOWN, drawdown_pct(F.col(QUOTE), F.col(PEAK)))
+
+
+def _drop_idle_reports(reports: DataFrame, series: Series) -> DataFrame:
+    """Drop the reports that lack a quote and follow one that does too. No return involves them."""
+    unquoted = F.col(QUOTE).isNull()
+    idle = unquoted & F.lag(unquoted, default=False).over(series.window)
+    return reports.withColumn("_idle", idle).where(~F.col("_idle")).drop("_idle")

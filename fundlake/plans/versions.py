@@ -54,7 +54,7 @@ def label_actions(
     rows: DataFrame, key: str, altered: DataFrame, highest_id: int, new_label: str
 ) -> DataFrame:
     """Add ``action``: ``new_label`` above ``highest_id``, else that in ``altered``, else 'kept'."""
-    action = F.when(F.col(key) > highest_id, new_label).otherwise(F.coalesce("action", F.lit("kept")))
+    action = F.coalesce(F.when(F.col(key) > highest_id, new_label), "action", F.lit("kept"))
     return rows.join(altered, key, "left").select(*rows.columns, action.alias("action"))
 
 

@@ -8,13 +8,16 @@ from fundlake.analytics import (
     classes,
     coverage,
     flows,
+    growth,
     managers,
     market,
     money_weighted,
     performance,
+    quotes,
     risk,
     similarity,
     sketches,
+    spellings,
 )
 from fundlake.operators.columns import union_all
 from fundlake.queries.snapshot import Snapshot
@@ -64,6 +67,16 @@ def quote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.quote_outliers(Snapshot(spark, data_dir).facts)
 
 
+def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of five or more reports with an unchanged quote, and the flows dealt at it."""
+    return quotes.frozen_quotes(Snapshot(spark, data_dir).facts)
+
+
+def misplaced_decimal_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that are off by a power of ten, with the value that was probably meant."""
+    return quotes.misplaced_decimals(Snapshot(spark, data_dir).facts)
+
+
 def class_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An asset-weighted daily return index for each fund class."""
     snapshot = Snapshot(spark, data_dir)
@@ -82,6 +95,18 @@ def class_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.league_table(snapshot.facts, snapshot.funds)
 
 
+def class_asset_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's monthly change in assets, split into entries, exits, flows and performance."""
+    snapshot = Snapshot(spark, data_dir)
+    return growth.asset_bridge(snapshot.facts, snapshot.funds)
+
+
+def performance_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each quartile of a class ranks a month later, and what flows it attracts."""
+    snapshot = Snapshot(spark, data_dir)
+    return growth.persistence(snapshot.facts, snapshot.funds)
+
+
 def flow_rollup_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows per class, with month, quarter, year and overall totals."""
     snapshot = Snapshot(spark, data_dir)
@@ -118,7 +143,8 @@ def reports_with_version_in_force(spark: SparkSession, data_dir: str) -> DataFra
     """Every fact with the fund version that was valid on its date."""
     snapshot = Snapshot(spark, data_dir)
     reports = snapshot.facts.select(REPORT_ID, FUND, DAY)
-    return market.with_version_in_force(reports, snapshot.funds, NAME, CLASS, ADMINISTRATOR, MANAGER)
+    attributes = (NAME, CLASS, ADMINISTRATOR, MANAGER)
+    return market.with_version_in_force(reports, snapshot.funds, *attributes)
 
 
 def administrator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +173,7 @@ def manager_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_manager_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a manager in the dimension and the extracts, with the name to report."""
     snapshot = Snapshot(spark, data_dir)
-    return managers.resolve_spellings(union_all([snapshot.funds, snapshot.extracts]))
+    return spellings.resolve_spellings(union_all([snapshot.funds, snapshot.extracts]))
 
 
 def correlated_sibling_funds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,12 +130,14 @@ FROM all_returns JOIN usual USING (cnpj_fundo) WHERE abs(score) > 10
 
 _CLASSED = f"""{RETURNS}, {CURRENT_FUNDS},
 classed AS (
-    SELECT kept_returns.*, {CLASS} AS classe FROM kept_returns LEFT JOIN current_funds USING (cnpj_fundo)
+    SELECT kept_returns.*, {CLASS} AS classe
+    FROM kept_returns LEFT JOIN current_funds USING (cnpj_fundo)
 )"""
 
 CLASS_RETURN_INDEX = f"""
 WITH {_CLASSED}
-SELECT *, 100 * product(1 + class_return) OVER (PARTITION BY classe ORDER BY dt_comptc) AS index_level
+SELECT *,
+    100 * product(1 + class_return) OVER (PARTITION BY classe ORDER BY dt_comptc) AS index_level
 FROM (
     SELECT classe, dt_comptc, count(*) AS n_funds, sum(previous_assets) AS weight_sum,
         sum(daily_return * previous_assets) / sum(previous_assets) AS class_return
@@ -179,8 +181,8 @@ dated AS (
     LEFT JOIN current_funds USING (cnpj_fundo)
 )
 SELECT classe,
-    CASE grouping(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END
-        AS grain,
+    CASE grouping(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
+        ELSE 'all' END AS grain,
     coalesce(y, 0) AS year, coalesce(q, 0) AS quarter, coalesce(m, 0) AS month,
     count(*) AS n_reports, count(DISTINCT cnpj_fundo) AS n_funds,
     coalesce(sum(captc_dia), 0) AS inflow, coalesce(sum(resg_dia), 0) AS redemptions,
@@ -209,7 +211,10 @@ streaks AS (
     SELECT cnpj_fundo, min(dt_comptc) AS start_date, max(dt_comptc) AS end_date,
         count(*) AS n_reports, sum(capt_liquida_dia) AS net_flow,
         first(assets ORDER BY dt_comptc) AS assets_before, max(nth) = max(n) AS ongoing
-    FROM (SELECT *, nth - row_number() OVER ({BY_DATE}) AS run FROM numbered WHERE capt_liquida_dia < 0)
+    FROM (
+        SELECT *, nth - row_number() OVER ({BY_DATE}) AS run
+        FROM numbered WHERE capt_liquida_dia < 0
+    )
     GROUP BY cnpj_fundo, run HAVING count(*) >= 5
 )
 SELECT * EXCLUDE (ongoing),
@@ -248,7 +253,8 @@ ASOF LEFT JOIN (FROM daily WHERE vl_patrim_liq <> 0) a
 
 REPORTING_GAPS = """
 WITH reports AS (
-    SELECT DISTINCT cnpj_fundo, dt_comptc AS day FROM fact_informe_diario WHERE isodow(dt_comptc) <= 5
+    SELECT DISTINCT cnpj_fundo, dt_comptc AS day FROM fact_informe_diario
+    WHERE isodow(dt_comptc) <= 5
 ),
 days AS (
     SELECT day, row_number() OVER (ORDER BY day) AS nth, lead(day) OVER (ORDER BY day) AS next_day
@@ -295,11 +301,13 @@ _AXES = ("sg_uf", "tp_fundo", "publico_alvo")
 ASSETS_CUBE = f"""
 WITH {DAILY}, {CURRENT_FUNDS},
 funds AS (
-    SELECT {each("coalesce(@, 'NÃO INFORMADO') AS by_@", _AXES)}, informe_id, vl_patrim_liq, nr_cotst
+    SELECT {each("coalesce(@, 'NÃO INFORMADO') AS by_@", _AXES)},
+        informe_id, vl_patrim_liq, nr_cotst
     FROM current_funds
     LEFT JOIN (FROM daily QUALIFY row_number() OVER ({BY_DATE} DESC) = 1) USING (cnpj_fundo)
 )
-SELECT grouping({each("by_@", _AXES)})::INT AS rolled_up, {each("coalesce(by_@, '(all)') AS @", _AXES)},
+SELECT grouping({each("by_@", _AXES)})::INT AS rolled_up,
+    {each("coalesce(by_@, '(all)') AS @", _AXES)},
     count(*) AS n_funds, count(informe_id) AS n_reporting,
     coalesce(sum(vl_patrim_liq), 0) AS net_assets, coalesce(sum(nr_cotst), 0)::BIGINT AS holders
 FROM funds GROUP BY CUBE ({each("by_@", _AXES)}) HAVING count(*) > 0
@@ -341,3 +349,75 @@ SELECT reach.gestor, min(other) AS group_name, count(DISTINCT other) AS n_manage
     count(DISTINCT cnpj_fundo) AS n_funds
 FROM reach JOIN mandates ON mandates.gestor = other GROUP BY 1
 """
+
+FROZEN_QUOTES = f"""
+WITH {QUOTES},
+runs AS (
+    SELECT *, lead(vl_quota) OVER ({BY_DATE}) AS next_quote,
+        row_number() OVER ({BY_DATE})
+            - row_number() OVER (PARTITION BY cnpj_fundo, vl_quota ORDER BY dt_comptc) AS run
+    FROM quotes
+)
+SELECT cnpj_fundo, vl_quota, min(dt_comptc) AS start_date, max(dt_comptc) AS end_date,
+    count(*) AS n_reports, coalesce(sum(capt_liquida_dia), 0) AS net_flow,
+    {percent_change("last(next_quote ORDER BY dt_comptc)", "vl_quota", 28, 4)} AS catch_up_pct
+FROM runs GROUP BY cnpj_fundo, vl_quota, run HAVING count(*) >= 5
+"""
+
+MISPLACED_DECIMAL_QUOTES = f"""
+WITH {QUOTES},
+neighbours AS (
+    SELECT *,
+        list_sort(list(vl_quota) OVER ({BY_DATE} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)) AS near
+    FROM quotes
+)
+SELECT informe_id, cnpj_fundo, dt_comptc, vl_quota, near[len(near) // 2 + 1] AS usual_quote,
+    round(log10(vl_quota / usual_quote))::INT AS power, vl_quota / 10 ** power AS repaired_quote
+FROM neighbours
+WHERE len(near) > 2 AND power <> 0 AND abs(repaired_quote / usual_quote - 1) <= 0.2
+"""
+
+_MONTH_ENDS = f"""{DAILY}, {CURRENT_FUNDS},
+month_ends AS (
+    SELECT cnpj_fundo, {CLASS} AS classe, date_trunc('month', dt_comptc)::DATE AS month_start,
+        arg_max(vl_patrim_liq, dt_comptc) FILTER (vl_patrim_liq > 0) AS assets,
+        arg_max(vl_quota, dt_comptc) FILTER (vl_quota > 0) AS quote,
+        coalesce(sum(capt_liquida_dia), 0) AS flow
+    FROM daily LEFT JOIN current_funds USING (cnpj_fundo) GROUP BY 1, 2, 3
+),
+carried_over AS (
+    SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM month_ends
+)"""
+
+CLASS_ASSET_BRIDGE = f"""
+WITH {_MONTH_ENDS}
+SELECT classe, month_start, count(b.assets) AS n_funds,
+    coalesce(sum(a.assets), 0) AS opening,
+    coalesce(sum(b.assets) FILTER (a.assets IS NULL), 0) AS entered,
+    coalesce(sum(a.assets) FILTER (b.assets IS NULL), 0) AS departed,
+    coalesce(sum(b.flow) FILTER (a.assets > 0 AND b.assets > 0), 0) AS net_flow,
+    sum(b.assets) - opening - entered + departed - net_flow AS performance,
+    sum(b.assets) AS closing
+FROM carried_over a FULL JOIN month_ends b USING (cnpj_fundo, classe, month_start)
+GROUP BY classe, month_start HAVING n_funds > 0
+"""
+
+PERFORMANCE_PERSISTENCE = f"""
+WITH {_MONTH_ENDS},
+returns AS (
+    SELECT b.*, {percent_change("b.quote", "a.quote", 28, 4)} AS return_pct
+    FROM carried_over a JOIN month_ends b USING (cnpj_fundo, month_start)
+),
+ranked AS (
+    SELECT *, count(*) OVER league AS n,
+        (1 + 4 * (rank() OVER (league ORDER BY return_pct DESC) - 1) // n)::INT AS quartile
+    FROM returns WHERE return_pct IS NOT NULL
+    WINDOW league AS (PARTITION BY classe, month_start) QUALIFY n >= 4
+)
+SELECT a.classe, a.quartile, count(*) AS n_cases,
+    {each("count(*) FILTER (b.quartile = @) AS n_to_@", "1234")},
+    {ratio("100 * sum(b.flow) FILTER (a.assets > 0)", "sum(a.assets)", 28, 4)} AS next_flow_pct
+FROM ranked a
+JOIN ranked b ON b.cnpj_fundo = a.cnpj_fundo AND b.month_start = a.month_start + INTERVAL 1 MONTH
+GROUP BY 1, 2
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.audits import deliveries
 from fundlake.plans.cleaning import clean_daily, clean_registry
+from fundlake.plans.repairs import repair_log
+from fundlake.plans.subclasses import consolidate
 from fundlake.queries.snapshot import Snapshot
 from fundlake.session import scratch_folder
 from fundlake.sources.parquet import write_parquet
@@ -21,6 +23,16 @@ def clean_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_daily(Snapshot(spark, data_dir).raw_daily)
 
 
+def repair_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw dates and amounts in Brazilian notation, which cleaning loses, with their repairs."""
+    return repair_log(Snapshot(spark, data_dir).raw_daily)
+
+
+def consolidate_subclasses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw daily records as one row per fund and date, with its subclasses added up."""
+    return consolidate(Snapshot(spark, data_dir).raw_daily)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw table, lake table and registry extract may be written, and why not."""
     snapshot = Snapshot(spark, data_dir)

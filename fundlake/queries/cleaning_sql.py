@@ -1,5 +1,6 @@
 """What the cleaning queries return, as DuckDB statements for the tests."""
 
+from fundlake.plans.subclasses import SUMMED_MEASURES
 from fundlake.queries.common_sql import (
     CLEAN_DAILY,
     CLEAN_REGISTRY,
@@ -9,6 +10,7 @@ from fundlake.queries.common_sql import (
     REGISTRY_RECORDS,
     STORED_STATE,
     TEXT,
+    TYPED_DAILY,
     each,
     fits,
 )
@@ -56,7 +58,8 @@ _ATTRIBUTE_VALUES = "SELECT row_id, cnpj_fundo, '@' AS attribute, @ AS value FRO
 REGISTRY_CONFLICTS = f"""
 WITH {REGISTRY_RECORDS},
 cells AS (
-    SELECT *, first_value(value) OVER (PARTITION BY cnpj_fundo, attribute ORDER BY row_id) AS kept_value
+    SELECT *,
+        first_value(value) OVER (PARTITION BY cnpj_fundo, attribute ORDER BY row_id) AS kept_value
     FROM ({each(_ATTRIBUTE_VALUES, ATTRIBUTES, " UNION ALL ")})
     WHERE cnpj_fundo IS NOT NULL
 )
@@ -68,7 +71,8 @@ FROM cells GROUP BY ALL HAVING n_values > 1
 _MEASURE_KINDS = f"""
 SELECT file_name, '@' AS measure,
     CASE WHEN {TEXT} IS NULL THEN 'missing' WHEN NOT {IS_NUMBER} THEN 'unparsable'
-        WHEN {NUMBER} IS NULL THEN 'too_large' WHEN {NUMBER} = 0 THEN 'zero' ELSE 'usable' END AS kind
+        WHEN {NUMBER} IS NULL THEN 'too_large' WHEN {NUMBER} = 0 THEN 'zero'
+        ELSE 'usable' END AS kind
 FROM inf_diario_raw"""
 _KINDS = ("missing", "unparsable", "too_large", "zero", "usable")
 
@@ -78,8 +82,9 @@ FROM ({each(_MEASURE_KINDS, FILED_MEASURES, " UNION ALL ")})
 GROUP BY ALL
 """
 
+_LIMITS = DIM_FUND.max_lengths
 _CHECKS = [
-    *(("dim_fund", name, "funds", f"len({name}) > {DIM_FUND.max_lengths[name]}") for name in ATTRIBUTES),
+    *(("dim_fund", name, "funds", f"len({name}) > {_LIMITS[name]}") for name in ATTRIBUTES),
     *(("fact_informe_diario", name, "clean_daily", f"NOT ({fits(name)})") for name in MEASURES),
 ]
 _CHECK_RESULTS = " UNION ALL ".join(
@@ -93,7 +98,8 @@ _CHECK_RESULTS = " UNION ALL ".join(
 WAREHOUSE_CONSTRAINT_CHECK = f"""
 WITH {CLEAN_REGISTRY}, {CLEAN_DAILY},
 funds AS (SELECT * REPLACE ({STORED_STATE}) FROM clean_registry)
-SELECT *, max(n_violations) OVER (PARTITION BY table_name) = 0 AS load_allowed FROM ({_CHECK_RESULTS})
+SELECT *, max(n_violations) OVER (PARTITION BY table_name) = 0 AS load_allowed
+FROM ({_CHECK_RESULTS})
 """
 
 _CHANGE = "last({0} ORDER BY file_name) - first({0} ORDER BY file_name)"
@@ -107,3 +113,33 @@ SELECT cnpj_fundo, dt_comptc, count(DISTINCT file_name) AS n_files,
     {_CHANGE.format("capt_liquida_dia")} AS net_flow_change
 FROM lake_inf_diario GROUP BY ALL HAVING n_files > 1
 """
+
+_AMOUNT = r"(R\$ *)?-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?"
+_REPAIRED_AMOUNTS = f"""
+SELECT row_id, file_name, '@', @,
+    replace(regexp_replace(regexp_replace(@, '[^0-9,(-]', '', 'g'), '[(-]+', '-'), ',', '.')
+FROM inf_diario_raw
+WHERE NOT {IS_NUMBER} AND regexp_full_match(trim(@, ' '), '{_AMOUNT}|[(]{_AMOUNT}[)]')"""
+
+REPAIR_RAW_VALUES = f"""
+SELECT row_id, file_name, 'dt_comptc' AS column_name, dt_comptc AS as_filed,
+    strftime(try_strptime(dt_comptc, '%d/%m/%Y'), '%Y-%m-%d') AS repaired
+FROM inf_diario_raw WHERE dt_comptc LIKE '__/__/____' AND repaired IS NOT NULL
+UNION ALL {each(_REPAIRED_AMOUNTS, FILED_MEASURES, " UNION ALL ")}
+"""
+
+CONSOLIDATE_SUBCLASSES = f"""
+WITH {TYPED_DAILY},
+subclasses AS (
+    SELECT *, vl_patrim_liq > 0 AND vl_quota > 0 AS priced FROM typed_daily
+    WHERE cnpj_fundo IS NOT NULL AND dt_comptc IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY cnpj_fundo, dt_comptc, {each(TEXT, ["id_subclasse"])}
+        ORDER BY landed_at DESC, file_name DESC, row_id
+    ) = 1
+)
+SELECT cnpj_fundo, dt_comptc, count(*) AS n_subclasses, {each("sum(@) AS @", SUMMED_MEASURES)},
+    sum(vl_patrim_liq) FILTER (priced) / sum(vl_patrim_liq / nullif(vl_quota, 0)) FILTER (priced)
+        AS blended_quote
+FROM subclasses GROUP BY ALL
+"""

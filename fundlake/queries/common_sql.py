@@ -1,7 +1,7 @@
 """Pieces shared by the DuckDB statements that the tests compare the queries with.
 
-The statements, in the ``*_sql`` modules, say what a query returns as directly as SQL allows and with
-no thought for scale. No job runs them.
+The statements, in the ``*_sql`` modules, say what a query returns as directly as SQL allows and
+with no thought for scale. No job runs them.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ PLACES = {name: {"vl_quota": 6, "nr_cotst": 0}.get(name, 2) for name in MEASURES
 ATTRIBUTE_LIST = ", ".join(ATTRIBUTES)
 MEASURE_LIST = ", ".join(MEASURES)
 ALL_FIT = " AND ".join(map(fits, MEASURES))
-ROUNDED_MEASURES = ", ".join(f"round({name}, {places}) AS {name}" for name, places in PLACES.items())
+ROUNDED_MEASURES = ", ".join(f"round({name}, {PLACES[name]}) AS {name}" for name in MEASURES)
 
 # Templates for cleaning the text in column @.
 TEXT = "CASE WHEN @ NOT IN ({}) THEN @ END".format(each("'@'", NULL_TOKENS))
@@ -62,7 +62,8 @@ registry_records AS (
 CLEAN_REGISTRY = f"""{REGISTRY_RECORDS},
 classed AS (
     SELECT * REPLACE (
-        CASE WHEN classe NOT IN ('ND', 'NONE', 'NÃO INFORMADO') THEN classe ELSE tp_fundo END AS classe
+        CASE WHEN classe NOT IN ('ND', 'NONE', 'NÃO INFORMADO') THEN classe ELSE tp_fundo END
+        AS classe
     )
     FROM registry_records
     WHERE cnpj_fundo IS NOT NULL
@@ -76,7 +77,7 @@ TYPED_DAILY = f"""
 typed_daily AS (
     SELECT *, captc_dia - resg_dia AS capt_liquida_dia
     FROM (
-        SELECT row_id, file_name, landed_at, {KEY} AS cnpj_fundo, {DATE} AS dt_comptc,
+        SELECT row_id, file_name, landed_at, id_subclasse, {KEY} AS cnpj_fundo, {DATE} AS dt_comptc,
             {each(f"coalesce({NUMBER}, 0) AS @", FILED_MEASURES)}
         FROM inf_diario_raw
     )

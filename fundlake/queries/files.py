@@ -102,10 +102,13 @@ def files_to_returns_report(
 ) -> DataFrame:
     """Run every stage on the downloads, into an empty warehouse; the written returns report."""
     landing_dir, arrivals = Snapshot(spark, data_dir).landing()
-    return run_all_stages(spark, landing_dir, scratch_folder(spark, "stages"), as_of, arrivals)
+    root = scratch_folder(spark, "stages")
+    return run_all_stages(spark, landing_dir, root, as_of, arrivals).returns
 
 
-def _read_back(spark: SparkSession, outcome: processing.Outcome, path: str, schema: str) -> DataFrame:
+def _read_back(
+    spark: SparkSession, outcome: processing.Outcome, path: str, schema: str
+) -> DataFrame:
     if outcome.status != "written":
         return local_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path)

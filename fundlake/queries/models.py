@@ -43,6 +43,6 @@ def redemption_risk(
 
 
 def report_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports that look unusual across their measures, ranked for review."""
+    """How unusual each report is across its measures, with the odd ones ranked for review."""
     snapshot = Snapshot(spark, data_dir)
-    return anomalies.unusual_reports(snapshot.facts, snapshot.funds)
+    return anomalies.rank_for_review(anomalies.score_reports(snapshot.facts, snapshot.funds))

@@ -105,15 +105,9 @@ class Snapshot:
         """The stored daily reports."""
         return self.read(FACT.name)
 
-    def warehouse(self, copy_facts: bool = False) -> Warehouse:
-        """A trial warehouse that starts with the stored tables.
-
-        It refers to their files instead of copying them. With ``copy_facts`` the facts are
-        rewritten in the warehouse's own layout, which jobs that work month by month profit from.
-        """
+    def warehouse(self) -> Warehouse:
+        """A trial warehouse that starts with the stored tables. It reads their files in place."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        if copy_facts:
-            warehouse.facts.create(FACT.schema).append(self.facts)
         for table in warehouse.tables:
             table.create(table.spec.schema, adopt=self.path(table.spec.name))
         return warehouse

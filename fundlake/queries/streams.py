@@ -1,4 +1,4 @@
-"""The streaming jobs, replayed over stored tables in several batches with a restart between each."""
+"""The streaming jobs, replayed over stored tables in batches, with a restart after each."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from fundlake.functions.dates import month_start
 from fundlake.plans.refresh import report_table
 from fundlake.plans.reports import RETURNS_COLUMNS
 from fundlake.queries.snapshot import Snapshot
-from fundlake.schemas import DAY, EXTRACT_DATE, FILE, REPORT_ID, ROW_ID
+from fundlake.schemas import DAY, EXTRACT_DATE, FILE, FUND, NET_FLOW, QUOTE, REPORT_ID, ROW_ID
 from fundlake.session import scratch_folder
 from fundlake.sources.table import Table
 from fundlake.streaming import deliveries, loading, reports
+from fundlake.streaming.alerts import raise_drawdown_alerts
 from fundlake.streaming.replay import replay
 
 
@@ -31,7 +32,8 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bad, early and late raw rows per day of arrival; the final counts."""
     counts = _new_table(spark, "delivery-counts")
     job = partial(deliveries.monitor_deliveries, counts=counts)
-    replay(Snapshot(spark, data_dir).raw_daily, F.col(ROW_ID), job)
+    records = Snapshot(spark, data_dir).raw_daily.select(ROW_ID, "landed_at", FUND, DAY)
+    replay(records, F.col(ROW_ID), job)
     return counts.read()
 
 
@@ -57,7 +59,8 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each fund's latest position as facts arrive; the final positions."""
     positions = _new_table(spark, "positions")
     job = partial(reports.maintain_positions, positions=positions)
-    replay(Snapshot(spark, data_dir).facts, F.col(REPORT_ID), job)
+    facts = Snapshot(spark, data_dir).facts.select(FUND, *reports.POSITION_COLUMNS)
+    replay(facts, F.col(REPORT_ID), job)
     return positions.read()
 
 
@@ -66,16 +69,18 @@ def stream_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     report, seen = report_table(spark, scratch_folder(spark, "returns")), _new_table(spark, "seen")
     job = partial(reports.maintain_returns, funds=snapshot.funds, report=report, seen=seen)
-    replay(snapshot.facts, F.col(REPORT_ID), job)
+    replay(snapshot.facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW), F.col(REPORT_ID), job)
     return report.read().select(*RETURNS_COLUMNS)
 
 
 def stream_weekly_class_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain weekly flows per class from lake files that arrive out of order; the final totals."""
+    """Maintain weekly class flows from lake files that arrive out of order; the final totals."""
     snapshot = Snapshot(spark, data_dir)
     totals = _new_table(spark, "weekly-flows")
     counted = Table(spark, scratch_folder(spark, "counted"), partition_by=month_start(DAY))
-    job = partial(reports.maintain_weekly_flows, funds=snapshot.funds, totals=totals, counted=counted)
+    job = partial(
+        reports.maintain_weekly_flows, funds=snapshot.funds, totals=totals, counted=counted
+    )
     replay(snapshot.lake_daily, F.xxhash64(FILE), job)
     return totals.read()
 
@@ -83,8 +88,9 @@ def stream_weekly_class_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drawdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving facts for falls of ten percent from the peak; all alerts raised."""
     alerts, watch = _new_table(spark, "alerts"), _new_table(spark, "watch")
-    job = partial(reports.raise_drawdown_alerts, alerts=alerts, watch=watch)
-    replay(Snapshot(spark, data_dir).facts, F.col(REPORT_ID), job)
+    job = partial(raise_drawdown_alerts, alerts=alerts, watch=watch)
+    facts = Snapshot(spark, data_dir).facts.select(REPORT_ID, FUND, DAY, QUOTE)
+    replay(facts, F.col(REPORT_ID), job)
     return alerts.read()
 
 

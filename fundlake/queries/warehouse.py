@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from fundlake.audits import integrity
 from fundlake.operators.columns import union_all
+from fundlake.operators.joins import keep_new_keys
 from fundlake.plans import calendar, corrections, load, versions
 from fundlake.plans.drill import load_with_two_stops
 from fundlake.plans.export import export_warehouse
 from fundlake.plans.quarantine import load_or_quarantine
 from fundlake.plans.warehouse import Warehouse
 from fundlake.queries.snapshot import Snapshot
-from fundlake.schemas import FUND
+from fundlake.schemas import FUND, NET_FLOW
 from fundlake.session import materialize, scratch_folder
 from fundlake.sources.database import Database, embedded_database
 from fundlake.sources.parquet import write_parquet
@@ -76,10 +77,23 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_or_quarantine(warehouse, snapshot.raw_daily, quarantine, delivery="inf_diario_raw")
 
 
+def load_unregistered_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lake's reports, with placeholders for funds that no registry knows; those funds."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    unregistered = keep_new_keys(snapshot.lake_daily, snapshot.lake_registry, [FUND])
+    placeholders = load.add_placeholder_funds(warehouse, unregistered).rows
+    loaded = load.load_facts(warehouse, snapshot.lake_daily).rows
+    totals = loaded.groupBy(FUND).agg(
+        F.count("*").alias("n_loaded"), F.sum(NET_FLOW).alias("net_flow")
+    )
+    return placeholders.select(FUND, "valid_from").join(totals, FUND, "left").na.fill(0)
+
+
 def upsert_restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's new and restated reports into the facts; all facts with their action."""
     snapshot = Snapshot(spark, data_dir)
-    return corrections.upsert_reports(snapshot.warehouse(copy_facts=True), snapshot.lake_daily)
+    return corrections.upsert_reports(snapshot.warehouse(), snapshot.lake_daily)
 
 
 def reload_fact_month(
@@ -87,7 +101,7 @@ def reload_fact_month(
 ) -> DataFrame:
     """Replace one month of facts with the lake's; control totals of all months afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.warehouse(copy_facts=True)
+    warehouse = snapshot.warehouse()
     corrections.reload_month(warehouse, snapshot.lake_daily, month)
     return integrity.totals_per_month(warehouse.facts.read())
 
@@ -101,13 +115,16 @@ def compact_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_layout_lookups(
     spark: SparkSession, data_dir: str, fund: str | None = None, day: date = date(2023, 6, 30)
 ) -> DataFrame:
-    """Lay the facts out for lookups, then fetch one ``fund``, by default the busiest, and one day."""
-    warehouse = Snapshot(spark, data_dir).warehouse(copy_facts=True)
+    """Lay the facts out for lookups; fetch a ``fund``, by default the busiest, and a ``day``."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
+    stored = warehouse.facts.append(Snapshot(spark, data_dir).facts)
     if fund is None:
-        busiest = warehouse.facts.read().groupBy(FUND).count().orderBy(F.desc("count"), FUND).first()
+        busiest = stored.groupBy(FUND).count().orderBy(F.desc("count"), FUND).first()
         fund = busiest[FUND] if busiest else ""
     lookups = {"fund": warehouse.reports_of_fund(fund), "date": warehouse.reports_of_day(day)}
-    return union_all(rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items())
+    return union_all(
+        rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items()
+    )
 
 
 def merge_fund_versions(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
@@ -147,8 +164,8 @@ def reconcile_lake_with_warehouse(spark: SparkSession, data_dir: str) -> DataFra
 def export_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Export the star schema over JDBC; keys and counts as read back from the database.
 
-    Without a ``url``, here or in ``spark.fundlake.databaseUrl``, an embedded database is used, which
-    only a local session can reach.
+    Without a ``url``, here or in ``spark.fundlake.databaseUrl``, an embedded database is used,
+    which only a local session can reach.
     """
     warehouse = Snapshot(spark, data_dir).warehouse()
     if url := url or spark.conf.get(DATABASE_URL_SETTING, None):

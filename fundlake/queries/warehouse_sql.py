@@ -25,7 +25,9 @@ incoming AS (
         DATE '2024-03-01' AS valid_from, NULL::DATE AS valid_to, true AS is_current
     FROM lake_cad_fi
 )"""
-_SHORT_ENOUGH = " AND ".join(f"len({name}) <= {most}" for name, most in DIM_FUND.max_lengths.items())
+_SHORT_ENOUGH = " AND ".join(
+    f"len({name}) <= {most}" for name, most in DIM_FUND.max_lengths.items()
+)
 _NEW_FUNDS = f"""{_INCOMING},
 unseen AS (SELECT * FROM incoming ANTI JOIN dim_fund USING (cnpj_fundo)),
 funds_check AS (SELECT coalesce(bool_and({_SHORT_ENOUGH}), true) AS passed FROM unseen),
@@ -83,10 +85,12 @@ SELECT 'dim_fund' AS table_name, {_VOLUMES}, count(DISTINCT cnpj_fundo) AS n_key
     {_FUNDS_REFUSED} THEN 'refused' {_OTHERWISE} AS status
 FROM funds
 UNION ALL
-SELECT 'dim_date', {_VOLUMES}, count(DISTINCT full_date), {_FUNDS_REFUSED} THEN 'skipped' {_OTHERWISE}
+SELECT 'dim_date', {_VOLUMES}, count(DISTINCT full_date),
+    {_FUNDS_REFUSED} THEN 'skipped' {_OTHERWISE}
 FROM days
 UNION ALL
-SELECT 'fact_informe_diario', {_VOLUMES}, count(DISTINCT cnpj_fundo), {_FUNDS_REFUSED} THEN 'skipped'
+SELECT 'fact_informe_diario', {_VOLUMES}, count(DISTINCT cnpj_fundo),
+    {_FUNDS_REFUSED} THEN 'skipped'
     WHEN NOT (SELECT passed FROM facts_check) THEN 'refused' {_OTHERWISE}
 FROM facts
 """
@@ -118,6 +122,25 @@ LEFT JOIN (SELECT DISTINCT cnpj_fundo, dt_comptc, true AS stored FROM fact_infor
     USING (cnpj_fundo, dt_comptc)
 """
 
+LOAD_UNREGISTERED_FUNDS = f"""
+WITH unknown AS (
+    SELECT cnpj_fundo, min(dt_comptc) AS valid_from
+    FROM lake_inf_diario
+    ANTI JOIN dim_fund USING (cnpj_fundo) ANTI JOIN lake_cad_fi USING (cnpj_fundo)
+    GROUP BY 1
+),
+placeholders AS (FROM unknown WHERE (SELECT max(len(cnpj_fundo)) <= 14 FROM unknown)),
+offered AS (
+    SELECT * FROM lake_inf_diario
+    SEMI JOIN (FROM dim_fund UNION ALL BY NAME FROM placeholders) USING (cnpj_fundo)
+    ANTI JOIN fact_informe_diario USING (cnpj_fundo, dt_comptc)
+),
+loaded AS (FROM offered WHERE (SELECT bool_and({ALL_FIT}) FROM offered))
+SELECT cnpj_fundo, valid_from, count(dt_comptc) AS n_loaded,
+    coalesce(sum(round(capt_liquida_dia, 2)), 0) AS net_flow
+FROM placeholders LEFT JOIN loaded USING (cnpj_fundo) GROUP BY ALL
+"""
+
 _MEASURES_DIFFER = each("a.@ IS DISTINCT FROM b.@", MEASURES, " OR ")
 
 UPSERT_RESTATED_REPORTS_WITHOUT_IDS = f"""
@@ -132,7 +155,9 @@ SELECT a.*,
 FROM offered a LEFT JOIN daily b USING (cnpj_fundo, dt_comptc)
 UNION ALL
 SELECT * EXCLUDE (informe_id), 'kept' FROM fact_informe_diario
-WHERE informe_id NOT IN (SELECT informe_id FROM daily SEMI JOIN offered USING (cnpj_fundo, dt_comptc))
+WHERE informe_id NOT IN (
+    SELECT informe_id FROM daily SEMI JOIN offered USING (cnpj_fundo, dt_comptc)
+)
 """
 
 RELOAD_FACT_MONTH = f"""
@@ -174,7 +199,8 @@ MERGE_FUND_VERSIONS_WITHOUT_IDS = f"""
 WITH {_INCOMING}, {CURRENT_FUNDS},
 opened AS (SELECT * FROM incoming ANTI JOIN current_funds USING (cnpj_fundo, {ATTRIBUTE_LIST})),
 stored AS (
-    SELECT * EXCLUDE (fund_sk), is_current AND cnpj_fundo IN (SELECT cnpj_fundo FROM opened) AS closes
+    SELECT * EXCLUDE (fund_sk),
+        is_current AND cnpj_fundo IN (SELECT cnpj_fundo FROM opened) AS closes
     FROM dim_fund
 )
 SELECT * EXCLUDE (closes), 'kept' AS action FROM stored WHERE NOT closes
@@ -191,7 +217,8 @@ WITH marked AS (
     WINDOW w AS (PARTITION BY cnpj_fundo ORDER BY extract_date)
 ),
 numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY cnpj_fundo ORDER BY extract_date)::INT AS version_no
+    SELECT *,
+        sum(starts::INT) OVER (PARTITION BY cnpj_fundo ORDER BY extract_date)::INT AS version_no
     FROM marked
 ),
 versions AS (
@@ -232,7 +259,8 @@ SELECT cnpj_fundo, count(*) AS n_versions, count(*) FILTER (is_current) AS n_cur
     count(*) FILTER (valid_to < valid_from) AS n_reversed,
     count(*) FILTER (is_current <> (valid_to IS NULL)) AS n_flag_conflicts
 FROM (
-    SELECT *, lead(valid_from) OVER (PARTITION BY cnpj_fundo ORDER BY valid_from, fund_sk) AS next_from
+    SELECT *,
+        lead(valid_from) OVER (PARTITION BY cnpj_fundo ORDER BY valid_from, fund_sk) AS next_from
     FROM dim_fund
 )
 GROUP BY ALL

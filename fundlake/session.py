@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fundlake.sources import files
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -20,8 +23,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line of every column expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and multi-stage jobs repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,13 +50,22 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/fundlake/{label}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or _scratch_root(spark)
+    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch data in a new folder, and remove that folder afterwards.
+
+    DataFrames that were built inside the block must not be used after it.
+    """
+    with files.temporary_folder(files.qualify(spark, _scratch_root(spark))) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -57,7 +75,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
 @contextmanager
@@ -73,8 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting inside the block."""
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one setting inside the block."""
     earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
@@ -91,3 +109,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return files.join(root, "fundlake")

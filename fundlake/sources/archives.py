@@ -14,22 +14,23 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC
 from functools import cache, partial
 from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundlake.operators.joins import keep_new_keys
 from fundlake.session import local_frame, materialize
 from fundlake.sources import files
 
 ARCHIVE_SUFFIX = ".zip"
+# Landed, mostly compressed bytes that one task reads.
 BYTES_PER_TASK = 32 << 20
 
 _DAMAGE = (
@@ -47,6 +48,35 @@ _BZIP2_DAMAGE = "Invalid data stream"
 MemberOpener = Callable[[], BinaryIO]
 
 
+@dataclass(frozen=True)
+class Members:
+    """Files in a landing folder, loose or inside archives, and how many ``tasks`` should read them.
+
+    ``rows`` has each file's ``source_name``, ``raw_name``, ``path`` and ``entry``, which is null
+    for a loose file.
+    """
+
+    rows: DataFrame
+    tasks: int
+
+    def where(self, condition: Column) -> Members:
+        """The files whose rows meet a condition."""
+        return Members(self.rows.where(condition), self.tasks)
+
+    def map(self, read: Callable[[dict, MemberOpener], Iterable[dict]], columns: str) -> DataFrame:
+        """Call ``read(row, open_member)`` for each file; each dict it yields adds ``columns``."""
+
+        def read_all(rows: Iterator[dict]) -> Iterator[dict]:
+            for path, of_source in groupby(rows, key=lambda row: row["path"]):
+                with _open_source(path) as open_entry:
+                    for row in of_source:
+                        for found in read(row, partial(open_entry, row["entry"])):
+                            yield row | found
+
+        spread = self.rows.repartition(self.tasks, "path", "entry")
+        return _add_columns(spread.sortWithinPartitions("path", "entry"), read_all, columns)
+
+
 def list_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ``source_name`` and ``landed_at``, the time of last change in UTC, of each file."""
     listing = [
@@ -57,55 +87,36 @@ def list_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return local_frame(spark, listing, "source_name string, landed_at timestamp_ntz")
 
 
-def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
+def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame]:
     """Read each landed ``source_name`` to its end; return what it delivers and what is damaged.
 
-    The first table has, beside the columns of ``arrivals``, one ``raw_name`` per row with its
-    ``path``, ``entry`` (null for a loose file), ``n_bytes`` and ``sha256``. The second has the
-    ``source_name`` of each archive that cannot be read completely. Those deliver nothing.
+    The delivered files keep the columns of ``arrivals`` and gain ``n_bytes`` and ``sha256``. An
+    archive that cannot be read completely delivers nothing and has its ``source_name`` listed.
     """
     spark = arrivals.sparkSession
     folder = files.qualify(spark, landing_dir)
     tasks = _task_count(spark, sum(entry.size or 0 for entry in files.list_entries(folder)))
     sources = arrivals.withColumn("path", F.concat(F.lit(f"{folder}/"), "source_name"))
-    members = _add_columns(sources.repartition(tasks), _list_members, "entry int, raw_name string")
-    checked = materialize(
-        map_members(members, _checksum, "n_bytes long, sha256 string", tasks), "inventory"
+    listed = _add_columns(
+        sources.repartition(tasks, "path"), _list_members, "entry int, raw_name string"
     )
-    damaged = checked.where(F.col("sha256").isNull()).select("source_name").distinct()
-    return keep_new_keys(checked, damaged, ["source_name"]).where("raw_name is not null"), damaged
-
-
-def tasks_for(members: DataFrame) -> int:
-    """How many tasks the unpacked bytes of some :func:`inventory` rows should be spread over."""
-    return _task_count(members.sparkSession, members.agg(F.sum("n_bytes")).first()[0] or 0)
-
-
-def map_members(
-    members: DataFrame,
-    read: Callable[[dict, MemberOpener], Iterable[dict]],
-    columns: str,
-    tasks: int,
-) -> DataFrame:
-    """Call ``read(row, open_member)`` for each member; each dict it yields adds ``columns``."""
-
-    def read_all(rows: Iterator[dict]) -> Iterator[dict]:
-        for path, of_source in groupby(rows, key=lambda row: row["path"]):
-            with _open_source(path) as open_entry:
-                for row in of_source:
-                    for found in read(row, partial(open_entry, row["entry"])):
-                        yield row | found
+    checked = Members(listed, tasks).map(_checksum, "n_bytes long, sha256 string")
 
-    spread = members.repartition(tasks, "path", "entry").sortWithinPartitions("path", "entry")
-    return _add_columns(spread, read_all, columns)
+    # This window is as long as an archive's own directory of entries.
+    of_source = Window.partitionBy("source_name")
+    first_bad = F.min(F.when(F.col("sha256").isNull(), F.col("entry"))).over(of_source)
+    judged = materialize(checked.withColumn("first_bad", first_bad), "inventory")
+    delivered = judged.where(F.col("first_bad").isNull() & F.col("raw_name").isNotNull())
+    damaged = judged.where(F.col("first_bad") == F.col("entry")).select("source_name")
+    return Members(delivered.drop("first_bad"), tasks), damaged
 
 
-def extract(members: DataFrame, folder: str, name: str = "raw_name") -> int:
-    """Write :func:`inventory` rows into ``folder`` and return how many files that changed.
+def extract(members: Members, folder: str, name: str = "raw_name") -> int:
+    """Write files of an :func:`inventory` into ``folder``, and return how many that changed.
 
-    A file that is there already with the same bytes is left alone.
+    They are named by the column ``name``. A file that is there with the same bytes is left alone.
     """
-    folder = files.qualify(members.sparkSession, folder)
+    folder = files.qualify(members.rows.sparkSession, folder)
 
     def write(row: dict, open_member: MemberOpener) -> Iterator[dict]:
         target = files.join(folder, row[name])
@@ -117,7 +128,7 @@ def extract(members: DataFrame, folder: str, name: str = "raw_name") -> int:
             shutil.copyfileobj(source, sink, files.CHUNK_BYTES)
         yield {"target": target}
 
-    return map_members(members, write, "target string", tasks_for(members)).count()
+    return members.map(write, "target string").count()
 
 
 def write_files(contents: DataFrame, folder: str, name: str, content: str) -> int:

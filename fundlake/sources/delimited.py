@@ -7,6 +7,7 @@ however many files and layouts there are, and each line finds its columns throug
 
 from __future__ import annotations
 
+import copy
 import csv
 import io
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -19,16 +20,13 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import null_if_token
 from fundlake.operators.columns import MissingColumnsError
-from fundlake.operators.series import Series, number_slice
 from fundlake.session import local_frame, materialize
+from fundlake.settings import SLICE_BYTES
 from fundlake.sources import archives, files
+from fundlake.sources.quoting import BLANKS, SEPARATOR, join_quoted_lines, split_fields
 
-# The format of the delivered files.
 ENCODING = "ISO-8859-1"
-SEPARATOR = ";"
 
-SLICE_BYTES_SETTING = "spark.fundlake.sliceBytes"
-DEFAULT_SLICE_BYTES = 128 << 20
 MAX_BROADCAST_HEADERS = 200_000
 HEADERS_PER_TASK = 500
 LINES_PER_BLOCK = 20_000
@@ -37,43 +35,44 @@ LINES_PER_BLOCK = 20_000
 Layout = Mapping[str, Sequence[str]]
 
 _BYTE_ORDER_MARK = "\ufeff".encode().decode(ENCODING)
-_BLANK = "".join(map(chr, range(ord(" ") + 1)))
 _NEVER_IN_TEXT = "\uffff"
-
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{SEPARATOR}]*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD}{SEPARATOR})*+"{_INSIDE_QUOTES}\z'
+_RECORD_SCHEMA = "file_name string, position long, record string"
+# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 class DelimitedFiles:
-    """The files of one folder that match a pattern, and optionally a list of names.
+    """The files directly in ``folder`` whose names match ``pattern``.
 
     With ``multiline``, quoted fields may hold line breaks. Blank lines are never records.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        pattern: str,
-        multiline: bool = False,
-        names: Collection[str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, pattern: str, multiline: bool = False):
         self.spark = spark
         self.folder = files.qualify(spark, folder)
+        self.pattern = pattern
         self.multiline = multiline
         self.sizes = {
             entry.base_name: entry.size
             for entry in files.list_entries(self.folder, pattern)
-            if entry.is_file
-            and not entry.base_name.startswith((".", "_"))
-            and (names is None or entry.base_name in names)
+            if entry.is_file and not entry.base_name.startswith((".", "_"))
         }
+        self._scan_whole_folder = all(entry.is_file for entry in files.list_entries(self.folder))
         self._headers: DataFrame | None = None
 
     def __len__(self) -> int:
         return len(self.sizes)
 
+    def only(self, names: Collection[str]) -> DelimitedFiles:
+        """Those of the files that ``names`` lists."""
+        wanted = set(names)
+        if wanted.issuperset(self.sizes):
+            return self
+        chosen = copy.copy(self)
+        chosen.sizes = {name: size for name, size in self.sizes.items() if name in wanted}
+        chosen._scan_whole_folder, chosen._headers = False, None
+        return chosen
+
     def headers(self) -> DataFrame:
         """Each ``file_name`` and its ``header``: names trimmed and upper-cased, none if empty."""
         if self._headers is None:
@@ -84,7 +83,7 @@ class DelimitedFiles:
                 return names.map(lambda name: _read_header(files.join(folder, name)))
 
             listing = local_frame(self.spark, zip(self.sizes), "file_name string")
-            spread = listing.repartition(1 + len(self) // HEADERS_PER_TASK)
+            spread = listing.coalesce(1 + len(self) // HEADERS_PER_TASK)
             self._headers = materialize(spread.withColumn("header", header_of("file_name")), "head")
         return self._headers
 
@@ -94,13 +93,11 @@ class DelimitedFiles:
         With ``multiline`` the position is the record's number, counted from 1.
         """
         if not self.sizes:
-            return local_frame(self.spark, [], "file_name string, position long, fields array<string>")
-        paths = [files.literal(files.join(self.folder, name)) for name in self.sizes]
-        if self.multiline:
-            records = _read_multiline_records(self.spark, paths, max(self.sizes.values()))
+            records = local_frame(self.spark, [], _RECORD_SCHEMA)
         else:
-            records = _read_line_records(self.spark, paths)
-        return records.select("file_name", "position", _split(F.col("record")).alias("fields"))
+            records = self._multiline_records() if self.multiline else self._line_records()
+        fields = split_fields(F.col("record"))
+        return records.select("file_name", "position", fields.alias("fields"))
 
     def read(
         self, layout: Layout, required: Sequence[str] = (), fill: str | None = None
@@ -111,52 +108,78 @@ class DelimitedFiles:
         that a file lacks are null. A file without a ``required`` column raises
         :class:`MissingColumnsError` at once, and a record with surplus fields fails the job.
         """
-        self._require(layout, required)
+        if required:
+            self._require([layout[name] for name in required])
         places = self.headers().select("file_name", *_places(layout))
         if len(self) <= MAX_BROADCAST_HEADERS:
             places = F.broadcast(places)
-        return _pick(self.records().join(places, "file_name"), layout, ["file_name", "position"], fill)
+        placed = self.records().join(places, "file_name")
+        return _pick(placed, layout, ["file_name", "position"], fill)
 
     def shapes(self) -> DataFrame:
         """Per file: its ``header``, ``n_records``, and the ``n_short`` and ``n_long`` ones."""
         widths = self.records().groupBy("file_name", F.size("fields").alias("width")).count()
         excess = F.col("width") - F.size("header")
         counted = {"n_records": F.lit(True), "n_short": excess < 0, "n_long": excess > 0}
-        return (
-            self.headers()
-            .join(widths, "file_name", "left")
-            .groupBy("file_name", "header")
-            .agg(
-                *(
-                    F.zeroifnull(F.sum(F.when(applies, F.col("count")))).alias(name)
-                    for name, applies in counted.items()
-                )
-            )
-        )
-
-    def _require(self, layout: Layout, required: Sequence[str]) -> None:
-        if not required:
-            return
-        lacks = [F.when(first_present(layout[name]).isNull(), layout[name][0]) for name in required]
+        counts = [
+            F.zeroifnull(F.sum(F.when(applies, F.col("count")))).alias(name)
+            for name, applies in counted.items()
+        ]
+        measured = self.headers().join(widths, "file_name", "left")
+        return measured.groupBy("file_name", "header").agg(*counts)
+
+    def _require(self, columns: Sequence[Sequence[str]]) -> None:
+        lacks = [F.when(first_present(names).isNull(), names[0]) for names in columns]
         judged = self.headers().withColumn("missing", F.array_compact(F.array(*lacks)))
-        faulty = judged.where(F.size("missing") > 0).orderBy("file_name").first()
-        if faulty:
+        if faulty := judged.where(F.size("missing") > 0).orderBy("file_name").first():
             raise MissingColumnsError(faulty.missing, faulty.header, faulty.file_name)
 
+    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
+        """The ``value`` of each line, with its ``file_name`` and ``position``.
+
+        A split has fewer lines than bytes, and only a file's last split shares a task with others.
+        The split's offset plus the task's line count therefore rises through every file.
+        """
+        # Spark lists one folder much faster than it looks up each of its files.
+        names = [""] if self._scan_whole_folder else self.sizes
+        paths = [files.literal(files.join(self.folder, name)) for name in names]
+        lines = self.spark.read.load(
+            paths, file_format, "value string", pathGlobFilter=self.pattern, lineSep="\n", **options
+        )
+        lines_read = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        return lines.select(
+            files.scanned_file_name().alias("file_name"),
+            (F.col("_metadata.file_block_start") + lines_read).alias("position"),
+            "value",
+        )
+
+    def _line_records(self) -> DataFrame:
+        """One record per line. The CSV reader decodes the text and drops each file's header."""
+        lines = self._scan("csv", header=True, encoding=ENCODING, sep=_NEVER_IN_TEXT, quote="")
+        return lines.withColumnRenamed("value", "record")
+
+    def _multiline_records(self) -> DataFrame:
+        decoded = F.decode(F.col("value").cast("binary"), ENCODING)
+        lines = self._scan("text").select("file_name", "position", decoded.alias("line"))
+        limit = SLICE_BYTES.of(self.spark)
+        records = join_quoted_lines(lines, limit if max(self.sizes.values()) > limit else None)
+        return records.where(F.col("record_no") > 0).withColumnRenamed("record_no", "position")
+
 
 def first_present(names: Sequence[str]) -> Column:
     """The first of ``names`` that the ``header`` column contains; null if none."""
     return F.coalesce(*(F.when(F.array_contains("header", name), name) for name in names))
 
 
-def read_members(members: DataFrame, layout: Layout) -> DataFrame:
+def read_members(members: archives.Members, layout: Layout) -> DataFrame:
     """Read one-line records straight out of archives, without unpacking them to storage.
 
-    ``members`` are rows of :func:`fundlake.sources.archives.inventory`. The result has
-    ``source_name``, ``raw_name``, ``record_no`` (from 1) and the text columns of ``layout``.
+    The result has ``source_name``, ``raw_name``, ``record_no`` (from 1) and the text columns of
+    ``layout``. A member can only be inflated from its start, so one task does that. If members are
+    large, their lines are then dealt out in blocks for all tasks to split.
     """
 
-    def blocks(_: dict, open_member: archives.MemberOpener) -> Iterator[dict]:
+    def read_blocks(_: dict, open_member: archives.MemberOpener) -> Iterator[dict]:
         with open_member() as stream:
             lines = _text_lines(stream)
             header, n_before = _take_header(lines), 0
@@ -164,13 +187,14 @@ def read_members(members: DataFrame, layout: Layout) -> DataFrame:
                 yield {"header": header, "n_before": n_before, "lines": block}
                 n_before += len(block)
 
-    columns = "header array<string>, n_before long, lines array<string>"
+    blocks = members.map(read_blocks, "header array<string>, n_before long, lines array<string>")
+    if not members.rows.where(F.col("n_bytes") > SLICE_BYTES.of(blocks.sparkSession)).isEmpty():
+        blocks = blocks.repartition("source_name", "raw_name", "n_before")
     records = (
-        archives.map_members(members, blocks, columns, archives.tasks_for(members))
-        .select("source_name", "raw_name", "n_before", "lines", *_places(layout))
+        blocks.select("source_name", "raw_name", "n_before", "lines", *_places(layout))
         .select("*", F.posexplode("lines").alias("offset", "line"))
         .withColumn("record_no", F.col("n_before") + F.col("offset") + 1)
-        .withColumn("fields", _split(F.col("line")))
+        .withColumn("fields", split_fields(F.col("line")))
     )
     return _pick(records, layout, ["source_name", "raw_name", "record_no"])
 
@@ -178,109 +202,25 @@ def read_members(members: DataFrame, layout: Layout) -> DataFrame:
 def _places(layout: Layout) -> list[Column]:
     """From a ``header``: its ``width``, and the ``places`` of the layout's columns, from 1."""
     places = [
-        F.coalesce(*(F.nullifzero(F.array_position("header", name)) for name in names)).cast("int")
-        for names in layout.values()
+        F.array_position("header", first_present(headings)).cast("int").alias(name)
+        for name, headings in layout.items()
     ]
-    return [F.size("header").alias("width"), F.array(*places).alias("places")]
+    return [F.size("header").alias("width"), F.struct(*places).alias("places")]
 
 
 def _pick(
     records: DataFrame, layout: Layout, origin: Sequence[str], fill: str | None = None
 ) -> DataFrame:
-    complaint = F.concat_ws(" ", F.lit("a record has more fields than its header:"), *origin)
-    checked = records.where(F.assert_true(F.size("fields") <= F.col("width"), complaint).isNull())
-    texts = checked.select(
-        *origin,
-        *(F.try_element_at("fields", F.col("places")[at]).alias(name) for at, name in enumerate(layout)),
-        "places",
-    )
-    return texts.select(
-        *origin,
-        *(
-            F.coalesce(
-                null_if_token(F.col(name)), F.when(F.col("places")[at].isNotNull(), fill)
-            ).alias(name)
-            for at, name in enumerate(layout)
-        ),
-    )
+    """The ``origin`` columns of each record, and its ``fields`` at the layout's ``places``."""
 
+    def value(name: str) -> Column:
+        place = F.col(f"places.{name}")
+        text = null_if_token(F.try_element_at("fields", place))
+        return text if fill is None else F.coalesce(text, F.when(place.isNotNull(), fill))
 
-def _split(record: Column) -> Column:
-    """The fields of a record, unquoted. Records without quotes, the usual case, need no pattern."""
-    text = F.rtrim(record, F.lit("\r"))
-
-    def unquote(field: Column) -> Column:
-        parts = f'(?s)^"({_INSIDE_QUOTES})"?(.*)'
-        inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-    pattern = F.lit(f"(?s)({_FIELD}|.*){SEPARATOR}")
-    quoted = F.transform(F.regexp_extract_all(F.concat(text, F.lit(SEPARATOR)), pattern), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(text, SEPARATOR))
-
-
-def _origin() -> list[Column]:
-    """The ``file_name`` and ``position`` of the lines of a file scan.
-
-    A task reads fewer lines than a split has bytes, so the split's offset plus the task's line
-    count rises through the file, however it is split.
-    """
-    lines_read = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return [
-        files.scanned_file_name().alias("file_name"),
-        (F.col("_metadata.file_block_start") + lines_read).alias("position"),
-    ]
-
-
-def _read_line_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One record per line. The CSV reader decodes the text and drops each file's header."""
-    lines = spark.read.csv(
-        paths,
-        schema="record string",
-        header=True,
-        encoding=ENCODING,
-        sep=_NEVER_IN_TEXT,
-        quote="",
-        lineSep="\n",
-    )
-    return lines.select(*_origin(), "record")
-
-
-def _read_multiline_records(spark: SparkSession, paths: list[str], largest: int) -> DataFrame:
-    """Join lines into numbered records. Files beyond the slice size are worked on in slices."""
-    line = F.decode(F.col("value").cast("binary"), ENCODING).alias("line")
-    lines = spark.read.text(paths, lineSep="\n").select(*_origin(), line)
-    limit = int(spark.conf.get(SLICE_BYTES_SETTING, str(DEFAULT_SLICE_BYTES)))
-    slices = (number_slice(F.col("position"), limit),) if largest > limit else ()
-    series = Series("file_name", ("position",), slices)
-
-    def running(rows: DataFrame, name: str, value: Column, aggregate=F.sum) -> DataFrame:
-        return series.running(materialize(rows, "lines") if slices else rows, name, value, aggregate)
-
-    # A line either settles whether quotes are open after it, flips that state, or leaves it. So
-    # the state after any line follows from the last settling line and the flips since.
-    lines = lines.withColumns(
-        {
-            "opens": F.col("line").rlike(_ENDS_INSIDE_QUOTES),
-            "stays_open": F.concat(F.lit('"'), "line").rlike(_ENDS_INSIDE_QUOTES),
-        }
-    )
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    lines = running(lines, "flips", (opens & ~stays_open).cast("long"))
-    settled = F.col("position") * 2 + (opens.cast("long") + F.col("flips")) % 2
-    lines = running(lines, "settled", F.when(opens == stays_open, settled), F.max)
-    closed = (F.zeroifnull("settled") + F.col("flips")) % 2 == 0
-    blank = F.trim(F.col("line"), F.lit(_BLANK)) == ""
-    lines = lines.where(~(closed & blank)).withColumn("ends", closed.cast("long"))
-    lines = running(lines, "ended", F.col("ends"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    return (
-        lines.groupBy("file_name", (F.col("ended") - F.col("ends")).alias("record_no"))
-        .agg(F.array_join(in_order["line"], "\n").alias("record"))
-        .where(F.col("record_no") > 0)
-        .withColumnRenamed("record_no", "position")
-    )
+    complaint = F.concat_ws(" ", F.lit("a record has more fields than its header:"), *origin)
+    checked = records.where(F.assert_true(F.size("fields") <= F.col("width"), complaint).isNull())
+    return checked.select(*origin, *(value(name).alias(name) for name in layout))
 
 
 def _read_header(uri: str) -> list[str]:
@@ -292,7 +232,7 @@ def _text_lines(stream: BinaryIO) -> Iterator[str]:
     """The lines that are not blank, without a byte-order mark at the start."""
     text = io.TextIOWrapper(stream, ENCODING, newline="\n")
     first = text.readline().removeprefix(_BYTE_ORDER_MARK)
-    return (line for lines in ([first], text) for line in lines if line.strip(_BLANK))
+    return (line for lines in ([first], text) for line in lines if line.strip(BLANKS))
 
 
 def _take_header(lines: Iterator[str]) -> list[str]:

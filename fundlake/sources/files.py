@@ -86,6 +86,18 @@ def create_file(uri: str) -> Iterator[BinaryIO]:
     filesystem.move(partial, path)
 
 
+@contextmanager
+def temporary_folder(parent: str) -> Iterator[str]:
+    """Make a folder with a random name in ``parent``, and remove only that after the block."""
+    folder = join(parent, f"temporary-{uuid.uuid4().hex}")
+    filesystem, path = _resolve(folder)
+    filesystem.create_dir(path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete_dir(path)
+
+
 def is_partial(name: str) -> bool:
     """Whether ``name`` belongs to a file that :func:`create_file` has not finished."""
     return name.startswith(".") and name.endswith(_PARTIAL_SUFFIX)
@@ -96,5 +108,6 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = parts.groups("") if parts else ("file", "", uri)
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}"
+    filesystem, root = fs.FileSystem.from_uri(store)
     return filesystem, root.rstrip("/") + path

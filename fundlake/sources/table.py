@@ -2,8 +2,8 @@
 
 Spark writes every change into a new folder. A small numbered JSON file then lists the folders that
 make up the table, and readers follow the newest list. A job that stops halfway leaves the table as
-it was, a DataFrame keeps seeing the version it was read from, and nothing is ever deleted. One job
-may write to a table at a time.
+it was, a DataFrame keeps seeing the rows it was read from, and nothing is ever deleted. One job may
+write to a table at a time.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundlake.operators.columns import union_all
 from fundlake.sources import files
 
 _VERSIONS = "_versions"
@@ -26,6 +27,19 @@ _PART = "part"
 Notes = Mapping[str, Any]
 
 
+class Version(NamedTuple):
+    """What a table consists of after its ``number``-th change."""
+
+    number: int
+    schema: StructType
+    # Each folder inside the table, and the partition value that its rows have.
+    folders: Mapping[str, str | None]
+    notes: Notes
+    # Parquet data elsewhere that the table started from, and the partitions replaced since.
+    adopted: str | None = None
+    replaced: Sequence[str] = ()
+
+
 class Table:
     """A table in the folder ``path``.
 
@@ -48,7 +62,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
-        return self._current() is not None
+        return self._latest() is not None
 
     def create(self, schema: StructType, adopt: str | None = None) -> Table:
         """Create the table unless it exists.
@@ -57,26 +71,32 @@ class Table:
         and the table never writes there.
         """
         if not self.exists():
-            adopted = [{"uri": files.qualify(self.spark, adopt)}] if adopt else []
-            self._commit(None, schema, [], adopted, {})
+            self._save(Version(1, schema, {}, {}, adopt and files.qualify(self.spark, adopt)))
         return self
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that a writer stored along with a change, such as its progress."""
-        version = self._current()
-        return version["notes"].get(name, default) if version else default
+        version = self._latest()
+        return version.notes.get(name, default) if version else default
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The rows as of now; all of them, or those of some partition values."""
-        version = self._current()
+        version = self._latest()
         if version is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version["schema"])
-        if partitions is None:
-            return self._scan(schema, version["folders"])
-        chosen, _, unsorted = _divide(version["folders"], partitions)
-        rows = self._scan(schema, chosen + unsorted)
-        return rows.where(self.partition_by.isin(*partitions)) if unsorted else rows
+        wanted = None if partitions is None else set(map(str, partitions))
+        chosen = [
+            folder for folder, part in version.folders.items() if wanted is None or part in wanted
+        ]
+        if not version.adopted:
+            return self._scan(version.schema, chosen)
+
+        adopted = self.spark.read.schema(version.schema).parquet(files.literal(version.adopted))
+        if wanted is not None:
+            adopted = adopted.where(self.partition_by.isin(wanted))
+        if version.replaced:
+            adopted = adopted.where(~self.partition_by.isin(*version.replaced))
+        return union_all([adopted, self._scan(version.schema, chosen)]) if chosen else adopted
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values that ``rows`` would be stored under."""
@@ -87,11 +107,7 @@ class Table:
 
         Without ``spread`` the rows are taken to be partitioned for writing already.
         """
-        version = self._current()
-        schema = _schema_for(version, rows)
-        written = self._write(rows, schema, spread)
-        self._commit(version, schema, version["folders"] if version else [], written, notes)
-        return self._scan(schema, written)
+        return self._extend(self._latest() or Version(0, rows.schema, {}, {}), rows, notes, spread)
 
     def replace(
         self,
@@ -102,29 +118,21 @@ class Table:
     ) -> DataFrame:
         """Like :meth:`append`, but in place of the whole table or of the given partitions.
 
-        ``rows`` may be computed from the table itself.
+        ``rows`` may be computed from the table itself. The files of other partitions stay.
         """
-        version = self._current()
-        schema = _schema_for(version, rows)
-        kept = []
-        if version and partitions is not None:
-            _, kept, unsorted = _divide(version["folders"], partitions)
-            if unsorted:
-                others = self._scan(schema, unsorted).where(~self.partition_by.isin(*partitions))
-                rows = rows.unionByName(others, allowMissingColumns=True)
-        written = self._write(rows, schema, spread)
-        self._commit(version, schema, kept, written, notes)
-        return self._scan(schema, written)
-
-    def amend_notes(self, notes: Notes, added: DataFrame) -> Notes:
-        """The notes to store with a change. Subclasses can keep statistics here."""
-        return notes
-
-    def _write(self, rows: DataFrame, schema: StructType, spread: bool) -> list[dict]:
-        values = {name: F.col(name) for name in rows.columns}
-        rows = rows.select(
-            *(values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in schema)
-        )
+        base = self._latest() or Version(0, rows.schema, {}, {})
+        if partitions is None:
+            kept = Version(base.number, base.schema, {}, base.notes)
+        else:
+            gone = set(map(str, partitions))
+            kept = base._replace(
+                folders={name: part for name, part in base.folders.items() if part not in gone},
+                replaced=sorted(gone.union(base.replaced)) if base.adopted else (),
+            )
+        return self._extend(kept, rows, notes, spread)
+
+    def write_files(self, rows: DataFrame, spread: bool) -> dict[str, str | None]:
+        """Write rows that are not part of the table yet; return each new folder's partition."""
         parts = [] if self.partition_by is None else [_PART]
         if parts:
             rows = rows.withColumn(_PART, self.partition_by)
@@ -137,59 +145,56 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy(*parts).parquet(files.join(self.path, folder))
         if not parts:
-            return [{"folder": folder}]
-        names = [e.base_name for e in files.list_entries(files.join(self.path, folder), f"{_PART}=*")]
-        return [
-            {"folder": f"{folder}/{name}", _PART: unquote(name.removeprefix(f"{_PART}="))}
-            for name in names
-        ]
+            return {folder: None}
+        return {
+            f"{folder}/{entry.base_name}": unquote(entry.base_name.removeprefix(f"{_PART}="))
+            for entry in files.list_entries(files.join(self.path, folder), f"{_PART}=*")
+        }
 
-    def _scan(self, schema: StructType, folders: list[dict]) -> DataFrame:
+    def amend_notes(self, notes: Notes, added: DataFrame) -> Notes:
+        """The notes to store with a change. Subclasses can keep statistics here."""
+        return notes
+
+    def _extend(
+        self, base: Version, rows: DataFrame, notes: Notes | None, spread: bool
+    ) -> DataFrame:
+        """Make the table consist of ``base`` and ``rows``."""
+        written = self.write_files(_as_schema(rows, base.schema), spread)
+        added = self._scan(base.schema, list(written))
+        all_notes = self.amend_notes({**base.notes, **(notes or {})}, added)
+        folders = {**base.folders, **written}
+        self._save(base._replace(number=base.number + 1, folders=folders, notes=all_notes))
+        return added
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        paths = [entry.get("uri") or files.join(self.path, entry["folder"]) for entry in folders]
-        return self.spark.read.schema(schema).parquet(*map(files.literal, paths))
-
-    def _current(self) -> dict | None:
-        versions = files.list_entries(files.join(self.path, _VERSIONS), "*.json")
-        if not versions:
+            return _as_schema(self.spark.range(0).select(), schema).limit(0)
+        paths = (files.literal(files.join(self.path, folder)) for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _latest(self) -> Version | None:
+        saved = files.list_entries(files.join(self.path, _VERSIONS), "*.json")
+        if not saved:
             return None
-        with files.open_file(files.join(self.path, _VERSIONS, versions[-1].base_name)) as stream:
-            return json.loads(stream.read())
+        with files.open_file(files.join(self.path, _VERSIONS, saved[-1].base_name)) as stream:
+            fields = json.loads(stream.read())
+        return Version(**fields | {"schema": StructType.fromJson(fields["schema"])})
 
-    def _commit(
-        self,
-        base: dict | None,
-        schema: StructType,
-        kept: list[dict],
-        added: list[dict],
-        notes: Notes | None,
-    ) -> None:
-        notes = {**(base["notes"] if base else {}), **(notes or {})}
-        version = {
-            "number": base["number"] + 1 if base else 1,
-            "schema": schema.jsonValue(),
-            "folders": kept + added,
-            "notes": self.amend_notes(notes, self._scan(schema, added)),
-        }
-        target = files.join(self.path, _VERSIONS, f"{version['number']:012d}.json")
-        if files.size_of(target) is not None:
+    def _save(self, version: Version) -> None:
+        target = files.join(self.path, _VERSIONS, f"{version.number:012d}.json")
+        if files.exists(target):
             raise RuntimeError(f"another job changed {self.path} in the meantime")
+        fields = version._asdict() | {"schema": version.schema.jsonValue()}
         with files.create_file(target) as stream:
-            stream.write(json.dumps(version).encode())
-
-
-def _schema_for(version: dict | None, rows: DataFrame) -> StructType:
-    return StructType.fromJson(version["schema"]) if version else rows.schema
-
-
-def _divide(folders: list[dict], partitions: Collection[Any]) -> tuple[list, list, list]:
-    """The folders of the given partitions, of other partitions, and adopted ones of any."""
-    wanted = set(map(str, partitions))
-    labelled = [entry for entry in folders if _PART in entry]
-    return (
-        [entry for entry in labelled if entry[_PART] in wanted],
-        [entry for entry in labelled if entry[_PART] not in wanted],
-        [entry for entry in folders if _PART not in entry],
-    )
+            stream.write(json.dumps(fields).encode())
+
+
+def _as_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, by name and in its types. Absent ones are null."""
+    present = {column.name: column.dataType for column in rows.schema}
+    converted = {
+        column.name: (rows[column.name] if column.name in present else F.lit(None)).cast(kind)
+        for column in schema
+        if present.get(column.name) != (kind := column.dataType)
+    }
+    return (rows.withColumns(converted) if converted else rows).select(*schema.names)

@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlake.operators.dedup import keep_last
+from fundlake.session import materialize, temporary_scratch
 from fundlake.sources.table import Table
 
 
@@ -26,11 +25,6 @@ class Batch:
     number: int
     stream: str
 
-    @property
-    def receipt(self) -> dict[str, int]:
-        """The note by which a table remembers this batch."""
-        return {self.stream: self.number}
-
     def is_new_to(self, table: Table) -> bool:
         """Whether ``table`` has yet to take this batch."""
         return table.note(self.stream, -1) < self.number
@@ -38,20 +32,14 @@ class Batch:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""
         if self.is_new_to(table):
-            table.append(rows, self.receipt)
+            table.append(rows, {self.stream: self.number})
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Any] | None = None
     ) -> None:
         """Put ``rows`` in place of ``table``, or of some of its partitions."""
         if self.is_new_to(table):
-            table.replace(rows, partitions, self.receipt)
-
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with their ``keys``, and add the others."""
-        stored = table.create(rows.schema).read().withColumn("_is_new", F.lit(False))
-        both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
-        self.replace(table, keep_last(both, keys, ["_is_new"]))
+            table.replace(rows, partitions, {self.stream: self.number})
 
 
 @dataclass(frozen=True)
@@ -67,13 +55,31 @@ class Schedule:
     def start(
         self, stream: DataFrame, apply: Callable[[Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Start ``stream`` and call ``apply`` for each of its batches."""
-        name = f"stream:{self.checkpoint}"
+        """Start ``stream`` and call ``apply`` for each batch, with scratch space of its own."""
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            spark = rows.sparkSession
+            # Spark keeps this id in the checkpoint, so it changes when batch numbers start again.
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with temporary_scratch(spark):
+                apply(Batch(rows, number, f"stream:{stream_id or self.checkpoint}"))
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda rows, number: apply(Batch(rows, number, name)))
+            .foreachBatch(apply_batch)
             .start()
         )
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Put ``rows`` in place of the stored rows with their ``keys``, and add the others.
+
+    Repeating this is harmless, so it is never declined. That matters for a stream with state,
+    which saves its state only when its batch is read.
+    """
+    changes = materialize(rows, "upserts")
+    others = table.create(rows.schema).read().join(changes, list(keys), "left_anti")
+    table.replace(others.unionByName(changes))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlake.functions.text import name_matches
 from fundlake.operators.columns import union_all
 from fundlake.operators.dedup import keep_last
-from fundlake.plans.cleaning import DAILY_LAYOUT, DAILY_PATTERN, clean_daily, parse_daily
+from fundlake.plans.cleaning import DAILY_LAYOUT, DAILY_PATTERN, clean_daily, identify_daily
 from fundlake.plans.ingest import DELIVERY_ORDER
 from fundlake.plans.processing import inspect_files, table_by_file
 from fundlake.schemas import DAY, FILE, FUND, MEASURES
-from fundlake.session import local_frame, materialize, scratch_folder
+from fundlake.session import materialize, scratch_folder
 from fundlake.sources import archives, files
 from fundlake.sources.delimited import DelimitedFiles
 from fundlake.sources.table import Table
-from fundlake.streaming.batches import Batch, Schedule
+from fundlake.streaming.batches import Batch, Schedule, upsert
 
 ON_TIME_DAYS = 14
 
 
 @dataclass(frozen=True)
 class LiveLake:
-    """The cleaned ``daily`` rows, the ``deliveries`` they came from, and the files ``set_aside``."""
+    """The cleaned ``daily`` rows, the ``deliveries`` behind them, and the files ``set_aside``."""
 
     daily: Table
     deliveries: Table
@@ -64,39 +64,47 @@ def clean_arrivals(
     Each raw file holds the rows of its latest sound delivery, in whatever order they arrive.
     Damaged archives and files that could not be processed are set aside with their ``problem``.
     """
-    spark = arrivals.sparkSession
     identity = ["raw_name", *DELIVERY_ORDER]
+    is_sound = F.col("problem") == "none"
 
     def apply(batch: Batch) -> None:
-        # Deliveries of one raw name can meet in a batch, so each is unpacked under its own name.
-        delivered, damaged = archives.inventory(batch.rows, landing_dir)
-        daily = delivered.where(name_matches(F.col("raw_name"), DAILY_PATTERN)).withColumn(
-            "staged", F.sha2(F.concat_ws("/", *identity), 256)
-        )
-        staging = scratch_folder(spark, "unpacked")
-        archives.extract(daily, staging, name="staged")
-        findings = inspect_files(DelimitedFiles(spark, staging, "*"), DAILY_LAYOUT)
-        problems = findings.select(F.col(FILE).alias("staged"), "problem")
-        judged = materialize(daily.join(problems, "staged"), "judged")
-
-        is_sound = F.col("problem") == "none"
-        faults = union_all([judged.where(~is_sound), damaged.withColumn("problem", F.lit("damaged"))])
-        batch.append(lake.set_aside, faults.select("source_name", "raw_name", "problem"))
+        unpacked, judged = _unpack_and_judge(batch.rows, landing_dir)
+        faults = judged.where(~is_sound).select("source_name", "raw_name", "problem")
+        batch.append(lake.set_aside, faults)
 
         standing = lake.deliveries.create(judged.select(*identity).schema).read()
-        contenders = union_all([standing, judged.where(is_sound).select(*identity, "staged")])
-        latest = keep_last(contenders, ["raw_name"], DELIVERY_ORDER)
-        fresh = latest.select("staged", "raw_name", "source_name").na.drop().collect()
-        source = DelimitedFiles(spark, staging, "*", names={file.staged for file in fresh})
-        cleaned = clean_daily(source.read(DAILY_LAYOUT), "position").withColumnRenamed(FILE, "staged")
-        names = local_frame(spark, fresh, f"staged string, {FILE} string, source_name string")
-        rows = cleaned.join(names, "staged").select(FUND, DAY, *MEASURES, FILE, "source_name")
-        batch.replace(lake.daily, rows, partitions=[file.raw_name for file in fresh])
+        contenders = union_all([standing, judged.where(is_sound).select(*identity, FILE)])
+        latest = materialize(keep_last(contenders, ["raw_name"], DELIVERY_ORDER), "latest")
+        # Only this batch's file names are collected: Spark needs them to plan the scan.
+        raw_names = dict(latest.select(FILE, "raw_name").na.drop().collect())
+        cleaned = clean_daily(unpacked.only(raw_names).read(DAILY_LAYOUT), "position")
+        rows = cleaned.join(latest, FILE).select(
+            FUND, DAY, *MEASURES, F.col("raw_name").alias(FILE), "source_name"
+        )
+        batch.replace(lake.daily, rows, partitions=raw_names.values())
         batch.replace(lake.deliveries, latest)
 
     return schedule.start(arrivals, apply)
 
 
+def _unpack_and_judge(arrivals: DataFrame, landing_dir: str) -> tuple[DelimitedFiles, DataFrame]:
+    """Unpack the daily files to scratch space, and name the ``problem`` of each file or archive.
+
+    Several deliveries of one raw name can arrive together, so each gets a ``file_name`` of its own.
+    """
+    spark = arrivals.sparkSession
+    delivered, damaged = archives.inventory(arrivals, landing_dir)
+    daily = delivered.rows.where(name_matches(F.col("raw_name"), DAILY_PATTERN))
+    named = daily.withColumn(FILE, F.sha2(F.concat_ws("/", "source_name", "raw_name"), 256))
+    folder = scratch_folder(spark, "unpacked")
+    archives.extract(replace(delivered, rows=named), folder, name=FILE)
+
+    unpacked = DelimitedFiles(spark, folder, "*")
+    problems = inspect_files(unpacked, DAILY_LAYOUT).select(FILE, "problem")
+    judged = [named.join(problems, FILE), damaged.withColumn("problem", F.lit("damaged"))]
+    return unpacked, materialize(union_all(judged), "judged")
+
+
 def monitor_deliveries(raw_daily: DataFrame, schedule: Schedule, counts: Table) -> StreamingQuery:
     """Keep, per day of arrival, the numbers of raw rows that were bad, early, late and on time.
 
@@ -112,7 +120,7 @@ def monitor_deliveries(raw_daily: DataFrame, schedule: Schedule, counts: Table)
     )
     kinds = ("n_bad_key", "n_bad_date", "n_future", "n_late", "n_on_time")
     totals = (
-        parse_daily(raw_daily)
+        identify_daily(raw_daily)
         .withColumn("landing_day", F.to_date("landed_at"))
         .withColumn("kind", kind)
         .groupBy("landing_day")
@@ -123,5 +131,5 @@ def monitor_deliveries(raw_daily: DataFrame, schedule: Schedule, counts: Table)
         )
     )
     return schedule.start(
-        totals, lambda batch: batch.upsert(counts, batch.rows, ["landing_day"]), "update"
+        totals, lambda batch: upsert(counts, batch.rows, ["landing_day"]), "update"
     )

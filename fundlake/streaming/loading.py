@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlake.operators.columns import drop_null_rows
 from fundlake.operators.constraints import fits_types
 from fundlake.operators.dedup import keep_first
-from fundlake.operators.joins import keep_known_keys, keep_new_keys
-from fundlake.plans.cleaning import parse_daily
+from fundlake.operators.joins import keep_known_keys
+from fundlake.plans.cleaning import identify_daily, parse_measures
 from fundlake.plans.load import load_facts
 from fundlake.plans.versions import HISTORY_COLUMNS, version_history
 from fundlake.plans.warehouse import Warehouse
 from fundlake.schemas import DAY, FACT, FUND, MEASURES, ROW_ID
 from fundlake.session import materialize
 from fundlake.sources.table import Table
-from fundlake.streaming.batches import Batch, Schedule
+from fundlake.streaming.batches import Batch, Schedule, upsert
 
 
 def load_arriving_facts(
@@ -27,7 +27,7 @@ def load_arriving_facts(
     The fact table itself is the memory of what was seen. Repeats are so dropped however late they
     come, without a state store that would grow as large as the table.
     """
-    typed = parse_daily(raw_daily).select(ROW_ID, FUND, DAY, *MEASURES)
+    typed = parse_measures(identify_daily(raw_daily)).select(ROW_ID, FUND, DAY, *MEASURES)
 
     def apply(batch: Batch) -> None:
         loadable = drop_null_rows(batch.rows, [FUND, DAY]).where(fits_types(typed, FACT.schema))
@@ -48,8 +48,6 @@ def maintain_versions(
     def apply(batch: Batch) -> None:
         batch.append(sightings, batch.rows.distinct())
         touched = keep_known_keys(sightings.read(), batch.rows, [FUND])
-        rebuilt = version_history(touched).select(FUND, *HISTORY_COLUMNS)
-        others = keep_new_keys(history.create(rebuilt.schema).read(), batch.rows, [FUND])
-        batch.replace(history, others.unionByName(rebuilt))
+        upsert(history, version_history(touched).select(FUND, *HISTORY_COLUMNS), [FUND])
 
     return schedule.start(extracts, apply)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlake.session import scratch_folder
+from fundlake.session import scratch_folder, temporary_scratch
 from fundlake.sources import files
 from fundlake.streaming.batches import Schedule
 
@@ -19,17 +20,17 @@ def replay(
     start: Callable[[DataFrame, Schedule], StreamingQuery],
     n_deliveries: int = 3,
 ) -> None:
-    """Deliver all ``rows`` to an inbox in parts of similar size, by rising, numeric ``arrival``.
+    """Deliver all ``rows`` to an inbox in parts, by equal ranges of the filled integer ``arrival``.
 
     ``start(stream, schedule)`` is run to its end after every delivery. Each part after the first so
     reaches a job that was stopped and has restarted from its saved progress.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    inbox, schedule = files.join(folder, "inbox"), Schedule(files.join(folder, "progress"))
-    shares = [nth / n_deliveries for nth in range(1, n_deliveries + 1)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    for nth in range(n_deliveries):
-        rows.where(delivery == nth).write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox), schedule).awaitTermination()
+    first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    cuts = [first + (last - first + 1) * nth // n_deliveries for nth in range(n_deliveries + 1)]
+    with temporary_scratch(spark):
+        inbox, progress = scratch_folder(spark, "inbox"), scratch_folder(spark, "progress")
+        for low, high in pairwise(cuts):
+            rows.where(arrival.between(low, high - 1)).write.mode("append").parquet(inbox)
+            stream = spark.readStream.schema(rows.schema).parquet(files.literal(inbox))
+            start(stream, Schedule(progress)).awaitTermination()

@@ -1,41 +1,42 @@
-"""Streams that keep reports and alerts current as reports and their corrections arrive."""
+"""Streams that keep reports current as facts and their corrections arrive."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.analytics.flows import FLOW_TOTALS
 from fundlake.analytics.history import with_class
 from fundlake.functions.dates import week_start
-from fundlake.functions.finance import FALL_PCT, drawdown_pct
 from fundlake.functions.numbers import round_decimal
 from fundlake.operators.columns import union_all
-from fundlake.operators.dedup import keep_first, keep_last
+from fundlake.operators.dedup import keep_last
 from fundlake.plans.refresh import refresh_returns
 from fundlake.schemas import CLASS, DAY, FILE, FUND, HOLDERS, MONEY, NET_ASSETS, QUOTE, REPORT_ID
 from fundlake.session import materialize
 from fundlake.sources.table import Table
-from fundlake.streaming.batches import Batch, Schedule
+from fundlake.streaming.batches import Batch, Schedule, upsert
 
-ALERT_FALL = Decimal("0.1")
+POSITION_COLUMNS = (REPORT_ID, DAY, QUOTE, NET_ASSETS, HOLDERS)
 
 
 def maintain_positions(facts: DataFrame, schedule: Schedule, positions: Table) -> StreamingQuery:
     """Keep each fund's latest quote, net assets and holders, its report count and its peak.
 
     A correction replaces the report of its date, but a late report never displaces a newer date.
+    There is no watermark: no report is too late to count, and the state is one row per fund.
     """
-    position = F.struct(DAY, REPORT_ID, QUOTE, NET_ASSETS, HOLDERS)
-    latest = facts.groupBy(FUND).agg(
-        *(F.max(position)[name].alias(name) for name in (REPORT_ID, DAY, QUOTE, NET_ASSETS, HOLDERS)),
-        F.count("*").alias("n_reports"),
-        F.max(QUOTE).alias("peak_quote"),
+    latest = (
+        facts.groupBy(FUND)
+        .agg(
+            F.max_by(F.struct(*POSITION_COLUMNS), F.struct(DAY, REPORT_ID)).alias("position"),
+            F.count("*").alias("n_reports"),
+            F.max(QUOTE).alias("peak_quote"),
+        )
+        .select(FUND, "position.*", "n_reports", "peak_quote")
     )
-    return schedule.start(latest, lambda batch: batch.upsert(positions, batch.rows, [FUND]), "update")
+    return schedule.start(latest, lambda batch: upsert(positions, batch.rows, [FUND]), "update")
 
 
 def maintain_returns(
@@ -62,72 +63,38 @@ def maintain_weekly_flows(
     ``counted``, a table partitioned by date or month, logs every report that entered the totals, so
     that a restatement can take back exactly what its predecessor added.
     """
-    flows = list(FLOW_TOTALS)
-    rounded = [round_decimal(F.col(m), MONEY.scale).alias(name) for name, m in FLOW_TOTALS.items()]
+    rounded = [
+        round_decimal(F.col(measure), MONEY.scale).alias(name)
+        for name, measure in FLOW_TOTALS.items()
+    ]
+    old = F.col("old")
+    differences = [
+        (F.col(name) - F.zeroifnull(old[name])).cast("decimal(32,2)").alias(name)
+        for name in FLOW_TOTALS
+    ]
+    sums = [F.sum(name).alias(name) for name in ("n_reports", *FLOW_TOTALS)]
 
     def apply(batch: Batch) -> None:
         log = counted.create(batch.rows.schema).read(counted.partitions_of(batch.rows))
-        before = keep_last(log, [FUND, DAY], [FILE]).select(FUND, DAY, F.struct(FILE, *flows).alias("old"))
-        old = F.col("old")
-        offered = before.join(keep_last(batch.rows, [FUND, DAY], [FILE]), [FUND, DAY], "right")
-        newer = materialize(offered.where(old.isNull() | (F.col(FILE) > old[FILE])), "restated")
+        newer = materialize(_newer_reports(batch.rows, log), "newer-reports")
         changes = with_class(newer, funds).select(
             CLASS,
             week_start(DAY).alias("week_start"),
             old.isNull().cast("long").alias("n_reports"),
-            *((F.col(n) - F.zeroifnull(old[n])).cast("decimal(32,2)").alias(n) for n in flows),
+            *differences,
         )
         both = union_all([totals.create(changes.schema).read(), changes])
-        sums = (F.sum(name).alias(name) for name in ("n_reports", *flows))
+        # The log moves last: a batch that is offered again must find the same differences.
         batch.replace(totals, both.groupBy(CLASS, "week_start").agg(*sums))
         batch.append(counted, newer)
 
     return schedule.start(daily.select(FUND, DAY, FILE, *rounded), apply)
 
 
-def raise_drawdown_alerts(
-    facts: DataFrame, schedule: Schedule, alerts: Table, watch: Table, fall: Decimal = ALERT_FALL
-) -> StreamingQuery:
-    """Append to ``alerts`` when a fund is ``fall`` below its peak, once until it regains that peak.
-
-    Reports are taken in order of their ids, and only if they move the fund's date forward. ``watch``
-    keeps each fund's last date, peak and open alert. It is a table, not per-key stream state, so
-    that a hot fund's rows can be reduced to one per date before they meet in a task.
-    """
-
-    def apply(batch: Batch) -> None:
-        quoted = batch.rows.where(F.col(QUOTE) > 0)
-        blank = quoted.select(
-            FUND, F.col(DAY).alias("last_date"), F.col(QUOTE).alias("peak"), F.lit(False).alias("open")
-        )
-        firsts = keep_first(quoted, [FUND, DAY], [REPORT_ID])
-        watched = watch.create(blank.schema).read().join(firsts, FUND, "right")
-        steps = materialize(_follow_peaks(watched, fall), "alert-steps")
-
-        depth = drawdown_pct(F.col(QUOTE), F.col("peak_quote"), FALL_PCT).alias("drawdown_pct")
-        raised = steps.where(F.col("is_open") & ~F.col("was_open"))
-        batch.append(alerts, raised.select(REPORT_ID, FUND, DAY, QUOTE, "peak_quote", depth))
-        latest = keep_last(steps.select(FUND, DAY, "peak_quote", "is_open"), [FUND], [DAY])
-        batch.upsert(watch, latest.toDF(*blank.columns), [FUND])
-
-    return schedule.start(facts.select(REPORT_ID, FUND, DAY, QUOTE), apply)
-
-
-def _follow_peaks(watched: DataFrame, fall: Decimal) -> DataFrame:
-    """The accepted reports, with the peak and whether an alert was open before and after each."""
-    by_arrival = Window.partitionBy(FUND).orderBy(REPORT_ID)
-    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = by_arrival.rowsBetween(Window.unboundedPreceding, 0)
-    accepted = (
-        watched.withColumn("reached", F.greatest("last_date", F.max(DAY).over(earlier)))
-        .where(F.col("reached").isNull() | (F.col(DAY) > F.col("reached")))
-        .withColumn("peak_quote", F.greatest("peak", F.max(QUOTE).over(so_far)))
-    )
-    quote, peak = F.col(QUOTE), F.col("peak_quote")
-    switch = F.when(quote == peak, False).when(quote <= peak * F.lit(1 - fall), True)
-    return accepted.withColumns(
-        {
-            name: F.coalesce(F.last(switch, ignorenulls=True).over(rows), "open", F.lit(False))
-            for name, rows in (("was_open", earlier), ("is_open", so_far))
-        }
+def _newer_reports(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """The arrived reports that are new or restate a counted one, which they get as ``old``."""
+    standing = keep_last(counted, [FUND, DAY], [FILE]).select(
+        FUND, DAY, F.struct(FILE, *FLOW_TOTALS).alias("old")
     )
+    offered = standing.join(keep_last(arrived, [FUND, DAY], [FILE]), [FUND, DAY], "right")
+    return offered.where(F.col("old").isNull() | (F.col(FILE) > F.col("old")[FILE]))
