@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.analytics.history import by_date, daily_reports, to_date
-from fundlake.functions.dates import is_weekday
+from fundlake.functions.dates import date_literal, is_weekday
 from fundlake.schemas import DAY, FUND, NET_ASSETS, QUOTE
 from fundlake.session import local_frame
 
@@ -17,7 +17,7 @@ def filled_positions(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     Zeros count as unknown, because cleaning writes zero for what it cannot read.
     """
     weekdays = calendar.select("full_date").where(is_weekday("full_date"))
-    first, last = weekdays.agg(F.min("full_date"), F.max("full_date")).first()
+    first, last = map(date_literal, weekdays.agg(F.min("full_date"), F.max("full_date")).first())
 
     def last_known(value: str, measure: str) -> Column:
         known = F.when(F.col(measure) != 0, F.col(value))
@@ -32,7 +32,7 @@ def filled_positions(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         last_known(NET_ASSETS, NET_ASSETS).alias(NET_ASSETS),
     )
     # Each report fans out to the days it covers, so funds are never paired with the whole calendar.
-    start, end = F.greatest(F.col(DAY), F.lit(first)), F.least(F.col("holds_until"), F.lit(last))
+    start, end = F.greatest(DAY, first), F.least("holds_until", last)
     days = carried.withColumn("full_date", F.explode(F.when(start <= end, F.sequence(start, end))))
     reported = (F.col("full_date") == F.col(DAY)).alias("reported")
     return days.join(weekdays, "full_date", "left_semi").select(

@@ -82,7 +82,8 @@ def heavy_keys(raw_daily: DataFrame, share: float = 0.01) -> DataFrame:
         )
     )
     merged = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
-    top = sketches.agg(
+    # An ungrouped aggregate would also run in tasks without a sketch, where merging fails.
+    top = sketches.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("n_total"),
         F.expr(f"approx_top_k_estimate({merged}, {round(2 / share)})").alias("top"),
     )

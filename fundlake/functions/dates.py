@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso, *(F.try_to_date(text, pattern) for pattern in other_formats))
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. ``lit`` fails before the year 1000, where a mistyped date can lie."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def date_key(day: Column) -> Column:
     """The date as the number yyyymmdd."""
     return F.year(day).cast("long") * 10000 + F.month(day) * 100 + F.dayofmonth(day)

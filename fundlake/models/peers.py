@@ -44,7 +44,7 @@ def peer_groups(facts: DataFrame, n_groups: int = 6) -> DataFrame:
         F.count("*"),
         *(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in traits),
     ).first()
-    if not n_funds:
+    if not any(deviation for _, deviation in scales):
         return profiles.withColumn("peer_group", F.lit(0))
 
     standardised = ((F.col(name) - mean) / F.lit(sd) for name, (mean, sd) in zip(traits, scales))

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.dates import month_start
+from fundlake.functions.dates import date_literal, month_start
 from fundlake.operators.columns import union_all
 from fundlake.operators.joins import lookup_join
 from fundlake.plans import reports
@@ -33,11 +32,11 @@ class _Outdated:
     """The ``funds`` with new facts, each with its earliest new date, ``since``."""
 
     funds: DataFrame
-    earliest: date
+    earliest: Column
 
     def rows_of(self, rows: DataFrame, days_before: int = 0) -> DataFrame:
         """These funds' rows from ``days_before`` their date on. Older files stay unread."""
-        recent = rows.where(F.col(DAY) >= F.date_sub(F.lit(self.earliest), days_before))
+        recent = rows.where(F.col(DAY) >= F.date_sub(self.earliest, days_before))
         return recent.join(self.funds, FUND).where(F.datediff("since", DAY) <= days_before)
 
 
@@ -102,7 +101,7 @@ def _refresh(
     earliest, newest = arrivals.agg(F.min("since"), F.max("newest")).first()
     if newest is None:
         return
-    outdated = _Outdated(arrivals.drop("newest"), earliest)
+    outdated = _Outdated(arrivals.drop("newest"), date_literal(earliest))
     months = report.partitions_of(outdated.rows_of(facts))
     stored = report.read(months).join(outdated.funds, FUND, "left")
     standing = stored.where(F.col("since").isNull() | (F.col(DAY) < F.col("since")))

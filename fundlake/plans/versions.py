@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.functions.dates import date_literal
 from fundlake.operators.columns import union_all
 from fundlake.operators.joins import latest_current
 from fundlake.plans.load import dimension_attributes, stamp_version
@@ -92,8 +93,9 @@ def version_history(extracts: DataFrame) -> DataFrame:
 
 def change_log(extracts: DataFrame) -> DataFrame:
     """The funds 'added', 'removed' and, per attribute, 'changed' from each extract to the next."""
+    # One value per extract: the calendar bounds this list, not the number of funds.
     dates = sorted(row[0] for row in extracts.select(EXTRACT_DATE).distinct().collect())
-    schedule = F.array(*map(F.lit, dates)).cast("array<date>")
+    schedule = F.array(*map(date_literal, dates)).cast("array<date>")
     by_date = Window.partitionBy(FUND).orderBy("run")
     run = F.col("run")
     sightings = (

@@ -293,3 +293,16 @@ FROM (SELECT cnpj_fundo, dt_comptc, file_name, {ROUNDED_MEASURES} FROM latest_in
 FULL JOIN daily b USING (cnpj_fundo, dt_comptc)
 GROUP BY ALL
 """
+
+EXPORT_TO_DATABASE = """
+SELECT 'fact_informe_diario' AS table_name, count(*) AS n_rows, min(informe_id) AS min_id,
+    max(informe_id) AS max_id, count(DISTINCT cnpj_fundo) AS n_keys,
+    sum(capt_liquida_dia) AS net_flow
+FROM fact_informe_diario
+UNION ALL
+SELECT 'dim_fund', count(*), min(fund_sk), max(fund_sk), count(DISTINCT cnpj_fundo), NULL
+FROM dim_fund
+UNION ALL
+SELECT 'dim_date', count(*), min(date_id), max(date_id), count(DISTINCT full_date), NULL
+FROM dim_date
+"""

@@ -6,6 +6,7 @@ one member at a time, so a large archive spreads over the cluster and no file ha
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import lzma
 import shutil
@@ -39,6 +40,7 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -202,7 +204,7 @@ def _ignoring_damage() -> Iterator[None]:
     except _DAMAGE:
         pass
     except OSError as error:
-        if _BZIP2_DAMAGE not in str(error):
+        if error.errno != errno.EINVAL and _BZIP2_DAMAGE not in str(error):
             raise
 
 

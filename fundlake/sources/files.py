@@ -5,6 +5,8 @@ Paths are written as Spark takes them (``/data/x``, ``hdfs://host/x``, ``s3a://b
 
 from __future__ import annotations
 
+import errno
+import io
 import posixpath
 import re
 import uuid
@@ -13,12 +15,14 @@ from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
 
+_READ_AHEAD_BYTES = 1 << 20
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _PARTIAL_SUFFIX = ".partial"
@@ -71,7 +75,7 @@ def size_of(uri: str) -> int | None:
 def open_file(uri: str) -> BinaryIO:
     """Open a file for reading and seeking."""
     filesystem, path = _resolve(uri)
-    return filesystem.open_input_file(path)
+    return io.BufferedReader(_StoredFile(filesystem.open_input_file(path)), _READ_AHEAD_BYTES)
 
 
 @contextmanager
@@ -103,6 +107,37 @@ def is_partial(name: str) -> bool:
     return name.startswith(".") and name.endswith(_PARTIAL_SUFFIX)
 
 
+class _StoredFile(io.RawIOBase):
+    """An Arrow file that treats seeks past its ends as a local file does. ZIP readers need that."""
+
+    def __init__(self, source: pa.NativeFile):
+        self.source, self.size, self.position = source, source.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self.position, self.size)[whence]
+        if position < 0:
+            raise OSError(errno.EINVAL, "cannot seek before the start of a file")
+        self.position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self.size - self.position)
+        data = self.source.read_at(wanted, self.position) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self.source.close()
+        super().close()
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     parts = _URI.fullmatch(uri)
     scheme, authority, path = parts.groups("") if parts else ("file", "", uri)

@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from fundlake.session import build_session
+from fundlake.plans.warehouse import Warehouse
+from fundlake.session import build_session, session_setting, temporary_scratch
 
 
 @pytest.fixture(scope="session")
@@ -12,13 +14,34 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """A snapshot of a few hundred funds."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    """A snapshot of a few thousand funds, enough to judge a model on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture
+def configure(spark):
+    """``configure(name, value)`` changes a session setting until the test ends."""
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_setting(spark, name, value))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """An empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse")).create()

@@ -5,7 +5,9 @@ import pytest
 from fundlake.queries import analytics_sql, cleaning_sql, reports_sql, streams_sql, warehouse_sql
 from fundlake.queries.catalog import all_queries
 from fundlake.schemas import DIM_FUND, FACT
+from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS, TILE_ROWS
 from tests.compare import assert_matches_sql, duck
+from tests.odd_snapshot import write_odd_snapshot
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -17,19 +19,34 @@ FULLY_STATED = [name for name in QUERIES if name.upper() in STATEMENTS]
 WITH_NEW_IDS = [name for name in QUERIES if f"{name.upper()}_WITHOUT_IDS" in STATEMENTS]
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["usual", "odd"])
+def tables(request, configure):
+    """The usual snapshot, or the odd one with limits so low that its hot groups are split."""
+    if request.param == "usual":
+        return request.getfixturevalue("data_dir")
+    for setting, value in ((HOT_KEY_ROWS, 30), (SLICE_ROWS, 256), (TILE_ROWS, 3)):
+        configure(setting.name, value)
+    return request.getfixturevalue("odd_dir")
+
+
 @pytest.mark.parametrize("name", FULLY_STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name.upper()])
+def test_query_matches_its_statement(spark, tables, name):
+    assert_matches_sql(QUERIES[name](spark, tables), tables, STATEMENTS[name.upper()])
 
 
 @pytest.mark.parametrize("name", WITH_NEW_IDS)
-def test_load_matches_its_statement_and_gives_fresh_ids(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_load_matches_its_statement_and_gives_fresh_ids(spark, tables, name):
+    result = QUERIES[name](spark, tables)
     spec = next(spec for spec in (DIM_FUND, FACT) if spec.primary_key == result.columns[0])
     key = spec.primary_key
-    assert_matches_sql(result.drop(key), data_dir, STATEMENTS[f"{name.upper()}_WITHOUT_IDS"])
+    assert_matches_sql(result.drop(key), tables, STATEMENTS[f"{name.upper()}_WITHOUT_IDS"])
 
-    stored = dict(duck(data_dir, f"SELECT {key}, cnpj_fundo FROM {spec.name}").fetchall())
+    stored = dict(duck(tables, f"SELECT {key}, cnpj_fundo FROM {spec.name}").fetchall())
     highest = max(stored, default=0)
     rows = result.collect()
     assert len({row[key] for row in rows}) == len(rows)
