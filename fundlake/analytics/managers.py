@@ -9,7 +9,8 @@ from fundlake.analytics.history import daily_reports
 from fundlake.operators.components import connected_components
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.series import over_series, previous_value
-from fundlake.schemas import DAY, FUND, MANAGER, NET_FLOW, NOT_INFORMED, VERSION_ID
+from fundlake.operators.skew import HotKeys
+from fundlake.schemas import DAY, FUND, MANAGER, NET_FLOW, NOT_INFORMED, REPORT_ID, VERSION_ID
 from fundlake.session import materialize
 
 
@@ -17,9 +18,8 @@ def flows_around_changes(facts: DataFrame, funds: DataFrame, n_days: int = 30) -
     """Reports and net flow in the ``n_days`` before and from each change of a fund's manager."""
     paired = over_series(
         funds.select(VERSION_ID, FUND, F.col("valid_from").alias("change_date"), MANAGER),
-        FUND,
+        HotKeys.find(funds, FUND, VERSION_ID),
         "change_date",
-        VERSION_ID,
         lambda rows, series: previous_value(rows, series, MANAGER, "old_gestor"),
     ).withColumnRenamed(MANAGER, "new_gestor")
     old, new = F.col("old_gestor"), F.col("new_gestor")
@@ -41,8 +41,10 @@ def flows_around_changes(facts: DataFrame, funds: DataFrame, n_days: int = 30) -
             (f"flow_{side}", F.sum(F.when(applies, F.col(NET_FLOW)))),
         )
     }
+    changed_funds = changes.select(FUND).distinct()
+    affected = HotKeys.find(facts, FUND, REPORT_ID).join(facts, changed_funds)
     around = (
-        daily_reports(facts.join(changes, FUND, "left_semi"), NET_FLOW)
+        daily_reports(affected, NET_FLOW)
         .join(nearby_days, [FUND, DAY])
         .groupBy(FUND, "change_date")
         .agg(*(measure.alias(name) for name, measure in measures.items()))

@@ -13,6 +13,7 @@ from fundlake.functions.numbers import total
 from fundlake.operators.dedup import keep_last
 from fundlake.operators.joins import join_version_in_force, lookup_join
 from fundlake.operators.ordering import rank_descending
+from fundlake.operators.skew import HotKeys
 from fundlake.schemas import (
     ADMINISTRATOR,
     AUDIENCE,
@@ -32,10 +33,12 @@ from fundlake.session import materialize
 SUBTOTAL = "(all)"
 
 
-def with_version_in_force(reports: DataFrame, funds: DataFrame, *attributes: str) -> DataFrame:
+def with_version_in_force(
+    reports: DataFrame, funds: DataFrame, *attributes: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the id and some ``attributes`` of the fund version valid on each report's date."""
     versions = funds.select(FUND, "valid_from", "valid_to", VERSION_ID, *attributes)
-    return join_version_in_force(reports, versions, FUND, DAY, VERSION_ID)
+    return join_version_in_force(reports, versions, FUND, DAY, VERSION_ID, hot)
 
 
 def administrator_shares(facts: DataFrame, funds: DataFrame) -> DataFrame:

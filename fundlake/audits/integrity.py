@@ -10,6 +10,7 @@ from fundlake.functions.numbers import total
 from fundlake.operators.constraints import round_for
 from fundlake.operators.dedup import keep_last
 from fundlake.operators.series import over_series, previous_value
+from fundlake.operators.skew import HotKeys
 from fundlake.schemas import (
     DAY,
     FACT,
@@ -29,9 +30,8 @@ def version_faults(funds: DataFrame) -> DataFrame:
     versions = funds.select(FUND, VERSION_ID, "valid_from", "valid_to", "is_current")
     paired = over_series(
         versions.withColumn("end", F.struct("valid_to")),
-        FUND,
+        HotKeys.find(versions, FUND, VERSION_ID),
         "valid_from",
-        VERSION_ID,
         lambda rows, series: previous_value(rows, series, "end", "previous"),
     )
     start, end, previous_end = F.col("valid_from"), F.col("valid_to"), F.col("previous.valid_to")

@@ -1,7 +1,8 @@
 """Joins between large, possibly skewed tables and their dimensions.
 
 Nothing here forces a broadcast: dimensions grow with the market. Spark broadcasts a side after
-checking its size, and otherwise shuffles both and splits the partitions of hot keys.
+checking its size, and otherwise shuffles both. Hot keys are then salted where the caller knows
+them, and split by adaptive execution where not.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.dedup import keep_last
+from fundlake.operators.skew import HotKeys
 from fundlake.session import materialize
 
 # The most versions of one key that travel together as a list.
@@ -40,9 +42,12 @@ def keep_new_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
 
-def join_current(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+def join_current(
+    rows: DataFrame, versions: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Pair each row with every ``is_current`` version of its key: none drops it, two double it."""
-    return rows.join(versions.where("is_current").drop("is_current"), key)
+    current = versions.where("is_current").drop("is_current")
+    return hot.join(rows, current) if hot else rows.join(current, key)
 
 
 def latest_current(versions: DataFrame, key: str, version_id: str) -> DataFrame:
@@ -51,7 +56,12 @@ def latest_current(versions: DataFrame, key: str, version_id: str) -> DataFrame:
 
 
 def join_version_in_force(
-    rows: DataFrame, versions: DataFrame, key: str, day: str, version_id: str
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    version_id: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Attach to each row the version valid on its ``day``, or nulls. No row is lost or doubled.
 
@@ -68,6 +78,11 @@ def join_version_in_force(
         start, end = candidate["valid_from"], candidate["valid_to"]
         return (start <= F.col(day)) & (end.isNull() | (F.col(day) < end))
 
+    def attach(rows: DataFrame, lookup: DataFrame, *also_on: str) -> DataFrame:
+        if hot is None:
+            return lookup_join(rows, lookup, [key, *also_on], "left")
+        return hot.join(rows, lookup, "left", also_on)
+
     sizes = versions.groupBy(key).count()
     crowded = materialize(sizes.where(F.col("count") > MAX_LISTED_VERSIONS), "crowded-keys")
     lists = (
@@ -75,7 +90,7 @@ def join_version_in_force(
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(version), asc=False).alias("_versions"))
     )
-    joined = lookup_join(rows, lists, [key], "left")
+    joined = attach(rows, lists)
     winner = F.get(F.filter("_versions", in_force), 0)
 
     if not crowded.isEmpty():
@@ -87,7 +102,7 @@ def join_version_in_force(
             .groupBy(key, day)
             .agg(F.max(version).alias("_settled"))
         )
-        joined = lookup_join(joined, settled, [key, day], "left")
+        joined = attach(joined, materialize(settled, "crowded-winners"), day)
         winner = F.coalesce(winner, "_settled")
 
     found = [f"_winner.{name}" for name in (version_id, *details)]

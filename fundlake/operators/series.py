@@ -15,11 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundlake.operators.columns import union_all
-from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS
-
-MAX_LISTED_KEYS = 1_000
-# How many rows of a barely hot key the search for hot keys expects to see.
-_SIGHTINGS = 100
+from fundlake.operators.skew import HotKeys
+from fundlake.settings import SLICE_ROWS
 
 Step = Callable[[DataFrame, "Series"], DataFrame]
 
@@ -65,7 +62,8 @@ class Series:
         totals = rows.groupBy(*self.slices, *self.keys).agg(aggregate(name).alias(name))
         of_slices = Series(self.keys, self.slices[-1:], self.slices[:-1])
         carried = of_slices.running(totals, name, F.col(name), aggregate, until=-1)
-        opened = union_all([rows.withColumn("_is_row", F.lit(True)), carried])
+        # Were both sides partitioned by key, Spark would keep that and not spread the slices.
+        opened = union_all([rows.withColumn("_is_row", F.lit(True)), carried.hint("rebalance")])
         result = aggregate(name).over(so_far.orderBy(F.asc_nulls_first("_is_row"), *self.order))
         return opened.withColumn(name, result).where("_is_row").drop("_is_row")
 
@@ -86,6 +84,7 @@ class Series:
         rows, settled = rows.withColumn("_pending", F.lit(True)), []
         for depth in range(len(self.slices), 0, -1):
             part = Series((*self.slices[:depth], *self.keys), self.order)
+            rows = rows.repartition(*part.keys)
             rows = (thin(rows, part) if thin else rows).withColumns(
                 {
                     "_at_start": F.row_number().over(part.window) <= reach,
@@ -103,23 +102,20 @@ def number_slice(number: Column, width: int) -> Column:
     return F.shiftright(number, width.bit_length() - 1)
 
 
-def over_series(rows: DataFrame, key: str, day: str, row_id: str, compute: Step) -> DataFrame:
-    """Apply ``compute`` to the rows of each ``key`` in order of ``day``, then ``row_id``.
+def over_series(rows: DataFrame, hot: HotKeys, day: str, compute: Step) -> DataFrame:
+    """Apply ``compute`` to the rows of each key, in order of the filled ``day`` and then row id.
 
-    All three must be filled, and ``row_id`` is a unique integer. A look at the key column, taken at
-    once, finds the hot keys. They are sliced by day and id range; the others take one plain
-    shuffle. If hot keys are too many to list, all keys are sliced.
+    ``hot`` names the key and the row id, a unique integer. Hot keys are sliced by day and id range;
+    all others take one plain shuffle.
     """
-    whole = Series((key,), (day, row_id))
-    hot_keys = _hot_keys(rows, key)
-    if not hot_keys:
+    whole = Series((hot.key,), (day, hot.row_id))
+    if not hot:
         return compute(rows, whole)
 
-    is_hot = F.col(key).isin(hot_keys) if len(hot_keys) <= MAX_LISTED_KEYS else F.lit(True)
-    id_range = number_slice(F.col(row_id), SLICE_ROWS.of(rows.sparkSession))
-    hot = rows.where(is_hot).withColumn("_id_range", id_range)
-    sliced = compute(hot, replace(whole, slices=(day, "_id_range"))).drop("_id_range")
-    return compute(rows.where(~is_hot), whole).unionByName(sliced)
+    id_range = number_slice(F.col(hot.row_id), SLICE_ROWS.of(rows.sparkSession))
+    hot_rows = rows.where(hot.may_be_hot).withColumn("_id_range", id_range)
+    sliced = compute(hot_rows, replace(whole, slices=(day, "_id_range"))).drop("_id_range")
+    return compute(rows.where(~hot.may_be_hot), whole).unionByName(sliced)
 
 
 def previous_value(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
@@ -145,12 +141,3 @@ def moving_average(
 def running_peak(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
     """Add the highest ``value`` so far, the current row included, skipping nulls."""
     return series.running(rows, name, F.col(value), F.max)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that a sample suggests are hot. A wrong guess costs time, never a result."""
-    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS / hot_rows)
-    seen = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = seen.where(F.col("count") > hot_rows * fraction).orderBy(key)
-    return [row[key] for row in hot.take(MAX_LISTED_KEYS + 1)]

@@ -67,14 +67,14 @@ def load_funds(warehouse: Warehouse, registry: DataFrame, as_of: date | None = N
     return warehouse.funds.insert(stamp_version(new, as_of))
 
 
-def add_placeholder_funds(warehouse: Warehouse, daily: DataFrame) -> Load:
-    """Give each reporting fund without a version an empty one, so that its reports can be loaded.
+def add_placeholder_funds(warehouse: Warehouse, daily: DataFrame, *waiting: DataFrame) -> Load:
+    """Give an empty version to each reporting fund that is neither stored nor in a registry.
 
-    It starts with the fund's first report. When the registry catches up, replace it with
-    :func:`fundlake.plans.versions.merge_versions`.
+    Its reports can then be loaded. The version starts with the first of them. When the ``waiting``
+    registries catch up, :func:`fundlake.plans.versions.merge_versions` replaces it.
     """
     reporting = daily.groupBy(FUND).agg(F.min(DAY).alias("valid_from"))
-    unknown = keep_new_keys(reporting, warehouse.funds.read(), [FUND])
+    unknown = keep_new_keys(reporting, union_all([warehouse.funds.read(), *waiting]), [FUND])
     return warehouse.funds.insert(
         unknown.withColumns({NAME: F.lit(NOT_INFORMED), "is_current": F.lit(True)})
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_literal, month_start
 from fundlake.operators.columns import union_all
-from fundlake.operators.joins import lookup_join
+from fundlake.operators.skew import HotKeys
 from fundlake.plans import reports
 from fundlake.schemas import DAY, FUND, NET_FLOW, QUOTE, REPORT_ID
 from fundlake.session import materialize
@@ -33,11 +33,16 @@ class _Outdated:
 
     funds: DataFrame
     earliest: Column
+    hot: HotKeys
+
+    def mark(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Give facts or report rows their fund's ``since``."""
+        return self.hot.join(rows, self.funds, how)
 
     def rows_of(self, rows: DataFrame, days_before: int = 0) -> DataFrame:
         """These funds' rows from ``days_before`` their date on. Older files stay unread."""
         recent = rows.where(F.col(DAY) >= F.date_sub(self.earliest, days_before))
-        return recent.join(self.funds, FUND).where(F.datediff("since", DAY) <= days_before)
+        return self.mark(recent).where(F.datediff("since", DAY) <= days_before)
 
 
 def report_table(spark: SparkSession, path: str) -> Table:
@@ -57,7 +62,7 @@ def refresh_returns(report: Table, facts: DataFrame, funds: DataFrame) -> DataFr
             F.count(F.when(F.col(DAY) < F.col("since"), F.col(QUOTE))).alias("n_quotes")
         )
         short = materialize(run_ups.where(F.col("n_quotes") < reports.AVERAGED_REPORTS), "short")
-        older = facts.join(short, FUND).where(F.datediff("since", DAY) > RUN_UP_DAYS)
+        older = outdated.hot.join(facts, short).where(F.datediff("since", DAY) > RUN_UP_DAYS)
         needed = materialize(union_all([recent, older]).select(*facts.columns), "needed")
         return outdated.rows_of(reports.returns_rows(needed, funds))
 
@@ -70,11 +75,13 @@ def refresh_drawdowns(report: Table, facts: DataFrame) -> DataFrame:
 
     def recompute(outdated: _Outdated) -> DataFrame:
         is_old = F.col(DAY) < outdated.earliest
-        lately = facts.where(~is_old).join(outdated.funds, FUND).where(F.col(DAY) < F.col("since"))
+        lately = outdated.mark(facts.where(~is_old)).where(F.col(DAY) < F.col("since"))
         earlier = union_all([facts.where(is_old), lately])
         carried = earlier.groupBy(FUND).agg(F.max(QUOTE).alias("carried"))
-        peaks = lookup_join(reports.running_peaks(outdated.rows_of(facts)), carried, [FUND], "left")
-        raised = peaks.withColumn(reports.PEAK, F.greatest(reports.PEAK, "carried"))
+        peaks = reports.running_peaks(outdated.rows_of(facts), outdated.hot)
+        raised = outdated.hot.join(peaks, materialize(carried, "peaks"), "left").withColumn(
+            reports.PEAK, F.greatest(reports.PEAK, "carried")
+        )
         return reports.with_drawdown(raised)
 
     _refresh(report, facts, lambda: reports.with_drawdown(reports.running_peaks(facts)), recompute)
@@ -98,11 +105,13 @@ def _refresh(
         .agg(F.min(DAY).alias("since"), F.max(REPORT_ID).alias("newest")),
         "arrivals",
     )
-    earliest, newest = arrivals.agg(F.min("since"), F.max("newest")).first()
+    first_day, newest = arrivals.agg(F.min("since"), F.max("newest")).first()
     if newest is None:
         return
-    outdated = _Outdated(arrivals.drop("newest"), date_literal(earliest))
+    earliest = date_literal(first_day)
+    hot = reports.hot_funds(facts.where(F.col(DAY) >= F.add_months(earliest, -1)))
+    outdated = _Outdated(arrivals.drop("newest"), earliest, hot)
     months = report.partitions_of(outdated.rows_of(facts))
-    stored = report.read(months).join(outdated.funds, FUND, "left")
+    stored = outdated.mark(report.read(months), "left")
     standing = stored.where(F.col("since").isNull() | (F.col(DAY) < F.col("since")))
     report.replace(union_all([standing, recompute(outdated)]), months, {_COVERED_ID: newest})

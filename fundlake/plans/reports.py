@@ -6,6 +6,8 @@ Their windows go through :func:`fundlake.operators.series.over_series`, which sp
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from fundlake.operators.series import (
     previous_value,
     running_peak,
 )
+from fundlake.operators.skew import HotKeys
 from fundlake.schemas import DAY, FUND, MONEY, NAME, NET_FLOW, QUOTE, REPORT_ID, VERSION_ID
 
 AVERAGED_REPORTS = 7
@@ -47,18 +50,17 @@ def returns_report(facts: DataFrame, funds: DataFrame) -> DataFrame:
 def returns_rows(facts: DataFrame, funds: DataFrame) -> DataFrame:
     """The rows of :func:`returns_report`, each with the id of its fact."""
     versions = funds.select(FUND, VERSION_ID, NAME, "is_current")
-
-    def measure(reports: DataFrame, series: Series) -> DataFrame:
-        paired = drop_null_rows(previous_value(reports, series, QUOTE, "previous"), ["previous"])
-        named = join_current(paired, versions, FUND)
-        return moving_average(named, series.then_by(VERSION_ID), NET_FLOW, "mean", AVERAGED_REPORTS)
+    hot = hot_funds(facts)
 
     def compute(reports: DataFrame, series: Series) -> DataFrame:
+        if not series.slices:
+            return _measure(reports, series, versions)
+        measure = partial(_measure, versions=versions.where(hot.may_be_hot), hot=hot)
         # Without idle reports, at least every second one has a quote and gives the next a row.
         return series.looking_back(reports, 2 * AVERAGED_REPORTS, measure, thin=_drop_idle_reports)
 
     reports = facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
-    measured = over_series(reports, FUND, DAY, REPORT_ID, compute).withColumns(
+    measured = over_series(reports, hot, DAY, compute).withColumns(
         {
             DAILY_RETURN: return_pct(F.col(QUOTE), F.col("previous")),
             FLOW_AVERAGE: round_decimal(F.col("mean"), MONEY.scale).cast(MONEY),
@@ -74,13 +76,12 @@ def drawdown_report(facts: DataFrame) -> DataFrame:
     return sort_nulls_last(rows, DRAWDOWN, tie_break=[REPORT_ID]).select(*DRAWDOWN_COLUMNS)
 
 
-def running_peaks(facts: DataFrame) -> DataFrame:
+def running_peaks(facts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each fact's id, fund, date and quote, with the fund's highest quote up to it."""
     return over_series(
         facts.select(REPORT_ID, FUND, DAY, QUOTE),
-        FUND,
+        hot_funds(facts) if hot is None else hot,
         DAY,
-        REPORT_ID,
         lambda reports, series: running_peak(reports, series, QUOTE, PEAK),
     )
 
@@ -90,6 +91,20 @@ def with_drawdown(peaks: DataFrame) -> DataFrame:
     return peaks.withColumn(DRAWDOWN, drawdown_pct(F.col(QUOTE), F.col(PEAK)))
 
 
+def hot_funds(facts: DataFrame) -> HotKeys:
+    """The funds with too many facts for one task."""
+    return HotKeys.find(facts, FUND, REPORT_ID)
+
+
+def _measure(
+    reports: DataFrame, series: Series, versions: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """The named reports that have a ``previous`` quote, with the ``mean`` of their net flows."""
+    paired = drop_null_rows(previous_value(reports, series, QUOTE, "previous"), ["previous"])
+    named = join_current(paired, versions, FUND, hot)
+    return moving_average(named, series.then_by(VERSION_ID), NET_FLOW, "mean", AVERAGED_REPORTS)
+
+
 def _drop_idle_reports(reports: DataFrame, series: Series) -> DataFrame:
     """Drop the reports that lack a quote and follow one that does too. No return involves them."""
     unquoted = F.col(QUOTE).isNull()

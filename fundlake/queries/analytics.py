@@ -20,6 +20,7 @@ from fundlake.analytics import (
     spellings,
 )
 from fundlake.operators.columns import union_all
+from fundlake.plans.reports import hot_funds
 from fundlake.queries.snapshot import Snapshot
 from fundlake.schemas import ADMINISTRATOR, CLASS, DAY, FUND, MANAGER, NAME, REPORT_ID
 from fundlake.session import scratch_folder
@@ -143,8 +144,8 @@ def reports_with_version_in_force(spark: SparkSession, data_dir: str) -> DataFra
     """Every fact with the fund version that was valid on its date."""
     snapshot = Snapshot(spark, data_dir)
     reports = snapshot.facts.select(REPORT_ID, FUND, DAY)
-    attributes = (NAME, CLASS, ADMINISTRATOR, MANAGER)
-    return market.with_version_in_force(reports, snapshot.funds, *attributes)
+    shown = (NAME, CLASS, ADMINISTRATOR, MANAGER)
+    return market.with_version_in_force(reports, snapshot.funds, *shown, hot=hot_funds(reports))
 
 
 def administrator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:

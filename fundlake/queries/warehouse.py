@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fundlake.audits import integrity
 from fundlake.operators.columns import union_all
-from fundlake.operators.joins import keep_new_keys
 from fundlake.plans import calendar, corrections, load, versions
 from fundlake.plans.drill import load_with_two_stops
 from fundlake.plans.export import export_warehouse
@@ -81,9 +80,9 @@ def load_unregistered_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake's reports, with placeholders for funds that no registry knows; those funds."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    unregistered = keep_new_keys(snapshot.lake_daily, snapshot.lake_registry, [FUND])
-    placeholders = load.add_placeholder_funds(warehouse, unregistered).rows
-    loaded = load.load_facts(warehouse, snapshot.lake_daily).rows
+    daily, registry = snapshot.lake_daily, snapshot.lake_registry
+    placeholders = load.add_placeholder_funds(warehouse, daily, registry).rows
+    loaded = load.load_facts(warehouse, daily).rows
     totals = loaded.groupBy(FUND).agg(
         F.count("*").alias("n_loaded"), F.sum(NET_FLOW).alias("net_flow")
     )

@@ -22,6 +22,7 @@ from fundlake.operators.columns import union_all
 from fundlake.sources import files
 
 _VERSIONS = "_versions"
+_DATA = "data"
 _PART = "part"
 
 Notes = Mapping[str, Any]
@@ -131,6 +132,12 @@ class Table:
             )
         return self._extend(kept, rows, notes, spread)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and stopped writes. They can go once no job is running."""
+        in_use = {folder.split("/")[1] for folder in self._latest().folders}
+        written = (entry.base_name for entry in files.list_entries(files.join(self.path, _DATA)))
+        return [files.join(self.path, _DATA, name) for name in written if name not in in_use]
+
     def write_files(self, rows: DataFrame, spread: bool) -> dict[str, str | None]:
         """Write rows that are not part of the table yet; return each new folder's partition."""
         parts = [] if self.partition_by is None else [_PART]
@@ -142,7 +149,7 @@ class Table:
             rows = rows.hint("rebalance", _PART)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*parts, *self.sort_by)
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"{_DATA}/{uuid.uuid4().hex}"
         rows.write.partitionBy(*parts).parquet(files.join(self.path, folder))
         if not parts:
             return {folder: None}

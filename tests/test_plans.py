@@ -80,7 +80,9 @@ def test_the_returns_report_reads_only_what_it_uses(spark, data_dir, plan_of, co
     assert "vl_total" not in plan and "gestor" not in plan
 
 
-def test_both_reports_spread_a_hot_fund_over_the_tasks(skewed, funds, configure):
+@pytest.mark.parametrize("broadcast_bytes", [10 << 20, -1])
+def test_both_reports_spread_a_hot_fund_over_the_tasks(skewed, funds, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     configure(HOT_KEY_ROWS.name, 2_000)
     configure(SLICE_ROWS.name, 512)
     assert largest_task_share(reports.returns_report(skewed, funds)) < 0.15
@@ -89,6 +91,22 @@ def test_both_reports_spread_a_hot_fund_over_the_tasks(skewed, funds, configure)
     assert largest_task_share(reports.drawdown_report(skewed)) < 0.2
 
 
+def test_a_hot_fund_is_spread_even_if_it_arrives_in_one_partition(skewed, funds, configure):
+    configure(HOT_KEY_ROWS.name, 2_000)
+    configure(SLICE_ROWS.name, 512)
+    by_fund = skewed.repartition(8, "cnpj_fundo")
+    assert largest_task_share(reports.returns_report(by_fund, funds)) < 0.15
+    assert largest_task_share(reports.running_peaks(by_fund)) < 0.15
+
+
+def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(skewed, funds, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(HOT_KEY_ROWS.name, 2_000)
+    joined = reports.hot_funds(skewed).join(skewed, funds.where("fund_sk < 500"), "left")
+    assert tuple(joined.agg(F.count("*"), F.count("fund_sk")).first()) == (N_ROWS, 0.75 * N_ROWS)
+    assert largest_task_share(joined) < 0.2
+
+
 def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(skewed, funds, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 32)

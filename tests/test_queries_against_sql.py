@@ -26,9 +26,10 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["usual", "odd"])
 def tables(request, configure):
-    """The usual snapshot, or the odd one with limits so low that its hot groups are split."""
+    """The usual snapshot, or the odd one treated as large: groups split, nothing broadcast."""
     if request.param == "usual":
         return request.getfixturevalue("data_dir")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     for setting, value in ((HOT_KEY_ROWS, 30), (SLICE_ROWS, 256), (TILE_ROWS, 3)):
         configure(setting.name, value)
     return request.getfixturevalue("odd_dir")

@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.operators import series
+from fundlake.operators import series, skew
 from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS
 from tests.builders import day, table
 from tests.compare import assert_rows
@@ -52,7 +52,7 @@ def test_windows_match_a_walk_over_the_sorted_rows(spark, configure, monkeypatch
         configure(HOT_KEY_ROWS.name, 100)
         configure(SLICE_ROWS.name, 64)
     if sliced == "all":
-        monkeypatch.setattr(series, "MAX_LISTED_KEYS", 0)
+        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
 
     operator, by_hand = CASES[case]
     expected = []
@@ -62,4 +62,5 @@ def test_windows_match_a_walk_over_the_sorted_rows(spark, configure, monkeypatch
             values.append(row[-1])
             expected.append((*row, by_hand(values)))
     stored = table("key string, day date, id long, value long", rows)
-    assert_rows(series.over_series(stored, "key", "day", "id", operator), expected)
+    hot = skew.HotKeys.find(stored, "key", "id")
+    assert_rows(series.over_series(stored, hot, "day", operator), expected)

@@ -48,6 +48,14 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, by_name):
     assert by_name.note("progress") == 1
 
 
+def test_only_folders_without_current_rows_are_unused(by_name):
+    (first,) = by_name.append(table(SCHEMA, [("a", 1)])).inputFiles()
+    by_name.append(table(SCHEMA, [("a", 2), ("b", 2)]))
+    by_name.replace(table(SCHEMA, [("a", 3)]), ["a"])
+    (unused,) = by_name.unused_folders()
+    assert unused.removeprefix("file:") in first
+
+
 def test_adopted_files_are_read_but_never_changed(by_name, tmp_path):
     source, rows = tmp_path / "source", table(SCHEMA, [("a", 1), ("b", 1)])
     rows.write.parquet(str(source))

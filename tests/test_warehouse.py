@@ -11,7 +11,7 @@ from fundlake.plans.lake import Lake
 from fundlake.plans.quarantine import load_or_quarantine
 from fundlake.plans.versions import merge_versions
 from fundlake.schemas import NOT_INFORMED
-from fundlake.sources.database import embedded_database
+from fundlake.sources.database import Database, embedded_database
 from tests.builders import A, B, C, day, facts, fund, lake_daily, raw_daily, registry, report, stop
 from tests.compare import assert_rows, rows_of
 
@@ -171,6 +171,19 @@ def test_an_export_round_trips_and_adds_only_new_rows(spark, stocked, tmp_path):
             assert_rows(database.read(table.spec), table.read().collect())
 
 
+def test_an_export_goes_on_when_a_committed_task_runs_again(spark, stocked, tmp_path, monkeypatch):
+    append = Database.append
+
+    def append_twice(database, spec, rows):
+        append(database, spec, rows.limit(1))
+        append(database, spec, rows)
+
+    monkeypatch.setattr(Database, "append", append_twice)
+    with embedded_database(spark, str(tmp_path / "database")) as database:
+        export_warehouse(stocked, database)
+        assert_rows(database.read(stocked.facts.spec), stocked.facts.read().collect())
+
+
 def test_lookups_and_views_see_the_stored_rows(spark, stocked):
     of_day = stocked.reports_of_day(day(40))
     assert rows_of(of_day, "informe_id") == [(2,)]
