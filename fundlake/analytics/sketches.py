@@ -73,13 +73,9 @@ def heavy_keys(raw_daily: DataFrame, share: float = 0.01) -> DataFrame:
         clean_key(F.col(FUND)).alias(FUND),
         F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("group")
     )
-    sketches = (
-        keys.where(F.col(FUND).isNotNull())
-        .groupBy("group")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"approx_top_k_accumulate({FUND}, {TRACKED_KEYS})").alias("sketch"),
-        )
+    sketches = keys.groupBy("group").agg(
+        F.count(FUND).alias("n_rows"),
+        F.expr(f"approx_top_k_accumulate({FUND}, {TRACKED_KEYS})").alias("sketch"),
     )
     merged = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
     # An ungrouped aggregate would also run in tasks without a sketch, where merging fails.
@@ -88,4 +84,4 @@ def heavy_keys(raw_daily: DataFrame, share: float = 0.01) -> DataFrame:
         F.expr(f"approx_top_k_estimate({merged}, {round(2 / share)})").alias("top"),
     )
     counted = top.select(F.inline("top").alias(FUND, "approx_rows"), "n_total")
-    return counted.where(F.col("approx_rows") >= 0.75 * share * F.col("n_total"))
+    return counted.na.drop().where(F.col("approx_rows") >= 0.75 * share * F.col("n_total"))

@@ -49,18 +49,18 @@ def zero_pad(text: Column, width: int = KEY_WIDTH) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
 
 
-def is_valid_key(text: Column, width: int = KEY_WIDTH) -> Column:
-    """Whether ``text``, cleaned or not, has at most ``width`` digits and one that is not zero.
-
-    Markers are ruled out by name because some of them, such as ``1.#IND``, contain a digit.
-    """
-    digits_fit = rf"^(?=[^1-9]*+[1-9])(?:[^0-9]*+[0-9]){{1,{width}}}+[^0-9]*+\z"
-    return text.rlike(digits_fit) & ~text.isin(*_TOKENS_WITH_DIGITS)
+def is_valid_key(key: Column, width: int = KEY_WIDTH) -> Column:
+    """Whether a padded key has exactly ``width`` characters and is not all zeros."""
+    return (F.length(key) == width) & (key != "0" * width)
 
 
 def clean_key(text: Column, width: int = KEY_WIDTH) -> Column:
-    """A tax id without punctuation and with its leading zeros; null if it cannot be one."""
-    return zero_pad(digits_only(F.when(is_valid_key(text, width), text)), width)
+    """A tax id without punctuation and with its leading zeros; null if it cannot be one.
+
+    Markers are ruled out by name because some of them, such as ``1.#IND``, contain a digit.
+    """
+    key = zero_pad(digits_only(text), width)
+    return F.when(is_valid_key(key, width) & ~text.isin(*_TOKENS_WITH_DIGITS), key)
 
 
 def name_matches(name: Column, pattern: str) -> Column:

@@ -98,11 +98,12 @@ def clean_daily(raw: DataFrame, order: str = ROW_ID) -> DataFrame:
 
 
 def identify_daily(raw: DataFrame) -> DataFrame:
-    """Clean the key and type the date of each record. Invalid ones become null."""
+    """Clean the key and type the date of each record. It ``is_valid`` unless one becomes null."""
     named = resolve_alias(normalize_headers(raw), FUND, [name.lower() for name in KEY_HEADERS])
-    return require_columns(named, [FUND, DAY]).withColumns(
+    identified = require_columns(named, [FUND, DAY]).withColumns(
         {FUND: clean_key(F.col(FUND)), DAY: parse_date(F.col(DAY))}
     )
+    return identified.withColumn("is_valid", F.col(FUND).isNotNull() & F.col(DAY).isNotNull())
 
 
 def parse_measures(records: DataFrame) -> DataFrame:
@@ -115,12 +116,12 @@ def parse_measures(records: DataFrame) -> DataFrame:
 def daily_groups(raw: DataFrame, order: str) -> DataFrame:
     """The first record and ``n_records`` of each fund, date and file, and whether it ``is_valid``.
 
-    Measures are still text. They are smaller that way, and only those that stay get parsed.
+    Measures are still text: they are smaller that way, and only those that stay get parsed. Invalid
+    records are grouped too, because a filter ahead of the grouping would clean every key twice.
     """
     identified = default_columns(identify_daily(raw), {FILE: F.lit("")})
-    narrow = select_present(identified, [FUND, DAY, FILE, *FILED_MEASURES, order])
-    marked = narrow.withColumn("is_valid", F.col(FUND).isNotNull() & F.col(DAY).isNotNull())
-    return keep_first(marked, [FUND, DAY, FILE], [order], count_as="n_records")
+    narrow = select_present(identified, [FUND, DAY, FILE, *FILED_MEASURES, order, "is_valid"])
+    return keep_first(narrow, [FUND, DAY, FILE], [order], count_as="n_records")
 
 
 def valid_daily_rows(groups: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import null_if_token
-from fundlake.operators.columns import drop_null_rows
 from fundlake.operators.dedup import keep_last
 from fundlake.plans.cleaning import identify_daily, parse_measures
 from fundlake.schemas import DAY, FILE, FILED_MEASURES, FUND, MEASURES, NET_ASSETS, QUOTE, ROW_ID
@@ -27,20 +26,19 @@ def consolidate(raw: DataFrame) -> DataFrame:
     """
     order = ["landed_at", FILE, "earliness"]
     records = (
-        drop_null_rows(identify_daily(raw), [FUND, DAY])
+        identify_daily(raw)
         .withColumns({SUBCLASS: null_if_token(F.col(SUBCLASS)), "earliness": F.bitwise_not(ROW_ID)})
-        .select(FUND, DAY, SUBCLASS, *FILED_MEASURES, *order)
+        .select(FUND, DAY, SUBCLASS, *FILED_MEASURES, *order, "is_valid")
     )
     assets, quote = F.col(NET_ASSETS).cast("double"), F.col(QUOTE).cast("double")
     priced_assets = F.when((assets > 0) & (quote > 0), assets)
+    shares = F.try_divide(priced_assets, quote)
     return (
-        parse_measures(keep_last(records, [FUND, DAY, SUBCLASS], order))
+        parse_measures(keep_last(records, [FUND, DAY, SUBCLASS], order).where("is_valid"))
         .groupBy(FUND, DAY)
         .agg(
             F.count("*").alias("n_subclasses"),
             *(F.sum(name).alias(name) for name in SUMMED_MEASURES),
-            (F.sum(priced_assets) / F.sum(F.try_divide(priced_assets, quote))).alias(
-                "blended_quote"
-            ),
+            (F.sum(priced_assets) / F.sum(shares)).alias("blended_quote"),
         )
     )

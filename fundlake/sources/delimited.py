@@ -23,7 +23,13 @@ from fundlake.operators.columns import MissingColumnsError
 from fundlake.session import local_frame, materialize
 from fundlake.settings import SLICE_BYTES
 from fundlake.sources import archives, files
-from fundlake.sources.quoting import BLANKS, SEPARATOR, join_quoted_lines, split_fields
+from fundlake.sources.quoting import (
+    BLANKS,
+    NEVER_IN_TEXT,
+    SEPARATOR,
+    join_quoted_lines,
+    split_fields,
+)
 
 ENCODING = "ISO-8859-1"
 
@@ -35,7 +41,6 @@ LINES_PER_BLOCK = 20_000
 Layout = Mapping[str, Sequence[str]]
 
 _BYTE_ORDER_MARK = "\ufeff".encode().decode(ENCODING)
-_NEVER_IN_TEXT = "\uffff"
 _RECORD_SCHEMA = "file_name string, position long, record string"
 # The lower bits of ``monotonically_increasing_id`` count the rows of a task.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -144,7 +149,7 @@ class DelimitedFiles:
         names = [""] if self._scan_whole_folder else self.sizes
         paths = [files.literal(files.join(self.folder, name)) for name in names]
         lines = self.spark.read.load(
-            paths, file_format, "value string", pathGlobFilter=self.pattern, lineSep="\n", **options
+            paths, file_format, "value string", pathGlobFilter=self.pattern, **options
         )
         lines_read = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         return lines.select(
@@ -155,12 +160,12 @@ class DelimitedFiles:
 
     def _line_records(self) -> DataFrame:
         """One record per line. The CSV reader decodes the text and drops each file's header."""
-        lines = self._scan("csv", header=True, encoding=ENCODING, sep=_NEVER_IN_TEXT, quote="")
+        lines = self._scan("csv", header=True, encoding=ENCODING, sep=NEVER_IN_TEXT, quote="")
         return lines.withColumnRenamed("value", "record")
 
     def _multiline_records(self) -> DataFrame:
         decoded = F.decode(F.col("value").cast("binary"), ENCODING)
-        lines = self._scan("text").select("file_name", "position", decoded.alias("line"))
+        lines = self._scan("text", lineSep="\n").withColumn("line", decoded).drop("value")
         limit = SLICE_BYTES.of(self.spark)
         records = join_quoted_lines(lines, limit if max(self.sizes.values()) > limit else None)
         return records.where(F.col("record_no") > 0).withColumnRenamed("record_no", "position")
@@ -183,7 +188,7 @@ def read_members(members: archives.Members, layout: Layout) -> DataFrame:
         with open_member() as stream:
             lines = _text_lines(stream)
             header, n_before = _take_header(lines), 0
-            while block := [line.removesuffix("\n") for line in islice(lines, LINES_PER_BLOCK)]:
+            while block := [line.rstrip("\r\n") for line in islice(lines, LINES_PER_BLOCK)]:
                 yield {"header": header, "n_before": n_before, "lines": block}
                 n_before += len(block)
 

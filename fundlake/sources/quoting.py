@@ -11,20 +11,25 @@ from fundlake.session import materialize
 SEPARATOR = ";"
 # Spaces and control characters. A line with nothing else is blank.
 BLANKS = "".join(map(chr, range(ord(" ") + 1)))
+# A code point that Unicode reserves for internal use. No delivered text contains it.
+NEVER_IN_TEXT = chr(0xFFFF)
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{SEPARATOR}]*+'
-_QUOTED_AND_REST = f'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD}{SEPARATOR})*+"{_INSIDE_QUOTES}\z'
+# A quoted field is a chain of quoted pieces, with one literal quote wherever two of them touch.
+_QUOTED_PIECE = rf'(?:\G|(?<={NEVER_IN_TEXT}))"([^"]*+)"?(?=("?))'
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted. Records without quotes, the usual case, need no pattern."""
-    text = F.rtrim(record, F.lit("\r"))
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     terminated = F.concat(text, F.lit(SEPARATOR))
     fields = F.regexp_extract_all(terminated, F.lit(f"(?s)({_FIELD}|.*){SEPARATOR}"))
-    unquoted = F.transform(fields, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(text, SEPARATOR))
+    # Unquoting field by field would take a lambda, and the whole scan out of generated code.
+    unquoted = F.regexp_replace(F.array_join(fields, NEVER_IN_TEXT), _QUOTED_PIECE, "$1$2")
+    plain = F.split(text, SEPARATOR)
+    return F.when(record.contains('"'), F.split(unquoted, NEVER_IN_TEXT)).otherwise(plain)
 
 
 def join_quoted_lines(lines: DataFrame, slice_width: int | None = None) -> DataFrame:
@@ -67,9 +72,3 @@ def join_quoted_lines(lines: DataFrame, slice_width: int | None = None) -> DataF
         .groupBy("file_name", (F.col("ended") - F.col("ends")).alias("record_no"))
         .agg(F.array_join(in_order["line"], "\n").alias("record"))
     )
-
-
-def _unquote(field: Column) -> Column:
-    inside, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)

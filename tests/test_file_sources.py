@@ -120,7 +120,7 @@ def test_quoted_line_breaks_survive_any_split(spark, configure, tmp_path, slice_
     configure("spark.sql.files.maxPartitionBytes", 500)
     configure(SLICE_BYTES.name, slice_bytes)
     chance = random.Random(7)
-    fields = ["a", "", '5"', '"\n"', '"\n\n;"', '""', '"""\r\n"""', '"a\nb\nc"', '";"']
+    fields = ["", '5"', '"\n"', '"\n\n;"', '""', '"""\r\n"""', '"a\nb\nc"', '";"', 'a""b', '"a"b""']
     lines = [";".join(chance.choices(fields, k=3)) for _ in range(200)]
     content = text_file("A;B;C", *lines)
     source = DelimitedFiles(spark, folder_with(tmp_path, {"a.csv": content}), "*", multiline=True)
