@@ -96,6 +96,31 @@ def redemption_streaks(facts: DataFrame, min_reports: int = 5) -> DataFrame:
     return streaks.select(*streaks.columns[:-1], outflow.alias("outflow_pct"), "ongoing")
 
 
+def redemption_stress(facts: DataFrame, n_days: int = 30) -> DataFrame:
+    """Each fund's worst outflow within ``n_days`` of a report, as a share of that report's assets.
+
+    ``stressed_outflow`` is the same share of its latest assets: the cash that a repeat would take.
+    The earliest of equal outflows is shown, and funds that never had one are left out.
+    """
+    ahead = whole_fund().orderBy(F.unix_date(DAY)).rangeBetween(1, n_days)
+    assets = F.col(NET_ASSETS)
+    share = -F.col("net_flow").cast("double") / assets
+    worst = F.struct(DAY, NET_ASSETS, "net_flow", share.alias("outflow_share"))
+    funds = (
+        daily_reports(facts, NET_ASSETS, NET_FLOW)
+        .withColumn("net_flow", F.sum(NET_FLOW).over(ahead))
+        .where(assets > 0)
+        .groupBy(FUND)
+        .agg(
+            F.max_by(worst, F.struct(share, -F.unix_date(DAY))).alias("worst"),
+            F.max_by(assets, DAY).alias("latest_assets"),
+        )
+        .select(FUND, "worst.*", "latest_assets")
+    )
+    stressed = F.col("outflow_share") * F.col("latest_assets")
+    return funds.where(F.col("net_flow") < 0).withColumn("stressed_outflow", stressed)
+
+
 def net_asset_breaks(facts: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Reports whose net assets the previous report, the quote change and the flow do not explain.
 

@@ -1,8 +1,10 @@
-"""Keeping the two standard reports as tables and updating them after facts were appended.
+"""Keeping the two standard reports as tables, and updating them as facts arrive or change.
 
 A report table remembers the highest fact id it covers. A refresh recomputes each fund with newer
-facts from its earliest new date on, and rewrites only the months that those rows fall in. After
-facts were changed or removed, or fund versions changed, write a new table instead.
+facts from its earliest new date on, and rewrites only the months that those rows fall in.
+
+Changes to facts that were covered already cannot be told from ids. Pass their funds and dates as
+``corrected``: the restated or removed facts, or all facts of a fund whose name changed.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ _COVERED_ID = "covered_id"
 
 @dataclass(frozen=True)
 class _Outdated:
-    """The ``funds`` with new facts, each with its earliest new date, ``since``."""
+    """The ``funds`` with new or corrected facts, each with the earliest such date, ``since``."""
 
     funds: DataFrame
     earliest: Column
@@ -50,7 +52,9 @@ def report_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=month_start(DAY))
 
 
-def refresh_returns(report: Table, facts: DataFrame, funds: DataFrame) -> DataFrame:
+def refresh_returns(
+    report: Table, facts: DataFrame, funds: DataFrame, corrected: DataFrame | None = None
+) -> DataFrame:
     """Write or update the returns report, and return all of it."""
     facts = facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
 
@@ -66,11 +70,13 @@ def refresh_returns(report: Table, facts: DataFrame, funds: DataFrame) -> DataFr
         needed = materialize(union_all([recent, older]).select(*facts.columns), "needed")
         return outdated.rows_of(reports.returns_rows(needed, funds))
 
-    _refresh(report, facts, lambda: reports.returns_rows(facts, funds), recompute)
+    _refresh(report, facts, corrected, lambda: reports.returns_rows(facts, funds), recompute)
     return report.read().select(*reports.RETURNS_COLUMNS)
 
 
-def refresh_drawdowns(report: Table, facts: DataFrame) -> DataFrame:
+def refresh_drawdowns(
+    report: Table, facts: DataFrame, corrected: DataFrame | None = None
+) -> DataFrame:
     """Write or update the drawdown report, and return all of it in no particular order."""
 
     def recompute(outdated: _Outdated) -> DataFrame:
@@ -84,13 +90,14 @@ def refresh_drawdowns(report: Table, facts: DataFrame) -> DataFrame:
         )
         return reports.with_drawdown(raised)
 
-    _refresh(report, facts, lambda: reports.with_drawdown(reports.running_peaks(facts)), recompute)
+    _refresh(report, facts, corrected, lambda: reports.drawdown_rows(facts), recompute)
     return report.read().select(*reports.DRAWDOWN_COLUMNS)
 
 
 def _refresh(
     report: Table,
     facts: DataFrame,
+    corrected: DataFrame | None,
     compute_all: Callable[[], DataFrame],
     recompute: Callable[[_Outdated], DataFrame],
 ) -> None:
@@ -99,19 +106,22 @@ def _refresh(
         report.replace(compute_all(), notes={_COVERED_ID: facts.agg(F.max(REPORT_ID)).first()[0]})
         return
 
-    arrivals = materialize(
-        facts.where(F.col(REPORT_ID) > covered)
-        .groupBy(FUND)
-        .agg(F.min(DAY).alias("since"), F.max(REPORT_ID).alias("newest")),
-        "arrivals",
+    changed = facts.where(F.col(REPORT_ID) > covered).select(FUND, DAY, REPORT_ID)
+    if corrected is not None:
+        changed = union_all([changed, corrected.select(FUND, DAY)])
+    starts = materialize(
+        changed.groupBy(FUND).agg(F.min(DAY).alias("since"), F.max(REPORT_ID).alias("newest")),
+        "outdated-funds",
     )
-    first_day, newest = arrivals.agg(F.min("since"), F.max("newest")).first()
-    if newest is None:
+    first_day, newest = starts.agg(F.min("since"), F.max("newest")).first()
+    if first_day is None:
         return
     earliest = date_literal(first_day)
     hot = reports.hot_funds(facts.where(F.col(DAY) >= F.add_months(earliest, -1)))
-    outdated = _Outdated(arrivals.drop("newest"), earliest, hot)
-    months = report.partitions_of(outdated.rows_of(facts))
+    outdated = _Outdated(starts.drop("newest"), earliest, hot)
+
+    months = report.partitions_of(union_all([outdated.rows_of(facts), changed]))
     stored = outdated.mark(report.read(months), "left")
     standing = stored.where(F.col("since").isNull() | (F.col(DAY) < F.col("since")))
-    report.replace(union_all([standing, recompute(outdated)]), months, {_COVERED_ID: newest})
+    progress = {_COVERED_ID: covered if newest is None else newest}
+    report.replace(union_all([standing, recompute(outdated)]), months, progress)

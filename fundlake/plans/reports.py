@@ -71,11 +71,16 @@ def returns_rows(facts: DataFrame, funds: DataFrame) -> DataFrame:
 
 def drawdown_report(facts: DataFrame) -> DataFrame:
     """Each report's fall from its fund's highest quote so far, worst first, unknown ones last."""
-    rows = with_drawdown(running_peaks(facts))
+    rows = drawdown_rows(facts)
     # Many reports sit at their peak. The tie-break lets the sort spread them over several tasks.
     return sort_nulls_last(rows, DRAWDOWN, tie_break=[REPORT_ID]).select(*DRAWDOWN_COLUMNS)
 
 
+def drawdown_rows(facts: DataFrame) -> DataFrame:
+    """The rows of :func:`drawdown_report`, unsorted and each with the id of its fact."""
+    return with_drawdown(running_peaks(facts))
+
+
 def running_peaks(facts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each fact's id, fund, date and quote, with the fund's highest quote up to it."""
     return over_series(

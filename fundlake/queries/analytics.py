@@ -124,6 +124,11 @@ def redemption_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.redemption_streaks(Snapshot(spark, data_dir).facts)
 
 
+def redemption_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's worst thirty days of outflow, and the cash that a repeat would take today."""
+    return flows.redemption_stress(Snapshot(spark, data_dir).facts)
+
+
 def net_asset_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports whose net assets do not follow from the report before."""
     return flows.net_asset_breaks(Snapshot(spark, data_dir).facts)

@@ -421,3 +421,21 @@ FROM ranked a
 JOIN ranked b ON b.cnpj_fundo = a.cnpj_fundo AND b.month_start = a.month_start + INTERVAL 1 MONTH
 GROUP BY 1, 2
 """
+
+REDEMPTION_STRESS = f"""
+WITH {DAILY},
+periods AS (
+    SELECT a.cnpj_fundo, a.dt_comptc, a.vl_patrim_liq, sum(b.capt_liquida_dia) AS net_flow
+    FROM daily a LEFT JOIN daily b ON b.cnpj_fundo = a.cnpj_fundo
+        AND b.dt_comptc > a.dt_comptc AND b.dt_comptc <= a.dt_comptc + 30
+    WHERE a.vl_patrim_liq > 0 GROUP BY ALL
+),
+shares AS (
+    SELECT *, -net_flow / vl_patrim_liq AS outflow_share,
+        first_value(vl_patrim_liq) OVER ({BY_DATE} DESC) AS latest_assets
+    FROM periods
+)
+SELECT *, outflow_share * latest_assets AS stressed_outflow
+FROM shares WHERE net_flow < 0
+QUALIFY row_number() OVER (PARTITION BY cnpj_fundo ORDER BY outflow_share DESC, dt_comptc) = 1
+"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.plans import refresh, reports
+from fundlake.plans.corrections import upsert_reports
 from fundlake.plans.load import load_facts
 from fundlake.queries.snapshot import Snapshot
 from fundlake.session import scratch_folder
@@ -39,3 +41,13 @@ def refresh_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_drawdowns(report, warehouse.facts.read())
     load_facts(warehouse, snapshot.lake_daily)
     return refresh.refresh_drawdowns(report, warehouse.facts.read())
+
+
+def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the returns report, merge the lake's restatements and update it; the updated report."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    report = refresh.report_table(spark, scratch_folder(spark, "returns"))
+    refresh.refresh_returns(report, warehouse.facts.read(), warehouse.funds.read())
+    restated = upsert_reports(warehouse, snapshot.lake_daily).where(F.col("action") == "updated")
+    return refresh.refresh_returns(report, warehouse.facts.read(), warehouse.funds.read(), restated)

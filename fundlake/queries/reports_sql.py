@@ -1,10 +1,28 @@
 """What the two standard reports return, as DuckDB statements for the tests."""
 
-from fundlake.queries.common_sql import NEW_FACTS, percent_change, ratio
+from fundlake.queries.common_sql import (
+    ALL_FIT,
+    DAILY,
+    LATEST_IN_LAKE,
+    NEW_FACTS,
+    ROUNDED_MEASURES,
+    percent_change,
+    ratio,
+)
 
 _STORED = "facts AS (SELECT *, '' AS file_name FROM fact_informe_diario)"
 _STORED_AND_NEW = f"""{NEW_FACTS},
 facts AS (SELECT * FROM fact_informe_diario UNION ALL BY NAME SELECT * FROM new_facts)"""
+_RESTATED = f"""{LATEST_IN_LAKE}, {DAILY},
+merged AS (
+    SELECT informe_id, cnpj_fundo, dt_comptc, {ROUNDED_MEASURES}, file_name
+    FROM (FROM latest_in_lake WHERE {ALL_FIT})
+    SEMI JOIN dim_fund USING (cnpj_fundo)
+    LEFT JOIN (SELECT informe_id, cnpj_fundo, dt_comptc FROM daily) USING (cnpj_fundo, dt_comptc)
+),
+facts AS (
+    FROM fact_informe_diario ANTI JOIN merged USING (informe_id) UNION ALL BY NAME FROM merged
+)"""
 
 _IN_ORDER = "PARTITION BY cnpj_fundo ORDER BY dt_comptc, informe_id, file_name"
 
@@ -34,3 +52,4 @@ DAILY_RETURNS_REPORT = f"WITH {_STORED}, {_RETURNS}"
 DRAWDOWN_REPORT = f"WITH {_STORED} {_DRAWDOWNS}"
 REFRESH_RETURNS_REPORT = f"WITH {_STORED_AND_NEW}, {_RETURNS}"
 REFRESH_DRAWDOWN_REPORT = f"WITH {_STORED_AND_NEW} {_DRAWDOWNS}"
+REFRESH_AFTER_CORRECTIONS = f"WITH {_RESTATED}, {_RETURNS}"

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.sources import files
 from fundlake.sources.table import Table
 
+# How the names begin that Spark gives to data, marker and checksum files.
+_TABLE_FILES = ("part-", "_", ".part-", "._")
+
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, or the current version of a :class:`Table`."""
@@ -17,6 +20,19 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of the table at ``path`` and return them, read back."""
-    rows.write.mode("overwrite").parquet(str(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(str(path)))
+    """Write ``rows`` as the table at ``path`` and return them, read back.
+
+    An earlier table there is replaced. Anything else is refused, so that a mistyped path cannot
+    cost a folder of other data.
+    """
+    spark = rows.sparkSession
+    location = files.qualify(spark, path)
+    replaces_table = files.exists(location) and _holds_only_a_table(location)
+    rows.write.parquet(location, mode="overwrite" if replaces_table else "errorifexists")
+    return spark.read.schema(rows.schema).parquet(files.literal(location))
+
+
+def _holds_only_a_table(location: str) -> bool:
+    if files.size_of(location) is not None:
+        return location.endswith(".parquet")
+    return all(entry.base_name.startswith(_TABLE_FILES) for entry in files.list_entries(location))

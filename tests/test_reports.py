@@ -93,3 +93,14 @@ def test_refreshed_reports_equal_rebuilt_ones_and_keep_older_months(spark, tmp_p
 
     again = refresh.refresh_returns(returns, after, funds)
     assert sorted(again.inputFiles()) == sorted(refreshed.inputFiles())
+
+
+def test_restated_and_removed_facts_leave_the_report_when_they_are_named(spark, tmp_path):
+    kept = [report(A, 1, 10), report(A, 40, 900), report(A, 70, 9)]
+    drawdowns = refresh.report_table(spark, str(tmp_path))
+    refresh.refresh_drawdowns(drawdowns, facts(*kept, report(A, 100, 5)))
+
+    kept[1] = report(A, 40, 8)
+    corrected = facts(kept[1], report(A, 100))
+    refreshed = refresh.refresh_drawdowns(drawdowns, facts(*kept), corrected)
+    assert rows_of(refreshed, "drawdown_pct") == [(-20,), (-10,), (0,)]

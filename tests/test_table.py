@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fundlake import session
-from fundlake.sources.parquet import read_parquet
+from fundlake.sources.parquet import read_parquet, write_parquet
 from fundlake.sources.table import Table
 from tests.builders import table
 from tests.compare import assert_rows
@@ -79,6 +79,13 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert_rows(Table(spark, path).read(), [("a", 1)])
 
 
+def test_a_plain_table_replaces_a_table_but_no_other_folder(spark, tmp_path):
+    write_parquet(spark.range(2), str(tmp_path / "plain"))
+    with pytest.raises(PySparkException, match="already exists"):
+        write_parquet(spark.range(5), str(tmp_path))
+    assert_rows(write_parquet(spark.range(1), str(tmp_path / "plain")), [(0,)])
+
+
 def test_temporary_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     outside = session.materialize(spark.range(3), "kept")
     with session.temporary_scratch(spark):
