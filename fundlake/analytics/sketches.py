@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlake.analytics.history import RETURN, daily_quotes, returns_of, with_class
 from fundlake.functions.dates import month_start
 from fundlake.functions.text import clean_key
+from fundlake.operators.columns import filter_valid_key
 from fundlake.schemas import CLASS, DAY, FUND
 
 # 2**14 hashes per sketch: exact below that many funds, within about 1% beyond.
@@ -84,4 +85,5 @@ def heavy_keys(raw_daily: DataFrame, share: float = 0.01) -> DataFrame:
         F.expr(f"approx_top_k_estimate({merged}, {round(2 / share)})").alias("top"),
     )
     counted = top.select(F.inline("top").alias(FUND, "approx_rows"), "n_total")
-    return counted.na.drop().where(F.col("approx_rows") >= 0.75 * share * F.col("n_total"))
+    heavy = counted.where(F.col("approx_rows") >= 0.75 * share * F.col("n_total"))
+    return filter_valid_key(heavy, FUND)

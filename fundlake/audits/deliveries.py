@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import is_number, total, try_number
 from fundlake.functions.text import clean_key, null_if_token
-from fundlake.operators.columns import drop_null_rows, union_all
+from fundlake.operators.columns import union_all
 from fundlake.operators.constraints import check_constraints
 from fundlake.operators.quality import validate
 from fundlake.plans import cleaning
@@ -106,9 +106,9 @@ def stage_volumes(raw_registry: DataFrame, raw_daily: DataFrame) -> DataFrame:
 
 def registry_conflicts(raw_registry: DataFrame) -> DataFrame:
     """Per fund and attribute: how its repeated records disagree with the first, which is kept."""
-    records = cleaning.registry_records(raw_registry).withColumn(FUND, clean_key(F.col(FUND)))
     variants = (
-        drop_null_rows(records, [FUND])
+        cleaning.blank_markers(cleaning.identify_registry(raw_registry))
+        .where("is_valid")
         .unpivot([FUND, ROW_ID], list(ATTRIBUTES), "attribute", "value")
         .groupBy(FUND, "attribute", "value")
         .agg(F.count("*").alias("copies"), F.min(ROW_ID).alias(ROW_ID))

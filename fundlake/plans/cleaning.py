@@ -15,7 +15,6 @@ from fundlake.operators.columns import (
     default_columns,
     fallback_column,
     fill_text,
-    filter_valid_key,
     normalize_headers,
     require_columns,
     resolve_alias,
@@ -59,34 +58,38 @@ def clean_registry(raw: DataFrame, order: Sequence[str] = (ROW_ID,)) -> DataFram
     An unknown class takes the fund type, and missing values become "not informed". Text is never
     trimmed or recased.
     """
-    records = fill_text(registry_records(raw, order), NOT_INFORMED, ATTRIBUTES)
-    return valid_registry_rows(registry_groups(records, order))
+    groups = registry_groups(raw, order)
+    return valid_registry_rows(fill_text(blank_markers(groups), NOT_INFORMED, ATTRIBUTES))
 
 
-def registry_records(raw: DataFrame, order: Sequence[str] = (ROW_ID,)) -> DataFrame:
-    """The key, attributes and ``order`` columns of raw records, with markers turned into nulls."""
-    records = select_present(
-        require_columns(normalize_headers(raw), [FUND, *order]), [*order, FUND, *ATTRIBUTES]
-    )
-    texts = [name for name in records.columns if name not in order]
-    return records.withColumns({name: null_if_token(F.col(name)) for name in texts})
+def identify_registry(raw: DataFrame) -> DataFrame:
+    """Clean the key of each record. It ``is_valid`` unless the key becomes null."""
+    records = require_columns(normalize_headers(raw), [FUND])
+    identified = records.withColumn(FUND, clean_key(F.col(FUND)))
+    return identified.withColumn("is_valid", F.col(FUND).isNotNull())
 
 
-def registry_groups(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first record and ``n_records`` of each cleaned key; invalid keys group under null.
+def blank_markers(records: DataFrame) -> DataFrame:
+    """Turn the missing-value markers among the attributes into nulls."""
+    present = [name for name in ATTRIBUTES if name in records.columns]
+    return records.withColumns({name: null_if_token(F.col(name)) for name in present})
 
-    Missing values must be filled already, so that a null means that the source has no such column.
-    """
-    absent = {name: F.lit(None).cast("string") for name in ATTRIBUTES}
-    keyed = default_columns(records, absent).withColumn(FUND, clean_key(F.col(FUND)))
-    first = keep_first(keyed, [FUND], order, count_as="n_records")
-    classed = fallback_column(first, CLASS, FUND_TYPE, CLASS_PLACEHOLDERS)
-    return classed.na.fill({CLASS: NOT_INFORMED, STATE: NO_STATE, CITY: NOT_INFORMED})
+
+def registry_groups(raw: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first record and ``n_records`` of each cleaned key, and whether it ``is_valid``."""
+    narrow = select_present(identify_registry(raw), [FUND, *ATTRIBUTES, *order, "is_valid"])
+    return keep_first(narrow, [FUND], order, count_as="n_records")
 
 
 def valid_registry_rows(groups: DataFrame) -> DataFrame:
-    """The lake rows among :func:`registry_groups`."""
-    return filter_valid_key(groups, FUND).select(FUND, *ATTRIBUTES)
+    """The lake rows among :func:`registry_groups`.
+
+    Missing values must be filled already, so that a null means that the source has no such column.
+    """
+    absent = dict.fromkeys(ATTRIBUTES, F.lit(None).cast("string"))
+    complete = default_columns(groups.where("is_valid"), absent).select(FUND, *ATTRIBUTES)
+    classed = fallback_column(complete, CLASS, FUND_TYPE, CLASS_PLACEHOLDERS)
+    return classed.na.fill({CLASS: NOT_INFORMED, STATE: NO_STATE, CITY: NOT_INFORMED})
 
 
 def clean_daily(raw: DataFrame, order: str = ROW_ID) -> DataFrame:
