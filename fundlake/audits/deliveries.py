@@ -37,22 +37,22 @@ from fundlake.sources.quoting import SEPARATOR
 def file_layouts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each CSV file's header, key column and record counts, and what would stop its processing.
 
-    Files that are not named like registries are judged as daily files.
+    Files that are not named like registries are treated as daily files.
     """
     registry, all_csv = registry_files(spark, raw_dir), DelimitedFiles(spark, raw_dir, "*.csv")
     daily = all_csv.only(all_csv.sizes.keys() - registry.sizes.keys())
-    judged = inspect_files(registry, cleaning.REGISTRY_LAYOUT).unionByName(
+    checked = inspect_files(registry, cleaning.REGISTRY_LAYOUT).unionByName(
         inspect_files(daily, cleaning.DAILY_LAYOUT)
     )
     header = F.array_join("header", SEPARATOR).alias("header")
-    return judged.select(FILE, header, "key_column", "n_records", "n_short", "n_long", "problem")
+    return checked.select(FILE, header, "key_column", "n_records", "n_short", "n_long", "problem")
 
 
 def quality_gates(
     registries: Mapping[str, DataFrame], dailies: Mapping[str, DataFrame], extracts: DataFrame
 ) -> DataFrame:
     """Whether each named dataset, and each dated registry extract, is fit to be written."""
-    verdicts = [
+    findings = [
         validate(rows, FUND, unique).withColumn("dataset", F.lit(name))
         for datasets, unique in ((registries, True), (dailies, False))
         for name, rows in datasets.items()
@@ -60,7 +60,7 @@ def quality_gates(
     dated = validate(extracts, FUND, unique=True, per=[EXTRACT_DATE]).withColumn(
         "dataset", F.concat(F.lit("extract_"), F.col(EXTRACT_DATE).cast("string"))
     )
-    return union_all([*verdicts, dated]).select(
+    return union_all([*findings, dated]).select(
         "dataset", "n_rows", "null_keys", "duplicate_keys", "passed", "reason"
     )
 

@@ -25,7 +25,7 @@ from fundlake.plans.processing import process_raw
 from fundlake.plans.warehouse import Warehouse
 from fundlake.queries.catalog import all_queries
 from fundlake.session import build_session, temporary_scratch
-from fundlake.sources import files
+from fundlake.sources import storage
 from fundlake.sources.database import Database
 from fundlake.streaming.batches import Schedule
 from fundlake.streaming.deliveries import LiveLake, clean_arrivals, watch_landing
@@ -74,7 +74,7 @@ def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _load(spark: SparkSession, given: Arguments) -> DataFrame:
     """Load funds, calendar and facts from the lake into the warehouse."""
-    tables = lake.Lake.at(files.join(given.lake, given.prefix))
+    tables = lake.Lake.at(storage.join(given.lake, given.prefix))
     return load_warehouse(tables, Warehouse(spark, given.warehouse), given.as_of, given.calendar)
 
 
@@ -98,7 +98,7 @@ def _export(spark: SparkSession, given: Arguments) -> DataFrame:
 def _watch(spark: SparkSession, given: Arguments) -> DataFrame:
     """Clean the daily files that arrive in a landing folder into a live lake table."""
     tables = LiveLake.at(spark, given.lake)
-    schedule = Schedule(files.join(given.lake, "progress"), given.interval)
+    schedule = Schedule(storage.join(given.lake, "progress"), given.interval)
     arrivals = watch_landing(spark, given.landing)
     clean_arrivals(arrivals, schedule, given.landing, tables).awaitTermination()
     if not tables.daily.exists():
@@ -112,7 +112,7 @@ def _query(spark: SparkSession, given: Arguments) -> DataFrame:
     if not given.output:
         return result
     result.write.parquet(given.output)
-    return row_counts({given.name: spark.read.parquet(files.literal(given.output))})
+    return row_counts({given.name: spark.read.parquet(storage.literal(given.output))})
 
 
 def _parser() -> argparse.ArgumentParser:

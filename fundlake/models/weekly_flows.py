@@ -2,7 +2,7 @@
 
 A case is a fund and week, described only by what was reported before that week. Models learn from
 the cases before a cut-off date and are applied to the later ones, whose outcome is returned beside
-the estimate so that it can be judged. Flows are taken as shares of net assets, so that one model
+the estimate so that it can be scored. Flows are taken as shares of net assets, so that one model
 serves funds of all sizes.
 """
 

@@ -35,7 +35,7 @@ def key_profile(rows: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame
 
 
 def validate(rows: DataFrame, key: str, unique: bool, per: Sequence[str] = ()) -> DataFrame:
-    """Judge a dataset, or each part of it that ``per`` tells apart.
+    """Check a dataset, or each part of it that ``per`` tells apart.
 
     To :func:`key_profile` it adds ``passed`` and the first ``reason`` that applies: 'empty',
     'null_keys', 'duplicate_keys' or 'ok'. Without ``unique``, duplicates are allowed and their

@@ -16,7 +16,7 @@ from fundlake.plans.load import load_warehouse
 from fundlake.plans.processing import process_raw
 from fundlake.plans.reports import drawdown_report, returns_report
 from fundlake.plans.warehouse import Warehouse
-from fundlake.sources import files
+from fundlake.sources import storage
 from fundlake.sources.parquet import write_parquet
 
 
@@ -42,13 +42,13 @@ def run_all_stages(
     downloads gives the same warehouse and reports.
     """
     raw, processed, lake, stored, reported = (
-        files.join(root, name) for name in ("raw", "processed", "lake", "warehouse", "reports")
+        storage.join(root, name) for name in ("raw", "processed", "lake", "warehouse", "reports")
     )
     ingested = ingest(spark, landing_dir, raw, arrivals)
     outcomes = process_raw(spark, raw, processed)
     published = with_status(publish(spark, processed, lake))
     warehouse = Warehouse(spark, stored)
-    loaded = load_warehouse(Lake.at(files.join(lake, DEFAULT_PREFIX)), warehouse, as_of)
+    loaded = load_warehouse(Lake.at(storage.join(lake, DEFAULT_PREFIX)), warehouse, as_of)
     reports = write_reports(warehouse, reported)
 
     counts = {
@@ -63,7 +63,7 @@ def run_all_stages(
         rows.toDF("subject", "n_rows", "status").select(F.lit(stage).alias("stage"), "*")
         for stage, rows in counts.items()
     )
-    recorded = write_parquet(volumes.hint("rebalance"), files.join(reported, "volumes"))
+    recorded = write_parquet(volumes.hint("rebalance"), storage.join(reported, "volumes"))
     return Results(**reports, volumes=recorded)
 
 
@@ -71,4 +71,4 @@ def write_reports(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
     """Write the reports ``returns`` and ``drawdowns`` into ``folder``; return them, read back."""
     facts, funds = warehouse.facts.read(), warehouse.funds.read()
     reports = {"returns": returns_report(facts, funds), "drawdowns": drawdown_report(facts)}
-    return {name: write_parquet(rows, files.join(folder, name)) for name, rows in reports.items()}
+    return {name: write_parquet(rows, storage.join(folder, name)) for name, rows in reports.items()}

@@ -14,7 +14,7 @@ from fundlake.operators.columns import normalize_headers
 from fundlake.operators.quality import key_profile
 from fundlake.schemas import FUND
 from fundlake.session import local_frame
-from fundlake.sources import files
+from fundlake.sources import storage
 from fundlake.sources.parquet import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Lake:
     @classmethod
     def at(cls, folder: str) -> Lake:
         """The two tables under their usual names in ``folder``."""
-        return cls(files.join(folder, REGISTRY_TABLE), files.join(folder, DAILY_TABLE))
+        return cls(storage.join(folder, REGISTRY_TABLE), storage.join(folder, DAILY_TABLE))
 
 
 def publish(
@@ -48,11 +48,10 @@ def publish(
     cannot be published has ``ok`` false and does not stop the others.
     """
     report = []
-    for entry in files.list_entries(files.qualify(spark, processed_dir), "*.parquet"):
-        name = entry.base_name
-        destination = files.join(lake_root, prefix, name)
+    for name in storage.names_in(spark, processed_dir, "*.parquet"):
+        destination = storage.join(lake_root, prefix, name)
         try:
-            counts = _copy_table(spark, files.join(processed_dir, name), destination)
+            counts = _copy_table(spark, storage.join(processed_dir, name), destination)
         except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
             log.error("could not publish %s: %s", name, error)
             report.append((name, destination, False, None, None))
@@ -67,7 +66,7 @@ def with_status(published: DataFrame) -> DataFrame:
 
 
 def _copy_table(spark: SparkSession, source: str, destination: str) -> tuple[int, int | None]:
-    if files.qualify(spark, source) == files.qualify(spark, destination):
+    if storage.qualify(spark, source) == storage.qualify(spark, destination):
         raise ValueError("the destination is the table itself")
     published = normalize_headers(write_parquet(read_parquet(spark, source), destination))
     if FUND not in published.columns:

@@ -28,7 +28,7 @@ from fundlake.schemas import (
     NOT_INFORMED,
     STATE,
 )
-from fundlake.sources import files
+from fundlake.sources import storage
 from fundlake.sources.parquet import read_parquet
 
 
@@ -45,8 +45,7 @@ def load_warehouse(
     spark = warehouse.spark
 
     def waiting(path: str, table: WarehouseTable) -> DataFrame:
-        exists = files.exists(files.qualify(spark, path))
-        return read_parquet(spark, path) if exists else table.no_rows()
+        return read_parquet(spark, path) if storage.exists(spark, path) else table.no_rows()
 
     steps = (
         lambda: load_funds(warehouse, waiting(lake.registry, warehouse.funds), as_of),

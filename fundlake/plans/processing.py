@@ -147,13 +147,13 @@ def _write_if_valid(
     with cached(groups):
         rows = valid_rows(groups)
         rows_read = groups.agg(F.sum("n_records")).first()[0] or 0
-        verdict = validate(rows, FUND, unique).first()
-        outcome = outcome._replace(rows_read=rows_read, rows_clean=verdict.n_rows)
-        if not verdict.passed:
-            log.error("the %s dataset failed validation: %s", outcome.dataset, verdict.reason)
+        finding = validate(rows, FUND, unique).first()
+        outcome = outcome._replace(rows_read=rows_read, rows_clean=finding.n_rows)
+        if not finding.passed:
+            log.error("the %s dataset failed validation: %s", outcome.dataset, finding.reason)
             return _logged(outcome._replace(status="invalid"))
         write_parquet(rows, table_path)
-    return _logged(outcome._replace(n_funds=verdict.n_keys, status="written"))
+    return _logged(outcome._replace(n_funds=finding.n_keys, status="written"))
 
 
 def _logged(outcome: Outcome) -> Outcome:

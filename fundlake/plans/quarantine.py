@@ -27,13 +27,13 @@ def load_or_quarantine(
     """
     receipt = f"delivery:{delivery}"
     if not warehouse.facts.note(receipt):
-        verdicts = materialize(_judge_first_records(warehouse, raw), "verdicts")
-        accepted = verdicts.where(F.col("outcome") == "loaded")
+        findings = materialize(_assess_first_records(warehouse, raw), "findings")
+        accepted = findings.where(F.col("outcome") == "loaded")
         if quarantine.note(receipt):
             # What the stopped run set aside stays there, even if it could be loaded by now.
             accepted = accepted.join(_set_aside(quarantine, delivery), ROW_ID, "left_anti")
         else:
-            rejected = _rejected_rows(raw, verdicts).withColumn("delivery", F.lit(delivery))
+            rejected = _rejected_rows(raw, findings).withColumn("delivery", F.lit(delivery))
             quarantine.append(rejected, {receipt: True})
         reports = accepted.select(ROW_ID, FUND, DAY, *MEASURES)
         warehouse.facts.insert(reports, tie_break=[ROW_ID], notes={receipt: True})
@@ -43,7 +43,7 @@ def load_or_quarantine(
     return reported.na.fill({"outcome": "loaded"})
 
 
-def _judge_first_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def _assess_first_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """The ``outcome`` of the first valid record of each file, fund and date."""
     known = warehouse.funds.read().select(FUND, F.lit(True).alias("known"))
     stored = stored_near(warehouse, identify_daily(raw)).select(
@@ -64,7 +64,7 @@ def _judge_first_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return marked.select(ROW_ID, FUND, DAY, *MEASURES, outcome.alias("outcome"))
 
 
-def _rejected_rows(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _rejected_rows(raw: DataFrame, findings: DataFrame) -> DataFrame:
     """The raw rows that do not load, unchanged, with their ``outcome``."""
     outcome = (
         F.when(F.col("outcome").isNotNull(), F.col("outcome"))
@@ -72,8 +72,8 @@ def _rejected_rows(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
         .when(F.col(DAY).isNull(), "bad_date")
         .otherwise("duplicate")
     )
-    judged = raw.join(verdicts.select(ROW_ID, "outcome"), ROW_ID, "left")
-    rejected = judged.where(~F.col("outcome").eqNullSafe("loaded"))
+    checked = raw.join(findings.select(ROW_ID, "outcome"), ROW_ID, "left")
+    rejected = checked.where(~F.col("outcome").eqNullSafe("loaded"))
     identified = identify_daily(rejected.withColumn("as_read", F.struct(*raw.columns)))
     return identified.select("as_read.*", outcome.alias("outcome"))
 

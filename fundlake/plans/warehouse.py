@@ -15,7 +15,7 @@ from fundlake.operators.constraints import TableSpec, check_constraints, conform
 from fundlake.operators.ordering import surrogate_keys
 from fundlake.schemas import DAY, DIM_DATE, DIM_FUND, FACT, FUND
 from fundlake.session import cached
-from fundlake.sources import files
+from fundlake.sources import storage
 from fundlake.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ class WarehouseTable(Table):
         cluster_by: Sequence[str] = (),
     ):
         sort_by = (*cluster_by, spec.primary_key)
-        super().__init__(spark, files.join(root, spec.name), partition_by, sort_by)
+        super().__init__(spark, storage.join(root, spec.name), partition_by, sort_by)
         self.spec = spec
         self.cluster_by = tuple(cluster_by)
 
@@ -145,7 +145,7 @@ class Warehouse:
 
     def side_table(self, name: str) -> Table:
         """A further table beside the three, such as a quarantine or an archive."""
-        return Table(self.spark, files.join(self.root, name))
+        return Table(self.spark, storage.join(self.root, name))
 
     def reports_of_fund(self, fund: str) -> DataFrame:
         """All facts of one fund."""

@@ -32,12 +32,12 @@ WITH counts AS (
     UNION ALL SELECT 'extract_' || extract_date, {_COUNTS}, {_SURPLUS}
         FROM cad_fi_extracts GROUP BY extract_date
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN n_rows = 0 THEN 'empty' WHEN null_keys > 0 THEN 'null_keys'
         WHEN duplicate_keys > 0 THEN 'duplicate_keys' ELSE 'ok' END AS reason
     FROM counts
 )
-SELECT * EXCLUDE (reason), reason = 'ok' AS passed, reason FROM judged
+SELECT * EXCLUDE (reason), reason = 'ok' AS passed, reason FROM checked
 """
 
 STAGE_VOLUME_AUDIT = f"""

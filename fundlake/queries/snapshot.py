@@ -21,9 +21,10 @@ from fundlake.schemas import (
     FUND,
     NET_FLOW,
     ROW_ID,
+    STAR_SCHEMA,
 )
 from fundlake.session import scratch_folder
-from fundlake.sources import archives, files
+from fundlake.sources import archives, storage
 
 
 def _columns(names: tuple[str, ...], kind: str = "string") -> str:
@@ -41,7 +42,7 @@ SCHEMAS: dict[str, StructType | str] = {
     "cad_fi_extracts": f"{FUND} string, {EXTRACT_DATE} date, {_columns(ATTRIBUTES)}",
     "lake_cad_fi": _REGISTRY,
     "lake_inf_diario": f"{FUND} string, {DAY} date, {_DAILY_NUMBERS}, {FILE} string",
-    **{spec.name: spec.schema for spec in (DIM_FUND, DIM_DATE, FACT)},
+    **{spec.name: spec.schema for spec in STAR_SCHEMA},
 }
 
 
@@ -54,7 +55,7 @@ class Snapshot:
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return files.join(self.data_dir, f"{name}.parquet")
+        return storage.join(self.data_dir, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         """A table, under its declared schema."""

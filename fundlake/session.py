@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundlake.sources import files
+from fundlake.sources import storage
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -51,7 +51,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     parent = _temporary_folder.get() or _scratch_root(spark)
-    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
+    return storage.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -60,7 +60,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     DataFrames that were built inside the block must not be used after it.
     """
-    with files.temporary_folder(files.qualify(spark, _scratch_root(spark))) as folder:
+    with storage.temporary_folder(spark, _scratch_root(spark)) as folder:
         token = _temporary_folder.set(folder)
         try:
             yield
@@ -75,7 +75,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
 
 
 @contextmanager
@@ -118,4 +118,4 @@ def _scratch_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-"))
         root = spark.sparkContext.getCheckpointDir()
-    return files.join(root, "fundlake")
+    return storage.join(root, "fundlake")

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundlake.session import local_frame, materialize
-from fundlake.sources import files
+from fundlake.sources import files, storage
 
 ARCHIVE_SUFFIX = ".zip"
 # Landed, mostly compressed bytes that one task reads.
@@ -83,7 +83,7 @@ def list_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ``source_name`` and ``landed_at``, the time of last change in UTC, of each file."""
     listing = [
         (entry.base_name, entry.mtime.astimezone(UTC).replace(tzinfo=None))
-        for entry in files.list_entries(files.qualify(spark, landing_dir))
+        for entry in files.list_entries(storage.qualify(spark, landing_dir))
         if entry.is_file and not files.is_partial(entry.base_name)
     ]
     return local_frame(spark, listing, "source_name string, landed_at timestamp_ntz")
@@ -96,7 +96,7 @@ def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame
     archive that cannot be read completely delivers nothing and has its ``source_name`` listed.
     """
     spark = arrivals.sparkSession
-    folder = files.qualify(spark, landing_dir)
+    folder = storage.qualify(spark, landing_dir)
     tasks = _task_count(spark, sum(entry.size or 0 for entry in files.list_entries(folder)))
     sources = arrivals.withColumn("path", F.concat(F.lit(f"{folder}/"), "source_name"))
     listed = _add_columns(
@@ -107,9 +107,9 @@ def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame
     # This window is as long as an archive's own directory of entries.
     of_source = Window.partitionBy("source_name")
     first_bad = F.min(F.when(F.col("sha256").isNull(), F.col("entry"))).over(of_source)
-    judged = materialize(checked.withColumn("first_bad", first_bad), "inventory")
-    delivered = judged.where(F.col("first_bad").isNull() & F.col("raw_name").isNotNull())
-    damaged = judged.where(F.col("first_bad") == F.col("entry")).select("source_name")
+    marked = materialize(checked.withColumn("first_bad", first_bad), "inventory")
+    delivered = marked.where(F.col("first_bad").isNull() & F.col("raw_name").isNotNull())
+    damaged = marked.where(F.col("first_bad") == F.col("entry")).select("source_name")
     return Members(delivered.drop("first_bad"), tasks), damaged
 
 
@@ -118,10 +118,10 @@ def extract(members: Members, folder: str, name: str = "raw_name") -> int:
 
     They are named by the column ``name``. A file that is there with the same bytes is left alone.
     """
-    folder = files.qualify(members.rows.sparkSession, folder)
+    folder = storage.qualify(members.rows.sparkSession, folder)
 
     def write(row: dict, open_member: MemberOpener) -> Iterator[dict]:
-        target = files.join(folder, row[name])
+        target = storage.join(folder, row[name])
         if files.size_of(target) == row["n_bytes"]:
             with files.open_file(target) as present:
                 if _digest(present)["sha256"] == row["sha256"]:
@@ -135,12 +135,12 @@ def extract(members: Members, folder: str, name: str = "raw_name") -> int:
 
 def write_files(contents: DataFrame, folder: str, name: str, content: str) -> int:
     """Write the binary column ``content`` of each row as a file in ``folder``; count them."""
-    folder = files.qualify(contents.sparkSession, folder)
+    folder = storage.qualify(contents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_name, data in zip(batch[name].to_pylist(), batch[content]):
-                with files.create_file(files.join(folder, _inside_folder(file_name))) as sink:
+                with files.create_file(storage.join(folder, _inside_folder(file_name))) as sink:
                     sink.write(data.as_buffer())
             yield batch.select([name])
 

@@ -22,7 +22,7 @@ from fundlake.functions.text import null_if_token
 from fundlake.operators.columns import MissingColumnsError
 from fundlake.session import local_frame, materialize
 from fundlake.settings import SLICE_BYTES
-from fundlake.sources import archives, files
+from fundlake.sources import archives, files, storage
 from fundlake.sources.quoting import (
     BLANKS,
     NEVER_IN_TEXT,
@@ -54,7 +54,7 @@ class DelimitedFiles:
 
     def __init__(self, spark: SparkSession, folder: str, pattern: str, multiline: bool = False):
         self.spark = spark
-        self.folder = files.qualify(spark, folder)
+        self.folder = storage.qualify(spark, folder)
         self.pattern = pattern
         self.multiline = multiline
         self.sizes = {
@@ -85,7 +85,7 @@ class DelimitedFiles:
 
             @F.pandas_udf("array<string>")
             def header_of(names: pd.Series) -> pd.Series:
-                return names.map(lambda name: _read_header(files.join(folder, name)))
+                return names.map(lambda name: _read_header(storage.join(folder, name)))
 
             listing = local_frame(self.spark, zip(self.sizes), "file_name string")
             spread = listing.coalesce(1 + len(self) // HEADERS_PER_TASK)
@@ -135,8 +135,8 @@ class DelimitedFiles:
 
     def _require(self, columns: Sequence[Sequence[str]]) -> None:
         lacks = [F.when(first_present(names).isNull(), names[0]) for names in columns]
-        judged = self.headers().withColumn("missing", F.array_compact(F.array(*lacks)))
-        if faulty := judged.where(F.size("missing") > 0).orderBy("file_name").first():
+        checked = self.headers().withColumn("missing", F.array_compact(F.array(*lacks)))
+        if faulty := checked.where(F.size("missing") > 0).orderBy("file_name").first():
             raise MissingColumnsError(faulty.missing, faulty.header, faulty.file_name)
 
     def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
@@ -147,13 +147,13 @@ class DelimitedFiles:
         """
         # Spark lists one folder much faster than it looks up each of its files.
         names = [""] if self._scan_whole_folder else self.sizes
-        paths = [files.literal(files.join(self.folder, name)) for name in names]
+        paths = [storage.literal(storage.join(self.folder, name)) for name in names]
         lines = self.spark.read.load(
             paths, file_format, "value string", pathGlobFilter=self.pattern, **options
         )
         lines_read = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         return lines.select(
-            files.scanned_file_name().alias("file_name"),
+            storage.scanned_file_name().alias("file_name"),
             (F.col("_metadata.file_block_start") + lines_read).alias("position"),
             "value",
         )

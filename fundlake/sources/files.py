@@ -1,6 +1,7 @@
-"""Listing, reading and writing single files on shared storage, also from inside tasks.
+"""Listing and streaming the landed and raw files on shared storage, also from inside tasks.
 
-Paths are written as Spark takes them (``/data/x``, ``hdfs://host/x``, ``s3a://bucket/x``).
+Python tasks cannot use Spark's file systems, so this goes through PyArrow. It takes the full URIs
+of :func:`fundlake.sources.storage.qualify`.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
 
@@ -26,30 +25,6 @@ _READ_AHEAD_BYTES = 1 << 20
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _PARTIAL_SUFFIX = ".partial"
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
-
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """The full URI that Spark means by ``path``, so that tasks resolve it the same way."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return filesystem.makeQualified(hadoop_path).toString()
-
-
-def join(folder: str, *names: str) -> str:
-    """Join path parts with single slashes, skipping empty parts."""
-    parts = [name.strip("/") for name in names]
-    return "/".join([str(folder).rstrip("/"), *filter(None, parts)])
-
-
-def literal(path: str) -> str:
-    """``path`` for a Spark reader, which would otherwise take some characters as wildcards."""
-    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
-
-
-def scanned_file_name() -> Column:
-    """The name of the file that a scanned row comes from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def list_entries(folder: str, pattern: str = "*") -> list[fs.FileInfo]:
@@ -60,12 +35,6 @@ def list_entries(folder: str, pattern: str = "*") -> list[fs.FileInfo]:
     return sorted(matching, key=lambda entry: entry.base_name)
 
 
-def exists(uri: str) -> bool:
-    """Whether there is a file or folder at ``uri``."""
-    filesystem, path = _resolve(uri)
-    return filesystem.get_file_info(path).type != fs.FileType.NotFound
-
-
 def size_of(uri: str) -> int | None:
     """The size of a file in bytes; None if there is no such file."""
     filesystem, path = _resolve(uri)
@@ -85,21 +54,14 @@ def create_file(uri: str) -> Iterator[BinaryIO]:
     folder = posixpath.dirname(path)
     partial = f"{folder}/.{uuid.uuid4().hex}{_PARTIAL_SUFFIX}"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(partial) as stream:
-        yield stream
-    filesystem.move(partial, path)
-
-
-@contextmanager
-def temporary_folder(parent: str) -> Iterator[str]:
-    """Make a folder with a random name in ``parent``, and remove only that after the block."""
-    folder = join(parent, f"temporary-{uuid.uuid4().hex}")
-    filesystem, path = _resolve(folder)
-    filesystem.create_dir(path)
+    stream = filesystem.open_output_stream(partial)
     try:
-        yield folder
-    finally:
-        filesystem.delete_dir(path)
+        with stream:
+            yield stream
+    except BaseException:
+        filesystem.delete_file(partial)
+        raise
+    filesystem.move(partial, path)
 
 
 def is_partial(name: str) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.sources import files
+from fundlake.sources import storage
 from fundlake.sources.table import Table
 
 # How the names begin that Spark gives to data, marker and checksum files.
@@ -14,9 +14,9 @@ _TABLE_FILES = ("part-", "_", ".part-", "._")
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, or the current version of a :class:`Table`."""
     table = Table(spark, path)
-    if files.size_of(table.path) is None and table.exists():
+    if not storage.is_file(spark, path) and table.exists():
         return table.read()
-    return spark.read.parquet(files.literal(table.path))
+    return spark.read.parquet(storage.literal(table.path))
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -26,13 +26,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     cost a folder of other data.
     """
     spark = rows.sparkSession
-    location = files.qualify(spark, path)
-    replaces_table = files.exists(location) and _holds_only_a_table(location)
-    rows.write.parquet(location, mode="overwrite" if replaces_table else "errorifexists")
-    return spark.read.schema(rows.schema).parquet(files.literal(location))
+    replaces_table = storage.exists(spark, path) and _holds_only_a_table(spark, path)
+    rows.write.parquet(path, mode="overwrite" if replaces_table else "errorifexists")
+    return spark.read.schema(rows.schema).parquet(storage.literal(path))
 
 
-def _holds_only_a_table(location: str) -> bool:
-    if files.size_of(location) is not None:
-        return location.endswith(".parquet")
-    return all(entry.base_name.startswith(_TABLE_FILES) for entry in files.list_entries(location))
+def _holds_only_a_table(spark: SparkSession, path: str) -> bool:
+    if storage.is_file(spark, path):
+        return path.endswith(".parquet")
+    return all(name.startswith(_TABLE_FILES) for name in storage.names_in(spark, path))

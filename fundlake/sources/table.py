@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlake.operators.columns import union_all
-from fundlake.sources import files
+from fundlake.sources import storage
 
 _VERSIONS = "_versions"
 _DATA = "data"
@@ -57,7 +57,7 @@ class Table:
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.path = files.qualify(spark, path)
+        self.path = storage.qualify(spark, path)
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
 
@@ -72,7 +72,7 @@ class Table:
         and the table never writes there.
         """
         if not self.exists():
-            self._save(Version(1, schema, {}, {}, adopt and files.qualify(self.spark, adopt)))
+            self._save(Version(1, schema, {}, {}, adopt and storage.qualify(self.spark, adopt)))
         return self
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -92,7 +92,7 @@ class Table:
         if not version.adopted:
             return self._scan(version.schema, chosen)
 
-        adopted = self.spark.read.schema(version.schema).parquet(files.literal(version.adopted))
+        adopted = self.spark.read.schema(version.schema).parquet(storage.literal(version.adopted))
         if wanted is not None:
             adopted = adopted.where(self.partition_by.isin(wanted))
         if version.replaced:
@@ -135,8 +135,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and stopped writes. They can go once no job is running."""
         in_use = {folder.split("/")[1] for folder in self._latest().folders}
-        written = (entry.base_name for entry in files.list_entries(files.join(self.path, _DATA)))
-        return [files.join(self.path, _DATA, name) for name in written if name not in in_use]
+        written = storage.names_in(self.spark, self._inside(_DATA))
+        return [self._inside(_DATA, name) for name in written if name not in in_use]
 
     def write_files(self, rows: DataFrame, spread: bool) -> dict[str, str | None]:
         """Write rows that are not part of the table yet; return each new folder's partition."""
@@ -150,12 +150,12 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*parts, *self.sort_by)
         folder = f"{_DATA}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*parts).parquet(files.join(self.path, folder))
+        rows.write.partitionBy(*parts).parquet(self._inside(folder))
         if not parts:
             return {folder: None}
         return {
-            f"{folder}/{entry.base_name}": unquote(entry.base_name.removeprefix(f"{_PART}="))
-            for entry in files.list_entries(files.join(self.path, folder), f"{_PART}=*")
+            f"{folder}/{name}": unquote(name.removeprefix(f"{_PART}="))
+            for name in storage.names_in(self.spark, self._inside(folder), f"{_PART}=*")
         }
 
     def amend_notes(self, notes: Notes, added: DataFrame) -> Notes:
@@ -176,24 +176,26 @@ class Table:
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return _as_schema(self.spark.range(0).select(), schema).limit(0)
-        paths = (files.literal(files.join(self.path, folder)) for folder in folders)
+        paths = (storage.literal(self._inside(folder)) for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _latest(self) -> Version | None:
-        saved = files.list_entries(files.join(self.path, _VERSIONS), "*.json")
+        saved = storage.names_in(self.spark, self._inside(_VERSIONS), "*.json", last=1)
         if not saved:
             return None
-        with files.open_file(files.join(self.path, _VERSIONS, saved[-1].base_name)) as stream:
-            fields = json.loads(stream.read())
+        fields = json.loads(storage.read_text(self.spark, self._inside(_VERSIONS, *saved)))
         return Version(**fields | {"schema": StructType.fromJson(fields["schema"])})
 
     def _save(self, version: Version) -> None:
-        target = files.join(self.path, _VERSIONS, f"{version.number:012d}.json")
-        if files.exists(target):
-            raise RuntimeError(f"another job changed {self.path} in the meantime")
         fields = version._asdict() | {"schema": version.schema.jsonValue()}
-        with files.create_file(target) as stream:
-            stream.write(json.dumps(fields).encode())
+        target = self._inside(_VERSIONS, f"{version.number:012d}.json")
+        try:
+            storage.create_text(self.spark, target, json.dumps(fields))
+        except FileExistsError as error:
+            raise RuntimeError(f"another job changed {self.path} in the meantime") from error
+
+    def _inside(self, *names: str) -> str:
+        return storage.join(self.path, *names)
 
 
 def _as_schema(rows: DataFrame, schema: StructType) -> DataFrame:

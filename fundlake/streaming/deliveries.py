@@ -16,7 +16,7 @@ from fundlake.plans.ingest import DELIVERY_ORDER
 from fundlake.plans.processing import inspect_files, table_by_file
 from fundlake.schemas import DAY, FILE, FUND, MEASURES
 from fundlake.session import materialize, scratch_folder
-from fundlake.sources import archives, files
+from fundlake.sources import archives, storage
 from fundlake.sources.delimited import DelimitedFiles
 from fundlake.sources.table import Table
 from fundlake.streaming.batches import Batch, Schedule, upsert
@@ -36,9 +36,9 @@ class LiveLake:
     def at(cls, spark: SparkSession, folder: str) -> LiveLake:
         """The three tables in ``folder``."""
         return cls(
-            table_by_file(spark, files.join(folder, "daily")),
-            Table(spark, files.join(folder, "deliveries")),
-            Table(spark, files.join(folder, "set_aside")),
+            table_by_file(spark, storage.join(folder, "daily")),
+            Table(spark, storage.join(folder, "deliveries")),
+            Table(spark, storage.join(folder, "set_aside")),
         )
 
 
@@ -48,10 +48,10 @@ def watch_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("maxFileAge", "36500d")
-        .load(files.literal(str(landing_dir)))
+        .load(storage.literal(str(landing_dir)))
     )
     return listing.select(
-        files.scanned_file_name().alias("source_name"),
+        storage.scanned_file_name().alias("source_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
     )
 
@@ -68,12 +68,12 @@ def clean_arrivals(
     is_sound = F.col("problem") == "none"
 
     def apply(batch: Batch) -> None:
-        unpacked, judged = _unpack_and_judge(batch.rows, landing_dir)
-        faults = judged.where(~is_sound).select("source_name", "raw_name", "problem")
+        unpacked, checked = _unpack_and_inspect(batch.rows, landing_dir)
+        faults = checked.where(~is_sound).select("source_name", "raw_name", "problem")
         batch.append(lake.set_aside, faults)
 
-        standing = lake.deliveries.create(judged.select(*identity).schema).read()
-        contenders = union_all([standing, judged.where(is_sound).select(*identity, FILE)])
+        standing = lake.deliveries.create(checked.select(*identity).schema).read()
+        contenders = union_all([standing, checked.where(is_sound).select(*identity, FILE)])
         latest = materialize(keep_last(contenders, ["raw_name"], DELIVERY_ORDER), "latest")
         # Only this batch's file names are collected: Spark needs them to plan the scan.
         raw_names = dict(latest.select(FILE, "raw_name").na.drop().collect())
@@ -87,7 +87,7 @@ def clean_arrivals(
     return schedule.start(arrivals, apply)
 
 
-def _unpack_and_judge(arrivals: DataFrame, landing_dir: str) -> tuple[DelimitedFiles, DataFrame]:
+def _unpack_and_inspect(arrivals: DataFrame, landing_dir: str) -> tuple[DelimitedFiles, DataFrame]:
     """Unpack the daily files to scratch space, and name the ``problem`` of each file or archive.
 
     Several deliveries of one raw name can arrive together, so each gets a ``file_name`` of its own.
@@ -101,8 +101,8 @@ def _unpack_and_judge(arrivals: DataFrame, landing_dir: str) -> tuple[DelimitedF
 
     unpacked = DelimitedFiles(spark, folder, "*")
     problems = inspect_files(unpacked, DAILY_LAYOUT).select(FILE, "problem")
-    judged = [named.join(problems, FILE), damaged.withColumn("problem", F.lit("damaged"))]
-    return unpacked, materialize(union_all(judged), "judged")
+    checked = [named.join(problems, FILE), damaged.withColumn("problem", F.lit("damaged"))]
+    return unpacked, materialize(union_all(checked), "checked")
 
 
 def monitor_deliveries(raw_daily: DataFrame, schedule: Schedule, counts: Table) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.session import scratch_folder, temporary_scratch
-from fundlake.sources import files
+from fundlake.sources import storage
 from fundlake.streaming.batches import Schedule
 
 
@@ -32,5 +32,5 @@ def replay(
         inbox, progress = scratch_folder(spark, "inbox"), scratch_folder(spark, "progress")
         for low, high in pairwise(cuts):
             rows.where(arrival.between(low, high - 1)).write.mode("append").parquet(inbox)
-            stream = spark.readStream.schema(rows.schema).parquet(files.literal(inbox))
+            stream = spark.readStream.schema(rows.schema).parquet(storage.literal(inbox))
             start(stream, Schedule(progress)).awaitTermination()

@@ -30,7 +30,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    """A snapshot of a few thousand funds, enough to judge a model on."""
+    """A snapshot of a few thousand funds, enough to test a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -55,9 +55,9 @@ def test_the_kept_row_is_whole_even_where_it_has_nulls(spark, kind, value):
     ],
 )
 def test_the_gate_names_the_first_failure(spark, keys, unique, expected):
-    verdict = validate(column("string", keys), "value", unique).first()
-    assert (verdict.null_keys, verdict.duplicate_keys, verdict.reason) == expected
-    assert verdict.passed == (verdict.reason == "ok")
+    finding = validate(column("string", keys), "value", unique).first()
+    assert (finding.null_keys, finding.duplicate_keys, finding.reason) == expected
+    assert finding.passed == (finding.reason == "ok")
 
 
 def test_numbers_are_rounded_before_they_must_fit(spark):

@@ -79,6 +79,15 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert_rows(Table(spark, path).read(), [("a", 1)])
 
 
+def test_a_table_works_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.shared.link./mount", tmp_path.as_uri())
+    mounted = Table(spark, "viewfs://shared/mount/table [1]", partition_by=F.col("name"))
+    mounted.append(table(SCHEMA, [("a", 1), ("b", 1)]))
+    mounted.replace(table(SCHEMA, [("b", 2)]), ["b"])
+    assert_rows(read_parquet(spark, mounted.path), [("a", 1), ("b", 2)])
+
+
 def test_a_plain_table_replaces_a_table_but_no_other_folder(spark, tmp_path):
     write_parquet(spark.range(2), str(tmp_path / "plain"))
     with pytest.raises(PySparkException, match="already exists"):

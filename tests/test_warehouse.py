@@ -140,8 +140,8 @@ def test_every_raw_row_ends_in_one_table_even_after_a_stop(stocked, monkeypatch)
         load_or_quarantine(stocked, raw, quarantine, "week 1")
 
     for _ in range(2):
-        judged = rows_of(load_or_quarantine(stocked, raw, quarantine, "week 1"))
-        assert [row[-1] for row in judged] == list(outcomes.values())
+        checked = rows_of(load_or_quarantine(stocked, raw, quarantine, "week 1"))
+        assert [row[-1] for row in checked] == list(outcomes.values())
     assert [quote for _, _, quote in quotes_in(stocked)] == [1, 0, 3, 1]
     set_aside = [(*row, outcome, "week 1") for row, outcome in zip(rows_of(raw), outcomes.values())]
     assert_rows(quarantine.read(), [row for row in set_aside if "loaded" not in row])
