@@ -7,18 +7,27 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundlake.functions.text import name_matches
 from fundlake.operators.columns import union_all
 from fundlake.operators.dedup import keep_last
 from fundlake.plans.cleaning import DAILY_LAYOUT, DAILY_PATTERN
+from fundlake.session import materialize
 from fundlake.sources import archives, delimited
+from fundlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 # Of several deliveries of one raw file, the last in this order counts.
 DELIVERY_ORDER = ("landed_at", "source_name")
 
+_REPORT_COLUMNS = ("source_name", "raw_name", "n_bytes", "sha256", "status")
+_RECORD_SCHEMA = (
+    "source_name string, landed_at timestamp_ntz, path string, entry int, raw_name string, "
+    "n_bytes long, sha256 string, status string"
+)
+
 
 def ingest(
     spark: SparkSession, landing_dir: str, raw_dir: str, arrivals: DataFrame | None = None
@@ -35,15 +44,37 @@ def ingest(
     if arrivals is None:
         arrivals = archives.list_landed(spark, landing_dir)
     delivered, damaged = archives.inventory(arrivals, landing_dir)
-    latest = keep_last(delivered.rows, ["raw_name"], DELIVERY_ORDER)
-    n_written = archives.extract(replace(delivered, rows=latest), raw_dir)
+    n_written = archives.extract(replace(delivered, rows=_latest(delivered.rows)), raw_dir)
     log.info("wrote %d new or changed files to %s", n_written, raw_dir)
+    return _with_status(delivered.rows, damaged).select(*_REPORT_COLUMNS)
 
-    identity = ["source_name", "raw_name"]
-    written = latest.select(*identity, F.lit("written").alias("status"))
-    outcomes = delivered.rows.join(written, identity, "left").na.fill({"status": "superseded"})
-    failed = damaged.withColumns({"raw_name": F.lit(""), "status": F.lit("failed")})
-    return union_all([outcomes, failed]).select(*identity, "n_bytes", "sha256", "status")
+
+def ingest_new(
+    record: Table, landing_dir: str, raw_dir: str, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`ingest`, but open only the downloads that are new or have landed again.
+
+    What the others deliver is remembered in ``record``, so the work of a run follows what arrived
+    since the last one. The raw folder must not be changed in between.
+    """
+    if arrivals is None:
+        arrivals = archives.list_landed(record.spark, landing_dir)
+    earlier = record.create(StructType.fromDDL(_RECORD_SCHEMA)).read()
+    landing = list(DELIVERY_ORDER)
+    unseen = arrivals.join(earlier, landing, "left_anti")
+    delivered, damaged = archives.inventory(unseen, landing_dir)
+
+    standing, status = earlier.join(arrivals, landing, "left_semi"), F.col("status")
+    outcomes = _with_status(
+        union_all([standing.where(status != "failed").drop("status"), delivered.rows]),
+        union_all([standing.where(status == "failed"), damaged]),
+    )
+    outcomes, is_written = materialize(outcomes, "outcomes"), status == "written"
+    in_place = earlier.where(is_written)
+    missing = outcomes.where(is_written).join(in_place, ["raw_name", "sha256"], "left_anti")
+    n_written = archives.extract(replace(delivered, rows=missing), raw_dir)
+    log.info("wrote %d new or changed files to %s", n_written, raw_dir)
+    return record.replace(outcomes).select(*_REPORT_COLUMNS)
 
 
 def read_zipped_daily(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,4 +89,16 @@ def read_zipped_daily(spark: SparkSession, landing_dir: str) -> tuple[DataFrame,
     daily = members.where(name_matches(F.col("raw_name"), DAILY_PATTERN))
     names = {"source_name": "archive_name", "raw_name": "member_name"}
     records = delimited.read_members(daily, DAILY_LAYOUT)
-    return records.withColumnsRenamed(names), damaged.withColumnsRenamed(names)
+    return records.withColumnsRenamed(names), damaged.select("source_name").toDF("archive_name")
+
+
+def _latest(delivered: DataFrame) -> DataFrame:
+    return keep_last(delivered, ["raw_name"], DELIVERY_ORDER)
+
+
+def _with_status(delivered: DataFrame, damaged: DataFrame) -> DataFrame:
+    identity = ["source_name", "raw_name"]
+    written = _latest(delivered).select(*identity, F.lit("written").alias("status"))
+    outcomes = delivered.join(written, identity, "left").na.fill({"status": "superseded"})
+    failed = damaged.withColumns({"raw_name": F.lit(""), "status": F.lit("failed")})
+    return union_all([outcomes, failed])

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.text import name_matches
 from fundlake.operators.quality import validate
 from fundlake.plans import cleaning
 from fundlake.plans.lake import Lake
@@ -17,7 +16,6 @@ from fundlake.schemas import DAY, FILE, FUND, NOT_INFORMED
 from fundlake.session import cached, local_frame
 from fundlake.sources.delimited import DelimitedFiles, Layout, first_present
 from fundlake.sources.parquet import write_parquet
-from fundlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -99,43 +97,6 @@ def process_daily(spark: SparkSession, raw_dir: str, table_path: str) -> Outcome
     return _write_if_valid(found, groups, cleaning.valid_daily_rows, table_path, unique=False)
 
 
-def table_by_file(spark: SparkSession, path: str) -> Table:
-    """A daily lake table in which the rows of each raw file can be replaced on their own."""
-    return Table(spark, path, partition_by=F.col(FILE))
-
-
-def process_changed_files(
-    ingested: DataFrame, raw_dir: str, daily: Table, ledger: Table
-) -> DataFrame:
-    """Clean only the daily files that are new or changed, and swap their rows in ``daily``.
-
-    ``ingested`` is the report of :func:`fundlake.plans.ingest.ingest`, whose checksums are compared
-    with those in ``ledger``. The ledger is written last, so a stopped run is simply done again.
-    Returns each ``file_name`` with its ``action``: 'new', 'replaced' or 'kept'.
-    """
-    is_daily = name_matches(F.col("raw_name"), cleaning.DAILY_PATTERN)
-    present = ingested.where(is_daily & (F.col("status") == "written")).select(
-        F.col("raw_name").alias(FILE), "sha256"
-    )
-    recorded = ledger.create(present.schema).read()
-    compared = present.join(recorded.withColumnRenamed("sha256", "recorded"), FILE, "left")
-    action = (
-        F.when(F.col("recorded").isNull(), "new")
-        .when(F.col("recorded") != F.col("sha256"), "replaced")
-        .otherwise("kept")
-    )
-    actions = compared.select(FILE, action.alias("action"))
-    # Only names are collected: Spark needs them to plan the scan.
-    changed = {row[FILE] for row in actions.where(F.col("action") != "kept").collect()}
-    log.info("%d daily files are new or changed", len(changed))
-    if changed or not daily.exists():
-        source = daily_files(daily.spark, raw_dir).only(changed)
-        records = source.read(cleaning.DAILY_LAYOUT, required=[FUND, DAY])
-        daily.replace(cleaning.clean_daily(records, "position"), partitions=changed)
-        ledger.replace(recorded.join(present, FILE, "left_anti").unionByName(present))
-    return actions
-
-
 def _write_if_valid(
     outcome: Outcome,
     groups: DataFrame,

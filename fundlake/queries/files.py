@@ -12,7 +12,8 @@ from fundlake.functions.numbers import total
 from fundlake.plans import processing
 from fundlake.plans.cleaning import REGISTRY_LAYOUT
 from fundlake.plans.end_to_end import run_all_stages
-from fundlake.plans.ingest import ingest, read_zipped_daily
+from fundlake.plans.incremental import RowsByFile, process_changed_files
+from fundlake.plans.ingest import ingest, ingest_new, read_zipped_daily
 from fundlake.plans.lake import Lake, publish
 from fundlake.queries.snapshot import SCHEMAS, Snapshot
 from fundlake.schemas import FILE, MONEY_TOTAL, PORTFOLIO
@@ -75,11 +76,11 @@ def process_new_files_only(
     """
     landing_dir, arrivals = Snapshot(spark, data_dir).landing()
     raw_dir = scratch_folder(spark, "raw")
-    daily = processing.table_by_file(spark, scratch_folder(spark, "daily"))
-    ledger = Table(spark, scratch_folder(spark, "ledger"))
+    record = Table(spark, scratch_folder(spark, "ingested"))
+    daily = RowsByFile(spark, scratch_folder(spark, "daily"))
     for landed in (arrivals.where(F.to_date("landed_at") < first_run), arrivals):
-        ingested = ingest(spark, landing_dir, raw_dir, landed)
-        actions = processing.process_changed_files(ingested, raw_dir, daily, ledger)
+        ingested = ingest_new(record, landing_dir, raw_dir, landed)
+        actions = process_changed_files(ingested, raw_dir, daily)
     contents = (
         daily.read()
         .groupBy(FILE)

@@ -93,7 +93,7 @@ def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame
     """Read each landed ``source_name`` to its end; return what it delivers and what is damaged.
 
     The delivered files keep the columns of ``arrivals`` and gain ``n_bytes`` and ``sha256``. An
-    archive that cannot be read completely delivers nothing and has its ``source_name`` listed.
+    archive that cannot be read completely delivers nothing and has its arrival listed.
     """
     spark = arrivals.sparkSession
     folder = storage.qualify(spark, landing_dir)
@@ -109,7 +109,7 @@ def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame
     first_bad = F.min(F.when(F.col("sha256").isNull(), F.col("entry"))).over(of_source)
     marked = materialize(checked.withColumn("first_bad", first_bad), "inventory")
     delivered = marked.where(F.col("first_bad").isNull() & F.col("raw_name").isNotNull())
-    damaged = marked.where(F.col("first_bad") == F.col("entry")).select("source_name")
+    damaged = marked.where(F.col("first_bad") == F.col("entry")).select(*arrivals.columns)
     return Members(delivered.drop("first_bad"), tasks), damaged
 
 

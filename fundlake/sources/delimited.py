@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import null_if_token
 from fundlake.operators.columns import MissingColumnsError
-from fundlake.session import local_frame, materialize
+from fundlake.session import local_frame, materialize, session_setting
 from fundlake.settings import SLICE_BYTES
 from fundlake.sources import archives, files, storage
 from fundlake.sources.quoting import (
@@ -34,13 +34,15 @@ from fundlake.sources.quoting import (
 ENCODING = "ISO-8859-1"
 
 MAX_BROADCAST_HEADERS = 200_000
-HEADERS_PER_TASK = 500
+# Files that one task looks up, or reads the headers of.
+FILES_PER_TASK = 250
 LINES_PER_BLOCK = 20_000
 
 # Output column -> the header names that can hold it, in order of preference.
 Layout = Mapping[str, Sequence[str]]
 
 _BYTE_ORDER_MARK = "\ufeff".encode().decode(ENCODING)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _RECORD_SCHEMA = "file_name string, position long, record string"
 # The lower bits of ``monotonically_increasing_id`` count the rows of a task.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -88,7 +90,7 @@ class DelimitedFiles:
                 return names.map(lambda name: _read_header(storage.join(folder, name)))
 
             listing = local_frame(self.spark, zip(self.sizes), "file_name string")
-            spread = listing.coalesce(1 + len(self) // HEADERS_PER_TASK)
+            spread = listing.coalesce(1 + len(self) // FILES_PER_TASK)
             self._headers = materialize(spread.withColumn("header", header_of("file_name")), "head")
         return self._headers
 
@@ -105,17 +107,24 @@ class DelimitedFiles:
         return records.select("file_name", "position", fields.alias("fields"))
 
     def read(
-        self, layout: Layout, required: Sequence[str] = (), fill: str | None = None
+        self,
+        layout: Layout,
+        required: Sequence[str] = (),
+        fill: str | None = None,
+        among: DataFrame | None = None,
     ) -> DataFrame:
         """The records as ``file_name``, ``position`` and the text columns of ``layout``.
 
         Missing-value markers and the missing fields of short records become ``fill``; columns
         that a file lacks are null. A file without a ``required`` column raises
         :class:`MissingColumnsError` at once, and a record with surplus fields fails the job.
+        With ``among``, only the records of the files whose ``file_name`` it lists are looked at.
         """
         if required:
             self._require([layout[name] for name in required])
         places = self.headers().select("file_name", *_places(layout))
+        if among is not None:
+            places = places.join(among, "file_name", "left_semi")
         if len(self) <= MAX_BROADCAST_HEADERS:
             places = F.broadcast(places)
         placed = self.records().join(places, "file_name")
@@ -148,9 +157,10 @@ class DelimitedFiles:
         # Spark lists one folder much faster than it looks up each of its files.
         names = [""] if self._scan_whole_folder else self.sizes
         paths = [storage.literal(storage.join(self.folder, name)) for name in names]
-        lines = self.spark.read.load(
-            paths, file_format, "value string", pathGlobFilter=self.pattern, **options
-        )
+        with session_setting(self.spark, _LISTING_TASKS, 1 + len(paths) // FILES_PER_TASK):
+            lines = self.spark.read.load(
+                paths, file_format, "value string", pathGlobFilter=self.pattern, **options
+            )
         lines_read = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         return lines.select(
             storage.scanned_file_name().alias("file_name"),

@@ -6,15 +6,14 @@ it took in the same change as that batch's rows, and so can tell which offers to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.session import materialize, temporary_scratch
-from fundlake.sources.table import Table
+from fundlake.sources.table import Notes, Table
 
 
 @dataclass(frozen=True)
@@ -25,6 +24,11 @@ class Batch:
     number: int
     stream: str
 
+    @property
+    def receipt(self) -> Notes:
+        """The note by which a table remembers that it took this batch."""
+        return {self.stream: self.number}
+
     def is_new_to(self, table: Table) -> bool:
         """Whether ``table`` has yet to take this batch."""
         return table.note(self.stream, -1) < self.number
@@ -32,14 +36,12 @@ class Batch:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""
         if self.is_new_to(table):
-            table.append(rows, {self.stream: self.number})
+            table.append(rows, self.receipt)
 
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[Any] | None = None
-    ) -> None:
-        """Put ``rows`` in place of ``table``, or of some of its partitions."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in place of ``table``."""
         if self.is_new_to(table):
-            table.replace(rows, partitions, {self.stream: self.number})
+            table.replace(rows, notes=self.receipt)
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.functions.text import name_matches
-from fundlake.operators.columns import union_all
+from fundlake.operators.columns import drop_null_rows, union_all
 from fundlake.operators.dedup import keep_last
 from fundlake.plans.cleaning import DAILY_LAYOUT, DAILY_PATTERN, clean_daily, identify_daily
+from fundlake.plans.incremental import RowsByFile
 from fundlake.plans.ingest import DELIVERY_ORDER
-from fundlake.plans.processing import inspect_files, table_by_file
+from fundlake.plans.processing import inspect_files
 from fundlake.schemas import DAY, FILE, FUND, MEASURES
 from fundlake.session import materialize, scratch_folder
 from fundlake.sources import archives, storage
@@ -26,18 +27,16 @@ ON_TIME_DAYS = 14
 
 @dataclass(frozen=True)
 class LiveLake:
-    """The cleaned ``daily`` rows, the ``deliveries`` behind them, and the files ``set_aside``."""
+    """The cleaned ``daily`` rows with the deliveries behind them, and the files ``set_aside``."""
 
-    daily: Table
-    deliveries: Table
+    daily: RowsByFile
     set_aside: Table
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> LiveLake:
-        """The three tables in ``folder``."""
+        """The tables in ``folder``."""
         return cls(
-            table_by_file(spark, storage.join(folder, "daily")),
-            Table(spark, storage.join(folder, "deliveries")),
+            RowsByFile(spark, storage.join(folder, "daily")),
             Table(spark, storage.join(folder, "set_aside")),
         )
 
@@ -64,25 +63,24 @@ def clean_arrivals(
     Each raw file holds the rows of its latest sound delivery, in whatever order they arrive.
     Damaged archives and files that could not be processed are set aside with their ``problem``.
     """
-    identity = ["raw_name", *DELIVERY_ORDER]
     is_sound = F.col("problem") == "none"
+    raw_file = F.col("raw_name").alias(FILE)
 
     def apply(batch: Batch) -> None:
+        if not batch.is_new_to(lake.daily.ledger):
+            return
         unpacked, checked = _unpack_and_inspect(batch.rows, landing_dir)
         faults = checked.where(~is_sound).select("source_name", "raw_name", "problem")
         batch.append(lake.set_aside, faults)
 
-        standing = lake.deliveries.create(checked.select(*identity).schema).read()
-        contenders = union_all([standing, checked.where(is_sound).select(*identity, FILE)])
-        latest = materialize(keep_last(contenders, ["raw_name"], DELIVERY_ORDER), "latest")
-        # Only this batch's file names are collected: Spark needs them to plan the scan.
-        raw_names = dict(latest.select(FILE, "raw_name").na.drop().collect())
-        cleaned = clean_daily(unpacked.only(raw_names).read(DAILY_LAYOUT), "position")
-        rows = cleaned.join(latest, FILE).select(
-            FUND, DAY, *MEASURES, F.col("raw_name").alias(FILE), "source_name"
-        )
-        batch.replace(lake.daily, rows, partitions=raw_names.values())
-        batch.replace(lake.deliveries, latest)
+        standing = lake.daily.files(like=checked.select(raw_file, *DELIVERY_ORDER))
+        sound = checked.where(is_sound).select("raw_name", *DELIVERY_ORDER, FILE)
+        contenders = union_all([standing.withColumnRenamed(FILE, "raw_name"), sound])
+        latest = keep_last(contenders, ["raw_name"], DELIVERY_ORDER)
+        winners = materialize(drop_null_rows(latest, [FILE]), "winners")
+        cleaned = clean_daily(unpacked.read(DAILY_LAYOUT, among=winners), "position")
+        rows = cleaned.join(winners, FILE).select(FUND, DAY, *MEASURES, raw_file, "source_name")
+        lake.daily.swap(winners.select(raw_file, *DELIVERY_ORDER), rows, batch.receipt)
 
     return schedule.start(arrivals, apply)
 

@@ -112,6 +112,6 @@ def folder_with(path, contents):
     return str(path)
 
 
-def stop(*_):
+def stop(*_, **__):
     """Put in place of a method, this makes a job die there."""
     raise InterruptedError("the job was stopped")

@@ -1,5 +1,6 @@
 """From a raw folder to the lake. The faulty records and tables are made up for the tests."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -7,12 +8,24 @@ from pyspark.errors import PySparkException
 
 from fundlake.plans import processing
 from fundlake.plans.cleaning import clean_daily
-from fundlake.plans.ingest import ingest
+from fundlake.plans.incremental import RowsByFile, process_changed_files
+from fundlake.plans.ingest import ingest, ingest_new
 from fundlake.plans.lake import Lake, publish
 from fundlake.plans.repairs import repair_daily
 from fundlake.schemas import NOT_INFORMED
 from fundlake.sources.table import Table
-from tests.builders import A, B, day, folder_with, fund, raw_daily, registry, text_file
+from tests.builders import (
+    A,
+    B,
+    day,
+    folder_with,
+    fund,
+    raw_daily,
+    registry,
+    stop,
+    text_file,
+    zipped,
+)
 from tests.compare import assert_rows, rows_of
 
 
@@ -57,23 +70,70 @@ def test_missing_invalid_and_malformed_input_leave_the_earlier_table(spark, tmp_
     assert rows_of(table, "vl_quota", "vl_total") == [(Decimal("1.5"), 0)]
 
 
-def test_only_new_and_changed_files_are_cleaned_again(spark, tmp_path):
-    daily = processing.table_by_file(spark, str(tmp_path / "daily"))
-    ledger, raw = Table(spark, str(tmp_path / "ledger")), str(tmp_path / "raw")
+@pytest.fixture
+def daily(spark, tmp_path):
+    return RowsByFile(spark, str(tmp_path / "daily"))
+
+
+@pytest.fixture
+def update(spark, daily, tmp_path):
+    """``update({number: content})`` lands daily files, processes them and returns the actions."""
+    raw = str(tmp_path / "raw")
 
     def run(contents):
         named = {f"inf_diario_fi_{number}.csv": content for number, content in contents.items()}
         ingested = ingest(spark, folder_with(tmp_path / "landing", named), raw)
-        actions = processing.process_changed_files(ingested, raw, daily, ledger)
-        return [action for _, action in rows_of(actions)]
+        return [action for _, action in rows_of(process_changed_files(ingested, raw, daily))]
+
+    return run
+
 
-    assert run({1: daily_file(1), 2: daily_file(2, 2), 3: daily_file(3)}) == ["new"] * 3
-    untouched = daily.read(["inf_diario_fi_1.csv"]).inputFiles()
+def test_only_new_and_changed_files_are_cleaned_again(daily, update):
+    assert update({1: daily_file(1), 2: daily_file(2, 2), 3: daily_file(3)}) == ["new"] * 3
+    untouched = daily.rows.read().inputFiles()
     changes = {2: daily_file(20), 3: daily_file(), 4: daily_file(4)}
-    assert run(changes) == ["kept", "replaced", "replaced", "new"]
-    assert run({}) == ["kept"] * 4
+    assert update(changes) == ["kept", "replaced", "replaced", "new"]
+    assert update({}) == ["kept"] * 4
     assert rows_of(daily.read(), "vl_quota") == [(1,), (4,), (20,)]
-    assert daily.read(["inf_diario_fi_1.csv"]).inputFiles() == untouched
+    assert daily.rows.read([1]).inputFiles() == untouched
+    assert rows_of(daily.rows.read([2]), "vl_quota") == [(4,), (20,)]
+
+    assert update({5: daily_file(5)}) == [*["kept"] * 4, "new"]
+    assert rows_of(daily.read(), "vl_quota") == [(1,), (4,), (5,), (20,)]
+
+
+def test_a_stopped_update_shows_nothing_and_is_finished_by_the_next(daily, update, monkeypatch):
+    update({1: daily_file(1)})
+    with monkeypatch.context() as dying, pytest.raises(InterruptedError):
+        dying.setattr(daily.ledger, "replace", stop)
+        update({1: daily_file(10), 2: daily_file(2)})
+    assert rows_of(daily.read(), "vl_quota") == [(1,)]
+    assert update({}) == ["replaced", "new"]
+    assert rows_of(daily.read(), "vl_quota") == [(2,), (10,)]
+
+
+def test_downloads_are_opened_again_only_when_they_land_again(spark, tmp_path):
+    record, landing, raw = Table(spark, str(tmp_path / "record")), tmp_path / "in", tmp_path / "raw"
+
+    def land(name, second, content):
+        folder_with(landing, {name: content})
+        os.utime(landing / name, (second, second))
+
+    def statuses():
+        return dict(rows_of(ingest_new(record, str(landing), str(raw)), "source_name", "status"))
+
+    land("first.zip", 100, zipped(("a.csv", b"1")))
+    land("second.zip", 200, zipped(("a.csv", b"2")))
+    land("cut.zip", 300, b"PK")
+    expected = {"first.zip": "superseded", "second.zip": "written", "cut.zip": "failed"}
+    assert statuses() == expected
+    land("cut.zip", 300, zipped(("a.csv", b"never opened")))
+    assert statuses() == expected
+    assert (raw / "a.csv").read_bytes() == b"2"
+
+    land("second.zip", 400, zipped(("b.csv", b"3")))
+    assert statuses() == expected | {"first.zip": "written"}
+    assert [(raw / name).read_bytes() for name in ("a.csv", "b.csv")] == [b"1", b"3"]
 
 
 def test_one_unreadable_table_does_not_stop_publishing(spark, tmp_path):
