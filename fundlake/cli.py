@@ -1,4 +1,4 @@
-"""The command line: one command per stage, and any named query on a folder of tables.
+"""The command line: the stages, the upkeep of a warehouse, and any named query.
 
 Each command prints its outcome. The exit status is 1 if an archive was damaged, a dataset failed
 validation, a table could not be published or a load was refused, so that a scheduler notices.
@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.quality import row_counts
-from fundlake.plans import calendar, end_to_end, lake
+from fundlake.plans import calendar, corrections, end_to_end, lake, refresh
 from fundlake.plans.export import export_warehouse
-from fundlake.plans.ingest import ingest
+from fundlake.plans.incremental import RowsByFile, process_changed_files
+from fundlake.plans.ingest import ingest, ingest_new
 from fundlake.plans.load import load_warehouse
 from fundlake.plans.processing import process_raw
+from fundlake.plans.versions import merge_versions
 from fundlake.plans.warehouse import Warehouse
 from fundlake.queries.catalog import all_queries
-from fundlake.session import build_session, temporary_scratch
+from fundlake.session import build_session, local_frame, temporary_scratch
 from fundlake.sources import storage
 from fundlake.sources.database import Database
+from fundlake.sources.parquet import read_parquet
+from fundlake.sources.table import Table
 from fundlake.streaming.batches import Schedule
 from fundlake.streaming.deliveries import LiveLake, clean_arrivals, watch_landing
 
@@ -34,6 +38,9 @@ SHOWN_ROWS = 50
 FAILURES = ("failed", "invalid", "refused")
 # JDBC properties, and the environment variables that keep them off the command line.
 DATABASE_LOGIN = {"user": "FUNDLAKE_DB_USER", "password": "FUNDLAKE_DB_PASSWORD"}
+REFRESHED_REPORTS = {"returns": refresh.follow_returns, "drawdowns": refresh.follow_drawdowns}
+
+_LOAD_SCHEMA = "rows_added long, status string"
 
 Arguments = argparse.Namespace
 
@@ -74,8 +81,8 @@ def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _load(spark: SparkSession, given: Arguments) -> DataFrame:
     """Load funds, calendar and facts from the lake into the warehouse."""
-    tables = lake.Lake.at(storage.join(given.lake, given.prefix))
-    return load_warehouse(tables, Warehouse(spark, given.warehouse), given.as_of, given.calendar)
+    warehouse = Warehouse(spark, given.warehouse)
+    return load_warehouse(_lake(given), warehouse, given.as_of, given.calendar)
 
 
 def _report(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -88,6 +95,70 @@ def _run(spark: SparkSession, given: Arguments) -> DataFrame:
     return end_to_end.run_all_stages(spark, given.landing, given.root, given.as_of).volumes
 
 
+def _update(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Unpack only the new downloads, and clean only the daily files that they change."""
+    record = Table(spark, storage.join(given.lake, "ingested"))
+    daily = RowsByFile(spark, storage.join(given.lake, "daily"))
+    ingested = ingest_new(record, given.landing, given.raw)
+    actions = process_changed_files(ingested, given.raw, daily)
+    damaged = ingested.where(F.col("status") == "failed").select("status")
+    return damaged.union(actions.select("action")).groupBy("status").count()
+
+
+def _merge_funds(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Close the fund versions that the lake's registry contradicts, and open new ones."""
+    registry = read_parquet(spark, _lake(given).registry)
+    merged = merge_versions(Warehouse(spark, given.warehouse), registry, given.as_of)
+    return merged.groupBy("action").count()
+
+
+def _restate(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Merge the lake's reports into the facts, so that corrections replace stored values."""
+    daily = read_parquet(spark, _lake(given).daily)
+    merged = corrections.upsert_reports(Warehouse(spark, given.warehouse), daily)
+    return merged.groupBy("action").count()
+
+
+def _reload(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Replace one month of facts with the lake's version of it."""
+    daily = read_parquet(spark, _lake(given).daily)
+    load = corrections.reload_month(Warehouse(spark, given.warehouse), daily, given.month)
+    return local_frame(spark, [(load.n_rows, load.status)], _LOAD_SCHEMA)
+
+
+def _compact(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Keep one fact per fund and date, and move the others to the table archived_facts."""
+    warehouse = Warehouse(spark, given.warehouse)
+    archive = warehouse.side_table("archived_facts")
+    corrections.compact_facts(warehouse, archive)
+    return row_counts({"kept": warehouse.facts.read(), "archived": archive.read()})
+
+
+def _extend_calendar(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Add the days that the calendar lacks between the first and the last fact."""
+    load = calendar.extend_calendar(Warehouse(spark, given.warehouse))
+    return local_frame(spark, [(load.n_rows, load.status)], _LOAD_SCHEMA)
+
+
+def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Update the warehouse's tables returns and drawdowns for what changed since the last time."""
+    warehouse = Warehouse(spark, given.warehouse)
+    reports = {
+        name: follow(refresh.report_table(spark, storage.join(warehouse.root, name)), warehouse)
+        for name, follow in REFRESHED_REPORTS.items()
+    }
+    return row_counts(reports)
+
+
+def _tidy(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Merge the small files that frequent loads leave, and count the folders no longer in use."""
+    outcomes = [
+        (table.spec.name, table.merge_small_files(), len(table.unused_folders()))
+        for table in Warehouse(spark, given.warehouse).tables
+    ]
+    return local_frame(spark, outcomes, "table_name string, n_merged long, n_unused long")
+
+
 def _export(spark: SparkSession, given: Arguments) -> DataFrame:
     """Copy the warehouse's new rows to a relational database."""
     login = {name: os.environ[key] for name, key in DATABASE_LOGIN.items() if key in os.environ}
@@ -107,7 +178,7 @@ def _watch(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def _query(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Run a named query on a folder of tables."""
+    """Run a named query on a folder of tables, or an analysis on a warehouse."""
     result = all_queries()[given.name](spark, given.tables)
     if not given.output:
         return result
@@ -115,6 +186,14 @@ def _query(spark: SparkSession, given: Arguments) -> DataFrame:
     return row_counts({given.name: spark.read.parquet(storage.literal(given.output))})
 
 
+def _lake(given: Arguments) -> lake.Lake:
+    return lake.Lake.at(storage.join(given.lake, given.prefix))
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -132,15 +211,26 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "lake", "warehouse")
     command("report", _report, "warehouse", "reports")
     run = command("run", _run, "landing", "root")
+    command("update", _update, "landing", "raw", "lake")
+    merge_funds = command("merge-funds", _merge_funds, "lake", "warehouse")
+    restate = command("restate", _restate, "lake", "warehouse")
+    reload = command("reload", _reload, "lake", "warehouse")
+    command("compact", _compact, "warehouse")
+    command("extend-calendar", _extend_calendar, "warehouse")
+    command("refresh", _refresh, "warehouse")
+    command("tidy", _tidy, "warehouse")
     export = command("export", _export, "warehouse", "jdbc_url")
     watch = command("watch", _watch, "landing", "lake")
     query = command("query", _query)
     commands.add_parser("queries", help="List the named queries.")
 
-    for options in (publish, load):
+    for options in (publish, load, merge_funds, restate, reload):
         options.add_argument("--prefix", default=lake.DEFAULT_PREFIX, help="folder inside the lake")
-    for options in (load, run):
-        options.add_argument("--as-of", type=date.fromisoformat, help="load date; default today")
+    for options in (load, run, merge_funds):
+        options.add_argument(
+            "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
+        )
+    reload.add_argument("month", type=_month, help="such as 2024-01")
     load.add_argument(
         "--calendar",
         nargs=2,

@@ -3,8 +3,10 @@
 A report table remembers the highest fact id it covers. A refresh recomputes each fund with newer
 facts from its earliest new date on, and rewrites only the months that those rows fall in.
 
-Changes to facts that were covered already cannot be told from ids. Pass their funds and dates as
-``corrected``: the restated or removed facts, or all facts of a fund whose name changed.
+Changes to facts that were covered already cannot be told from ids. The ``follow`` functions find
+them by comparing the warehouse with the state that the report was last made from. For facts kept
+elsewhere, pass their funds and dates as ``corrected``: the restated or removed facts, or all facts
+of a fund whose name changed.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_literal, month_start
 from fundlake.operators.columns import union_all
+from fundlake.operators.joins import keep_known_keys
 from fundlake.operators.skew import HotKeys
 from fundlake.plans import reports
-from fundlake.schemas import DAY, FUND, NET_FLOW, QUOTE, REPORT_ID
+from fundlake.plans.warehouse import Warehouse
+from fundlake.schemas import DAY, DIM_FUND, FACT, FUND, NAME, NET_FLOW, QUOTE, REPORT_ID
 from fundlake.session import materialize
-from fundlake.sources.table import Table
+from fundlake.sources.table import Notes, Table
 
 # Calendar days in which nearly every fund has enough quotes to fill the moving average.
 RUN_UP_DAYS = 21
@@ -52,8 +56,32 @@ def report_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=month_start(DAY))
 
 
+def follow_returns(report: Table, warehouse: Warehouse) -> DataFrame:
+    """Write the returns report, or update it for whatever has changed in ``warehouse`` since."""
+    state = _state_of(warehouse)
+    facts = warehouse.facts.read(as_of=state[FACT.name])
+    funds = warehouse.funds.read(as_of=state[DIM_FUND.name])
+    corrected = _withdrawn_facts(report, warehouse)
+    if report.note(DIM_FUND.name) not in (None, state[DIM_FUND.name]):
+        before = warehouse.funds.read(as_of=report.note(DIM_FUND.name))
+        corrected.append(keep_known_keys(facts, _renamed_funds(before, funds), [FUND]))
+    return refresh_returns(report, facts, funds, _first_of_each_month(corrected), state)
+
+
+def follow_drawdowns(report: Table, warehouse: Warehouse) -> DataFrame:
+    """Write the drawdown report, or update it for whatever has changed in ``warehouse`` since."""
+    state = _state_of(warehouse)
+    facts = warehouse.facts.read(as_of=state[FACT.name])
+    corrected = _first_of_each_month(_withdrawn_facts(report, warehouse))
+    return refresh_drawdowns(report, facts, corrected, state)
+
+
 def refresh_returns(
-    report: Table, facts: DataFrame, funds: DataFrame, corrected: DataFrame | None = None
+    report: Table,
+    facts: DataFrame,
+    funds: DataFrame,
+    corrected: DataFrame | None = None,
+    notes: Notes | None = None,
 ) -> DataFrame:
     """Write or update the returns report, and return all of it."""
     facts = facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
@@ -70,12 +98,12 @@ def refresh_returns(
         needed = materialize(union_all([recent, older]).select(*facts.columns), "needed")
         return outdated.rows_of(reports.returns_rows(needed, funds))
 
-    _refresh(report, facts, corrected, lambda: reports.returns_rows(facts, funds), recompute)
+    _refresh(report, facts, corrected, notes, lambda: reports.returns_rows(facts, funds), recompute)
     return report.read().select(*reports.RETURNS_COLUMNS)
 
 
 def refresh_drawdowns(
-    report: Table, facts: DataFrame, corrected: DataFrame | None = None
+    report: Table, facts: DataFrame, corrected: DataFrame | None = None, notes: Notes | None = None
 ) -> DataFrame:
     """Write or update the drawdown report, and return all of it in no particular order."""
 
@@ -90,7 +118,7 @@ def refresh_drawdowns(
         )
         return reports.with_drawdown(raised)
 
-    _refresh(report, facts, corrected, lambda: reports.drawdown_rows(facts), recompute)
+    _refresh(report, facts, corrected, notes, lambda: reports.drawdown_rows(facts), recompute)
     return report.read().select(*reports.DRAWDOWN_COLUMNS)
 
 
@@ -98,12 +126,14 @@ def _refresh(
     report: Table,
     facts: DataFrame,
     corrected: DataFrame | None,
+    notes: Notes | None,
     compute_all: Callable[[], DataFrame],
     recompute: Callable[[_Outdated], DataFrame],
 ) -> None:
-    covered = report.note(_COVERED_ID)
+    covered, notes = report.note(_COVERED_ID), dict(notes or {})
     if covered is None:
-        report.replace(compute_all(), notes={_COVERED_ID: facts.agg(F.max(REPORT_ID)).first()[0]})
+        newest = facts.agg(F.max(REPORT_ID)).first()[0]
+        report.replace(compute_all(), notes=notes | {_COVERED_ID: newest})
         return
 
     changed = facts.where(F.col(REPORT_ID) > covered).select(FUND, DAY, REPORT_ID)
@@ -123,5 +153,30 @@ def _refresh(
     months = report.partitions_of(union_all([outdated.rows_of(facts), changed]))
     stored = outdated.mark(report.read(months), "left")
     standing = stored.where(F.col("since").isNull() | (F.col(DAY) < F.col("since")))
-    progress = {_COVERED_ID: covered if newest is None else newest}
+    progress = notes | {_COVERED_ID: covered if newest is None else newest}
     report.replace(union_all([standing, recompute(outdated)]), months, progress)
+
+
+def _state_of(warehouse: Warehouse) -> Notes:
+    return {table.spec.name: table.n_changes() for table in (warehouse.funds, warehouse.facts)}
+
+
+def _withdrawn_facts(report: Table, warehouse: Warehouse) -> list[DataFrame]:
+    """The facts behind ``report`` that were restated or removed; nothing for a new report."""
+    seen = report.note(FACT.name)
+    return [] if seen is None else [warehouse.facts.removed_since(seen)]
+
+
+def _renamed_funds(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The funds whose current versions differ in name or number between two dimensions."""
+    old, new = (funds.where("is_current").select(FUND, NAME) for funds in (before, after))
+    return old.exceptAll(new).union(new.exceptAll(old))
+
+
+def _first_of_each_month(corrected: list[DataFrame]) -> DataFrame | None:
+    """Each fund's earliest corrected date per month, which is all that a refresh needs."""
+    if not corrected:
+        return None
+    dated = union_all(rows.select(FUND, DAY) for rows in corrected)
+    firsts = dated.groupBy(FUND, month_start(DAY)).agg(F.min(DAY).alias(DAY))
+    return materialize(firsts.select(FUND, DAY), "corrected")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlake.plans import refresh, reports
 from fundlake.plans.corrections import upsert_reports
 from fundlake.plans.load import load_facts
+from fundlake.plans.versions import merge_versions
 from fundlake.queries.snapshot import Snapshot
+from fundlake.queries.warehouse import LOAD_DATE
 from fundlake.session import scratch_folder
 
 
@@ -48,6 +51,18 @@ def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     report = refresh.report_table(spark, scratch_folder(spark, "returns"))
-    refresh.refresh_returns(report, warehouse.facts.read(), warehouse.funds.read())
-    restated = upsert_reports(warehouse, snapshot.lake_daily).where(F.col("action") == "updated")
-    return refresh.refresh_returns(report, warehouse.facts.read(), warehouse.funds.read(), restated)
+    refresh.follow_returns(report, warehouse)
+    upsert_reports(warehouse, snapshot.lake_daily)
+    return refresh.follow_returns(report, warehouse)
+
+
+def refresh_after_fund_changes(
+    spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE
+) -> DataFrame:
+    """Write the returns report, merge the lake's registry and update it; the updated report."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    report = refresh.report_table(spark, scratch_folder(spark, "returns"))
+    refresh.follow_returns(report, warehouse)
+    merge_versions(warehouse, snapshot.lake_registry, as_of)
+    return refresh.follow_returns(report, warehouse)

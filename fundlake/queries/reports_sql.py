@@ -9,6 +9,7 @@ from fundlake.queries.common_sql import (
     percent_change,
     ratio,
 )
+from fundlake.queries.warehouse_sql import MERGE_FUND_VERSIONS_WITHOUT_IDS
 
 _STORED = "facts AS (SELECT *, '' AS file_name FROM fact_informe_diario)"
 _STORED_AND_NEW = f"""{NEW_FACTS},
@@ -23,6 +24,10 @@ merged AS (
 facts AS (
     FROM fact_informe_diario ANTI JOIN merged USING (informe_id) UNION ALL BY NAME FROM merged
 )"""
+_STORED_FUNDS = "funds AS (FROM dim_fund)"
+_MERGED_FUNDS = f"""
+renewed AS (FROM ({MERGE_FUND_VERSIONS_WITHOUT_IDS}) WHERE action = 'opened'),
+funds AS (FROM dim_fund ANTI JOIN renewed USING (cnpj_fundo) UNION ALL BY NAME FROM renewed)"""
 
 _IN_ORDER = "PARTITION BY cnpj_fundo ORDER BY dt_comptc, informe_id, file_name"
 
@@ -31,7 +36,7 @@ lagged AS (SELECT *, lag(vl_quota) OVER ({_IN_ORDER}) AS previous FROM facts),
 summed AS (
     SELECT denom_social, cnpj_fundo, dt_comptc, vl_quota, previous,
         sum(capt_liquida_dia) OVER recent AS flow, count(capt_liquida_dia) OVER recent AS n_flows
-    FROM lagged JOIN dim_fund USING (cnpj_fundo)
+    FROM lagged JOIN funds USING (cnpj_fundo)
     WHERE is_current AND previous IS NOT NULL
     WINDOW recent AS ({_IN_ORDER}, fund_sk ROWS 6 PRECEDING)
 )
@@ -48,8 +53,9 @@ FROM (SELECT *, max(vl_quota) OVER ({_IN_ORDER}) AS peak FROM facts)
 ORDER BY drawdown_pct NULLS LAST
 """
 
-DAILY_RETURNS_REPORT = f"WITH {_STORED}, {_RETURNS}"
+DAILY_RETURNS_REPORT = f"WITH {_STORED}, {_STORED_FUNDS}, {_RETURNS}"
 DRAWDOWN_REPORT = f"WITH {_STORED} {_DRAWDOWNS}"
-REFRESH_RETURNS_REPORT = f"WITH {_STORED_AND_NEW}, {_RETURNS}"
+REFRESH_RETURNS_REPORT = f"WITH {_STORED_AND_NEW}, {_STORED_FUNDS}, {_RETURNS}"
 REFRESH_DRAWDOWN_REPORT = f"WITH {_STORED_AND_NEW} {_DRAWDOWNS}"
-REFRESH_AFTER_CORRECTIONS = f"WITH {_RESTATED}, {_RETURNS}"
+REFRESH_AFTER_CORRECTIONS = f"WITH {_RESTATED}, {_STORED_FUNDS}, {_RETURNS}"
+REFRESH_AFTER_FUND_CHANGES = f"WITH {_STORED}, {_MERGED_FUNDS}, {_RETURNS}"

@@ -25,6 +25,7 @@ from fundlake.schemas import (
 )
 from fundlake.session import scratch_folder
 from fundlake.sources import archives, storage
+from fundlake.sources.table import Table
 
 
 def _columns(names: tuple[str, ...], kind: str = "string") -> str:
@@ -47,7 +48,10 @@ SCHEMAS: dict[str, StructType | str] = {
 
 
 class Snapshot:
-    """The tables of :data:`SCHEMAS`, each stored as ``<name>.parquet`` in ``data_dir``."""
+    """The tables of :data:`SCHEMAS`, each stored as ``<name>.parquet`` in ``data_dir``.
+
+    For queries that only read the three stored tables, ``data_dir`` can also be a warehouse.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -59,6 +63,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table, under its declared schema."""
+        if not storage.exists(self.spark, self.path(name)):
+            return Table(self.spark, storage.join(self.data_dir, name)).read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @property

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -80,9 +81,16 @@ class Table:
         version = self._latest()
         return version.notes.get(name, default) if version else default
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The rows as of now; all of them, or those of some partition values."""
+    def n_changes(self) -> int:
+        """How often the table has changed. The number names its present state."""
         version = self._latest()
+        return version.number if version else 0
+
+    def read(
+        self, partitions: Collection[Any] | None = None, as_of: int | None = None
+    ) -> DataFrame:
+        """The rows now or ``as_of`` an earlier change; all, or those of some partition values."""
+        version = self._latest() if as_of is None else self._version(as_of)
         if version is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         wanted = None if partitions is None else set(map(str, partitions))
@@ -99,6 +107,20 @@ class Table:
             adopted = adopted.where(~self.partition_by.isin(*version.replaced))
         return union_all([adopted, self._scan(version.schema, chosen)]) if chosen else adopted
 
+    def removed_since(self, change: int) -> DataFrame:
+        """The rows that the table had after a ``change`` and that were since removed or altered.
+
+        Only rewritten partitions are compared, so after mere appends nothing is read.
+        """
+        then, now = self._version(change), self._latest()
+        rewritten = {part for folder, part in then.folders.items() if folder not in now.folders}
+        rewritten |= set(now.replaced) - set(then.replaced)
+        if None in rewritten or then.adopted != now.adopted:
+            return self.read(as_of=change).exceptAll(self.read())
+        if not rewritten:
+            return self._scan(now.schema, [])
+        return self.read(rewritten, as_of=change).exceptAll(self.read(rewritten))
+
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values that ``rows`` would be stored under."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -132,8 +154,24 @@ class Table:
             )
         return self._extend(kept, rows, notes, spread)
 
+    def merge_small_files(self, max_appends: int = 1) -> int:
+        """Rewrite the partitions that more than ``max_appends`` changes added to; count them.
+
+        No row changes. Frequent appends leave small files whose key ranges overlap, and this makes
+        them large and sorted again.
+        """
+        appends = Counter(self._latest().folders.values())
+        scattered = [part for part, count in appends.items() if count > max_appends]
+        if scattered:
+            partitions = None if self.partition_by is None else scattered
+            self.replace(self.read(partitions), partitions)
+        return len(scattered)
+
     def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and stopped writes. They can go once no job is running."""
+        """The folders of replaced rows and stopped writes.
+
+        They can go once no job is running and nothing needs an earlier state of the table.
+        """
         in_use = {folder.split("/")[1] for folder in self._latest().folders}
         written = storage.names_in(self.spark, self._inside(_DATA))
         return [self._inside(_DATA, name) for name in written if name not in in_use]
@@ -181,19 +219,22 @@ class Table:
 
     def _latest(self) -> Version | None:
         saved = storage.names_in(self.spark, self._inside(_VERSIONS), "*.json", last=1)
-        if not saved:
-            return None
-        fields = json.loads(storage.read_text(self.spark, self._inside(_VERSIONS, *saved)))
+        return self._version(int(saved[0].removesuffix(".json"))) if saved else None
+
+    def _version(self, number: int) -> Version:
+        fields = json.loads(storage.read_text(self.spark, self._version_file(number)))
         return Version(**fields | {"schema": StructType.fromJson(fields["schema"])})
 
     def _save(self, version: Version) -> None:
         fields = version._asdict() | {"schema": version.schema.jsonValue()}
-        target = self._inside(_VERSIONS, f"{version.number:012d}.json")
         try:
-            storage.create_text(self.spark, target, json.dumps(fields))
+            storage.create_text(self.spark, self._version_file(version.number), json.dumps(fields))
         except FileExistsError as error:
             raise RuntimeError(f"another job changed {self.path} in the meantime") from error
 
+    def _version_file(self, number: int) -> str:
+        return self._inside(_VERSIONS, f"{number:012d}.json")
+
     def _inside(self, *names: str) -> str:
         return storage.join(self.path, *names)
 

@@ -5,8 +5,12 @@ from pathlib import Path
 import pytest
 
 from fundlake.cli import main
+from fundlake.plans import reports
+from fundlake.plans.incremental import RowsByFile
+from fundlake.plans.warehouse import Warehouse
+from fundlake.sources.parquet import read_parquet
 from tests.builders import A, day, folder_with, text_file, zipped
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 RETURNS = [("FUNDO AÇÃO", A, day(3), 3, 50, 7)]
 
@@ -50,3 +54,42 @@ def test_queries_are_listed_and_written(spark, data_dir, tmp_path, capsys):
     assert "quality_gate" in capsys.readouterr().out
     assert main(["query", "quality_gate", data_dir, "--output", str(tmp_path / "gate")]) == 0
     assert "passed" in spark.read.parquet(str(tmp_path / "gate")).columns
+
+
+def test_corrections_reach_the_refreshed_reports_and_the_analyses(spark, landing, tmp_path):
+    lake, stored = str(tmp_path / "lake"), str(tmp_path / "warehouse")
+    assert main(["run", landing, str(tmp_path), "--as-of", "2024-09-01"]) == 0
+    assert main(["refresh", stored]) == 0
+
+    daily = text_file("CNPJ_FUNDO;DT_COMPTC;VL_QUOTA", f"{A};2024-01-03;1", f"{A};2025-01-02;4")
+    renamed = text_file("CNPJ_FUNDO;DENOM_SOCIAL", f"{A};RENAMED")
+    folder_with(Path(landing), {"cad_fi.csv": renamed, "inf_diario_fi_202501.csv": daily})
+    for command in (
+        ["run", landing, str(tmp_path)],
+        ["merge-funds", lake, stored, "--as-of", "2025-01-03"],
+        ["restate", lake, stored],
+        ["reload", lake, stored, "2024-01"],
+        ["compact", stored],
+        ["extend-calendar", stored],
+        ["tidy", stored],
+        ["refresh", stored],
+        ["query", "fund_fact_sheet", stored, "--output", str(tmp_path / "sheets")],
+    ):
+        assert main(command) == 0
+
+    returns = read_parquet(spark, f"{stored}/returns").select(*reports.RETURNS_COLUMNS)
+    assert_rows(returns, [("RENAMED", A, day(3), 1, -50, 0), ("RENAMED", A, day(368), 4, 300, 0)])
+    drawdowns = read_parquet(spark, f"{stored}/drawdowns")
+    assert rows_of(drawdowns, "drawdown_pct") == [(-50,), (0,), (0,)]
+    assert Warehouse(spark, stored).calendar.read().count() == 368
+    sheets = spark.read.parquet(str(tmp_path / "sheets"))
+    assert rows_of(sheets, "denom_social", "vl_quota") == [("RENAMED", 4)]
+
+
+def test_an_update_cleans_what_is_new_and_reports_damage(spark, landing, tmp_path, capsys):
+    command = ["update", landing, str(tmp_path / "raw"), str(tmp_path / "lake")]
+    assert main(command) == 0
+    Path(landing, "cut.zip").write_bytes(b"PK")
+    assert main(command) == 1
+    assert "kept" in capsys.readouterr().out
+    assert RowsByFile(spark, f"{tmp_path}/lake/daily").read().count() == 2

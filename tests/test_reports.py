@@ -3,10 +3,11 @@
 import random
 from decimal import Decimal
 
-from fundlake.plans import refresh
+from fundlake.plans import corrections, refresh
 from fundlake.plans.reports import drawdown_report, returns_report
+from fundlake.plans.versions import merge_versions
 from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS
-from tests.builders import A, B, C, day, facts, fund, report, versions
+from tests.builders import A, B, C, day, facts, fund, lake_daily, registry, report, versions
 from tests.compare import assert_rows, rows_of
 
 # Day, quote and net flow; then return, flow average, peak and drawdown.
@@ -104,3 +105,25 @@ def test_restated_and_removed_facts_leave_the_report_when_they_are_named(spark,
     corrected = facts(kept[1], report(A, 100))
     refreshed = refresh.refresh_drawdowns(drawdowns, facts(*kept), corrected)
     assert rows_of(refreshed, "drawdown_pct") == [(-20,), (-10,), (0,)]
+
+
+def test_followed_reports_equal_rebuilt_ones_after_any_change(spark, warehouse, tmp_path):
+    returns = refresh.report_table(spark, str(tmp_path / "returns"))
+    drawdowns = refresh.report_table(spark, str(tmp_path / "drawdowns"))
+
+    def assert_current():
+        stored, funds = warehouse.facts.read(), warehouse.funds.read()
+        rebuilt = returns_report(stored, funds).collect(), drawdown_report(stored).collect()
+        assert_rows(refresh.follow_returns(returns, warehouse), rebuilt[0])
+        assert_rows(refresh.follow_drawdowns(drawdowns, warehouse), rebuilt[1])
+
+    warehouse.funds.append(versions(fund(A), fund(B), fund(B), fund(C, is_current=False)))
+    days = (1, 35, 35, 40, 70, 100)
+    warehouse.facts.append(facts(*(report(k, at, 200 - at, at) for k in (A, B, C) for at in days)))
+    assert_current()
+    # A and C lose their first fact, which had no row of its own in the returns.
+    corrections.reload_month(warehouse, lake_daily(report(B, 2, 500)), day(1))
+    assert_current()
+    merge_versions(warehouse, registry(fund(A), fund(B, classe="other"), fund(C)), day(101))
+    corrections.compact_facts(warehouse, warehouse.side_table("archive"))
+    assert_current()

@@ -56,6 +56,27 @@ def test_only_folders_without_current_rows_are_unused(by_name):
     assert unused.removeprefix("file:") in first
 
 
+def test_removed_rows_are_found_by_reading_only_rewritten_partitions(by_name):
+    by_name.append(table(SCHEMA, [("a", 1), ("a", 1), ("a", 2), ("b", 1)]))
+    seen = by_name.n_changes()
+    by_name.append(table(SCHEMA, [("a", 3)]))
+    assert by_name.removed_since(seen).inputFiles() == []
+    by_name.replace(table(SCHEMA, [("a", 1), ("a", None)]), ["a"])
+    removed = by_name.removed_since(seen)
+    assert_rows(removed, [("a", 1), ("a", 2)])
+    assert all("part=a" in name for name in removed.inputFiles())
+
+
+def test_merging_small_files_keeps_the_rows_and_the_tidy_partitions(by_name):
+    by_name.append(table(SCHEMA, [("a", 1), ("b", 1)]), {"progress": 1})
+    by_name.append(table(SCHEMA, [("a", 2)]))
+    tidy = by_name.read(["b"]).inputFiles()
+    assert [by_name.merge_small_files() for _ in range(2)] == [1, 0]
+    assert_rows(by_name.read(), [("a", 1), ("a", 2), ("b", 1)])
+    assert len(by_name.read(["a"]).inputFiles()) == 1
+    assert (by_name.read(["b"]).inputFiles(), by_name.note("progress")) == (tidy, 1)
+
+
 def test_adopted_files_are_read_but_never_changed(by_name, tmp_path):
     source, rows = tmp_path / "source", table(SCHEMA, [("a", 1), ("b", 1)])
     rows.write.parquet(str(source))
