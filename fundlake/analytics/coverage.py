@@ -1,14 +1,14 @@
-"""The days on which funds did not report: finding them, and filling them."""
+"""The days on which funds did not report: finding them, filling them, and funds that stop."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.analytics.history import by_date, daily_reports, to_date
+from fundlake.analytics.history import by_date, daily_reports, to_date, with_class
 from fundlake.functions.dates import date_literal, is_weekday
-from fundlake.schemas import DAY, FUND, NET_ASSETS, QUOTE
-from fundlake.session import local_frame
+from fundlake.schemas import CLASS, DAY, FUND, NET_ASSETS, QUOTE
+from fundlake.session import local_frame, materialize
 
 
 def filled_positions(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -70,3 +70,31 @@ def reporting_gaps(facts: DataFrame) -> DataFrame:
         )
     )
     return gaps.where(F.col("n_days") > 0)
+
+
+def survival(facts: DataFrame, funds: DataFrame, silent_days: int = 30) -> DataFrame:
+    """The share of each class's funds that still report ``n_days`` after their first stored report.
+
+    A fund has stopped if its last report is more than ``silent_days`` older than the median last
+    report, which no mistyped year can move. The others count for as long as they were observed, as
+    in the estimator of Kaplan and Meier. There is a row for each age at which a fund stopped.
+    """
+    lifetimes = facts.groupBy(FUND).agg(
+        F.datediff(F.max(DAY), F.min(DAY)).alias("n_days"), F.unix_date(F.max(DAY)).alias("last_day")
+    )
+    lifetimes = materialize(with_class(lifetimes, funds), "lifetimes")
+    silence = lifetimes.agg(F.median("last_day")).scalar() - F.col("last_day")
+    ages = (
+        lifetimes.withColumn("stopped", silence > silent_days)
+        .groupBy(CLASS, "n_days")
+        .agg(F.count("*").alias("n_funds"), F.count_if("stopped").alias("n_stopped"))
+    )
+    # These windows have one row per age in days, however many funds a class has.
+    of_class = Window.partitionBy(CLASS)
+    at_risk = F.sum("n_funds").over(of_class.orderBy(F.desc("n_days")))
+    go_on = 1 - F.col("n_stopped") / F.col("n_at_risk")
+    return (
+        ages.select(CLASS, "n_days", at_risk.alias("n_at_risk"), "n_stopped")
+        .where(F.col("n_stopped") > 0)
+        .withColumn("surviving_share", F.product(go_on).over(of_class.orderBy("n_days")))
+    )

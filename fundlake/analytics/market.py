@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fundlake.analytics.history import current_funds, daily_reports
+from fundlake.analytics.managers import is_named
 from fundlake.functions.dates import month_start
 from fundlake.functions.finance import percent_of
 from fundlake.functions.numbers import total
@@ -17,10 +18,12 @@ from fundlake.operators.skew import HotKeys
 from fundlake.schemas import (
     ADMINISTRATOR,
     AUDIENCE,
+    CLASS,
     DAY,
     FUND,
     FUND_TYPE,
     HOLDERS,
+    MANAGER,
     MONEY_TOTAL,
     NET_ASSETS,
     NOT_INFORMED,
@@ -43,12 +46,8 @@ def with_version_in_force(
 
 def administrator_shares(facts: DataFrame, funds: DataFrame) -> DataFrame:
     """Month-end net assets, share and place of whoever administered each fund at the time."""
-    positions = daily_reports(facts, NET_ASSETS).where(F.col(NET_ASSETS) > 0)
-    month_ends = keep_last(
-        positions.withColumn("month_start", month_start(DAY)), [FUND, "month_start"], [DAY]
-    )
     held = materialize(
-        with_version_in_force(month_ends, funds, ADMINISTRATOR)
+        with_version_in_force(_month_ends(facts), funds, ADMINISTRATOR)
         .na.fill({ADMINISTRATOR: NOT_INFORMED})
         .groupBy("month_start", ADMINISTRATOR)
         .agg(F.count("*").alias("n_funds"), F.sum(NET_ASSETS).alias("net_assets")),
@@ -63,6 +62,29 @@ def administrator_shares(facts: DataFrame, funds: DataFrame) -> DataFrame:
     )
 
 
+def manager_concentration(facts: DataFrame, funds: DataFrame) -> DataFrame:
+    """How few hands hold each class's month-end assets, by who managed each fund at the time.
+
+    ``herfindahl`` is the sum of the managers' squared shares: 1 for a monopoly, 1/n for n equals.
+    The ``leader`` holds most, the first by name on ties. Funds of no named manager are left out.
+    """
+    held = (
+        with_version_in_force(_month_ends(facts), funds, CLASS, MANAGER)
+        .where(is_named(F.col(MANAGER)))
+        .na.fill({CLASS: NOT_INFORMED})
+        .groupBy(CLASS, "month_start", MANAGER)
+        .agg(F.sum(NET_ASSETS).alias("held"))
+    )
+    amount = F.col("held").cast("double")
+    return held.groupBy(CLASS, "month_start").agg(
+        F.count("*").alias("n_managers"),
+        total("held", MONEY_TOTAL).alias("net_assets"),
+        (F.sum(amount**2) / F.sum(amount) ** 2).alias("herfindahl"),
+        F.min_by(MANAGER, F.struct(-F.col("held"), MANAGER)).alias("leader"),
+        (F.max(amount) / F.sum(amount)).alias("leader_share"),
+    )
+
+
 def assets_cube(facts: DataFrame, funds: DataFrame) -> DataFrame:
     """Current funds and their latest assets and holders by state, type and target investors.
 
@@ -87,3 +109,10 @@ def assets_cube(facts: DataFrame, funds: DataFrame) -> DataFrame:
     return cube.na.fill(SUBTOTAL, axes).select(
         "rolled_up", *axes, "n_funds", "n_reporting", "net_assets", "holders"
     )
+
+
+def _month_ends(facts: DataFrame) -> DataFrame:
+    """Each fund's last report of each month that has positive net assets."""
+    positions = daily_reports(facts, NET_ASSETS).where(F.col(NET_ASSETS) > 0)
+    dated = positions.withColumn("month_start", month_start(DAY))
+    return keep_last(dated, [FUND, "month_start"], [DAY])

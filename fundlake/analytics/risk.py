@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.analytics.history import (
@@ -25,6 +26,8 @@ DECAY = 0.94
 MIN_RETURNS = 20
 TAIL_ONE_IN = 20
 OUTLIER_SCORE = 10
+# Chance alone takes a likelihood ratio with one degree of freedom above this once in twenty times.
+CRITICAL_RATIO = 3.841
 
 # Few enough rows that DECAY to the power of their number is far from the limits of a double.
 _DECAY_BLOCK = 4096
@@ -86,6 +89,39 @@ def risk_profiles(facts: DataFrame) -> DataFrame:
     return profiles.where(F.col("n_returns") >= MIN_RETURNS)
 
 
+def backtest_value_at_risk(facts: DataFrame, chance: float = 1 / TAIL_ONE_IN) -> DataFrame:
+    """Whether each fund's losses passed its value at risk as seldom as ``chance`` promises.
+
+    A day's limit is the normal quantile of the weighted volatility up to the day before; the first
+    21 returns only build that up. Kupiec's likelihood ratio compares the breaches with the number
+    expected, and the ``verdict`` is that risk was 'understated', 'overstated' or 'sound'.
+    """
+    quantile = NormalDist().inv_cdf(chance) / math.sqrt(TRADING_DAYS)
+    limit = quantile * F.lag("weighted_volatility").over(by_date())
+    counted = (
+        rolling_volatility(facts)
+        .withColumns({"nth": F.row_number().over(by_date()), "breach": F.col(RETURN) < limit})
+        .where(F.col("nth") > ROLLING_RETURNS)
+        .groupBy(FUND)
+        .agg(F.count("*").alias("n_days"), F.count_if("breach").alias("n_breaches"))
+    )
+
+    def surprise(seen: Column, foreseen: Column) -> Column:
+        return F.zeroifnull(seen * F.log(seen / foreseen))
+
+    days, breaches = F.col("n_days"), F.col("n_breaches")
+    expected = days * chance
+    ratio = 2 * (surprise(breaches, expected) + surprise(days - breaches, days - expected))
+    verdict = (
+        F.when(ratio <= CRITICAL_RATIO, "sound")
+        .when(breaches > expected, "understated")
+        .otherwise("overstated")
+    )
+    return counted.withColumns(
+        {"n_expected": expected, "likelihood_ratio": ratio, "verdict": verdict}
+    )
+
+
 def quote_outliers(facts: DataFrame) -> DataFrame:
     """Returns more than ten median deviations from their fund's median return.
 

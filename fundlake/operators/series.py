@@ -128,12 +128,22 @@ def previous_value(rows: DataFrame, series: Series, value: str, name: str) -> Da
 
 
 def moving_average(
-    rows: DataFrame, series: Series, value: str, name: str, n_rows: int = 7
+    rows: DataFrame,
+    series: Series,
+    value: str,
+    name: str,
+    n_rows: int = 7,
+    divide: Callable[[Column, Column], Column] = F.try_divide,
 ) -> DataFrame:
-    """Add the mean ``value`` of the last ``n_rows`` rows, fewer at the start, skipping nulls."""
+    """Add the mean ``value`` of the last ``n_rows`` rows, fewer at the start, skipping nulls.
+
+    The window only sums and counts. ``divide`` runs after it, in generated code, and may round.
+    """
 
     def add(rows: DataFrame, part: Series) -> DataFrame:
-        return rows.withColumn(name, F.avg(value).over(part.window.rowsBetween(1 - n_rows, 0)))
+        recent = part.window.rowsBetween(1 - n_rows, 0)
+        parts = {"_sum": F.sum(value).over(recent), "_count": F.count(value).over(recent)}
+        return rows.withColumns(parts).withColumn(name, divide(*map(F.col, parts))).drop(*parts)
 
     return series.looking_back(rows, n_rows - 1, add)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.finance import drawdown_pct, return_pct
-from fundlake.functions.numbers import round_decimal
+from fundlake.functions.numbers import rounded_ratio
 from fundlake.operators.columns import drop_null_rows
 from fundlake.operators.joins import join_current
 from fundlake.operators.ordering import sort_nulls_last
@@ -60,13 +60,9 @@ def returns_rows(facts: DataFrame, funds: DataFrame) -> DataFrame:
         return series.looking_back(reports, 2 * AVERAGED_REPORTS, measure, thin=_drop_idle_reports)
 
     reports = facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
-    measured = over_series(reports, hot, DAY, compute).withColumns(
-        {
-            DAILY_RETURN: return_pct(F.col(QUOTE), F.col("previous")),
-            FLOW_AVERAGE: round_decimal(F.col("mean"), MONEY.scale).cast(MONEY),
-        }
-    )
-    return measured.select(REPORT_ID, *RETURNS_COLUMNS)
+    measured = over_series(reports, hot, DAY, compute)
+    daily_return = return_pct(F.col(QUOTE), F.col("previous"))
+    return measured.withColumn(DAILY_RETURN, daily_return).select(REPORT_ID, *RETURNS_COLUMNS)
 
 
 def drawdown_report(facts: DataFrame) -> DataFrame:
@@ -104,10 +100,11 @@ def hot_funds(facts: DataFrame) -> HotKeys:
 def _measure(
     reports: DataFrame, series: Series, versions: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
-    """The named reports that have a ``previous`` quote, with the ``mean`` of their net flows."""
+    """The named reports that have a ``previous`` quote, with the mean of their net flows."""
     paired = drop_null_rows(previous_value(reports, series, QUOTE, "previous"), ["previous"])
     named = join_current(paired, versions, FUND, hot)
-    return moving_average(named, series.then_by(VERSION_ID), NET_FLOW, "mean", AVERAGED_REPORTS)
+    in_order, to_cents = series.then_by(VERSION_ID), partial(rounded_ratio, result=MONEY)
+    return moving_average(named, in_order, NET_FLOW, FLOW_AVERAGE, AVERAGED_REPORTS, to_cents)
 
 
 def _drop_idle_reports(reports: DataFrame, series: Series) -> DataFrame:

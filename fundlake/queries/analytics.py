@@ -63,6 +63,11 @@ def fund_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_profiles(Snapshot(spark, data_dir).facts)
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fund's losses passed its value at risk as seldom as they should have."""
+    return risk.backtest_value_at_risk(Snapshot(spark, data_dir).facts)
+
+
 def quote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes whose return lies far outside their fund's usual range."""
     return risk.quote_outliers(Snapshot(spark, data_dir).facts)
@@ -145,6 +150,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.reporting_gaps(Snapshot(spark, data_dir).facts)
 
 
+def fund_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each class's funds that still report, by days since their first report."""
+    snapshot = Snapshot(spark, data_dir)
+    return coverage.survival(snapshot.facts, snapshot.funds)
+
+
 def reports_with_version_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the fund version that was valid on its date."""
     snapshot = Snapshot(spark, data_dir)
@@ -159,6 +170,12 @@ def administrator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.administrator_shares(snapshot.facts, snapshot.funds)
 
 
+def manager_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each class's assets are among managers each month, and who leads."""
+    snapshot = Snapshot(spark, data_dir)
+    return market.manager_concentration(snapshot.facts, snapshot.funds)
+
+
 def assets_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds, assets and holders by state, fund type and target investors, with all subtotals."""
     snapshot = Snapshot(spark, data_dir)

@@ -279,13 +279,15 @@ LEFT JOIN dim_fund d ON d.cnpj_fundo = f.cnpj_fundo AND valid_from <= dt_comptc
 QUALIFY row_number() OVER (PARTITION BY informe_id ORDER BY valid_from DESC, fund_sk DESC) = 1
 """
 
-ADMINISTRATOR_MARKET_SHARE = f"""
-WITH {DAILY},
+_LAST_POSITIONS = f"""{DAILY},
 month_ends AS (
     SELECT informe_id, date_trunc('month', dt_comptc)::DATE AS month_start, vl_patrim_liq
     FROM daily WHERE vl_patrim_liq > 0
     QUALIFY row_number() OVER (PARTITION BY cnpj_fundo, month_start ORDER BY dt_comptc DESC) = 1
-),
+)"""
+
+ADMINISTRATOR_MARKET_SHARE = f"""
+WITH {_LAST_POSITIONS},
 held AS (
     SELECT month_start, coalesce(admin, 'NÃO INFORMADO') AS admin, count(*) AS n_funds,
         sum(vl_patrim_liq) AS net_assets
@@ -439,3 +441,59 @@ SELECT *, outflow_share * latest_assets AS stressed_outflow
 FROM shares WHERE net_flow < 0
 QUALIFY row_number() OVER (PARTITION BY cnpj_fundo ORDER BY outflow_share DESC, dt_comptc) = 1
 """
+
+VALUE_AT_RISK_BACKTEST = f"""
+WITH days AS (
+    SELECT cnpj_fundo,
+        daily_return < -1.6448536269514722 * lag(weighted_volatility) OVER w / sqrt(252) AS breach
+    FROM ({ROLLING_VOLATILITY}) WINDOW w AS ({BY_DATE}) QUALIFY row_number() OVER w > 21
+),
+tested AS (
+    SELECT cnpj_fundo, count(*) AS n_days, count(*) FILTER (breach) AS n_breaches,
+        n_days / 20 AS n_expected,
+        2 * n_breaches * ln(greatest(n_breaches, 1) / n_expected)
+            + 2 * (n_days - n_breaches) * ln(greatest(n_days - n_breaches, 1) / (19 * n_expected))
+            AS likelihood_ratio
+    FROM days GROUP BY 1
+)
+SELECT *, CASE WHEN likelihood_ratio <= 3.841 THEN 'sound'
+    WHEN n_breaches > n_expected THEN 'understated' ELSE 'overstated' END AS verdict
+FROM tested
+"""
+
+FUND_SURVIVAL = f"""
+WITH {CURRENT_FUNDS},
+lifetimes AS (
+    SELECT {CLASS} AS class, (max(dt_comptc) - min(dt_comptc))::INT AS n_days,
+        max(dt_comptc) - DATE '1970-01-01' AS last_day
+    FROM fact_informe_diario LEFT JOIN current_funds USING (cnpj_fundo) GROUP BY cnpj_fundo, class
+),
+stops AS (
+    SELECT class, n_days, count(*) AS n_stopped FROM lifetimes
+    WHERE (SELECT median(last_day) FROM lifetimes) - last_day > 30 GROUP BY ALL
+),
+risks AS (
+    SELECT class AS classe, n_days,
+        (SELECT count(*) FROM lifetimes l WHERE l.class = s.class AND l.n_days >= s.n_days)
+            AS n_at_risk,
+        n_stopped
+    FROM stops s
+)
+SELECT *,
+    product(1 - n_stopped / n_at_risk) OVER (PARTITION BY classe ORDER BY n_days) AS surviving_share
+FROM risks
+"""
+
+MANAGER_CONCENTRATION = f"""
+WITH {_LAST_POSITIONS},
+held AS (
+    SELECT {CLASS} AS class, month_start, gestor, sum(vl_patrim_liq) AS assets,
+        assets / sum(assets) OVER (PARTITION BY class, month_start) AS share
+    FROM month_ends JOIN ({REPORTS_WITH_VERSION_IN_FORCE}) USING (informe_id)
+    WHERE gestor <> 'NÃO INFORMADO' GROUP BY 1, 2, 3
+)
+SELECT class AS classe, month_start, count(*) AS n_managers, sum(assets) AS net_assets,
+    sum(share * share) AS herfindahl, first(gestor ORDER BY assets DESC, gestor) AS leader,
+    max(share) AS leader_share
+FROM held GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.audits import deliveries
+from fundlake.audits import deliveries, drift, timeliness
 from fundlake.plans.cleaning import clean_daily, clean_registry
 from fundlake.plans.repairs import repair_log
 from fundlake.plans.subclasses import consolidate
@@ -69,3 +69,18 @@ def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_file_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's reports that came in several files, and what changed between them."""
     return deliveries.restatements(Snapshot(spark, data_dir).lake_daily)
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting date, the days until its reports were in and how they were revised."""
+    return timeliness.completeness(Snapshot(spark, data_dir).raw_daily)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file and measure, how unlike all other files its orders of magnitude are."""
+    return drift.measure_drift(Snapshot(spark, data_dir).raw_daily)
+
+
+def mistyped_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records whose year cannot be right for their arrival, with the date meant."""
+    return timeliness.mistyped_years(Snapshot(spark, data_dir).raw_daily)

@@ -143,3 +143,61 @@ SELECT cnpj_fundo, dt_comptc, count(*) AS n_subclasses, {each("sum(@) AS @", SUM
         AS blended_quote
 FROM subclasses GROUP BY ALL
 """
+
+DELIVERY_COMPLETENESS = f"""
+WITH {TYPED_DAILY},
+reports AS (
+    SELECT dt_comptc, min(landed_at)::DATE - dt_comptc AS delay,
+        first(vl_patrim_liq ORDER BY landed_at, file_name, row_id) AS at_first,
+        first(vl_patrim_liq ORDER BY landed_at DESC, file_name DESC, row_id) AS at_last
+    FROM typed_daily WHERE cnpj_fundo NOTNULL AND dt_comptc NOTNULL GROUP BY cnpj_fundo, dt_comptc
+)
+SELECT dt_comptc, count(*) AS n_funds,
+    list(delay ORDER BY delay)[(count(*) + 1) // 2]::INT AS days_to_half,
+    list(delay ORDER BY delay)[(count(*) * 95 + 99) // 100]::INT AS days_to_95_pct,
+    max(delay)::INT AS days_to_all, count(*) FILTER (at_first <> at_last) AS n_revised,
+    sum(at_first)::DECIMAL(28,2) AS first_assets, sum(at_last)::DECIMAL(28,2) AS final_assets
+FROM reports GROUP BY 1
+"""
+
+_MEASURE_VALUES = f"SELECT file_name, '@' AS measure, {NUMBER} AS value FROM inf_diario_raw"
+
+DELIVERY_DRIFT = f"""
+WITH counts AS (
+    SELECT file_name, measure, count(*) AS n,
+        CASE WHEN value IS NULL THEN 'unusable' WHEN value < 0 THEN 'negative'
+            WHEN value = 0 THEN 'zero' WHEN value < 1 THEN 'fraction'
+            ELSE len(floor(value)::BIGINT::VARCHAR) || '-digit' END AS band
+    FROM ({each(_MEASURE_VALUES, FILED_MEASURES, " UNION ALL ")}) GROUP BY ALL
+),
+shares AS (
+    SELECT *, sum(n) OVER (PARTITION BY file_name, measure)::BIGINT AS n_values,
+        n / n_values AS share,
+        (sum(n) OVER (PARTITION BY measure, band) - n)
+            / nullif(sum(n) OVER (PARTITION BY measure) - n_values, 0) AS usual_share
+    FROM counts
+)
+SELECT file_name, measure, n_values,
+    CASE WHEN usual_share NOTNULL THEN 1 - sum(least(share, usual_share)) OVER w END AS drift,
+    band, share, usual_share
+FROM shares WINDOW w AS (PARTITION BY file_name, measure)
+QUALIFY row_number() OVER (w ORDER BY share - usual_share DESC, band DESC) = 1
+"""
+
+MISTYPED_REPORT_YEARS = f"""
+WITH {TYPED_DAILY},
+candidates AS (
+    SELECT *, strftime(dt_comptc, '%Y') AS filed, (year(landed_at) - back)::VARCHAR AS meant,
+        try_cast(meant || strftime(dt_comptc, '-%m-%d') AS DATE) AS proposed
+    FROM (SELECT *, unnest([0, 1]) AS back FROM typed_daily WHERE cnpj_fundo NOTNULL)
+)
+SELECT row_id, file_name, cnpj_fundo, dt_comptc, proposed,
+    NOT EXISTS (
+        FROM typed_daily t WHERE t.cnpj_fundo = c.cnpj_fundo AND t.dt_comptc = c.proposed
+    ) AS fills_gap
+FROM candidates c
+WHERE filed <> meant AND landed_at::DATE - proposed BETWEEN 0 AND 183
+    AND (
+        levenshtein(filed, meant) = 1 OR list_sort(split(filed, '')) = list_sort(split(meant, ''))
+    )
+"""
