@@ -80,7 +80,8 @@ def survival(facts: DataFrame, funds: DataFrame, silent_days: int = 30) -> DataF
     in the estimator of Kaplan and Meier. There is a row for each age at which a fund stopped.
     """
     lifetimes = facts.groupBy(FUND).agg(
-        F.datediff(F.max(DAY), F.min(DAY)).alias("n_days"), F.unix_date(F.max(DAY)).alias("last_day")
+        F.datediff(F.max(DAY), F.min(DAY)).alias("n_days"),
+        F.unix_date(F.max(DAY)).alias("last_day"),
     )
     lifetimes = materialize(with_class(lifetimes, funds), "lifetimes")
     silence = lifetimes.agg(F.median("last_day")).scalar() - F.col("last_day")

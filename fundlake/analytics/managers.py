@@ -58,7 +58,7 @@ def flows_around_changes(facts: DataFrame, funds: DataFrame, n_days: int = 30) -
 
 def manager_groups(funds: DataFrame) -> DataFrame:
     """Each manager's group: all who are linked to it through funds that passed between them."""
-    mandates = funds.where(is_named(F.col(MANAGER))).select(FUND, MANAGER)
+    mandates = funds.where(is_named(F.col(MANAGER))).select(FUND, MANAGER).distinct()
     # Linking every manager of a fund to one of them connects the same groups as linking all pairs.
     anchors = mandates.groupBy(FUND).agg(F.min(MANAGER).alias("anchor"))
     roots = connected_components(lookup_join(mandates, anchors, [FUND]).select(MANAGER, "anchor"))

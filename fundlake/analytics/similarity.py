@@ -76,9 +76,9 @@ def twin_funds(facts: DataFrame, threshold: float = 0.95, miss_rate: float = 0.0
         row, column = _matches(similarity >= threshold, split)
         # A pair is reported by the first band that brings it together, and so only once.
         buckets = pc.list_flatten(table["buckets"]).to_numpy().reshape(-1, bands)
-        earlier = buckets[:, : table["band"][0].as_py()]
-        is_new = (earlier[row] != earlier[column + split]).all(axis=1)
-        row, column = row[is_new], column[is_new]
+        for earlier in buckets.T[: table["band"][0].as_py()]:
+            is_new = earlier[row] != earlier[column + split]
+            row, column = row[is_new], column[is_new]
         found = np.minimum(similarity[row, column], 1)
         return pa.table({**_pair_names(table, row, column + split), "similarity": found})
 

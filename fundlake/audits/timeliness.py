@@ -9,7 +9,6 @@ from fundlake.functions.numbers import parse_number, total
 from fundlake.operators.joins import lookup_join
 from fundlake.plans.cleaning import identify_daily
 from fundlake.schemas import DAY, FILE, FUND, MONEY_TOTAL, NET_ASSETS, ROW_ID
-from fundlake.session import materialize
 
 # Result column -> the percentage of a date's funds that it waits for.
 MILESTONES = {"days_to_half": 50, "days_to_95_pct": 95, "days_to_all": 100}
@@ -81,14 +80,10 @@ def mistyped_years(raw_daily: DataFrame) -> DataFrame:
         & F.col("is_valid")
     )
     columns = (ROW_ID, FILE, FUND, DAY, "proposed")
-    suspects = materialize(dated.where(is_mistyped).select(*columns), "mistyped-years")
-
-    target = [FUND, "proposed"]
-    reported = records.select(FUND, F.col(DAY).alias("proposed"))
-    taken = lookup_join(reported, suspects.select(*target).distinct(), target, "left_semi")
-    occupied = taken.distinct().withColumn("fills_gap", F.lit(False))
-    checked = lookup_join(suspects, occupied, target, "left").na.fill({"fills_gap": True})
-    return checked.select(*columns, "fills_gap")
+    suspects = dated.where(is_mistyped).select(*columns)
+    reported = records.select(FUND, F.col(DAY).alias("proposed"), F.lit(False).alias("fills_gap"))
+    checked = lookup_join(suspects, reported.distinct(), [FUND, "proposed"], "left")
+    return checked.select(*columns, "fills_gap").na.fill({"fills_gap": True})
 
 
 def _last_anniversary(day: Column, until: Column) -> Column:

@@ -85,8 +85,10 @@ def join_version_in_force(
 
     sizes = versions.groupBy(key).count()
     crowded = materialize(sizes.where(F.col("count") > MAX_LISTED_VERSIONS), "crowded-keys")
+    # Spark splits a crowded key in the join only if the grouping cannot reuse its partitions.
     lists = (
         versions.join(crowded, key, "left_anti")
+        .hint("rebalance")
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(version), asc=False).alias("_versions"))
     )

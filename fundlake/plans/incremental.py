@@ -15,6 +15,7 @@ from fundlake.plans.processing import daily_files
 from fundlake.schemas import DAY, FILE, FUND
 from fundlake.session import materialize
 from fundlake.sources import storage
+from fundlake.sources.delimited import even_splits
 from fundlake.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ class RowsByFile:
         return self.ledger.read().select(*like.columns) if self.exists() else like.limit(0)
 
     def swap(self, files: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make ``rows`` the only rows of ``files``, which has one ledger entry per ``file_name``."""
+        """Make ``rows`` the only rows of ``files``, which has a ledger entry per ``file_name``."""
         run = self.ledger.note(_RUN, 0) + 1
         # A run that was stopped may have left rows under this number.
         self.rows.replace(rows.withColumn(_RUN, F.lit(run)), [run], spread=False)
@@ -93,5 +94,6 @@ def process_changed_files(ingested: DataFrame, raw_dir: str, daily: RowsByFile)
     if names or not daily.exists():
         source = daily_files(ingested.sparkSession, raw_dir).only(names)
         records = source.read(cleaning.DAILY_LAYOUT, required=[FUND, DAY])
-        daily.swap(changed, cleaning.clean_daily(records, "position"))
+        with even_splits(source.spark):
+            daily.swap(changed, cleaning.clean_daily(records, "position"))
     return compared.select(FILE, "action")

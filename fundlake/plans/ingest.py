@@ -67,7 +67,7 @@ def ingest_new(
     standing, status = earlier.join(arrivals, landing, "left_semi"), F.col("status")
     outcomes = _with_status(
         union_all([standing.where(status != "failed").drop("status"), delivered.rows]),
-        union_all([standing.where(status == "failed"), damaged]),
+        union_all([standing.where(status == "failed"), unseen.join(damaged, "source_name")]),
     )
     outcomes, is_written = materialize(outcomes, "outcomes"), status == "written"
     in_place = earlier.where(is_written)
@@ -89,7 +89,7 @@ def read_zipped_daily(spark: SparkSession, landing_dir: str) -> tuple[DataFrame,
     daily = members.where(name_matches(F.col("raw_name"), DAILY_PATTERN))
     names = {"source_name": "archive_name", "raw_name": "member_name"}
     records = delimited.read_members(daily, DAILY_LAYOUT)
-    return records.withColumnsRenamed(names), damaged.select("source_name").toDF("archive_name")
+    return records.withColumnsRenamed(names), damaged.withColumnsRenamed(names)
 
 
 def _latest(delivered: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from fundlake.plans import cleaning
 from fundlake.plans.lake import Lake
 from fundlake.schemas import DAY, FILE, FUND, NOT_INFORMED
 from fundlake.session import cached, local_frame
-from fundlake.sources.delimited import DelimitedFiles, Layout, first_present
+from fundlake.sources.delimited import DelimitedFiles, Layout, even_splits, first_present
 from fundlake.sources.parquet import write_parquet
 
 log = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ def _write_if_valid(
     unique: bool,
 ) -> Outcome:
     """Count, validate and write from one reading of the files."""
-    with cached(groups):
+    with even_splits(groups.sparkSession), cached(groups):
         rows = valid_rows(groups)
         rows_read = groups.agg(F.sum("n_records")).first()[0] or 0
         finding = validate(rows, FUND, unique).first()

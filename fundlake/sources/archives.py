@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundlake.session import local_frame, materialize
+from fundlake.session import local_frame, materialize, session_setting
 from fundlake.sources import files, storage
 
 ARCHIVE_SUFFIX = ".zip"
@@ -93,7 +93,7 @@ def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame
     """Read each landed ``source_name`` to its end; return what it delivers and what is damaged.
 
     The delivered files keep the columns of ``arrivals`` and gain ``n_bytes`` and ``sha256``. An
-    archive that cannot be read completely delivers nothing and has its arrival listed.
+    archive that cannot be read completely delivers nothing and has its ``source_name`` listed.
     """
     spark = arrivals.sparkSession
     folder = storage.qualify(spark, landing_dir)
@@ -109,7 +109,7 @@ def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame
     first_bad = F.min(F.when(F.col("sha256").isNull(), F.col("entry"))).over(of_source)
     marked = materialize(checked.withColumn("first_bad", first_bad), "inventory")
     delivered = marked.where(F.col("first_bad").isNull() & F.col("raw_name").isNotNull())
-    damaged = marked.where(F.col("first_bad") == F.col("entry")).select(*arrivals.columns)
+    damaged = marked.where(F.col("first_bad") == F.col("entry")).select("source_name")
     return Members(delivered.drop("first_bad"), tasks), damaged
 
 
@@ -144,7 +144,9 @@ def write_files(contents: DataFrame, folder: str, name: str, content: str) -> in
                     sink.write(data.as_buffer())
             yield batch.select([name])
 
-    return contents.select(name, content).mapInArrow(write, f"{name} string").count()
+    # Spark would otherwise decode thousands of whole files into memory at a time.
+    with session_setting(contents.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", 8):
+        return contents.select(name, content).mapInArrow(write, f"{name} string").count()
 
 
 def _task_count(spark: SparkSession, n_bytes: int) -> int:

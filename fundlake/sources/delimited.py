@@ -11,6 +11,7 @@ import copy
 import csv
 import io
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import islice
 from typing import BinaryIO
 
@@ -37,6 +38,7 @@ MAX_BROADCAST_HEADERS = 200_000
 # Files that one task looks up, or reads the headers of.
 FILES_PER_TASK = 250
 LINES_PER_BLOCK = 20_000
+OPEN_COST_BYTES = 256 << 10
 
 # Output column -> the header names that can hold it, in order of preference.
 Layout = Mapping[str, Sequence[str]]
@@ -181,6 +183,15 @@ class DelimitedFiles:
         return records.where(F.col("record_no") > 0).withColumnRenamed("record_no", "position")
 
 
+def even_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, deal files out to tasks mainly by their bytes.
+
+    Spark counts opening a file as 4 MB of work. Text is much slower to read than that assumes, so a
+    large file among many small ones would be left to a few tasks.
+    """
+    return session_setting(spark, "spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+
+
 def first_present(names: Sequence[str]) -> Column:
     """The first of ``names`` that the ``header`` column contains; null if none."""
     return F.coalesce(*(F.when(F.array_contains("header", name), name) for name in names))

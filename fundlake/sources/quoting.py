@@ -52,10 +52,11 @@ def join_quoted_lines(lines: DataFrame, slice_width: int | None = None) -> DataF
     # end alike, the line settles whether quotes are open after it. Otherwise it either flips that
     # state or leaves it. So the state follows from the last settling line and the flips since.
     line, opens, stays_open = F.col("line"), F.col("opens"), F.col("stays_open")
+    has_quote = line.contains('"')
     lines = lines.withColumns(
         {
-            "opens": line.rlike(_ENDS_INSIDE_QUOTES),
-            "stays_open": F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
+            "opens": has_quote & line.rlike(_ENDS_INSIDE_QUOTES),
+            "stays_open": ~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
         }
     )
     lines = running(lines, "flips", (opens & ~stays_open).cast("long"))

@@ -61,6 +61,7 @@ class Table:
         self.path = storage.qualify(spark, path)
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
+        self._seen: Version | None = None
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
@@ -218,8 +219,14 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _latest(self) -> Version | None:
-        saved = storage.names_in(self.spark, self._inside(_VERSIONS), "*.json", last=1)
-        return self._version(int(saved[0].removesuffix(".json"))) if saved else None
+        """The lists are enumerated once. After that, a long-lived stream only probes for more."""
+        if self._seen is None:
+            saved = storage.names_in(self.spark, self._inside(_VERSIONS), "*.json", last=1)
+            self._seen = self._version(int(saved[0].removesuffix(".json"))) if saved else None
+            return self._seen
+        while storage.exists(self.spark, self._version_file(self._seen.number + 1)):
+            self._seen = self._version(self._seen.number + 1)
+        return self._seen
 
     def _version(self, number: int) -> Version:
         fields = json.loads(storage.read_text(self.spark, self._version_file(number)))

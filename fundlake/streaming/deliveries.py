@@ -16,13 +16,14 @@ from fundlake.plans.incremental import RowsByFile
 from fundlake.plans.ingest import DELIVERY_ORDER
 from fundlake.plans.processing import inspect_files
 from fundlake.schemas import DAY, FILE, FUND, MEASURES
-from fundlake.session import materialize, scratch_folder
+from fundlake.session import materialize, scratch_folder, session_setting
 from fundlake.sources import archives, storage
 from fundlake.sources.delimited import DelimitedFiles
 from fundlake.sources.table import Table
 from fundlake.streaming.batches import Batch, Schedule, upsert
 
 ON_TIME_DAYS = 14
+DAY_STATE_STORES = 4
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,8 @@ def monitor_deliveries(raw_daily: DataFrame, schedule: Schedule, counts: Table)
             F.max(F.when(F.col("kind").isin("n_late", "n_on_time"), delay)).alias("max_delay_days"),
         )
     )
-    return schedule.start(
-        totals, lambda batch: upsert(counts, batch.rows, ["landing_day"]), "update"
-    )
+    # Every shuffle partition would get a state store of its own, and a cluster has thousands.
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", DAY_STATE_STORES):
+        return schedule.start(
+            totals, lambda batch: upsert(counts, batch.rows, ["landing_day"]), "update"
+        )

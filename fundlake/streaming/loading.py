@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlake.operators.columns import drop_null_rows
+from fundlake.functions.dates import date_literal
+from fundlake.operators.columns import drop_null_rows, union_all
 from fundlake.operators.constraints import fits_types
 from fundlake.operators.dedup import keep_first
 from fundlake.operators.joins import keep_known_keys
@@ -13,7 +15,7 @@ from fundlake.plans.cleaning import identify_daily, parse_measures
 from fundlake.plans.load import load_facts
 from fundlake.plans.versions import HISTORY_COLUMNS, version_history
 from fundlake.plans.warehouse import Warehouse
-from fundlake.schemas import DAY, FACT, FUND, MEASURES, ROW_ID
+from fundlake.schemas import DAY, EXTRACT_DATE, FACT, FUND, MEASURES, ROW_ID
 from fundlake.session import materialize
 from fundlake.sources.table import Table
 from fundlake.streaming.batches import Batch, Schedule, upsert
@@ -41,13 +43,19 @@ def maintain_versions(
 ) -> StreamingQuery:
     """Keep the version ``history`` of all funds as registry extracts arrive, in any order.
 
-    A late extract can split a version, which takes the extracts behind that version to repair. They
-    are kept in ``sightings``, and the funds of each batch are rebuilt from them.
+    A late extract can split a version, which takes the extracts after it to repair. They are kept
+    in ``sightings``, best partitioned by date. Versions that started before a batch's first extract
+    stand for all older ones, so a batch in order reads none of the earlier extracts.
     """
 
     def apply(batch: Batch) -> None:
         batch.append(sightings, batch.rows.distinct())
-        touched = keep_known_keys(sightings.read(), batch.rows, [FUND])
+        since = date_literal(batch.rows.agg(F.min(EXTRACT_DATE)).first()[0])
+        evidence = [sightings.read().where(F.col(EXTRACT_DATE) >= since)]
+        if history.exists():
+            settled = history.read().where(F.col("valid_from") < since)
+            evidence.append(settled.withColumnRenamed("valid_from", EXTRACT_DATE))
+        touched = keep_known_keys(union_all(evidence), batch.rows, [FUND])
         upsert(history, version_history(touched).select(FUND, *HISTORY_COLUMNS), [FUND])
 
     return schedule.start(extracts, apply)

@@ -111,6 +111,21 @@ def test_a_late_extract_splits_a_version(feed, new_table):
     ]
 
 
+def test_an_extract_in_order_goes_on_from_the_stored_versions(feed, new_table):
+    def extract(number, *funds):
+        rows = [row | {"extract_date": day(number)} for row in funds]
+        return build.table(SCHEMAS["cad_fi_extracts"], rows)
+
+    history = new_table("history")
+    job = partial(loading.maintain_versions, history=history, sightings=new_table("sightings"))
+    feed(job, extract(1, fund(A), fund(B)), extract(5, fund(A), fund(B, "NEW")), dies_after=history)
+    assert rows_of(history.read(), "cnpj_fundo", "valid_from", "valid_to") == [
+        (A, day(1), None),
+        (B, day(1), day(5)),
+        (B, day(5), None),
+    ]
+
+
 def test_each_fund_and_date_is_loaded_once(feed, warehouse):
     load_funds(warehouse, build.registry(fund(A)))
     today = "2024-01-02"
