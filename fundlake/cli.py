@@ -49,8 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "queries":
-        for name, query in all_queries().items():
-            print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
+        print(_describe(arguments.name))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -186,6 +185,13 @@ def _query(spark: SparkSession, given: Arguments) -> DataFrame:
     return row_counts({given.name: spark.read.parquet(storage.literal(given.output))})
 
 
+def _describe(name: str | None) -> str:
+    texts = {name: inspect.getdoc(query) for name, query in all_queries().items()}
+    if name:
+        return texts[name]
+    return "\n".join(f"{name:31}{text.splitlines()[0]}" for name, text in texts.items())
+
+
 def _lake(given: Arguments) -> lake.Lake:
     return lake.Lake.at(storage.join(given.lake, given.prefix))
 
@@ -222,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, "warehouse", "jdbc_url")
     watch = command("watch", _watch, "landing", "lake")
     query = command("query", _query)
-    commands.add_parser("queries", help="List the named queries.")
+    listing = commands.add_parser("queries", help="List the named queries, or explain one.")
 
     for options in (publish, load, merge_funds, restate, reload):
         options.add_argument("--prefix", default=lake.DEFAULT_PREFIX, help="folder inside the lake")
@@ -241,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     export.add_argument("--connections", type=int, default=8, help="parallel database connections")
     watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
+    listing.add_argument("name", nargs="?", choices=all_queries(), metavar="name")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("tables")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")

@@ -28,136 +28,212 @@ from fundlake.sources.parquet import write_parquet
 
 
 def max_drawdown_per_fund(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's worst fall from a peak, with the dates of peak, trough and recovery."""
+    """Each fund's worst fall from a peak, with the dates of peak, trough and recovery.
+
+    The drawdown report has a row per day. This is the one figure that funds are compared by.
+    """
     return performance.max_drawdowns(Snapshot(spark, data_dir).facts)
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period that a fund spent below its earlier peak."""
+    """Every period that a fund spent below its earlier peak.
+
+    Depth, length and recovery tell one deep crash from many shallow dips.
+    """
     return performance.drawdown_episodes(Snapshot(spark, data_dir).facts)
 
 
 def monthly_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's closing quote, monthly return and cumulative return per month."""
+    """Each fund's closing quote, monthly return and cumulative return per month.
+
+    Funds are published and compared by month. A return needs a quote in the month just before.
+    """
     return performance.monthly_returns(Snapshot(spark, data_dir).facts)
 
 
 def fund_fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's latest position, trailing returns and present drawdown."""
+    """Each fund's latest position, trailing returns and present drawdown.
+
+    This is the one line per fund that a screen or a client letter shows.
+    """
     snapshot = Snapshot(spark, data_dir)
     return performance.fact_sheets(snapshot.facts, snapshot.funds)
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth that each fund's investors earned, given the timing of their flows."""
+    """The growth that each fund's investors earned, given the timing of their flows.
+
+    It falls short of the quote's growth when money came in before a fall or left before a rise.
+    """
     return money_weighted.money_weighted_growth(Snapshot(spark, data_dir).facts)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's volatility day by day, over 21 returns and exponentially weighted."""
+    """Each fund's volatility day by day, over 21 returns and exponentially weighted.
+
+    Both are annualised and use no later date. The weighted one reacts faster to a shock.
+    """
     return risk.rolling_volatility(Snapshot(spark, data_dir).facts)
 
 
 def fund_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's volatility, reward per risk, value at risk and expected shortfall."""
+    """Each fund's volatility, reward per risk, value at risk and expected shortfall.
+
+    The last two come from the worst twentieth of its own returns, so no distribution is assumed.
+    """
     return risk.risk_profiles(Snapshot(spark, data_dir).facts)
 
 
 def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fund's losses passed its value at risk as seldom as they should have."""
+    """Whether each fund's losses passed its value at risk as seldom as they should have.
+
+    Limits that rest on volatility fail for funds with rare, sudden losses. This names those funds.
+    """
     return risk.backtest_value_at_risk(Snapshot(spark, data_dir).facts)
 
 
 def quote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes whose return lies far outside their fund's usual range."""
+    """The quotes whose return lies far outside their fund's usual range.
+
+    Most are typing errors. The range is judged by medians, which such errors cannot widen.
+    """
     return risk.quote_outliers(Snapshot(spark, data_dir).facts)
 
 
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of five or more reports with an unchanged quote, and the flows dealt at it."""
+    """The runs of five or more reports with an unchanged quote, and the flows dealt at it.
+
+    Investors who deal at a stale price gain or lose at the cost of the others.
+    """
     return quotes.frozen_quotes(Snapshot(spark, data_dir).facts)
 
 
 def misplaced_decimal_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes that are off by a power of ten, with the value that was probably meant."""
+    """The quotes that are off by a power of ten, with the value that was probably meant.
+
+    One such quote sets a false peak that spoils all of its fund's later drawdowns.
+    """
     return quotes.misplaced_decimals(Snapshot(spark, data_dir).facts)
 
 
 def class_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An asset-weighted daily return index for each fund class."""
+    """An asset-weighted daily return index for each fund class.
+
+    It is the benchmark for a class. Each return is weighted by the assets of the report before.
+    """
     snapshot = Snapshot(spark, data_dir)
     return classes.return_index(snapshot.facts, snapshot.funds)
 
 
 def fund_beta_to_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each fund follows the average of its class."""
+    """How strongly each fund follows the average of its class.
+
+    Beta is its sensitivity to the class, alpha the daily return that the class does not explain.
+    """
     snapshot = Snapshot(spark, data_dir)
     return classes.betas(snapshot.facts, snapshot.funds)
 
 
 def class_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best funds of each class in each month."""
+    """The ten best funds of each class in each month.
+
+    Funds are ordered by monthly return, and each row says how many competed.
+    """
     snapshot = Snapshot(spark, data_dir)
     return classes.league_table(snapshot.facts, snapshot.funds)
 
 
 def class_asset_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's monthly change in assets, split into entries, exits, flows and performance."""
+    """Each class's monthly change in assets, split into entries, exits, flows and performance.
+
+    The parts add up exactly, and tell growth that was earned from growth that was sold.
+    """
     snapshot = Snapshot(spark, data_dir)
     return growth.asset_bridge(snapshot.facts, snapshot.funds)
 
 
 def performance_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each quartile of a class ranks a month later, and what flows it attracts."""
+    """Where each quartile of a class ranks a month later, and what flows it attracts.
+
+    This shows whether last month's winners go on winning, and whether investors act as if they do.
+    """
     snapshot = Snapshot(spark, data_dir)
     return growth.persistence(snapshot.facts, snapshot.funds)
 
 
 def flow_rollup_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows per class, with month, quarter, year and overall totals."""
+    """Flows per class, with month, quarter, year and overall totals.
+
+    It shows where the market's money goes. Periods come from the calendar dimension.
+    """
     snapshot = Snapshot(spark, data_dir)
     return flows.calendar_rollup(snapshot.facts, snapshot.funds, snapshot.calendar)
 
 
 def seven_day_flow_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's net flow over the last seven calendar days, at every report."""
+    """Each fund's net flow over the last seven calendar days, at every report.
+
+    The standard report averages seven rows, which can span months for a fund that seldom reports.
+    """
     return flows.calendar_day_average(Snapshot(spark, data_dir).facts)
 
 
 def redemption_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of five or more reports in which a fund lost money to redemptions."""
+    """The runs of five or more reports in which a fund lost money to redemptions.
+
+    A run on a fund shows first as such a streak. Each comes with the share of assets that left.
+    """
     return flows.redemption_streaks(Snapshot(spark, data_dir).facts)
 
 
 def redemption_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's worst thirty days of outflow, and the cash that a repeat would take today."""
+    """Each fund's worst thirty days of outflow, and the cash that a repeat would take today.
+
+    A fund should be able to raise that much without forced sales.
+    """
     return flows.redemption_stress(Snapshot(spark, data_dir).facts)
 
 
 def net_asset_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports whose net assets do not follow from the report before."""
+    """The reports whose net assets do not follow from the report before.
+
+    Assets change through the quote and the net flow. If more than 5% is left over, one of the three
+    was filed wrong.
+    """
     return flows.net_asset_breaks(Snapshot(spark, data_dir).facts)
 
 
 def filled_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's quote and net assets on every weekday, carried forward over gaps."""
+    """Each fund's quote and net assets on every weekday, carried forward over gaps.
+
+    Without it, market totals dip on every day that a large fund fails to report.
+    """
     snapshot = Snapshot(spark, data_dir)
     return coverage.filled_positions(snapshot.facts, snapshot.calendar)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of business days on which a fund did not report."""
+    """The stretches of business days on which a fund did not report.
+
+    These are the reports to ask for. A gap without an end is a fund that has gone silent.
+    """
     return coverage.reporting_gaps(Snapshot(spark, data_dir).facts)
 
 
 def fund_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each class's funds that still report, by days since their first report."""
+    """The share of each class's funds that still report, by days since their first report.
+
+    Averages over today's funds leave out those that closed. This shows how many did.
+    """
     snapshot = Snapshot(spark, data_dir)
     return coverage.survival(snapshot.facts, snapshot.funds)
 
 
 def reports_with_version_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact with the fund version that was valid on its date."""
+    """Every fact with the fund version that was valid on its date.
+
+    History is so attributed to the class and manager of the time, not to today's.
+    """
     snapshot = Snapshot(spark, data_dir)
     reports = snapshot.facts.select(REPORT_ID, FUND, DAY)
     shown = (NAME, CLASS, ADMINISTRATOR, MANAGER)
@@ -165,7 +241,10 @@ def reports_with_version_in_force(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def administrator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each administrator's month-end net assets, market share and place."""
+    """Each administrator's month-end net assets, market share and place.
+
+    Each fund counts for whoever administered it then, so a transfer does not rewrite the past.
+    """
     snapshot = Snapshot(spark, data_dir)
     return market.administrator_shares(snapshot.facts, snapshot.funds)
 
@@ -177,51 +256,79 @@ def manager_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assets_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Funds, assets and holders by state, fund type and target investors, with all subtotals."""
+    """Funds, assets and holders by state, fund type and target investors, with all subtotals.
+
+    A dashboard can slice this small table without going back to the facts.
+    """
     snapshot = Snapshot(spark, data_dir)
     return market.assets_cube(snapshot.facts, snapshot.funds)
 
 
 def manager_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net flow in the thirty days before and after each change of a fund's manager."""
+    """Net flow in the thirty days before and after each change of a fund's manager.
+
+    This shows whether investors leave with a manager.
+    """
     snapshot = Snapshot(spark, data_dir)
     return managers.flows_around_changes(snapshot.facts, snapshot.funds)
 
 
 def manager_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of managers that handed funds to each other, directly or through others."""
+    """The groups of managers that handed funds to each other, directly or through others.
+
+    Such chains often reveal firms that belong together.
+    """
     return managers.manager_groups(Snapshot(spark, data_dir).funds)
 
 
 def resolve_manager_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a manager in the dimension and the extracts, with the name to report."""
+    """Each spelling of a manager in the dimension and the extracts, with the name to report.
+
+    Typos, lost accents and dropped legal forms would otherwise split one manager's totals.
+    """
     snapshot = Snapshot(spark, data_dir)
     return spellings.resolve_spellings(union_all([snapshot.funds, snapshot.extracts]))
 
 
 def correlated_sibling_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of funds of one manager whose daily returns correlate by at least 0.9."""
+    """All pairs of funds of one manager whose daily returns correlate by at least 0.9.
+
+    These are mostly feeders of one portfolio, and holding several of them spreads no risk.
+    """
     snapshot = Snapshot(spark, data_dir)
     return similarity.correlated_siblings(snapshot.facts, snapshot.funds)
 
 
 def approx_twin_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of funds, of any managers, whose returns are near copies of each other."""
+    """Pairs of funds, of any managers, whose returns are near copies of each other.
+
+    Hashing finds them without comparing all funds. A few may be missed, but every one given is
+    true.
+    """
     return similarity.twin_funds(Snapshot(spark, data_dir).facts)
 
 
 def approx_reporting_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a sketch of each day's funds, and estimate all periods' distinct funds from those."""
+    """Write a sketch of each day's funds, and estimate all periods' distinct funds from those.
+
+    Distinct counts do not add up from days to months. Sketches do, so the facts are read only once.
+    """
     daily = sketches.daily_fund_sketches(Snapshot(spark, data_dir).facts)
     return sketches.reporting_funds(write_parquet(daily, scratch_folder(spark, "fund-sketches")))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate spread of daily returns per class and month."""
+    """The approximate spread of daily returns per class and month.
+
+    It gives the median and both tails, from summaries that stay small however large a class is.
+    """
     snapshot = Snapshot(spark, data_dir)
     return sketches.return_quantiles(snapshot.facts, snapshot.funds)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funds that fill 1% or more of the raw daily rows."""
+    """The funds that fill 1% or more of the raw daily rows.
+
+    They flood the deliveries and skew the jobs. A fixed-size sketch finds them in one pass.
+    """
     return sketches.heavy_keys(Snapshot(spark, data_dir).raw_daily)

@@ -14,27 +14,44 @@ from fundlake.sources.parquet import write_parquet
 
 
 def clean_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw registry records as one row per valid fund, without nulls."""
+    """The raw registry records as one row per valid fund, without nulls.
+
+    Keys are spelled in many ways and funds are listed twice, so nothing can be joined to the raw
+    records. The first record wins, and an unknown class takes the fund type.
+    """
     return clean_registry(Snapshot(spark, data_dir).raw_registry)
 
 
 def clean_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw daily records as typed rows with net flow, one per fund, date and file."""
+    """The raw daily records as typed rows with net flow, one per fund, date and file.
+
+    Records without a valid key or date are dropped, and an unreadable measure becomes zero, so that
+    no later step meets text or nulls.
+    """
     return clean_daily(Snapshot(spark, data_dir).raw_daily)
 
 
 def repair_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw dates and amounts in Brazilian notation, which cleaning loses, with their repairs."""
+    """The raw dates and amounts in Brazilian notation, which cleaning loses, with their repairs.
+
+    Review this list before putting the repairs in front of cleaning.
+    """
     return repair_log(Snapshot(spark, data_dir).raw_daily)
 
 
 def consolidate_subclasses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw daily records as one row per fund and date, with its subclasses added up."""
+    """The raw daily records as one row per fund and date, with its subclasses added up.
+
+    Standard cleaning keeps only the first subclass of an umbrella fund, and so understates it.
+    """
     return consolidate(Snapshot(spark, data_dir).raw_daily)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each raw table, lake table and registry extract may be written, and why not."""
+    """Whether each raw table, lake table and registry extract may be written, and why not.
+
+    An empty dataset, a null key or a repeated registry key would break the joins downstream.
+    """
     snapshot = Snapshot(spark, data_dir)
     return deliveries.quality_gates(
         registries={name: snapshot.read(name) for name in ("cad_fi_raw", "lake_cad_fi")},
@@ -44,43 +61,69 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an audit table of the raw rows that survive each step, and return it."""
+    """Write an audit table of the raw rows that survive each step, and return it.
+
+    When a load comes out small, this shows the step at which the rows were lost.
+    """
     snapshot = Snapshot(spark, data_dir)
     volumes = deliveries.stage_volumes(snapshot.raw_registry, snapshot.raw_daily)
     return write_parquet(volumes, scratch_folder(spark, "stage-volumes"))
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funds and attributes on which repeated registry records disagree."""
+    """The funds and attributes on which repeated registry records disagree.
+
+    Cleaning keeps the first record silently. This shows what that choice discards.
+    """
     return deliveries.registry_conflicts(Snapshot(spark, data_dir).raw_registry)
 
 
 def zeroed_measures_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and measure, the raw values that cleaning turns into zero."""
+    """Per file and measure, the raw values that cleaning turns into zero.
+
+    A zeroed quote looks like a total loss in the reports. The counts tell true zeros from missing,
+    unreadable and oversized values.
+    """
     return deliveries.zeroed_measures(Snapshot(spark, data_dir).raw_daily)
 
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per warehouse column, the cleaned raw values that it would refuse."""
+    """Per warehouse column, the cleaned raw values that it would refuse.
+
+    One overlong text or oversized number refuses a whole load. This finds them all in advance, and
+    names a fund to start with.
+    """
     snapshot = Snapshot(spark, data_dir)
     return deliveries.constraint_violations(snapshot.raw_registry, snapshot.raw_daily)
 
 
 def cross_file_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's reports that came in several files, and what changed between them."""
+    """The lake's reports that came in several files, and what changed between them.
+
+    A plain copy is harmless, but a changed one is a correction that the warehouse should take.
+    """
     return deliveries.restatements(Snapshot(spark, data_dir).lake_daily)
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per reporting date, the days until its reports were in and how they were revised."""
+    """Per reporting date, the days until its reports were in and how they were revised.
+
+    This says how long to wait before publishing a day's market totals.
+    """
     return timeliness.completeness(Snapshot(spark, data_dir).raw_daily)
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw file and measure, how unlike all other files its orders of magnitude are."""
+    """Per raw file and measure, how unlike all other files its orders of magnitude are.
+
+    A file in thousands or with swapped columns passes every rule on single values, but not this.
+    """
     return drift.measure_drift(Snapshot(spark, data_dir).raw_daily)
 
 
 def mistyped_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records whose year cannot be right for their arrival, with the date meant."""
+    """The raw records whose year cannot be right for their arrival, with the date meant.
+
+    Such dates pass cleaning, and one in the future would stay its fund's latest report for years.
+    """
     return timeliness.mistyped_years(Snapshot(spark, data_dir).raw_daily)

@@ -23,19 +23,31 @@ from fundlake.sources.table import Table
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the downloads into a raw folder; one row per delivered file or damaged archive."""
+    """Unpack the downloads into a raw folder; one row per delivered file or damaged archive.
+
+    Later stages then see plain files only. Of several deliveries of one name the latest is written,
+    and a damaged archive is reported without holding up the rest.
+    """
     landing_dir, arrivals = Snapshot(spark, data_dir).landing()
     return ingest(spark, landing_dir, scratch_folder(spark, "raw"), arrivals)
 
 
 def read_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the raw registry files as text, with its file and number."""
+    """Every record of the raw registry files as text, with its file and number.
+
+    This shows the registry as it was filed, before any cleaning, so that a value can be traced to
+    its record. Each file is read by its own header, and quoted fields may span lines.
+    """
     source = processing.registry_files(spark, Snapshot(spark, data_dir).raw_folder())
     return source.read(REGISTRY_LAYOUT).withColumnRenamed("position", "record_no")
 
 
 def read_zipped_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily record inside the downloaded archives as text. Damaged archives are listed."""
+    """Every daily record inside the downloaded archives as text. Damaged archives are listed.
+
+    Old deliveries can so be searched without unpacking them. Each member is read by its own header,
+    and values stay as written.
+    """
     landing_dir, _ = Snapshot(spark, data_dir).landing()
     records, damaged = read_zipped_daily(spark, landing_dir)
     write_parquet(damaged, scratch_folder(spark, "damaged-archives"))
@@ -43,26 +55,42 @@ def read_zipped_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw CSV file's layout, and whether it would stop the processing."""
+    """Each raw CSV file's layout, and whether it would stop the processing.
+
+    One malformed file fails a whole processing run. This finds all of them beforehand, and shows
+    how the headers drift.
+    """
     return file_layouts(spark, Snapshot(spark, data_dir).raw_folder())
 
 
 def process_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, validate and write the raw registry files; the written table, one row per fund."""
+    """Clean, validate and write the raw registry files; the written table, one row per fund.
+
+    A fund's first record wins. The table is replaced only if the result is not empty and has
+    filled, unique keys, so a bad delivery cannot wipe it out.
+    """
     path = scratch_folder(spark, "registry")
     outcome = processing.process_registry(spark, Snapshot(spark, data_dir).raw_folder(), path)
     return _read_back(spark, outcome, path, SCHEMAS["lake_cad_fi"])
 
 
 def process_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, validate and write the raw daily files; the written table."""
+    """Clean, validate and write the raw daily files; the written table.
+
+    Whatever their layout, the files become typed rows with net flow. Within a file the first record
+    of a fund and date wins; repeats across files stay, because they may be restatements.
+    """
     path = scratch_folder(spark, "daily")
     outcome = processing.process_daily(spark, Snapshot(spark, data_dir).raw_folder(), path)
     return _read_back(spark, outcome, path, SCHEMAS["lake_inf_diario"])
 
 
 def process_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process both datasets of the raw folder; the counts and status of each."""
+    """Process both datasets of the raw folder; the counts and status of each.
+
+    This is the whole processing stage. A dataset that is missing or invalid keeps its earlier table
+    and does not stop the other.
+    """
     raw_dir = Snapshot(spark, data_dir).raw_folder()
     return processing.process_raw(spark, raw_dir, scratch_folder(spark, "processed"))
 
@@ -90,7 +118,11 @@ def process_new_files_only(
 
 
 def publish_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the two cleaned tables from a processed folder to a lake; the outcome of each."""
+    """Publish the two cleaned tables from a processed folder to a lake; the outcome of each.
+
+    Rows and funds are counted at the destination, which proves that the copy can be read. A table
+    that fails does not stop the others.
+    """
     snapshot, processed_dir = Snapshot(spark, data_dir), scratch_folder(spark, "processed")
     processed = Lake.at(processed_dir)
     write_parquet(snapshot.lake_registry, processed.registry)
@@ -101,7 +133,11 @@ def publish_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_returns_report(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 9, 1)
 ) -> DataFrame:
-    """Run every stage on the downloads, into an empty warehouse; the written returns report."""
+    """Run every stage on the downloads, into an empty warehouse; the written returns report.
+
+    It unpacks, cleans, validates, publishes, loads and writes both standard reports, and records
+    the rows of each stage on the way.
+    """
     landing_dir, arrivals = Snapshot(spark, data_dir).landing()
     root = scratch_folder(spark, "stages")
     return run_all_stages(spark, landing_dir, root, as_of, arrivals).returns

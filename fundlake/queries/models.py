@@ -13,17 +13,27 @@ FIRST_TEST_WEEK = date(2023, 10, 2)
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three daily movements that explain most of all funds' returns."""
+    """The three daily movements that explain most of all funds' returns.
+
+    These principal components show how much of the market's risk is shared.
+    """
     return factors.return_factors(Snapshot(spark, data_dir).facts)
 
 
 def cluster_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six peer groups of funds by behaviour, whatever their registered class."""
+    """Six peer groups of funds by behaviour, whatever their registered class.
+
+    Mean return, volatility and share of losing days decide, so that like is compared with like.
+    """
     return peers.peer_groups(Snapshot(spark, data_dir).facts)
 
 
 def predict_missing_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted class for each reporting fund, beside its known one if it has one."""
+    """A predicted class for each reporting fund, beside its known one if it has one.
+
+    Funds without a class have no benchmark. The 'test' funds are held out, to show how often the
+    proposal is right.
+    """
     snapshot = Snapshot(spark, data_dir)
     return peers.predict_classes(snapshot.facts, snapshot.funds)
 
@@ -31,18 +41,28 @@ def predict_missing_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_net_flow(
     spark: SparkSession, data_dir: str, cut_off: date = FIRST_TEST_WEEK
 ) -> DataFrame:
-    """Each fund's weekly net flow from ``cut_off`` on, and what was forecast a week before."""
+    """Each fund's weekly net flow from ``cut_off`` on, and what was forecast a week before.
+
+    Managers plan their cash by it. The model learns only from weeks before the cut-off.
+    """
     return weekly_flows.forecast_flows(Snapshot(spark, data_dir).facts, cut_off)
 
 
 def redemption_risk(
     spark: SparkSession, data_dir: str, cut_off: date = FIRST_TEST_WEEK
 ) -> DataFrame:
-    """Each fund's chance of heavy redemptions in every week from ``cut_off`` on."""
+    """Each fund's chance of heavy redemptions in every week from ``cut_off`` on.
+
+    Heavy means more than 2% of assets. The outcome stands beside each estimate, so that the model
+    can be scored.
+    """
     return weekly_flows.redemption_risk(Snapshot(spark, data_dir).facts, cut_off)
 
 
 def report_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each report is across its measures, with the odd ones ranked for review."""
+    """How unusual each report is across its measures, with the odd ones ranked for review.
+
+    Reviewing starts at rank 1, and ``main_signal`` says what to look at.
+    """
     snapshot = Snapshot(spark, data_dir)
     return anomalies.rank_for_review(anomalies.score_reports(snapshot.facts, snapshot.funds))

@@ -16,18 +16,30 @@ from fundlake.session import scratch_folder
 
 
 def daily_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored report's percent return, with its fund's name and seven-report flow average."""
+    """Each stored report's percent return, with its fund's name and seven-report flow average.
+
+    The return is on the report before, however old, so a fund's first report has no row. The
+    average runs over result rows, not days.
+    """
     snapshot = Snapshot(spark, data_dir)
     return reports.returns_report(snapshot.facts, snapshot.funds)
 
 
 def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored report's fall from its fund's peak, worst first."""
+    """Each stored report's fall from its fund's peak, worst first.
+
+    The peak is the highest quote up to that report. This is what an investor who bought at the
+    worst moment had lost by then.
+    """
     return reports.drawdown_report(Snapshot(spark, data_dir).facts)
 
 
 def refresh_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the returns report, load the lake's reports and update it; the updated report."""
+    """Write the returns report, load the lake's reports and update it; the updated report.
+
+    Each fund is recomputed only from its earliest new date on, which also corrects the rows after a
+    late report. The result equals a rebuild.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     report = refresh.report_table(spark, scratch_folder(spark, "returns"))
@@ -37,7 +49,11 @@ def refresh_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the drawdown report, load the lake's reports and update it; the updated report."""
+    """Write the drawdown report, load the lake's reports and update it; the updated report.
+
+    Each fund's earlier peak is carried forward, and a late high quote deepens the rows after it.
+    The result equals a rebuild.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     report = refresh.report_table(spark, scratch_folder(spark, "drawdowns"))
@@ -47,7 +63,10 @@ def refresh_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the returns report, merge the lake's restatements and update it; the updated report."""
+    """Write the returns report, merge the lake's restatements and update it; the updated report.
+
+    A restated fact keeps its id, so the update finds it by comparing the rewritten months.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     report = refresh.report_table(spark, scratch_folder(spark, "returns"))
@@ -59,7 +78,11 @@ def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_after_fund_changes(
     spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE
 ) -> DataFrame:
-    """Write the returns report, merge the lake's registry and update it; the updated report."""
+    """Write the returns report, merge the lake's registry and update it; the updated report.
+
+    No fact changes here. Only funds that were renamed, or gained or lost a current version, are
+    recomputed.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     report = refresh.report_table(spark, scratch_folder(spark, "returns"))

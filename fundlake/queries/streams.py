@@ -20,7 +20,11 @@ from fundlake.streaming.replay import replay
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the downloads as they arrive, here out of order; the final daily table."""
+    """Clean the downloads as they arrive, here out of order; the final daily table.
+
+    Each raw file ends with the rows of its latest sound delivery. Damaged and malformed ones are
+    set aside and never stop the stream.
+    """
     landing_dir, arrivals = Snapshot(spark, data_dir).landing()
     lake = deliveries.LiveLake.at(spark, scratch_folder(spark, "lake"))
     job = partial(deliveries.clean_arrivals, landing_dir=landing_dir, lake=lake)
@@ -29,7 +33,10 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count bad, early and late raw rows per day of arrival; the final counts."""
+    """Count bad, early and late raw rows per day of arrival; the final counts.
+
+    A feed that breaks or falls behind so shows on the day it happens.
+    """
     counts = _new_table(spark, "delivery-counts")
     job = partial(deliveries.monitor_deliveries, counts=counts)
     records = Snapshot(spark, data_dir).raw_daily.select(ROW_ID, "landed_at", FUND, DAY)
@@ -38,7 +45,11 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw daily rows as they arrive, each fund and date once; the appended facts."""
+    """Load raw daily rows as they arrive, each fund and date once; the appended facts.
+
+    Reports reach the warehouse without waiting for a nightly load. A repeat is dropped however late
+    it comes.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     stored_up_to = warehouse.facts.highest_id()
@@ -48,15 +59,22 @@ def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fund_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain fund versions from extracts that arrive out of order; the final history."""
-    history, sightings = _new_table(spark, "history"), _new_table(spark, "sightings")
+    """Maintain fund versions from extracts that arrive out of order; the final history.
+
+    A late extract can split a version or move its start. The result equals a rebuild.
+    """
+    history = _new_table(spark, "history")
+    sightings = _new_table(spark, "sightings", partition_by=F.col(EXTRACT_DATE))
     job = partial(loading.maintain_versions, history=history, sightings=sightings)
     replay(Snapshot(spark, data_dir).extracts, F.xxhash64(EXTRACT_DATE), job)
     return history.read()
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each fund's latest position as facts arrive; the final positions."""
+    """Maintain each fund's latest position as facts arrive; the final positions.
+
+    A correction replaces the report of its date, but a late report never displaces a newer one.
+    """
     positions = _new_table(spark, "positions")
     job = partial(reports.maintain_positions, positions=positions)
     facts = Snapshot(spark, data_dir).facts.select(FUND, *reports.POSITION_COLUMNS)
@@ -65,7 +83,10 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the returns report as facts arrive, late ones too; the final report."""
+    """Maintain the returns report as facts arrive, late ones too; the final report.
+
+    After every batch it equals the report over all facts so far.
+    """
     snapshot = Snapshot(spark, data_dir)
     report, seen = report_table(spark, scratch_folder(spark, "returns")), _new_table(spark, "seen")
     job = partial(reports.maintain_returns, funds=snapshot.funds, report=report, seen=seen)
@@ -74,10 +95,13 @@ def stream_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_class_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain weekly class flows from lake files that arrive out of order; the final totals."""
+    """Maintain weekly class flows from lake files that arrive out of order; the final totals.
+
+    A restated report takes back what its predecessor added, so no flow is counted twice.
+    """
     snapshot = Snapshot(spark, data_dir)
     totals = _new_table(spark, "weekly-flows")
-    counted = Table(spark, scratch_folder(spark, "counted"), partition_by=month_start(DAY))
+    counted = _new_table(spark, "counted", partition_by=month_start(DAY))
     job = partial(
         reports.maintain_weekly_flows, funds=snapshot.funds, totals=totals, counted=counted
     )
@@ -86,7 +110,10 @@ def stream_weekly_class_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drawdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch arriving facts for falls of ten percent from the peak; all alerts raised."""
+    """Watch arriving facts for falls of ten percent from the peak; all alerts raised.
+
+    Each fall raises one alert, which stays open until the fund regains that peak.
+    """
     alerts, watch = _new_table(spark, "alerts"), _new_table(spark, "watch")
     job = partial(raise_drawdown_alerts, alerts=alerts, watch=watch)
     facts = Snapshot(spark, data_dir).facts.select(REPORT_ID, FUND, DAY, QUOTE)
@@ -94,5 +121,5 @@ def stream_drawdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read()
 
 
-def _new_table(spark: SparkSession, label: str) -> Table:
-    return Table(spark, scratch_folder(spark, label))
+def _new_table(spark: SparkSession, label: str, partition_by: Column | None = None) -> Table:
+    return Table(spark, scratch_folder(spark, label), partition_by)

@@ -25,13 +25,20 @@ DATABASE_URL_SETTING = "spark.fundlake.databaseUrl"
 
 
 def load_fund_dimension(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
-    """Append the lake's new funds to the dimension; the appended rows."""
+    """Append the lake's new funds to the dimension; the appended rows.
+
+    Reports load only for funds that the dimension knows. Stored funds are left as they are, and one
+    value that does not fit its column refuses the whole append.
+    """
     snapshot = Snapshot(spark, data_dir)
     return load.load_funds(snapshot.warehouse(), snapshot.lake_registry, as_of).rows
 
 
 def load_calendar_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the calendar load twice on a 'new' and on the 'stored' warehouse; the rows each took."""
+    """Run the calendar load twice on a 'new' and on the 'stored' warehouse; the rows each took.
+
+    Only an empty calendar is filled, so the step is safe to leave in every load.
+    """
     warehouses = {
         "new": Warehouse(spark, scratch_folder(spark, "warehouse")),
         "stored": Snapshot(spark, data_dir).warehouse(),
@@ -44,32 +51,51 @@ def load_calendar_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored or waiting report its calendar day; the appended days."""
+    """Give every stored or waiting report its calendar day; the appended days.
+
+    The calendar load fills it only once. Later reports would otherwise drop out of every join to
+    it.
+    """
     snapshot = Snapshot(spark, data_dir)
     return calendar.extend_calendar(snapshot.warehouse(), snapshot.lake_daily).rows
 
 
 def load_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the lake's new reports of known funds to the facts; the appended rows."""
+    """Append the lake's new reports of known funds to the facts; the appended rows.
+
+    Measures are rounded to the warehouse's types. A fund and date that is stored already is
+    skipped, so the load can be repeated.
+    """
     snapshot = Snapshot(spark, data_dir)
     return load.load_facts(snapshot.warehouse(), snapshot.lake_daily).rows
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
-    """Load funds, calendar and facts from the lake; the volume and status of each table."""
+    """Load funds, calendar and facts from the lake; the volume and status of each table.
+
+    This is the whole load stage. Funds go first, so that the reports of new funds load too. The
+    tables after a refused one are skipped.
+    """
     snapshot = Snapshot(spark, data_dir)
     return load.load_warehouse(snapshot.lake, snapshot.warehouse(), as_of)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
-    """Stop a load twice and finish it; control totals per fund of the resulting warehouse."""
+    """Stop a load twice and finish it; control totals per fund of the resulting warehouse.
+
+    The stops fall between two tables and inside the fact append. The totals must equal those of an
+    undisturbed load, which shows that a restart neither loses nor doubles rows.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = load_with_two_stops(spark, snapshot.lake, snapshot.warehouse().root, as_of)
     return integrity.totals_per_fund(warehouse.facts.read(), warehouse.funds.read())
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw daily rows, quarantining those that cannot be; the outcome of each row."""
+    """Load the raw daily rows, quarantining those that cannot be; the outcome of each row.
+
+    A bad row then neither refuses the load nor vanishes: it is kept as filed, with its reason.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     quarantine = warehouse.side_table("quarantine")
@@ -77,7 +103,10 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_unregistered_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lake's reports, with placeholders for funds that no registry knows; those funds."""
+    """Load the lake's reports, with placeholders for funds that no registry knows; those funds.
+
+    A new fund can report before it is registered, and a standard load drops those reports.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     daily, registry = snapshot.lake_daily, snapshot.lake_registry
@@ -90,7 +119,11 @@ def load_unregistered_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the lake's new and restated reports into the facts; all facts with their action."""
+    """Merge the lake's new and restated reports into the facts; all facts with their action.
+
+    A standard load skips a fund and date that is stored, so corrections would never arrive. Here
+    the latest file overwrites the latest stored row.
+    """
     snapshot = Snapshot(spark, data_dir)
     return corrections.upsert_reports(snapshot.warehouse(), snapshot.lake_daily)
 
@@ -98,7 +131,11 @@ def upsert_restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_fact_month(
     spark: SparkSession, data_dir: str, month: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Replace one month of facts with the lake's; control totals of all months afterwards."""
+    """Replace one month of facts with the lake's; control totals of all months afterwards.
+
+    Use it when a month was issued again as a whole. The new rows are checked first, and no other
+    month is touched.
+    """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     corrections.reload_month(warehouse, snapshot.lake_daily, month)
@@ -106,7 +143,11 @@ def reload_fact_month(
 
 
 def compact_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one fact per fund and date and archive the rest; the rewritten table."""
+    """Keep one fact per fund and date and archive the rest; the rewritten table.
+
+    Repeated loads double the flows and add returns of zero. The last loaded row stays, and no row
+    is lost.
+    """
     warehouse = Snapshot(spark, data_dir).warehouse()
     return corrections.compact_facts(warehouse, warehouse.side_table("archived_facts"))
 
@@ -114,7 +155,10 @@ def compact_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_layout_lookups(
     spark: SparkSession, data_dir: str, fund: str | None = None, day: date = date(2023, 6, 30)
 ) -> DataFrame:
-    """Lay the facts out for lookups; fetch a ``fund``, by default the busiest, and a ``day``."""
+    """Lay the facts out for lookups; fetch a ``fund``, by default the busiest, and a ``day``.
+
+    Folders by month and files sorted by fund let both lookups skip most of the table.
+    """
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
     stored = warehouse.facts.append(Snapshot(spark, data_dir).facts)
     if fund is None:
@@ -127,35 +171,55 @@ def fact_layout_lookups(
 
 
 def merge_fund_versions(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
-    """Merge the lake's registry into the versioned dimension; all versions with their action."""
+    """Merge the lake's registry into the versioned dimension; all versions with their action.
+
+    A fund whose attributes changed gets a new version and its old one is closed, so that past
+    reports keep the name and manager of their time.
+    """
     snapshot = Snapshot(spark, data_dir)
     return versions.merge_versions(snapshot.warehouse(), snapshot.lake_registry, as_of)
 
 
 def rebuild_fund_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every fund's version history from the registry extracts, and return it."""
+    """Write every fund's version history from the registry extracts, and return it.
+
+    This recovers the history that a dimension lacks if it was only ever appended to.
+    """
     history = versions.version_history(Snapshot(spark, data_dir).extracts)
     return write_parquet(history, scratch_folder(spark, "fund-history"))
 
 
 def registry_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funds added, removed and changed from each registry extract to the next."""
+    """The funds added, removed and changed from each registry extract to the next.
+
+    Each changed attribute has its own row, with the old and the new value, for review or alerts.
+    """
     return versions.change_log(Snapshot(spark, data_dir).extracts)
 
 
 def audit_fund_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funds whose stored versions break the dimension's rules."""
+    """The funds whose stored versions break the dimension's rules.
+
+    Two current versions double a fund's rows in the returns report, and none hides them. Overlaps
+    and gaps do the same to joins by date.
+    """
     return integrity.version_faults(Snapshot(spark, data_dir).funds)
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the facts with broken links to the dimensions and the repeated ones."""
+    """Per month, the facts with broken links to the dimensions and the repeated ones.
+
+    No foreign key guards the fact table, so a broken link would only show as a total that is off.
+    """
     snapshot = Snapshot(spark, data_dir)
     return integrity.link_faults(snapshot.facts, snapshot.funds, snapshot.calendar)
 
 
 def reconcile_lake_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, the reports that lake and warehouse lack, share or disagree on."""
+    """Per date, the reports that lake and warehouse lack, share or disagree on.
+
+    This tells whether a load is complete, and which dates need a restatement or a reload.
+    """
     snapshot = Snapshot(spark, data_dir)
     return integrity.reconcile(snapshot.lake_daily, snapshot.facts)
 

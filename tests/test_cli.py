@@ -52,6 +52,8 @@ def test_a_damaged_archive_shows_in_the_exit_status(landing, tmp_path, capsys):
 def test_queries_are_listed_and_written(spark, data_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "quality_gate" in capsys.readouterr().out
+    assert main(["queries", "quality_gate"]) == 0
+    assert "null key" in capsys.readouterr().out
     assert main(["query", "quality_gate", data_dir, "--output", str(tmp_path / "gate")]) == 0
     assert "passed" in spark.read.parquet(str(tmp_path / "gate")).columns
 
