@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from fundlake.operators.quality import row_counts
 from fundlake.plans import calendar, corrections, end_to_end, lake, refresh
 from fundlake.plans.export import export_warehouse
-from fundlake.plans.incremental import RowsByFile, process_changed_files
-from fundlake.plans.ingest import ingest, ingest_new
+from fundlake.plans.ingest import ingest
 from fundlake.plans.load import load_warehouse
 from fundlake.plans.processing import process_raw
+from fundlake.plans.update import update_all_stages
 from fundlake.plans.versions import merge_versions
 from fundlake.plans.warehouse import Warehouse
 from fundlake.queries.catalog import all_queries
@@ -30,7 +30,6 @@ from fundlake.session import build_session, local_frame, temporary_scratch
 from fundlake.sources import storage
 from fundlake.sources.database import Database
 from fundlake.sources.parquet import read_parquet
-from fundlake.sources.table import Table
 from fundlake.streaming.batches import Schedule
 from fundlake.streaming.deliveries import LiveLake, clean_arrivals, watch_landing
 
@@ -38,7 +37,6 @@ SHOWN_ROWS = 50
 FAILURES = ("failed", "invalid", "refused")
 # JDBC properties, and the environment variables that keep them off the command line.
 DATABASE_LOGIN = {"user": "FUNDLAKE_DB_USER", "password": "FUNDLAKE_DB_PASSWORD"}
-REFRESHED_REPORTS = {"returns": refresh.follow_returns, "drawdowns": refresh.follow_drawdowns}
 
 _LOAD_SCHEMA = "rows_added long, status string"
 
@@ -95,13 +93,8 @@ def _run(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def _update(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Unpack only the new downloads, and clean only the daily files that they change."""
-    record = Table(spark, storage.join(given.lake, "ingested"))
-    daily = RowsByFile(spark, storage.join(given.lake, "daily"))
-    ingested = ingest_new(record, given.landing, given.raw)
-    actions = process_changed_files(ingested, given.raw, daily)
-    damaged = ingested.where(F.col("status") == "failed").select("status")
-    return damaged.union(actions.select("action")).groupBy("status").count()
+    """Take only the new downloads, corrections included, through to the refreshed reports."""
+    return update_all_stages(spark, given.landing, given.root, given.as_of)
 
 
 def _merge_funds(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -141,12 +134,7 @@ def _extend_calendar(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
     """Update the warehouse's tables returns and drawdowns for what changed since the last time."""
-    warehouse = Warehouse(spark, given.warehouse)
-    reports = {
-        name: follow(refresh.report_table(spark, storage.join(warehouse.root, name)), warehouse)
-        for name, follow in REFRESHED_REPORTS.items()
-    }
-    return row_counts(reports)
+    return row_counts(refresh.follow_reports(Warehouse(spark, given.warehouse)))
 
 
 def _tidy(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -217,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "lake", "warehouse")
     command("report", _report, "warehouse", "reports")
     run = command("run", _run, "landing", "root")
-    command("update", _update, "landing", "raw", "lake")
+    update = command("update", _update, "landing", "root")
     merge_funds = command("merge-funds", _merge_funds, "lake", "warehouse")
     restate = command("restate", _restate, "lake", "warehouse")
     reload = command("reload", _reload, "lake", "warehouse")
@@ -232,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for options in (publish, load, merge_funds, restate, reload):
         options.add_argument("--prefix", default=lake.DEFAULT_PREFIX, help="folder inside the lake")
-    for options in (load, run, merge_funds):
+    for options in (load, run, update, merge_funds):
         options.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
         )

@@ -40,6 +40,10 @@ class RowsByFile:
         """Whether a run has finished."""
         return self.ledger.exists()
 
+    def n_runs(self) -> int:
+        """How many runs have finished. They are the partitions of ``rows``, counted from 1."""
+        return self.ledger.note(_RUN, 0)
+
     def read(self) -> DataFrame:
         """The rows of the latest issue of every file.
 
@@ -58,7 +62,7 @@ class RowsByFile:
 
     def swap(self, files: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the only rows of ``files``, which has a ledger entry per ``file_name``."""
-        run = self.ledger.note(_RUN, 0) + 1
+        run = self.n_runs() + 1
         # A run that was stopped may have left rows under this number.
         self.rows.replace(rows.withColumn(_RUN, F.lit(run)), [run], spread=False)
 

@@ -25,6 +25,7 @@ from fundlake.plans import reports
 from fundlake.plans.warehouse import Warehouse
 from fundlake.schemas import DAY, DIM_FUND, FACT, FUND, NAME, NET_FLOW, QUOTE, REPORT_ID
 from fundlake.session import materialize
+from fundlake.sources import storage
 from fundlake.sources.table import Notes, Table
 
 # Calendar days in which nearly every fund has enough quotes to fill the moving average.
@@ -56,6 +57,14 @@ def report_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=month_start(DAY))
 
 
+def follow_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Keep both reports up to date as the tables ``returns`` and ``drawdowns`` of ``warehouse``."""
+    return {
+        name: follow(report_table(warehouse.spark, storage.join(warehouse.root, name)), warehouse)
+        for name, follow in (("returns", follow_returns), ("drawdowns", follow_drawdowns))
+    }
+
+
 def follow_returns(report: Table, warehouse: Warehouse) -> DataFrame:
     """Write the returns report, or update it for whatever has changed in ``warehouse`` since."""
     state = _state_of(warehouse)

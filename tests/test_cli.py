@@ -1,4 +1,4 @@
-"""The command line, from downloads to reports."""
+"""The command line, from downloads to reports. The damaged archives are made up for the tests."""
 
 from pathlib import Path
 
@@ -6,10 +6,10 @@ import pytest
 
 from fundlake.cli import main
 from fundlake.plans import reports
-from fundlake.plans.incremental import RowsByFile
 from fundlake.plans.warehouse import Warehouse
+from fundlake.schemas import NOT_INFORMED
 from fundlake.sources.parquet import read_parquet
-from tests.builders import A, day, folder_with, text_file, zipped
+from tests.builders import A, B, day, folder_with, stop, text_file, zipped
 from tests.compare import assert_rows, rows_of
 
 RETURNS = [("FUNDO AÇÃO", A, day(3), 3, 50, 7)]
@@ -88,10 +88,30 @@ def test_corrections_reach_the_refreshed_reports_and_the_analyses(spark, landing
     assert rows_of(sheets, "denom_social", "vl_quota") == [("RENAMED", 4)]
 
 
-def test_an_update_cleans_what_is_new_and_reports_damage(spark, landing, tmp_path, capsys):
-    command = ["update", landing, str(tmp_path / "raw"), str(tmp_path / "lake")]
+def test_updates_apply_what_is_new_even_after_a_stop(spark, landing, tmp_path, monkeypatch, capsys):
+    command = ["update", landing, str(tmp_path)]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def land(month, *records):
+        content = text_file("CNPJ_FUNDO;DT_COMPTC;VL_QUOTA", *records)
+        folder_with(Path(landing), {f"inf_diario_fi_{month}.csv": content})
+
+    def returns():
+        report = read_parquet(spark, f"{warehouse.root}/returns")
+        return rows_of(report, "denom_social", "retorno_diario_pct")
+
+    land(202403, f"{A};2024-01-03;4", f"{B};2024-03-01;10", f"{B};2024-03-04;11")
     assert main(command) == 0
-    Path(landing, "cut.zip").write_bytes(b"PK")
+    assert returns() == [("FUNDO AÇÃO", 100), (NOT_INFORMED, 10)]
+
+    # This file comes last, but March's restatement of 3 January still outranks it.
+    land(202402, f"{A};2024-01-02;1", f"{A};2024-01-03;9")
+    registered = text_file("CNPJ_FUNDO;DENOM_SOCIAL", f"{B};LATE")
+    folder_with(Path(landing), {"cad_fi_2.csv": registered, "cut.zip": b"PK"})
+    with monkeypatch.context() as dying, pytest.raises(InterruptedError):
+        dying.setattr("fundlake.plans.update.upsert_reports", stop)
+        main(command)
     assert main(command) == 1
     assert "kept" in capsys.readouterr().out
-    assert RowsByFile(spark, f"{tmp_path}/lake/daily").read().count() == 2
+    assert returns() == [("FUNDO AÇÃO", 300), ("LATE", 10)]
+    assert (warehouse.facts.read().count(), warehouse.calendar.read().count()) == (4, 63)
