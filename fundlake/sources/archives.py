@@ -84,7 +84,7 @@ def list_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     listing = [
         (entry.base_name, entry.mtime.astimezone(UTC).replace(tzinfo=None))
         for entry in files.list_entries(storage.qualify(spark, landing_dir))
-        if entry.is_file and not files.is_partial(entry.base_name)
+        if entry.is_file
     ]
     return local_frame(spark, listing, "source_name string, landed_at timestamp_ntz")
 
@@ -126,26 +126,30 @@ def extract(members: Members, folder: str, name: str = "raw_name") -> int:
             with files.open_file(target) as present:
                 if _digest(present)["sha256"] == row["sha256"]:
                     return
-        with open_member() as source, files.create_file(target) as sink:
+        with open_member() as source, files.create_file(target, drafts) as sink:
             shutil.copyfileobj(source, sink, files.CHUNK_BYTES)
         yield {"target": target}
 
-    return members.map(write, "target string").count()
+    with storage.temporary_folder(members.rows.sparkSession, folder) as drafts:
+        return members.map(write, "target string").count()
 
 
 def write_files(contents: DataFrame, folder: str, name: str, content: str) -> int:
     """Write the binary column ``content`` of each row as a file in ``folder``; count them."""
-    folder = storage.qualify(contents.sparkSession, folder)
+    spark = contents.sparkSession
+    folder = storage.qualify(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_name, data in zip(batch[name].to_pylist(), batch[content]):
-                with files.create_file(storage.join(folder, _inside_folder(file_name))) as sink:
+                target = storage.join(folder, _inside_folder(file_name))
+                with files.create_file(target, drafts) as sink:
                     sink.write(data.as_buffer())
             yield batch.select([name])
 
     # Spark would otherwise decode thousands of whole files into memory at a time.
-    with session_setting(contents.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", 8):
+    few_at_a_time = session_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", 8)
+    with few_at_a_time, storage.temporary_folder(spark, folder) as drafts:
         return contents.select(name, content).mapInArrow(write, f"{name} string").count()
 
 

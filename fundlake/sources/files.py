@@ -24,7 +24,6 @@ CHUNK_BYTES = 4 << 20
 _READ_AHEAD_BYTES = 1 << 20
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_PARTIAL_SUFFIX = ".partial"
 
 
 def list_entries(folder: str, pattern: str = "*") -> list[fs.FileInfo]:
@@ -48,25 +47,18 @@ def open_file(uri: str) -> BinaryIO:
 
 
 @contextmanager
-def create_file(uri: str) -> Iterator[BinaryIO]:
-    """Write a file that appears under its name only when it is complete."""
+def create_file(uri: str, drafts: str) -> Iterator[BinaryIO]:
+    """Write a file that appears under its name only when it is complete.
+
+    Until then it lies in ``drafts``, a folder on the same file system. The caller removes that
+    folder, and with it whatever lost or failed tasks left behind.
+    """
     filesystem, path = _resolve(uri)
-    folder = posixpath.dirname(path)
-    partial = f"{folder}/.{uuid.uuid4().hex}{_PARTIAL_SUFFIX}"
-    filesystem.create_dir(folder)
-    stream = filesystem.open_output_stream(partial)
-    try:
-        with stream:
-            yield stream
-    except BaseException:
-        filesystem.delete_file(partial)
-        raise
-    filesystem.move(partial, path)
-
-
-def is_partial(name: str) -> bool:
-    """Whether ``name`` belongs to a file that :func:`create_file` has not finished."""
-    return name.startswith(".") and name.endswith(_PARTIAL_SUFFIX)
+    _, draft = _resolve(f"{drafts}/{uuid.uuid4().hex}")
+    with filesystem.open_output_stream(draft) as stream:
+        yield stream
+    filesystem.create_dir(posixpath.dirname(path))
+    filesystem.move(draft, path)
 
 
 class _StoredFile(io.RawIOBase):

@@ -1,5 +1,6 @@
 """The command line, from downloads to reports. The damaged archives are made up for the tests."""
 
+import inspect
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from fundlake.cli import main
 from fundlake.plans import reports
 from fundlake.plans.warehouse import Warehouse
+from fundlake.queries.catalog import all_queries
 from fundlake.schemas import NOT_INFORMED
 from fundlake.sources.parquet import read_parquet
 from tests.builders import A, B, day, folder_with, stop, text_file, zipped
@@ -115,3 +117,9 @@ def test_updates_apply_what_is_new_even_after_a_stop(spark, landing, tmp_path, m
     assert "kept" in capsys.readouterr().out
     assert returns() == [("FUNDO AÇÃO", 300), ("LATE", 10)]
     assert (warehouse.facts.read().count(), warehouse.calendar.read().count()) == (4, 63)
+
+
+def test_the_query_guide_explains_every_query_as_its_docstring_does():
+    guide = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
+    for name, query in all_queries().items():
+        assert f"### {name}\n\n{inspect.getdoc(query)}\n" in guide

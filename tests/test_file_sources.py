@@ -136,3 +136,14 @@ def test_large_members_keep_their_record_numbers(spark, configure, monkeypatch,
     records, damaged = read_zipped_daily(spark, folder_with(tmp_path, landed))
     assert rows_of(records, "record_no", "cnpj_fundo") == [(n, str(n)) for n in range(1, 50)]
     assert_rows(damaged, [("b.zip",)])
+
+
+def test_a_task_that_dies_while_unpacking_leaves_nothing_in_the_raw_folder(spark, tmp_path):
+    sound = zipped(("a.csv", b"sound bytes"))
+    landing = folder_with(tmp_path / "landing", {"a.zip": sound})
+    members, _ = archives.inventory(archives.list_landed(spark, landing), landing)
+    # This damage is made up for the test. It shows only once the member is being written.
+    folder_with(tmp_path / "landing", {"a.zip": sound.replace(b"sound", b"wrong")})
+    with pytest.raises(PySparkException, match="CRC"):
+        archives.extract(members, str(tmp_path / "raw"))
+    assert list((tmp_path / "raw").iterdir()) == []
