@@ -154,6 +154,7 @@ def _refresh(
     )
     first_day, newest = starts.agg(F.min("since"), F.max("newest")).first()
     if first_day is None:
+        report.annotate(notes)
         return
     earliest = date_literal(first_day)
     hot = reports.hot_funds(facts.where(F.col(DAY) >= F.add_months(earliest, -1)))

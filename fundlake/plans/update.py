@@ -72,8 +72,8 @@ def merge_new_runs(warehouse: Warehouse, daily: RowsByFile) -> None:
     The older files' rows of those funds and dates compete too, so the order of arrival does not
     decide which one is stored.
     """
-    log, finished = warehouse.side_table("merged_runs"), daily.n_runs()
-    merged = log.note(daily.ledger.path, 0)
+    receipt = f"runs:{daily.ledger.path}"
+    merged, finished = warehouse.facts.note(receipt, 0), daily.n_runs()
     arrived = daily.rows.read(range(merged + 1, finished + 1))
     n_rows, first_day = arrived.agg(F.count("*"), F.min(DAY)).first()
     if not n_rows:
@@ -84,5 +84,4 @@ def merge_new_runs(warehouse: Warehouse, daily: RowsByFile) -> None:
     add_placeholder_funds(warehouse, contenders)
     upsert_reports(warehouse, contenders)
     extend_calendar(warehouse)
-    entry = local_frame(warehouse.spark, [(finished, n_rows)], "run long, n_rows long")
-    log.append(entry, {daily.ledger.path: finished})
+    warehouse.facts.annotate({receipt: finished})

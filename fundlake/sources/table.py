@@ -82,6 +82,12 @@ class Table:
         version = self._latest()
         return version.notes.get(name, default) if version else default
 
+    def annotate(self, notes: Notes) -> None:
+        """Store ``notes`` without changing a row, unless the table has them already."""
+        version = self._latest()
+        if (all_notes := {**version.notes, **notes}) != version.notes:
+            self._save(version._replace(number=version.number + 1, notes=all_notes))
+
     def n_changes(self) -> int:
         """How often the table has changed. The number names its present state."""
         version = self._latest()

@@ -45,7 +45,7 @@ def maintain_versions(
 
     A late extract can split a version, which takes the extracts after it to repair. They are kept
     in ``sightings``, best partitioned by date. Versions that started before a batch's first extract
-    stand for all older ones, so a batch in order reads none of the earlier extracts.
+    stand for all older ones, so a batch in order skips the earlier extracts.
     """
 
     def apply(batch: Batch) -> None:

@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from pathlib import Path
 
 from fundlake.plans import corrections, refresh
 from fundlake.plans.reports import drawdown_report, returns_report
@@ -127,3 +128,19 @@ def test_followed_reports_equal_rebuilt_ones_after_any_change(spark, warehouse,
     merge_versions(warehouse, registry(fund(A), fund(B, classe="other"), fund(C)), day(101))
     corrections.compact_facts(warehouse, warehouse.side_table("archive"))
     assert_current()
+
+
+def test_a_refresh_without_differences_stops_needing_the_replaced_files(spark, warehouse, tmp_path):
+    drawdowns = refresh.report_table(spark, str(tmp_path / "drawdowns"))
+    for number in (1, 2):
+        warehouse.facts.append(facts(report(A, number, informe_id=number)))
+    refresh.follow_drawdowns(drawdowns, warehouse)
+    replaced = warehouse.facts.read().inputFiles()
+    assert warehouse.facts.merge_small_files() == 1
+    refresh.follow_drawdowns(drawdowns, warehouse)
+
+    for uri in replaced:
+        Path(uri.removeprefix("file:")).unlink()
+    n_changes = drawdowns.n_changes()
+    assert refresh.follow_drawdowns(drawdowns, warehouse).count() == 2
+    assert drawdowns.n_changes() == n_changes
