@@ -1,8 +1,8 @@
 """The two standard reports on hand-worked rows, and their refresh."""
 
 import random
+import shutil
 from decimal import Decimal
-from pathlib import Path
 
 from fundlake.plans import corrections, refresh
 from fundlake.plans.reports import drawdown_report, returns_report
@@ -135,12 +135,11 @@ def test_a_refresh_without_differences_stops_needing_the_replaced_files(spark, w
     for number in (1, 2):
         warehouse.facts.append(facts(report(A, number, informe_id=number)))
     refresh.follow_drawdowns(drawdowns, warehouse)
-    replaced = warehouse.facts.read().inputFiles()
     assert warehouse.facts.merge_small_files() == 1
     refresh.follow_drawdowns(drawdowns, warehouse)
 
-    for uri in replaced:
-        Path(uri.removeprefix("file:")).unlink()
+    for uri in warehouse.facts.unused_folders():
+        shutil.rmtree(uri.removeprefix("file:"))
     n_changes = drawdowns.n_changes()
     assert refresh.follow_drawdowns(drawdowns, warehouse).count() == 2
     assert drawdowns.n_changes() == n_changes
