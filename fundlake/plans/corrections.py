@@ -1,4 +1,4 @@
-"""Correcting stored facts: restatements, reloaded months and repeated loads.
+"""Correcting stored facts: restatements, withdrawals, reloaded months and repeated loads.
 
 Each job rewrites only the months it affects, in a single change of the fact table.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.columns import union_all
 from fundlake.operators.constraints import conform_types, fits_types
 from fundlake.operators.dedup import keep_last
-from fundlake.operators.joins import keep_known_keys
+from fundlake.operators.joins import keep_known_keys, keep_new_keys
 from fundlake.plans.load import stored_near
 from fundlake.plans.versions import label_actions
 from fundlake.plans.warehouse import Load, Warehouse
@@ -52,6 +52,20 @@ def upsert_reports(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     return label_actions(facts.read(), REPORT_ID, updated, highest_id, "inserted")
 
 
+def withdraw_reports(warehouse: Warehouse, withdrawn: DataFrame, archive: Table) -> None:
+    """Move the facts of the funds and dates in ``withdrawn`` to ``archive``.
+
+    Rows are archived first and never twice, so a stopped run can be repeated.
+    """
+    facts = warehouse.facts
+    if months := facts.partitions_of(withdrawn):
+        stored, archived = facts.read(months), archive.create(FACT.schema).read()
+        leaving = keep_known_keys(stored, withdrawn, [FUND, DAY])
+        archive.append(leaving.join(archived, REPORT_ID, "left_anti"))
+        facts.reserve_ids()
+        facts.replace(keep_new_keys(stored, withdrawn, [FUND, DAY]), months)
+
+
 def reload_month(warehouse: Warehouse, daily: DataFrame, month: date) -> Load:
     """Replace the stored facts of the month of ``month`` with the lake's rows of known funds.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import name_matches
 from fundlake.operators.columns import union_all
 from fundlake.operators.dedup import keep_last
+from fundlake.operators.joins import keep_known_keys
 from fundlake.plans import cleaning
 from fundlake.plans.processing import daily_files
 from fundlake.schemas import DAY, FILE, FUND
@@ -56,6 +57,15 @@ class RowsByFile:
         outdated = (F.col(FILE) == F.col("reissued_file")) & (F.col(_RUN) < F.col("latest_run"))
         return finished.join(materialize(reissued, "reissued"), outdated, "left_anti").drop(_RUN)
 
+    def touched_since(self, run: int) -> DataFrame:
+        """The rows that the runs after ``run`` added, and the older ones that they replaced."""
+        added = self.rows.read(range(run + 1, self.n_runs() + 1))
+        reissued = self.ledger.read().where(F.col(_REISSUED) & (F.col(_RUN) > run))
+        if reissued.isEmpty():
+            return added
+        replaced = keep_known_keys(self.rows.read(range(run + 1)), reissued, [FILE])
+        return added.unionByName(replaced)
+
     def files(self, like: DataFrame) -> DataFrame:
         """What the ledger holds of each file, in the columns of ``like``."""
         return self.ledger.read().select(*like.columns) if self.exists() else like.limit(0)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_literal
 from fundlake.operators.columns import union_all
-from fundlake.operators.joins import keep_known_keys
+from fundlake.operators.joins import keep_known_keys, keep_new_keys
 from fundlake.plans.calendar import extend_calendar
-from fundlake.plans.corrections import upsert_reports
+from fundlake.plans.corrections import upsert_reports, withdraw_reports
 from fundlake.plans.incremental import RowsByFile, process_changed_files
 from fundlake.plans.ingest import ingest_new
 from fundlake.plans.lake import Lake
@@ -40,7 +40,7 @@ def update_all_stages(
 
     Unlike a full run, this also applies corrections: a changed fund gets a new version, and each
     fund and date holds the row of its latest file. A fund that reports before it is registered gets
-    a placeholder version. Facts are never deleted, even if a file is issued again without them.
+    a placeholder version. Reports that a file is issued again without are withdrawn.
 
     Returns the ``count`` of each ``subject`` and ``status``.
     """
@@ -67,21 +67,23 @@ def update_all_stages(
 
 
 def merge_new_runs(warehouse: Warehouse, daily: RowsByFile) -> None:
-    """Merge into the facts every fund and date that ``daily`` got a row for since the last merge.
+    """Make the facts agree with ``daily`` on each fund and date that changed since the last merge.
 
-    The older files' rows of those funds and dates compete too, so the order of arrival does not
-    decide which one is stored.
+    All files' rows of those funds and dates compete, so the order of arrival does not decide which
+    one is stored. Where no row is left, the fact moves to the table ``archived_facts``.
     """
     receipt = f"runs:{daily.ledger.path}"
     merged, finished = warehouse.facts.note(receipt, 0), daily.n_runs()
-    arrived = daily.rows.read(range(merged + 1, finished + 1))
-    n_rows, first_day = arrived.agg(F.count("*"), F.min(DAY)).first()
-    if not n_rows:
+    if merged == finished:
         return
 
-    recent = daily.read().where(F.col(DAY) >= date_literal(first_day))
-    contenders = materialize(keep_known_keys(recent, arrived, [FUND, DAY]), "contenders")
+    report = [FUND, DAY]
+    touched = materialize(daily.touched_since(merged).select(*report).distinct(), "touched")
+    recent = daily.read().where(F.col(DAY) >= date_literal(touched.agg(F.min(DAY)).first()[0]))
+    contenders = materialize(keep_known_keys(recent, touched, report), "contenders")
     add_placeholder_funds(warehouse, contenders)
     upsert_reports(warehouse, contenders)
+    withdrawn = materialize(keep_new_keys(touched, contenders, report), "withdrawn")
+    withdraw_reports(warehouse, withdrawn, warehouse.side_table("archived_facts"))
     extend_calendar(warehouse)
     warehouse.facts.annotate({receipt: finished})

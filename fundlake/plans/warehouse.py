@@ -100,6 +100,10 @@ class WarehouseTable(Table):
         known = self.note(_HIGHEST_ID)
         return self._highest_in(self.read()) if known is None else known
 
+    def reserve_ids(self) -> None:
+        """Make sure that no stored key is given out again, even if its row is removed."""
+        self.annotate({_HIGHEST_ID: self.highest_id()})
+
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         return self.read().limit(0)

@@ -118,6 +118,12 @@ def test_updates_apply_what_is_new_even_after_a_stop(spark, landing, tmp_path, m
     assert returns() == [("FUNDO AÇÃO", 300), ("LATE", 10)]
     assert (warehouse.facts.read().count(), warehouse.calendar.read().count()) == (4, 63)
 
+    # Issued again without two reports: February's value comes back, and the other is withdrawn.
+    land(202403, f"{B};2024-03-01;10")
+    main(command)
+    assert returns() == [("FUNDO AÇÃO", 800)]
+    assert rows_of(warehouse.side_table("archived_facts").read(), "vl_quota") == [(11,)]
+
 
 def test_the_query_guide_explains_every_query_as_its_docstring_does():
     guide = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()

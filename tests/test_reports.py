@@ -143,3 +143,14 @@ def test_a_refresh_without_differences_stops_needing_the_replaced_files(spark, w
     n_changes = drawdowns.n_changes()
     assert refresh.follow_drawdowns(drawdowns, warehouse).count() == 2
     assert drawdowns.n_changes() == n_changes
+
+
+def test_a_withdrawn_fact_does_not_pass_its_id_on(spark, warehouse, tmp_path):
+    drawdowns = refresh.report_table(spark, str(tmp_path / "drawdowns"))
+    warehouse.funds.append(versions(fund(A)))
+    warehouse.facts.append(facts(report(A, 1, 10), report(A, 2, 20)))
+    refresh.follow_drawdowns(drawdowns, warehouse)
+    corrections.withdraw_reports(warehouse, facts(report(A, 2)), warehouse.side_table("archive"))
+    refresh.follow_drawdowns(drawdowns, warehouse)
+    corrections.upsert_reports(warehouse, lake_daily(report(A, 40, 5)))
+    assert rows_of(refresh.follow_drawdowns(drawdowns, warehouse), "drawdown_pct") == [(-50,), (0,)]
