@@ -68,13 +68,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared scratch space, and read them back.
 
     The result outlives any executor, and Spark knows its true size when it picks a join.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
 
 
