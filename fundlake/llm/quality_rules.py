@@ -2,34 +2,35 @@
 
 Prose in one language has a steady mix of character classes and of its most common words. Menus,
 tables, shouting and symbol noise do not. Each language's references come from the corpus itself,
-and a document is measured against them by Jensen-Shannon distance. Texts are never shuffled: all
-measures are expressions over one row.
+and a document is measured against them by Jensen-Shannon distance. A text is reduced to a short
+profile by expressions over its own row, so judging it shuffles no text.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import keep_new_keys, lookup_join
 from fundlake.session import materialize
 
 _SPACE = r"\x20\x09-\x0D"
 # Character classes: small or caseless letters with white space, capitals, digits, and the
 # punctuation of prose. All other characters form a last class.
 CHARACTER_CLASSES = (
-    rf"a-z{_SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}",
+    rf"\p{{Ll}}{_SPACE}\p{{Lo}}\p{{Lm}}\p{{M}}",
     r"\p{Lu}\p{Lt}",
     r"\p{N}",
-    r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿、。，""",
+    r""".,;:?'"()¿、。，\p{Pd}\p{Pi}\p{Pf}""",
 )
 _SYMBOLS = "#*$%&|<>"
 # Each document casts this many votes for its words, whatever its length. Whole numbers add up
 # alike in any order.
 _VOTES = 10**7
-_BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -38,15 +39,18 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.2
+    max_character_distance: float = 0.23
     max_word_distance: float = 0.28
+    # The common words are a language's most frequent short ones. These are function words, whose
+    # use does not depend on the topic.
     n_common_words: int = 10
-    # A language with fewer documents of ``min_words`` has no references.
+    common_word_chars: int = 4
+    # A language with fewer documents that pass the base rules has no references.
     min_reference_docs: int = 10
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per input row of ``doc_id``, ``text`` and ``lang``, with these columns:
+    """One row per input row of ``doc_id``, ``text`` and ``lang``, with the id and these columns:
 
     - ``n_words`` (runs of anything but ASCII white space), their ``word_chars``, ``n_symbols``,
       ``n_dup_lines`` (lines with a word that repeat an earlier one) and ``n_repeat_words`` (words
@@ -60,194 +64,173 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     base rules alone decide. A null or empty text has no words and fails. Repeated rows and null
     ids stay, an empty table gives no rows, and other columns are ignored.
     """
-    judged = _judge(docs.select("doc_id", "text", "lang"), rules)
-    verdicts = "base_failed", "kept", "character_distance", "word_distance"
-    return judged.select("row.doc_id", *(F.col(name).cast("long") for name in _BASE), *verdicts)
+    return _judge(docs.select("doc_id", "text", "lang"), "doc_id", rules)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, with all their columns."""
-    return _judge(docs, rules).where("kept").select("row.*")
+    """The rows that :func:`judge_documents` keeps, with all their columns.
 
-
-def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``lang``: ``class_shares``, ``common_words`` and their ``word_shares``.
-
-    All documents of ``min_words`` count, and equally. A class's share is its median over them,
-    which junk in the corpus hardly moves. The last word share is that of all other words. Ties
-    among common words go by spelling.
+    Verdicts find their rows by content, so ids may repeat or be null.
     """
-    texts = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    texts = texts.where(F.col("text").rlike(_at_least(max(rules.min_words, 1))))
-
-    # Rounded shares take at most 10,001 values, which bounds the state of an exact median.
-    shares = [
-        F.round(F.col("class_counts")[at] * 10_000.0 / F.col("n_chars"))
-        for at in range(len(CHARACTER_CLASSES) + 1)
-    ]
-    classes = (
-        _with_class_counts(texts)
-        .groupBy("lang")
-        .agg(F.count("*").alias("n_docs"), F.array(*map(F.median, shares)).alias("medians"))
-        .where(F.col("n_docs") >= rules.min_reference_docs)
-    )
+    content = F.struct("lang", F.md5("text").alias("text")).alias("content")
+    rejected = _judge(docs.select(content, "text", "lang"), "content", rules).where(~F.col("kept"))
+    rows = docs.select(content, F.struct("*").alias("row"))
+    return keep_new_keys(rows, rejected, ["content"]).select("row.*")
 
-    ballots = _computed(texts, words=_words(F.col("text"))).select(
-        "lang", F.floor(_VOTES / F.size("words")).alias("votes"), "words"
-    )
+
+def common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each ``lang`` with its ``common_words``. All documents vote equally; ties go by spelling."""
+    worded = docs.where(F.col("lang").isNotNull()).select("lang", _words().alias("words"))
+    ballots = worded.withColumn("votes", F.floor(F.try_divide(F.lit(_VOTES), F.size("words"))))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("votes"), "word"))
-    common = (
-        ballots.select("lang", "votes", F.explode("words").alias("word"))
+    return (
+        ballots.select("lang", "votes", F.explode_outer("words").alias("word"))
+        .where(F.length("word") <= rules.common_word_chars)
         .groupBy("lang", "word")
         .agg(F.sum("votes").alias("votes"))
         .withColumn("place", place)
         .where(F.col("place") <= rules.n_common_words)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "votes"))).alias("common"))
-    )
-    votes = _with_remainder(F.col("common.votes"), F.col("n_docs") * _VOTES)
-    return classes.join(common, "lang").select(
-        "lang",
-        _shares(F.col("medians")).alias("class_shares"),
-        F.col("common.word").alias("common_words"),
-        _shares(votes).alias("word_shares"),
+        .agg(F.sort_array(F.collect_list("word")).alias("common_words"))
     )
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
-    """The distance, from 0 to 1, between two arrays of shares that each sum to 1."""
+    """The distance, from 0 to 1, between two histograms. Null if one is null or all zeros."""
 
     def divergence(p: Column, q: Column) -> Column:
-        from_p, from_q = (F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0) for x in (p, q))
+        from_p, from_q = (x * F.zeroifnull(F.log2(F.try_divide(2 * x, p + q))) for x in (p, q))
         return (from_p + from_q) / 2
 
-    return F.sqrt(F.abs(_total(F.zip_with(one, other, divergence))))
-
-
-def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each document as the struct ``row``, with its measures and verdicts."""
-    references = materialize(language_references(docs, rules), "language-references")
-    text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
-    rows = docs.select(F.struct("*").alias("row"), "lang", F.coalesce(text, F.lit("")).alias("text"))
-    rows = _with_class_counts(rows.join(references, "lang", "left"))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    rows = _computed(rows, words=_words(text), lines=lines)
-    rows = _computed(
-        _with_repeat_words(rows),
-        n_words=F.size(words),
-        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
-        n_symbols=F.length(F.regexp_replace("unclassed", f"[^{_SYMBOLS}]+", "")),
-        spaced=F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" ")),
-    )
-    rows = _computed(
-        rows,
-        word_chars=F.length("spaced") - 2 * n_words,
-        word_counts=F.transform("common_words", lambda word: _uses(word, F.col("spaced"))),
-    )
-    class_shares = _shares(F.col("class_counts"))
-    word_shares = _shares(_with_remainder(F.col("word_counts"), n_words))
-    n_repeats = F.col("n_repeat_words").cast("long")
-    rows = _computed(
-        rows,
-        base_failed=(n_words < rules.min_words)
-        | (100 * n_repeats > rules.max_repeat_percent * n_words.cast("long")),
-        character_distance=F.when(
-            n_words > 0, jensen_shannon_distance(class_shares, F.col("class_shares"))
-        ),
-        word_distance=F.when(
-            n_words > 0, jensen_shannon_distance(word_shares, F.col("word_shares"))
-        ),
-    )
-    strays = _exceeds(
-        "character_distance", rules.max_character_distance, len(CHARACTER_CLASSES), n_words
-    ) | _exceeds("word_distance", rules.max_word_distance, rules.n_common_words, n_words)
-    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strays, F.lit(False)))
-
+    return F.sqrt(F.abs(_total(F.zip_with(_shares(one), _shares(other), divergence))))
 
-def _exceeds(distance: str, limit: float, freedom: int, n_words: Column) -> Column:
-    """Whether a squared distance passes the limit by more than its mean under pure sampling."""
-    chance = F.try_divide(F.lit(freedom / (8 * math.log(2))), n_words)
-    return F.col(distance) ** 2 > limit**2 + chance
 
+def _judge(docs: DataFrame, key: str, rules: QualityRules) -> DataFrame:
+    vocabulary = materialize(common_words(docs, rules), "common-words")
+    profiles = materialize(_profiles(docs.join(vocabulary, "lang", "left"), key, rules), "profiles")
+    n_words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    profiles = profiles.withColumn("base_failed", (n_words < rules.min_words) | repetitive)
 
-def _with_class_counts(rows: DataFrame) -> DataFrame:
-    """Add ``n_chars``, ``class_counts``, and the ``unclassed`` characters of ``text``.
+    def is_near(distance: Column, limit: float, freedom: int) -> Column:
+        """Beyond the limit, a squared distance may have its mean value under pure sampling."""
+        chance = F.try_divide(F.lit(freedom / (8 * math.log(2))), n_words)
+        return F.coalesce(distance**2 <= limit**2 + chance, F.lit(True))
 
-    The classes are removed in turn, so only the first pattern reads the whole text.
-    """
-    rests = ["text", *(f"rest_{at}" for at in range(1, len(CHARACTER_CLASSES))), "unclassed"]
-    for members, before, after in zip(CHARACTER_CLASSES, rests, rests[1:]):
-        rows = _computed(rows, **{after: F.regexp_replace(before, f"[{members}]+", "")})
-    rows = _computed(rows, lengths=F.array(*map(F.length, rests), F.lit(0)))
-    lengths = F.col("lengths")
-    counts = F.array(*(lengths[at] - lengths[at + 1] for at in range(len(rests))))
-    return _computed(rows, n_chars=lengths[0], class_counts=counts)
+    by_class = jensen_shannon_distance(F.col("class_counts"), F.col("class_reference"))
+    by_word = jensen_shannon_distance(F.col("word_counts"), F.col("word_reference"))
+    kept = (
+        ~F.col("base_failed")
+        & is_near(by_class, rules.max_character_distance, len(CHARACTER_CLASSES))
+        & is_near(by_word, rules.max_word_distance, rules.n_common_words)
+    )
+    return lookup_join(profiles, _references(profiles, rules), ["lang"], "left").select(
+        key,
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+        kept.alias("kept"),
+        by_class.alias("character_distance"),
+        by_word.alias("word_distance"),
+    )
 
 
-def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``, in time n log n for a text of n ``words``.
+def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each language's two histograms: the median share of each bin, which junk hardly moves.
 
-    Sorting brings equal windows together. A cheap first sort of numbers, a window's hash above its
-    position, leaves few suspects. Sorting those by their words settles them exactly.
+    Shares are rounded to 10,001 values, and that bounds the state of an exact median.
     """
-    words, keys, windows = F.col("words"), F.col("keys"), F.col("windows")
-
-    def window_at(start: Column) -> list[Column]:
-        return [F.get(words, start + step) if step else F.get(words, start) for step in range(3)]
 
-    def key(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start)
+    def medians(counts: str, n_bins: int) -> Column:
+        whole = _total(F.col(counts)) / 10_000
+        shares = (F.round(F.try_divide(F.col(counts)[at], whole)) for at in range(n_bins))
+        return F.array(*map(F.median, shares))
 
-    def shares_hash(own: Column, at: Column) -> Column:
-        before, after = (F.shiftright(own.bitwiseXOR(F.get(keys, at + n)), 32) for n in (-1, 1))
-        return (before == 0) | (after == 0)
+    references = profiles.where(~F.col("base_failed")).groupBy("lang").agg(
+        F.count("*").alias("n_docs"),
+        medians("class_counts", len(CHARACTER_CLASSES) + 1).alias("class_reference"),
+        medians("word_counts", rules.n_common_words + 1).alias("word_reference"),
+    )
+    return references.where(F.col("n_docs") >= rules.min_reference_docs)
 
-    def spelled(own: Column) -> Column:
-        start = own.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window_at(start)).alias("text"), start.alias("start"))
 
-    def is_repeated(own: Column, at: Column) -> Column:
-        before, after = (F.get(windows, at + step)["text"] for step in (-1, 1))
-        return (own["text"] == before) | (own["text"] == after)
+def _profiles(docs: DataFrame, key: str, rules: QualityRules) -> DataFrame:
+    """The counts and histograms of each text.
 
-    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    rows = _computed(rows, unsorted=F.transform(starts, key))
-    rows = _computed(rows, keys=F.sort_array("unsorted"))
-    rows = _computed(rows, windows=F.sort_array(F.transform(F.filter(keys, shares_hash), spelled)))
-    rows = _computed(rows, starts=F.sort_array(F.filter(windows, is_repeated)["start"]))
-    newly_covered = F.transform(
-        "starts", lambda start, at: F.least(start - F.get("starts", at - 1), F.lit(3))
+    Lambdas are interpreted, so the work per word is done without them first, in generated code.
+    """
+    text, words = F.col("text"), F.col("words")
+    # Each class is removed in turn. A plain first pattern leaves little for the slow Unicode ones.
+    rests = ["text", *(f"rest_{at}" for at in range(len(CHARACTER_CLASSES)))]
+    rows = docs.withColumn("text", F.coalesce(text, F.lit(""))).withColumn("words", _words())
+    rest = F.regexp_replace(text, "[a-z ]+", "")
+    for members, name in zip(CHARACTER_CLASSES, rests[1:]):
+        rows, rest = rows.withColumn(name, F.regexp_replace(rest, f"[{members}]+", "")), F.col(name)
+
+    def uses(at: int) -> Column:
+        others = F.array_remove(words, F.get("common_words", at))
+        return F.zeroifnull(F.size(words) - F.array_size(others))
+
+    counted = rows.select(
+        key,
+        "lang",
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(rest, f"[^{_SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+        F.array(*map(F.length, rests), F.lit(0)).alias("lengths"),
+        F.array(*map(uses, range(rules.n_common_words))).alias("uses"),
+        F.split(text, "\n").alias("lines"),
+        _sorted_windows(words).alias("windows"),
+    )
+    lengths = [F.col("lengths")[at] for at in range(len(rests) + 1)]
+    other_words = (F.col("n_words") - _total(F.col("uses"))).cast("int")
+    return (
+        _barrier(counted)
+        .withColumn("lines", F.filter("lines", lambda line: line.rlike(f"[^{_SPACE}]")))
+        .withColumn("starts", _repeated_starts(F.col("windows")))
+        .withColumns(
+            {
+                "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+                "n_repeat_words": _covered_words(F.col("starts")),
+                "class_counts": F.array(*(more - fewer for more, fewer in pairwise(lengths))),
+                "word_counts": F.array_append("uses", other_words),
+            }
+        )
+        .drop("lengths", "uses", "lines", "windows", "starts")
     )
-    return _computed(rows, n_repeat_words=_total(newly_covered))
 
 
-def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated exactly once per row.
+def _words() -> Column:
+    return F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
 
-    Spark would copy a plain column's expression into filters and lambdas, where it runs once per
-    use or even per element. It copies nothing out of a generator.
-    """
-    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+
+def _sorted_windows(words: Column) -> Column:
+    """Each three words and their start, equal ones side by side. The last two hold nulls."""
+    size = F.size(words)
+    second, third = F.slice(words, 2, size), F.slice(words, 3, size)
+    parts = {"first": words, "second": second, "third": third, "start": F.sequence(F.lit(0), size)}
+    return F.sort_array(F.arrays_zip(*(part.alias(name) for name, part in parts.items())))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
+def _repeated_starts(windows: Column) -> Column:
+    """The rising starts of the sorted ``windows`` that equal a neighbour."""
 
+    def both_if_equal(one: Column, other: Column) -> Column:
+        third, second, first = (one[word] == other[word] for word in ("third", "second", "first"))
+        return F.when(third & second & first, F.array(one["start"], other["start"]))
 
-def _at_least(n_words: int) -> str:
-    return f"^(?:[{_SPACE}]*+[^{_SPACE}]++){{{n_words}}}"
+    pairs = F.zip_with(windows, F.slice(windows, 2, F.size(windows)), both_if_equal)
+    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
 
 
-def _uses(word: Column, spaced: Column) -> Column:
-    """How often ``word`` is in a text where each word has a space of its own on both sides."""
-    needle = F.concat(F.lit(" "), word, F.lit(" "))
-    removed = F.octet_length(spaced) - F.octet_length(F.replace(spaced, needle))
-    return removed / F.octet_length(needle)
+def _covered_words(starts: Column) -> Column:
+    """How many words the windows at these rising starts cover. Each counts up to the next."""
+    following = F.slice(starts, 2, F.size(starts))
+    covered = F.zip_with(starts, following, lambda start, later: F.least(later - start, F.lit(3)))
+    return _total(covered).cast("long")
 
 
-def _with_remainder(counts: Column, whole: Column) -> Column:
-    return F.concat(counts.cast("array<double>"), F.array(whole - _total(counts)))
+def _barrier(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark moves no expression across a generator into the steps after it."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def _shares(counts: Column) -> Column:
