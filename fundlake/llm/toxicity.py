@@ -8,12 +8,13 @@ to inflections that no example had.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +25,31 @@ from fundlake.llm.words import WordCache, Words
 from fundlake.session import local_frame, materialize
 
 DICTIONARY_BYTES = 1 << 16
-# Calibration picks how many bytes the toxic dictionary must save on a window, from these.
-SAVINGS = (2, 3, 4, 5, 6, 7)
+# A window is a hit if the toxic dictionary saves this many percent. Calibration weighs them all.
+SAVINGS = (20, 33, 40, 50, 57, 66)
 # A document is judged by its worst passage of this many words, so length cannot hide abuse.
 PASSAGE_WORDS = 400
+# Tables large enough that the search for matches misses little of a dictionary.
+_SEARCH = {
+    "strategy": zstandard.STRATEGY_BTOPT,
+    "min_match": 5,
+    "target_length": 32,
+    "search_log": 5,
+    "hash_log": 17,
+    "chain_log": 18,
+    "window_log": 18,
+}
 _FOLDS = 4
+# A word's fragments are this many of its first characters: two stems, and any real word whole.
+_FRAGMENT_CHARS = (4, 5, 64)
 # The most fragments of either class that are fetched to train the dictionaries on.
 _MAX_FRAGMENTS = 30_000
 # A telling fragment is in this many toxic examples, and in this many times fewer ordinary ones.
 _MIN_EXAMPLES, _MIN_RATIO = 3, 4
 # Two spaces on either side make a whole word a longer match than the inside of another.
 _EDGE = "  "
-# zstandard stores very short inputs unchanged, so each window gets a compressible margin.
-_MARGIN = bytes(16)
+# zstandard stores very short inputs unchanged, so each window is set between compressible margins.
+_MARGINS = b"\0" * 32, b"\1" * 16
 
 
 @dataclass(frozen=True)
@@ -48,19 +61,14 @@ class Dictionaries:
 
     @classmethod
     def train(cls, toxic: Sequence[str], ordinary: Sequence[str]) -> Dictionaries:
-        """Train on fragments of each class, the most frequent first.
-
-        Ordinary fragments that still compress better as toxic are then added to their dictionary.
-        """
-        first = cls(_train_content(toxic), _train_content(ordinary))
-        mistaken = [fragment for fragment in ordinary if first.saving(fragment) >= SAVINGS[0]]
-        return cls(first.toxic, first.ordinary + _train_content(mistaken))
+        """Train on fragments of each class, the most frequent first."""
+        return cls(_train_content(toxic), _train_content(ordinary))
 
     def saving(self, window: str) -> int:
-        """How many bytes shorter a window is with the toxic dictionary than with the other."""
-        data = _MARGIN + window.encode() + _MARGIN
-        as_toxic, as_ordinary = self._compressors
-        return len(as_ordinary.compress(data)) - len(as_toxic.compress(data))
+        """By how many percent a window is shorter with the toxic dictionary than the other."""
+        data = window.encode().join(_MARGINS)
+        toxic, ordinary = [len(compress(data)) - fixed for compress, fixed in self._compressors]
+        return 100 * (ordinary - toxic) // max(ordinary, toxic, 1)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: its words, then for each of ``SAVINGS`` the most hits in one passage."""
@@ -84,17 +92,15 @@ class Dictionaries:
         return WordCache(lambda word: self.saving(_EDGE + word + _EDGE), pa.int32())
 
     @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            3, source_size=64, dict_size=2 * DICTIONARY_BYTES, min_match=4
-        )
+    def _compressors(self) -> list[tuple[Callable[[bytes], bytes], int]]:
+        """Each dictionary's compressor, and the bytes it spends on the frame and the margins."""
+        settings = zstandard.ZstdCompressionParameters(**_SEARCH)
         compressors = []
         for content in (self.toxic, self.ordinary):
             dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
-            compressors.append(
-                zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-            )
+            packer = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+            compressors.append((packer.compress, len(packer.compress(b"".join(_MARGINS)))))
         return compressors
 
 
@@ -186,21 +192,26 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 def _count_fragments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Words and word beginnings, and the examples that hold each, by fold and label."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    cells = [f"cell_{at}" for at in range(2 * _FOLDS)]
+
+    def count(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arriving:
+            waiting = batch["cell"].to_numpy()
+            for texts in batches.pieces(batch["text"], batches.LARGE_PIECE):
+                cell, waiting = np.split(waiting, [len(texts)])
+                fragments, fragment, text = _fragments_of(texts)
+                counts = np.zeros((len(cells), len(fragments)), np.int64)
+                np.add.at(counts, (cell[text], fragment), 1)
+                yield pa.record_batch([fragments, *counts], ["fragment", *cells])
 
-    def fragments_of(word: Column) -> Column:
-        window = F.concat(F.lit(_EDGE), word, F.lit(_EDGE))
-        return F.array(*(F.substring(window, 1, len(_EDGE) + n) for n in (4, 5, 64)))
-
-    fragments = F.array_distinct(F.flatten(F.transform(F.array_distinct(words), fragments_of)))
-    cell = F.col("fold") * 2 + F.col("label")
     counted = (
-        examples.select("fold", "label", F.explode(fragments).alias("fragment"))
+        examples.select((F.col("fold") * 2 + F.col("label")).alias("cell"), "text")
+        .mapInArrow(count, ", ".join(["fragment string", *(f"{cell} long" for cell in cells)]))
         .groupBy("fragment")
         .agg(
-            F.array(*(F.count_if(cell == at) for at in range(2 * _FOLDS))).alias("counts"),
-            F.sum("label").alias("toxic"),
-            F.sum(1 - F.col("label")).alias("ordinary"),
+            F.array(*map(F.sum, cells)).alias("counts"),
+            sum(map(F.sum, cells[1::2])).alias("toxic"),
+            sum(map(F.sum, cells[::2])).alias("ordinary"),
         )
     )
     counted = materialize(counted, "fragments")
@@ -214,6 +225,18 @@ def _count_fragments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["fragment"].to_numpy(), counts.reshape(-1, _FOLDS, 2)
 
 
+def _fragments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct fragments, and each pair of a fragment's and a text's number once."""
+    words = Words.normalized(texts)
+    coded = words.flat.dictionary_encode()
+    windows = pc.binary_join_element_wise(_EDGE, coded.dictionary, _EDGE, "")
+    cuts = [pc.utf8_slice_codeunits(windows, 0, len(_EDGE) + n) for n in _FRAGMENT_CHARS]
+    fragments = pa.concat_arrays(cuts).dictionary_encode()
+    used = fragments.indices.to_numpy().reshape(len(cuts), -1)[:, coded.indices.to_numpy()]
+    pairs = pc.unique((used.astype(np.int64) * len(texts) + batches.owners(words.bounds)).ravel())
+    return fragments.dictionary, *np.divmod(pairs.to_numpy(), len(texts))
+
+
 def _train(fragments: np.ndarray, counts: np.ndarray) -> Dictionaries:
     order = np.argsort(-counts.sum(axis=1), kind="stable")
     fragments, (ordinary, toxic) = fragments[order], counts[order].T
