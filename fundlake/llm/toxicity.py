@@ -61,8 +61,13 @@ class Dictionaries:
 
     @classmethod
     def train(cls, toxic: Sequence[str], ordinary: Sequence[str]) -> Dictionaries:
-        """Train on fragments of each class, the most frequent first."""
-        return cls(_train_content(toxic), _train_content(ordinary))
+        """Train on fragments of each class, the most frequent first.
+
+        Ordinary fragments that still compress better as toxic are then added to their dictionary.
+        """
+        first = cls(_train_content(toxic), _train_content(ordinary))
+        mistaken = [fragment for fragment in ordinary if first.saving(fragment) >= SAVINGS[0]]
+        return cls(first.toxic, first.ordinary + _train_content(mistaken))
 
     def saving(self, window: str) -> int:
         """By how many percent a window is shorter with the toxic dictionary than the other."""
@@ -71,9 +76,12 @@ class Dictionaries:
         return 100 * (ordinary - toxic) // max(ordinary, toxic, 1)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its words, then for each of ``SAVINGS`` the most hits in one passage."""
+        """Per text: its words, then for each of ``SAVINGS`` the most hits in one passage.
+
+        A word that is said several times in a row is one hit.
+        """
         words = Words.normalized(texts)
-        savings = self._cache.apply(words.flat).to_numpy()
+        savings = self._cache.apply(words.flat).to_numpy() * ~words.repeats_previous()
         evidence = np.zeros((1 + len(SAVINGS), len(texts)), np.int64)
         evidence[0] = np.diff(words.bounds)
         for worst, least in zip(evidence[1:], SAVINGS):

@@ -40,6 +40,13 @@ class Words:
         spaced = pc.replace_substring_regex(texts, r"[^\pL\pM\pN \n]+", " ")
         return cls.split(pc.utf8_lower(spaced))
 
+    def repeats_previous(self) -> np.ndarray:
+        """Whether each word equals the one before it in its text."""
+        repeats = np.zeros(len(self.flat) + 1, bool)
+        repeats[1:-1] = pc.equal(self.flat[1:], self.flat[:-1]).to_numpy(False)
+        repeats[self.bounds] = False
+        return repeats[:-1]
+
     def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The XXH64 of every ``width`` consecutive words joined by spaces, and each text's bounds.
 

@@ -95,7 +95,7 @@ def test_stored_pages_give_their_articles(spark, large_data_dir):
 def test_urls_are_judged_as_by_trying_every_rule(spark, configure, monkeypatch, colliding):
     if colliding:
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
-        monkeypatch.setattr("fundlake.llm.url_filters._short_prefix", lambda full: full[:1])
+        monkeypatch.setattr("fundlake.llm.url_filters._short_prefix", lambda sha: sha.substr(1, 1))
     chance = random.Random(8)
 
     def place(longest):

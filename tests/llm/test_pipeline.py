@@ -28,7 +28,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         for key in left:
             gone.remove(key)
         removed.append(gone)
-    assert removed == [[50], [51, 900, 901, 902, 903, 904, 906, None], [52, 908, 908], [53]]
+    assert removed == [[50], [None, 51, 900, 901, 902, 903, 904, 906], [52, 908, 908], [53]]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert rows_of(pieces.where("start = 0"), "doc_id") == list(zip(left))
 
