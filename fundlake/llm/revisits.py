@@ -28,6 +28,7 @@ CONNECTION_HEADERS = (
     "upgrade",
 )
 BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-type")
+_SLICE_SECONDS = 300
 _TRACKING_PARAMETER = r"(?i)^(utm_\w*|gclid|fbclid)(=|$)"
 _URL = r"^([A-Za-z][\w+.-]*://)(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
 
@@ -118,18 +119,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _latest_earlier(heads: DataFrame) -> DataFrame:
     """For each ``url`` and ``captured_at``, the time ``original_at`` of the last response before.
 
-    A URL's timeline is cut by day and by second, so even the most captured one fits no single task
-    with more than the instants of one second or the seconds of one day.
+    A URL's timeline is cut by day and into slices of minutes. Even for the most captured URL, a
+    task gets no more than the distinct instants of one such slice, or one row per slice of a day.
     """
     time = F.col("captured_at")
     instants = (
         heads.dropna(subset=["url", "captured_at"])
         .groupBy("url", "captured_at")
         .agg(F.max(F.when(F.col("record_type") == "response", time)).alias("responded"))
-        .withColumn("second", F.unix_seconds(time))
-        .withColumn("day", F.floor(F.col("second") / 86_400))
+        .withColumn("slice", F.floor(F.unix_seconds(time) / _SLICE_SECONDS))
+        .withColumn("day", F.floor(F.unix_seconds(time) / 86_400))
     )
-    timeline = Series(("url",), ("captured_at",), ("day", "second"))
+    timeline = Series(("url",), ("captured_at",), ("day", "slice"))
     found = timeline.running(instants, "original_at", F.col("responded"), F.max, until=-1)
     return found.select("url", "captured_at", "original_at")
 
