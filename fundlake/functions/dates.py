@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_DATE = "yyyy-MM-dd"
+
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """The date that ``text`` spells exactly as yyyy-MM-dd or in ``other_formats``, else null."""
-    iso = F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
-    return F.coalesce(iso, *(F.try_to_date(text, pattern) for pattern in other_formats))
+    return F.coalesce(*(parse_exact_date(text, form) for form in (ISO_DATE, *other_formats)))
+
+
+def parse_exact_date(text: Column, form: str) -> Column:
+    """The date of the years 1 to 9999 that ``form`` writes exactly as ``text``, else null."""
+    if form == ISO_DATE:
+        return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    day = F.try_to_date(text, form)
+    return F.when(F.year(day).between(1, 9999) & (F.date_format(day, form) == text), day)
 
 
 def date_literal(day: date | None) -> Column:
@@ -47,6 +59,18 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_months(day: str, months: Collection[date | str]) -> Column:
+    """Whether ``day`` lies in a month that starts on one of ``months``.
+
+    Adjacent months become one plain range of dates, which a Parquet scan can skip files by.
+    """
+    starts = enumerate(sorted({date.fromisoformat(str(month)) for month in months}))
+    runs = groupby(starts, key=lambda nth: nth[1].year * 12 + nth[1].month - nth[0])
+    ends = ([date_literal(month) for _, month in run] for _, run in runs)
+    ranges = (F.col(day).between(run[0], F.last_day(run[-1])) for run in ends)
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of the week."""
     return F.trunc(day, "week")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.quality import validate
 from fundlake.plans import cleaning
+from fundlake.plans.date_formats import DATE_FORMAT, file_formats, with_iso_dates
 from fundlake.plans.lake import Lake
-from fundlake.schemas import DAY, FILE, FUND, NOT_INFORMED
-from fundlake.session import cached, local_frame
-from fundlake.sources.delimited import DelimitedFiles, Layout, even_splits, first_present
+from fundlake.schemas import DAY, FILE, FUND, NOT_INFORMED, ROW_ID
+from fundlake.session import cached, local_frame, materialize
+from fundlake.sources.delimited import DelimitedFiles, Layout, first_present
 from fundlake.sources.parquet import write_parquet
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,9 @@ def inspect_files(source: DelimitedFiles, layout: Layout) -> DataFrame:
     return source.shapes().withColumns({"key_column": key_column, "problem": problem})
 
 
-def process_raw(spark: SparkSession, raw_dir: str, processed_dir: str) -> DataFrame:
+def process_raw(
+    spark: SparkSession, raw_dir: str, processed_dir: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Clean, validate and write both datasets of ``raw_dir``; return an :class:`Outcome` for each.
 
     A dataset that is missing or fails validation leaves its earlier table in place and does not
@@ -71,7 +74,7 @@ def process_raw(spark: SparkSession, raw_dir: str, processed_dir: str) -> DataFr
     lake = Lake.at(processed_dir)
     outcomes = [
         process_registry(spark, raw_dir, lake.registry),
-        process_daily(spark, raw_dir, lake.daily),
+        process_daily(spark, raw_dir, lake.daily, date_formats),
     ]
     return local_frame(spark, outcomes, _OUTCOME_SCHEMA)
 
@@ -87,16 +90,48 @@ def process_registry(spark: SparkSession, raw_dir: str, table_path: str) -> Outc
     return _write_if_valid(found, groups, cleaning.valid_registry_rows, table_path, unique=True)
 
 
-def process_daily(spark: SparkSession, raw_dir: str, table_path: str) -> Outcome:
-    """Write the typed daily rows of all files to ``table_path``, one per fund, date and file."""
+def process_daily(
+    spark: SparkSession, raw_dir: str, table_path: str, date_formats: Sequence[str] = ()
+) -> Outcome:
+    """Write the typed daily rows of all files to ``table_path``, one per fund, date and file.
+
+    Dates must be yyyy-MM-dd, unless there are ``date_formats`` from which each file may use one.
+    """
     source = daily_files(spark, raw_dir)
     if not source:
         return _logged(Outcome("daily"))
-    groups = cleaning.daily_groups(source.read(cleaning.DAILY_LAYOUT, [FUND, DAY]), "position")
-    found = Outcome("daily", len(source))
+    records = source.read(cleaning.DAILY_LAYOUT, [FUND, DAY])
+    if date_formats:
+        formats = file_formats(records, "position", date_formats)
+        records = with_iso_dates(records, formats, date_formats)
+    groups, found = cleaning.daily_groups(records, "position"), Outcome("daily", len(source))
     return _write_if_valid(found, groups, cleaning.valid_daily_rows, table_path, unique=False)
 
 
+def process_daily_records(
+    raw: DataFrame, table_path: str, date_formats: Sequence[str]
+) -> tuple[Outcome, DataFrame]:
+    """Like :func:`process_daily`, for a table of raw records with a ``row_id``.
+
+    The written rows keep their file's ``date_format``. Also returns each ``file_name`` with that
+    format, its ``rows_read`` and its ``rows_kept``.
+    """
+    formats = materialize(file_formats(raw, ROW_ID, date_formats), "date-formats")
+    groups = cleaning.daily_groups(with_iso_dates(raw, formats, date_formats), ROW_ID)
+    groups = materialize(groups, "groups")
+
+    def valid_rows(groups: DataFrame) -> DataFrame:
+        rows = cleaning.valid_daily_rows(groups)
+        return rows.join(formats, FILE).select(*rows.columns, DATE_FORMAT)
+
+    found = Outcome("daily", formats.count())
+    volumes = groups.groupBy(FILE).agg(
+        F.sum("n_records").alias("rows_read"), F.count_if("is_valid").alias("rows_kept")
+    )
+    outcome = _write_if_valid(found, groups, valid_rows, table_path, unique=False)
+    return outcome, formats.join(volumes, FILE)
+
+
 def _write_if_valid(
     outcome: Outcome,
     groups: DataFrame,
@@ -105,7 +140,7 @@ def _write_if_valid(
     unique: bool,
 ) -> Outcome:
     """Count, validate and write from one reading of the files."""
-    with even_splits(groups.sparkSession), cached(groups):
+    with cached(groups):
         rows = valid_rows(groups)
         rows_read = groups.agg(F.sum("n_records")).first()[0] or 0
         finding = validate(rows, FUND, unique).first()

@@ -24,15 +24,11 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fundlake.session import local_frame, materialize, session_setting
 from fundlake.sources import files, storage
 
 ARCHIVE_SUFFIX = ".zip"
-# Landed, mostly compressed bytes that one task reads.
-BYTES_PER_TASK = 32 << 20
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -76,7 +72,7 @@ class Members:
                             yield row | found
 
         spread = self.rows.repartition(self.tasks, "path", "entry")
-        return _add_columns(spread.sortWithinPartitions("path", "entry"), read_all, columns)
+        return files.add_columns(spread.sortWithinPartitions("path", "entry"), read_all, columns)
 
 
 def list_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -97,9 +93,9 @@ def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame
     """
     spark = arrivals.sparkSession
     folder = storage.qualify(spark, landing_dir)
-    tasks = _task_count(spark, sum(entry.size or 0 for entry in files.list_entries(folder)))
+    tasks = files.task_count(spark, sum(entry.size or 0 for entry in files.list_entries(folder)))
     sources = arrivals.withColumn("path", F.concat(F.lit(f"{folder}/"), "source_name"))
-    listed = _add_columns(
+    listed = files.add_columns(
         sources.repartition(tasks, "path"), _list_members, "entry int, raw_name string"
     )
     checked = Members(listed, tasks).map(_checksum, "n_bytes long, sha256 string")
@@ -153,26 +149,6 @@ def write_files(contents: DataFrame, folder: str, name: str, content: str) -> in
         return contents.select(name, content).mapInArrow(write, f"{name} string").count()
 
 
-def _task_count(spark: SparkSession, n_bytes: int) -> int:
-    """Enough tasks to bound the bytes of each, and up to one per core for every megabyte."""
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_bytes >> 20)
-    return max(1, to_fill_cores, n_bytes // BYTES_PER_TASK)
-
-
-def _add_columns(
-    rows: DataFrame, produce: Callable[[Iterator[dict]], Iterator[dict]], columns: str
-) -> DataFrame:
-    """Map rows that describe files to longer rows, passing each on as soon as it is ready."""
-    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in produce(row for batch in batches for row in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist([row], arrow_schema)
-
-    return rows.mapInArrow(run, schema)
-
-
 def _list_members(sources: Iterator[dict]) -> Iterator[dict]:
     """One row per file of each source. Of entries with one name, only the last keeps it."""
     for source in sources:

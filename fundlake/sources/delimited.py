@@ -1,112 +1,91 @@
 """Reading many delimited text files at once, each under its own header.
 
 Spark's CSV reader binds fields by position, so files whose columns differ would swap values
-silently, and it cannot split a file that has line breaks inside quotes. Here Spark reads lines,
-however many files and layouts there are, and each line finds its columns through its file's header.
+silently. It also passes over names that start with ``_`` or ``.``, and cannot look into archives.
+So tasks read ranges of bytes as blocks of lines, which carry their file's header, and Spark splits
+the lines into fields. The plan stays the same however many files and layouts there are.
 """
 
 from __future__ import annotations
 
 import copy
 import csv
-import io
+import math
+from codecs import BOM_UTF8
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager
-from itertools import islice
+from itertools import accumulate, chain
 from typing import BinaryIO
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import null_if_token
 from fundlake.operators.columns import MissingColumnsError
-from fundlake.session import local_frame, materialize, session_setting
+from fundlake.session import local_frame
 from fundlake.settings import SLICE_BYTES
 from fundlake.sources import archives, files, storage
-from fundlake.sources.quoting import (
-    BLANKS,
-    NEVER_IN_TEXT,
-    SEPARATOR,
-    join_quoted_lines,
-    split_fields,
-)
+from fundlake.sources.quoting import SEPARATOR, join_quoted_lines, split_fields
 
 ENCODING = "ISO-8859-1"
 
-MAX_BROADCAST_HEADERS = 200_000
-# Files that one task looks up, or reads the headers of.
-FILES_PER_TASK = 250
-LINES_PER_BLOCK = 20_000
-OPEN_COST_BYTES = 256 << 10
+BLOCK_BYTES = 1 << 20
+# Opening a file is about as much work as reading this many bytes of it.
+OPEN_COST_BYTES = 32 << 10
 
 # Output column -> the header names that can hold it, in order of preference.
 Layout = Mapping[str, Sequence[str]]
 
-_BYTE_ORDER_MARK = "\ufeff".encode().decode(ENCODING)
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_RECORD_SCHEMA = "file_name string, position long, record string"
-# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
-_ROW_IN_TASK = (1 << 33) - 1
+_BLOCK = "header array<string>, n_before long, lines array<string>"
+_HEAD = "header array<string>, has_records boolean"
 
 
 class DelimitedFiles:
     """The files directly in ``folder`` whose names match ``pattern``.
 
-    With ``multiline``, quoted fields may hold line breaks. Blank lines are never records.
+    Lines end with LF or CRLF, and empty ones are not records. With ``multiline``, quoted fields
+    may hold line breaks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pattern: str, multiline: bool = False):
         self.spark = spark
         self.folder = storage.qualify(spark, folder)
-        self.pattern = pattern
         self.multiline = multiline
-        self.sizes = {
-            entry.base_name: entry.size
-            for entry in files.list_entries(self.folder, pattern)
-            if entry.is_file and not entry.base_name.startswith((".", "_"))
-        }
-        self._scan_whole_folder = all(entry.is_file for entry in files.list_entries(self.folder))
-        self._headers: DataFrame | None = None
+        entries = files.list_entries(self.folder, pattern)
+        self.sizes = {entry.base_name: entry.size for entry in entries if entry.is_file}
 
     def __len__(self) -> int:
         return len(self.sizes)
 
     def only(self, names: Collection[str]) -> DelimitedFiles:
         """Those of the files that ``names`` lists."""
-        wanted = set(names)
-        if wanted.issuperset(self.sizes):
-            return self
-        chosen = copy.copy(self)
+        chosen, wanted = copy.copy(self), set(names)
         chosen.sizes = {name: size for name, size in self.sizes.items() if name in wanted}
-        chosen._scan_whole_folder, chosen._headers = False, None
         return chosen
 
     def headers(self) -> DataFrame:
-        """Each ``file_name`` and its ``header``: names trimmed and upper-cased, none if empty."""
-        if self._headers is None:
-            folder = self.folder
+        """Each ``file_name``, its ``header`` and whether it ``has_records``.
 
-            @F.pandas_udf("array<string>")
-            def header_of(names: pd.Series) -> pd.Series:
-                return names.map(lambda name: _read_header(storage.join(folder, name)))
+        Names are trimmed and upper-cased. An empty file has none.
+        """
+        folder = self.folder
+
+        def read(listed: Iterator[dict]) -> Iterator[dict]:
+            for row in listed:
+                with files.open_file(storage.join(folder, row["file_name"])) as stream:
+                    yield row | _head(stream)
 
-            listing = local_frame(self.spark, zip(self.sizes), "file_name string")
-            spread = listing.coalesce(1 + len(self) // FILES_PER_TASK)
-            self._headers = materialize(spread.withColumn("header", header_of("file_name")), "head")
-        return self._headers
+        listing = local_frame(self.spark, zip(self.sizes), "file_name string")
+        tasks = files.task_count(self.spark, len(self) * OPEN_COST_BYTES)
+        return files.add_columns(listing.coalesce(tasks), read, _HEAD)
 
     def records(self) -> DataFrame:
-        """Each record's ``file_name``, ``fields`` and ``position``, which rises through the file.
+        """Each record's ``file_name``, ``header``, ``fields`` and ``position``.
 
-        With ``multiline`` the position is the record's number, counted from 1.
+        The position rises through the file. With ``multiline`` it is the record's number from 1.
         """
-        if not self.sizes:
-            records = local_frame(self.spark, [], _RECORD_SCHEMA)
-        else:
-            records = self._multiline_records() if self.multiline else self._line_records()
-        fields = split_fields(F.col("record"))
-        return records.select("file_name", "position", fields.alias("fields"))
+        return split_fields(self._texts(F.col("header")), _widest(self.headers()))
 
     def read(
         self,
@@ -119,21 +98,18 @@ class DelimitedFiles:
 
         Missing-value markers and the missing fields of short records become ``fill``; columns
         that a file lacks are null. A file without a ``required`` column raises
-        :class:`MissingColumnsError` at once, and a record with surplus fields fails the job.
-        With ``among``, only the records of the files whose ``file_name`` it lists are looked at.
+        :class:`MissingColumnsError` at once. A record with surplus fields or an unclosed quote
+        fails the job. With ``among``, only the files whose ``file_name`` it lists count.
         """
-        if required:
-            self._require([layout[name] for name in required])
-        places = self.headers().select("file_name", *_places(layout))
-        if among is not None:
-            places = places.join(among, "file_name", "left_semi")
-        if len(self) <= MAX_BROADCAST_HEADERS:
-            places = F.broadcast(places)
-        placed = self.records().join(places, "file_name")
-        return _pick(placed, layout, ["file_name", "position"], fill)
+        widest = _widest(self.headers(), [layout[name] for name in required])
+        records = split_fields(self._texts(*_places(layout), among=among), widest)
+        return _pick(records, layout, ["file_name", "position"], fill)
 
     def shapes(self) -> DataFrame:
-        """Per file: its ``header``, ``n_records``, and the ``n_short`` and ``n_long`` ones."""
+        """Per file: its ``header``, ``n_records``, and the ``n_short`` and ``n_long`` ones.
+
+        A record with an unclosed quote counts as long.
+        """
         widths = self.records().groupBy("file_name", F.size("fields").alias("width")).count()
         excess = F.col("width") - F.size("header")
         counted = {"n_records": F.lit(True), "n_short": excess < 0, "n_long": excess > 0}
@@ -144,52 +120,55 @@ class DelimitedFiles:
         measured = self.headers().join(widths, "file_name", "left")
         return measured.groupBy("file_name", "header").agg(*counts)
 
-    def _require(self, columns: Sequence[Sequence[str]]) -> None:
-        lacks = [F.when(first_present(names).isNull(), names[0]) for names in columns]
-        checked = self.headers().withColumn("missing", F.array_compact(F.array(*lacks)))
-        if faulty := checked.where(F.size("missing") > 0).orderBy("file_name").first():
-            raise MissingColumnsError(faulty.missing, faulty.header, faulty.file_name)
-
-    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
-        """The ``value`` of each line, with its ``file_name`` and ``position``.
-
-        A split has fewer lines than bytes, and only a file's last split shares a task with others.
-        The split's offset plus the task's line count therefore rises through every file.
-        """
-        # Spark lists one folder much faster than it looks up each of its files.
-        names = [""] if self._scan_whole_folder else self.sizes
-        paths = [storage.literal(storage.join(self.folder, name)) for name in names]
-        with session_setting(self.spark, _LISTING_TASKS, 1 + len(paths) // FILES_PER_TASK):
-            lines = self.spark.read.load(
-                paths, file_format, "value string", pathGlobFilter=self.pattern, **options
-            )
-        lines_read = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        return lines.select(
-            storage.scanned_file_name().alias("file_name"),
-            (F.col("_metadata.file_block_start") + lines_read).alias("position"),
-            "value",
-        )
-
-    def _line_records(self) -> DataFrame:
-        """One record per line. The CSV reader decodes the text and drops each file's header."""
-        lines = self._scan("csv", header=True, encoding=ENCODING, sep=NEVER_IN_TEXT, quote="")
-        return lines.withColumnRenamed("value", "record")
-
-    def _multiline_records(self) -> DataFrame:
-        decoded = F.decode(F.col("value").cast("binary"), ENCODING)
-        lines = self._scan("text", lineSep="\n").withColumn("line", decoded).drop("value")
+    def _texts(self, *from_header: Column, among: DataFrame | None = None) -> DataFrame:
+        """Each ``record`` with its ``file_name``, ``position`` and what its header tells."""
+        blocks, position = self._blocks(among), F.col("n_before") + F.col("offset")
+        if not self.multiline:
+            blocks = blocks.select("file_name", "n_before", "lines", *from_header)
+            return _explode(blocks, "record").withColumn("position", position)
+        lines = _explode(blocks, "line").select("file_name", position.alias("position"), "line")
         limit = SLICE_BYTES.of(self.spark)
-        records = join_quoted_lines(lines, limit if max(self.sizes.values()) > limit else None)
-        return records.where(F.col("record_no") > 0).withColumnRenamed("record_no", "position")
-
-
-def even_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, deal files out to tasks mainly by their bytes.
+        is_large = max(self.sizes.values(), default=0) > limit
+        return (
+            join_quoted_lines(lines, limit if is_large else None)
+            .where(F.col("record_no") > 0)
+            .withColumnRenamed("record_no", "position")
+            .join(self.headers().select("file_name", *from_header), "file_name")
+        )
 
-    Spark counts opening a file as 4 MB of work. Text is much slower to read than that assumes, so a
-    large file among many small ones would be left to a few tasks.
-    """
-    return session_setting(spark, "spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+    def _blocks(self, among: DataFrame | None) -> DataFrame:
+        """Deal the files out to tasks by their bytes. A line belongs to the range it starts in."""
+        folder, multiline = self.folder, self.multiline
+
+        def read(ranges: Iterator[dict]) -> Iterator[dict]:
+            for row in ranges:
+                with files.open_file(storage.join(folder, row["file_name"])) as stream:
+                    header = _take_header(stream)
+                    if multiline:
+                        # Joining quoted lines takes the header again, as record 0.
+                        stream.seek(0)
+                        if stream.read(len(BOM_UTF8)) != BOM_UTF8:
+                            stream.seek(0)
+                    if row["start"] > stream.tell():
+                        stream.seek(row["start"] - 1)
+                        stream.readline()
+                    for block in _line_blocks(stream, row["start"], row["end"], multiline):
+                        yield row | block | {"header": header}
+
+        work = sum(self.sizes.values()) + len(self) * OPEN_COST_BYTES
+        tasks = files.task_count(self.spark, work)
+        step = min(1 + work // tasks, SLICE_BYTES.of(self.spark))
+        ranges = [
+            (name, start, min(start + step, size))
+            for name, size in self.sizes.items()
+            for start in range(0, size, step)
+        ]
+        done = accumulate((end - start + OPEN_COST_BYTES for _, start, end in ranges), initial=0)
+        dealt = ((*part, before * tasks // work % tasks) for part, before in zip(ranges, done))
+        listing = local_frame(self.spark, dealt, "file_name string, start long, end long, task int")
+        if among is not None:
+            listing = listing.join(among, "file_name", "left_semi")
+        return files.add_columns(listing.repartitionById(tasks, "task"), read, _BLOCK)
 
 
 def first_present(names: Sequence[str]) -> Column:
@@ -205,26 +184,41 @@ def read_members(members: archives.Members, layout: Layout) -> DataFrame:
     large, their lines are then dealt out in blocks for all tasks to split.
     """
 
+    def read_head(_: dict, open_member: archives.MemberOpener) -> Iterator[dict]:
+        with open_member() as stream:
+            yield _head(stream)
+
     def read_blocks(_: dict, open_member: archives.MemberOpener) -> Iterator[dict]:
         with open_member() as stream:
-            lines = _text_lines(stream)
-            header, n_before = _take_header(lines), 0
-            while block := [line.rstrip("\r\n") for line in islice(lines, LINES_PER_BLOCK)]:
-                yield {"header": header, "n_before": n_before, "lines": block}
-                n_before += len(block)
+            header = _take_header(stream)
+            yield from (block | {"header": header} for block in _line_blocks(stream))
 
-    blocks = members.map(read_blocks, "header array<string>, n_before long, lines array<string>")
+    blocks = members.map(read_blocks, _BLOCK)
     if not members.rows.where(F.col("n_bytes") > SLICE_BYTES.of(blocks.sparkSession)).isEmpty():
         blocks = blocks.repartition("source_name", "raw_name", "n_before")
-    records = (
-        blocks.select("source_name", "raw_name", "n_before", "lines", *_places(layout))
-        .select("*", F.posexplode("lines").alias("offset", "line"))
-        .withColumn("record_no", F.col("n_before") + F.col("offset") + 1)
-        .withColumn("fields", split_fields(F.col("line")))
-    )
+    placed = blocks.select("source_name", "raw_name", "n_before", "lines", *_places(layout))
+    numbered = _explode(placed, "record").withColumn("record_no", F.expr("n_before + offset + 1"))
+    records = split_fields(numbered, _widest(members.map(read_head, _HEAD)))
     return _pick(records, layout, ["source_name", "raw_name", "record_no"])
 
 
+def _explode(blocks: DataFrame, name: str) -> DataFrame:
+    return blocks.select("*", F.posexplode("lines").alias("offset", name)).drop("lines")
+
+
+def _widest(headers: DataFrame, required: Sequence[Sequence[str]] = ()) -> int:
+    """The most columns of a file with records. Raises if a file has none of a required's names."""
+    figures = [F.max(F.when(F.col("has_records"), F.size("header")))]
+    if required:
+        lacks = (F.when(first_present(names).isNull(), names[0]) for names in required)
+        missing = F.array_compact(F.array(*lacks))
+        figures.append(F.min(F.when(F.size(missing) > 0, F.struct("file_name", missing, "header"))))
+    widest, *faulty = headers.agg(*figures).first()
+    for file_name, missing, header in filter(None, faulty):
+        raise MissingColumnsError(missing, header, file_name)
+    return widest or 0
+
+
 def _places(layout: Layout) -> list[Column]:
     """From a ``header``: its ``width``, and the ``places`` of the layout's columns, from 1."""
     places = [
@@ -244,27 +238,36 @@ def _pick(
         text = null_if_token(F.try_element_at("fields", place))
         return text if fill is None else F.coalesce(text, F.when(place.isNotNull(), fill))
 
-    complaint = F.concat_ws(" ", F.lit("a record has more fields than its header:"), *origin)
-    checked = records.where(F.assert_true(F.size("fields") <= F.col("width"), complaint).isNull())
+    fault = F.lit("a record has an unclosed quote or more fields than its header:")
+    is_sound = F.assert_true(F.size("fields") <= F.col("width"), F.concat_ws(" ", fault, *origin))
+    checked = records.where(is_sound.isNull())
     return checked.select(*origin, *(value(name).alias(name) for name in layout))
 
 
-def _read_header(uri: str) -> list[str]:
-    with files.open_file(uri) as stream:
-        return _take_header(_text_lines(stream))
-
+def _head(stream: BinaryIO) -> dict:
+    return {"header": _take_header(stream), "has_records": bool(stream.read(1))}
 
-def _text_lines(stream: BinaryIO) -> Iterator[str]:
-    """The lines that are not blank, without a byte-order mark at the start."""
-    text = io.TextIOWrapper(stream, ENCODING, newline="\n")
-    first = text.readline().removeprefix(_BYTE_ORDER_MARK)
-    return (line for lines in ([first], text) for line in lines if line.strip(BLANKS))
 
-
-def _take_header(lines: Iterator[str]) -> list[str]:
-    without_returns = (line.replace("\r", "") for line in lines)
+def _take_header(stream: BinaryIO) -> list[str]:
+    """Read the first record, and leave the stream at the line after it."""
+    first = stream.readline().removeprefix(BOM_UTF8)
+    lines = chain([first], iter(stream.readline, b""))
+    texts = (line.decode(ENCODING).replace("\r", "") for line in lines)
     try:
-        names = next(csv.reader(without_returns, delimiter=SEPARATOR), [])
+        names = next(filter(None, csv.reader(texts, delimiter=SEPARATOR)), [])
     except csv.Error:
         return []
     return [name.strip().upper() for name in names]
+
+
+def _line_blocks(
+    stream: BinaryIO, n_before: int = 0, end: float = math.inf, keep_empty: bool = False
+) -> Iterator[dict]:
+    """The lines that start before the byte ``end``, counted on from ``n_before``."""
+    while (left := end - stream.tell()) > 0 and (data := stream.read(min(left, BLOCK_BYTES))):
+        data += b"" if data.endswith(b"\n") else stream.readline()
+        lines = pc.split_pattern(data.decode(ENCODING).removesuffix("\n"), "\n").values
+        if not keep_empty:
+            lines = lines.filter(pc.invert(pc.is_in(lines, pa.array(["", "\r"]))))
+        yield {"n_before": n_before, "lines": lines}
+        n_before += len(lines)

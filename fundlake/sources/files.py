@@ -11,15 +11,20 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
+from itertools import accumulate
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4 << 20
+BYTES_PER_TASK = 32 << 20
 
 _READ_AHEAD_BYTES = 1 << 20
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
@@ -61,6 +66,42 @@ def create_file(uri: str, drafts: str) -> Iterator[BinaryIO]:
     filesystem.move(draft, path)
 
 
+def task_count(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks to bound the bytes of each, and up to one per core for every megabyte."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_bytes >> 20)
+    return max(1, to_fill_cores, n_bytes // BYTES_PER_TASK)
+
+
+def add_columns(
+    rows: DataFrame, produce: Callable[[Iterator[dict]], Iterator[dict]], columns: str
+) -> DataFrame:
+    """Map rows that describe files to rows with more ``columns``, in batches of bounded size."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def column(values: list, kind: pa.DataType) -> pa.Array:
+        if not values or not isinstance(values[0], pa.Array):
+            return pa.array(values, kind)
+        offsets = list(accumulate(map(len, values), initial=0))
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(values))
+
+    def batch_of(ready: list[dict]) -> pa.RecordBatch:
+        arrays = [column([row.get(f.name) for row in ready], f.type) for f in arrow_schema]
+        return pa.record_batch(arrays, schema=arrow_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready, n_bytes = [], 0
+        for row in produce(row for batch in batches for row in batch.to_pylist()):
+            ready.append(row)
+            n_bytes += sum(getattr(value, "nbytes", 100) for value in row.values())
+            if n_bytes >= CHUNK_BYTES:
+                yield batch_of(ready)
+                ready, n_bytes = [], 0
+        yield batch_of(ready)
+
+    return rows.mapInArrow(run, schema)
+
+
 class _StoredFile(io.RawIOBase):
     """An Arrow file that treats seeks past its ends as a local file does. ZIP readers need that."""
 

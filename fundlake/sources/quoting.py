@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.series import Series, number_slice
 from fundlake.session import materialize
 
 SEPARATOR = ";"
-# Spaces and control characters. A line with nothing else is blank.
-BLANKS = "".join(map(chr, range(ord(" ") + 1)))
-# A code point that Unicode reserves for internal use. No delivered text contains it.
-NEVER_IN_TEXT = chr(0xFFFF)
 
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{SEPARATOR}]*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD}{SEPARATOR})*+"{_INSIDE_QUOTES}\z'
-# A quoted field is a chain of quoted pieces, with one literal quote wherever two of them touch.
-_QUOTED_PIECE = rf'(?:\G|(?<={NEVER_IN_TEXT}))"([^"]*+)"?(?=("?))'
+# Two code points that Unicode reserves for internal use. No delivered text contains them.
+_LAST_FIELD, _EMPTY_FIELD = chr(0xFDD0), chr(0xFDD1)
+_CSV_OPTIONS = {"sep": SEPARATOR, "escape": '"', "nullValue": _EMPTY_FIELD}
 
+_QUOTED = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^{SEPARATOR}]*+{SEPARATOR})*+{_QUOTED}\z'
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, unquoted. Records without quotes, the usual case, need no pattern."""
+
+def split_fields(records: DataFrame, widest: int) -> DataFrame:
+    """Add the ``fields`` of each ``record``, unquoted.
+
+    A record with an unclosed quote gets more than ``widest`` fields. A field with text after its
+    closing quote stays as written.
+    """
+    record, parsed = F.col("record"), F.col("parsed")
     text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    terminated = F.concat(text, F.lit(SEPARATOR))
-    fields = F.regexp_extract_all(terminated, F.lit(f"(?s)({_FIELD}|.*){SEPARATOR}"))
-    # Unquoting field by field would take a lambda, and the whole scan out of generated code.
-    unquoted = F.regexp_replace(F.array_join(fields, NEVER_IN_TEXT), _QUOTED_PIECE, "$1$2")
-    plain = F.split(text, SEPARATOR)
-    return F.when(record.contains('"'), F.split(unquoted, NEVER_IN_TEXT)).otherwise(plain)
+    # Spark pads a short record with nulls. One more field shows where the record really ended.
+    names = [f"field_{at}" for at in range(widest + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    as_csv = F.from_csv(F.concat(text, F.lit(SEPARATOR + _LAST_FIELD)), schema, _CSV_OPTIONS)
+    padded = F.array(*(F.coalesce(parsed[name], F.lit("")) for name in names))
+    n_fields = F.pmod(F.array_position(padded, _LAST_FIELD) - 1, F.lit(len(names) + 1))
+    unquoted = F.slice(padded, 1, n_fields)
+    fields = F.when(parsed.isNull(), F.split(text, SEPARATOR)).otherwise(unquoted)
+    # As generators, these steps run once per record and are not copied into each use.
+    return (
+        records.withColumn("parsed", F.explode(F.array(F.when(record.contains('"'), as_csv))))
+        .withColumn("fields", F.explode(F.array(fields)))
+        .drop("parsed", "record")
+    )
 
 
 def join_quoted_lines(lines: DataFrame, slice_width: int | None = None) -> DataFrame:
     """Turn each ``file_name``, ``position`` and ``line`` into a ``record_no`` and ``record``.
 
     A record ends with the first line after which no quotes are open. Records count from 0 in each
-    file, and blank lines between them are dropped. With ``slice_width``, no task works on more
+    file, and empty lines between them are dropped. If a file ends inside quotes, the lines of that
+    record are not gathered; it becomes a lone quote. With ``slice_width``, no task works on more
     than that many positions of a file.
     """
     in_file = Series(("file_name",), ("position",), ("slice",) if slice_width else ())
     if slice_width:
         lines = lines.withColumn("slice", number_slice(F.col("position"), slice_width))
 
-    def running(rows: DataFrame, name: str, value: Column, aggregate=F.sum) -> DataFrame:
-        # A sliced series reads its rows twice, and positions must be the same both times.
-        stable = materialize(rows, "lines") if slice_width else rows
-        return in_file.running(stable, name, value, aggregate)
+    def stored(rows: DataFrame) -> DataFrame:
+        """Each sliced step reads its rows twice."""
+        return materialize(rows, "lines") if slice_width else rows
 
     # Each line is read twice: as if it started outside quotes, and as if inside. If both readings
     # end alike, the line settles whether quotes are open after it. Otherwise it either flips that
@@ -59,17 +70,24 @@ def join_quoted_lines(lines: DataFrame, slice_width: int | None = None) -> DataF
             "stays_open": ~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
         }
     )
-    lines = running(lines, "flips", (opens & ~stays_open).cast("long"))
+    lines = in_file.running(stored(lines), "flips", (opens & ~stays_open).cast("long"), F.sum)
     settles = F.when(opens == stays_open, F.struct("position", "opens", "flips"))
-    lines = running(lines, "settled", settles, F.max)
+    lines = in_file.running(stored(lines), "settled", settles, F.max)
     flipped = (F.col("flips") - F.zeroifnull("settled.flips")) % 2 == 1
     closed = F.coalesce("settled.opens", F.lit(False)) == flipped
 
-    blank = F.trim(line, F.lit(BLANKS)) == ""
-    lines = lines.where(~(closed & blank)).withColumn("ends", closed.cast("long"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    return (
-        running(lines, "ended", F.col("ends"))
-        .groupBy("file_name", (F.col("ended") - F.col("ends")).alias("record_no"))
-        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+    lines = lines.where(~(closed & line.isin("", "\r"))).withColumn("ends", closed.cast("long"))
+    lines = stored(lines.drop("opens", "stays_open", "flips", "settled"))
+    numbered = in_file.running(lines, "ended", F.col("ends"), F.sum)
+    if slice_width:
+        totals = lines.groupBy("file_name").agg(F.sum("ends").alias("n_closed"))
+        numbered = lookup_join(numbered, totals, ["file_name"])
+    else:
+        whole_file = Window.partitionBy("file_name")
+        numbered = numbered.withColumn("n_closed", F.sum("ends").over(whole_file))
+    record_no = F.col("ended") - F.col("ends")
+    complete = F.when(record_no < F.col("n_closed"), F.struct("position", "line"))
+    text = F.array_join(F.sort_array(F.collect_list(complete))["line"], "\n")
+    return numbered.groupBy("file_name", record_no.alias("record_no")).agg(
+        F.when(text == "", '"').otherwise(text).alias("record")
     )

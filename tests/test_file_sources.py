@@ -9,7 +9,9 @@ from contextlib import suppress
 import pytest
 from pyspark.errors import PySparkException
 
+from fundlake.audits.deliveries import file_layouts
 from fundlake.operators.columns import MissingColumnsError
+from fundlake.plans.cleaning import DAILY_LAYOUT
 from fundlake.plans.ingest import ingest, read_zipped_daily
 from fundlake.settings import SLICE_BYTES
 from fundlake.sources import archives, delimited
@@ -107,8 +109,7 @@ def test_surplus_fields_fail_the_job_even_if_no_column_is_used(spark, tmp_path):
 
 
 def test_positions_rise_through_a_file_that_is_split(spark, configure, tmp_path):
-    configure("spark.sql.files.maxPartitionBytes", 300)
-    configure("spark.sql.files.openCostInBytes", 0)
+    configure(SLICE_BYTES.name, 37)
     keys = list(map(str, range(400)))
     folder = folder_with(tmp_path, dict.fromkeys(["a.csv", "b.csv"], text_file("KEY", *keys)))
     records = rows_of(DelimitedFiles(spark, folder, "*.csv").read(LAYOUT))
@@ -117,20 +118,43 @@ def test_positions_rise_through_a_file_that_is_split(spark, configure, tmp_path)
 
 @pytest.mark.parametrize("slice_bytes", [64, 1 << 20])
 def test_quoted_line_breaks_survive_any_split(spark, configure, tmp_path, slice_bytes):
-    configure("spark.sql.files.maxPartitionBytes", 500)
     configure(SLICE_BYTES.name, slice_bytes)
     chance = random.Random(7)
     fields = ["", '5"', '"\n"', '"\n\n;"', '""', '"""\r\n"""', '"a\nb\nc"', '";"', 'a""b', '"a"b""']
     lines = [";".join(chance.choices(fields, k=3)) for _ in range(200)]
     content = text_file("A;B;C", *lines)
     source = DelimitedFiles(spark, folder_with(tmp_path, {"a.csv": content}), "*", multiline=True)
-    expected = list(enumerate(plain.split(content)[1], 1))
+    # Spark's parser keeps a field as written if text follows its closing quote.
+    kept = {'ab""': '"a"b""'}
+    records = ([kept.get(field, field) for field in row] for row in plain.split(content)[1])
+    expected = list(enumerate(records, 1))
     assert rows_of(source.records(), "position", "fields") == expected
 
 
+def test_loose_and_zipped_copies_give_the_same_records(spark, tmp_path):
+    name, lines = "inf_diario_fi_1.csv", ["1;2024-01-01;1\r5", "", "   ", '"2";;"a;b"', ""]
+    content = text_file("CNPJ_FUNDO;DT_COMPTC;VL_QUOTA", *lines, end="\r\n")
+    folder = folder_with(tmp_path, {name: content, "a.zip": zipped((name, content))})
+    loose = DelimitedFiles(spark, folder, "*.csv").read(DAILY_LAYOUT)
+    for records in (loose, read_zipped_daily(spark, folder)[0]):
+        found = rows_of(records, "cnpj_fundo", "vl_quota")
+        assert found == [("   ", None), ("1", "1\r5"), ("2", "a;b")]
+
+
+def test_the_audit_sees_files_of_any_name_and_unclosed_quotes(spark, tmp_path):
+    daily = text_file("CNPJ_FUNDO;DT_COMPTC", "1;2024-01-01", " ")
+    unclosed = text_file("CNPJ_FUNDO;DENOM_SOCIAL", "1;a", '2;"b', "3;c")
+    folder = folder_with(tmp_path, {"_x.csv": daily, ".y.csv": daily, "cad_fi.csv": unclosed})
+    assert rows_of(file_layouts(spark, folder), "file_name", "n_records", "n_short", "problem") == [
+        (".y.csv", 2, 1, "none"),
+        ("_x.csv", 2, 1, "none"),
+        ("cad_fi.csv", 2, 0, "surplus_fields"),
+    ]
+
+
 def test_large_members_keep_their_record_numbers(spark, configure, monkeypatch, tmp_path):
     configure(SLICE_BYTES.name, 10)
-    monkeypatch.setattr(delimited, "LINES_PER_BLOCK", 7)
+    monkeypatch.setattr(delimited, "BLOCK_BYTES", 7)
     member = text_file("CNPJ_FUNDO_CLASSE", *(f"{number}\r\n" for number in range(1, 50)))
     landed = {"a.zip": zipped(("inf_diario_fi_1.csv", member)), "b.zip": b"not an archive"}
     records, damaged = read_zipped_daily(spark, folder_with(tmp_path, landed))
