@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from fundlake.plans.reports import drawdown_report, returns_report
 from fundlake.plans.warehouse import Warehouse
 from fundlake.sources import storage
 from fundlake.sources.parquet import write_parquet
+from fundlake.sources.table import Table
 
 
 class Results(NamedTuple):
@@ -34,6 +36,7 @@ def run_all_stages(
     root: str,
     as_of: date | None = None,
     arrivals: DataFrame | None = None,
+    date_formats: Sequence[str] = (),
 ) -> Results:
     """Take the downloads in ``landing_dir`` to the two standard reports.
 
@@ -44,8 +47,8 @@ def run_all_stages(
     raw, processed, lake, stored, reported = (
         storage.join(root, name) for name in ("raw", "processed", "lake", "warehouse", "reports")
     )
-    ingested = ingest(spark, landing_dir, raw, arrivals)
-    outcomes = process_raw(spark, raw, processed)
+    ingested = ingest(spark, landing_dir, raw, arrivals, Table(spark, f"{raw}.record"))
+    outcomes = process_raw(spark, raw, processed, date_formats)
     published = with_status(publish(spark, processed, lake))
     warehouse = Warehouse(spark, stored)
     loaded = load_warehouse(Lake.at(storage.join(lake, DEFAULT_PREFIX)), warehouse, as_of)

@@ -14,7 +14,7 @@ from fundlake.operators.columns import union_all
 from fundlake.operators.dedup import keep_last
 from fundlake.plans.cleaning import DAILY_LAYOUT, DAILY_PATTERN
 from fundlake.session import materialize
-from fundlake.sources import archives, delimited
+from fundlake.sources import archives, delimited, storage
 from fundlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -30,13 +30,18 @@ _RECORD_SCHEMA = (
 
 
 def ingest(
-    spark: SparkSession, landing_dir: str, raw_dir: str, arrivals: DataFrame | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str,
+    arrivals: DataFrame | None = None,
+    record: Table | None = None,
 ) -> DataFrame:
     """Unpack the archives and copy the loose files of ``landing_dir`` into ``raw_dir``.
 
     When a name is delivered more than once, the latest delivery is written. A damaged archive
     delivers nothing and stops nothing. ``arrivals`` lists the ``source_name`` and ``landed_at`` of
-    the files to take; by default all are taken, dated by their last change.
+    the files to take; by default all are taken, dated by their last change. With a ``record``,
+    files that an earlier run wrote and that no download holds any more are retired into its folder.
 
     Returns one row per delivered file, with size, checksum and the status 'written' or
     'superseded', and one row with the status 'failed' per damaged archive.
@@ -46,7 +51,12 @@ def ingest(
     delivered, damaged = archives.inventory(arrivals, landing_dir)
     n_written = archives.extract(replace(delivered, rows=_latest(delivered.rows)), raw_dir)
     log.info("wrote %d new or changed files to %s", n_written, raw_dir)
-    return _with_status(delivered.rows, damaged).select(*_REPORT_COLUMNS)
+    outcomes = _with_status(delivered.rows, damaged)
+    if record:
+        if record.exists():
+            _retire_stale_files(record.read(), outcomes, raw_dir, record)
+        outcomes = record.create(StructType.fromDDL(_RECORD_SCHEMA)).replace(outcomes)
+    return outcomes.select(*_REPORT_COLUMNS)
 
 
 def ingest_new(
@@ -55,7 +65,8 @@ def ingest_new(
     """Like :func:`ingest`, but open only the downloads that are new or have landed again.
 
     What the others deliver is remembered in ``record``, so the work of a run follows what arrived
-    since the last one. The raw folder must not be changed in between.
+    since the last one. The raw folder must not be changed in between. Files of downloads that were
+    cleared from the landing folder stay; those that a download lands again without are retired.
     """
     if arrivals is None:
         arrivals = archives.list_landed(record.spark, landing_dir)
@@ -74,6 +85,8 @@ def ingest_new(
     missing = outcomes.where(is_written).join(in_place, ["raw_name", "sha256"], "left_anti")
     n_written = archives.extract(replace(delivered, rows=missing), raw_dir)
     log.info("wrote %d new or changed files to %s", n_written, raw_dir)
+    still_landed = earlier.join(arrivals, "source_name", "left_semi")
+    _retire_stale_files(still_landed, outcomes, raw_dir, record)
     return record.replace(outcomes).select(*_REPORT_COLUMNS)
 
 
@@ -92,6 +105,16 @@ def read_zipped_daily(spark: SparkSession, landing_dir: str) -> tuple[DataFrame,
     return records.withColumnsRenamed(names), damaged.withColumnsRenamed(names)
 
 
+def _retire_stale_files(before: DataFrame, now: DataFrame, raw_dir: str, record: Table) -> None:
+    """Move the files that were written ``before`` and are delivered no more out of ``raw_dir``."""
+    written, folder = F.col("status") == "written", storage.retirement_folder(record.path)
+    stale = before.where(written).join(now.where(written), "raw_name", "left_anti")
+    for (name,) in stale.select("raw_name").toLocalIterator():
+        if storage.exists(record.spark, path := storage.join(raw_dir, name)):
+            log.warning("no download holds %s any more; moving it to %s", name, folder)
+            storage.move(record.spark, path, storage.join(folder, name))
+
+
 def _latest(delivered: DataFrame) -> DataFrame:
     return keep_last(delivered, ["raw_name"], DELIVERY_ORDER)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.sources import storage
@@ -22,12 +24,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the table at ``path`` and return them, read back.
 
-    An earlier table there is replaced. Anything else is refused, so that a mistyped path cannot
-    cost a folder of other data.
+    The rows are written beside ``path`` and moved there only when all are on storage, so a failed
+    write leaves an earlier table as it was. That table is then moved to ``_retired`` beside it.
+    Anything else at ``path`` is refused, so that a mistyped path cannot displace other data.
     """
     spark = rows.sparkSession
-    replaces_table = storage.exists(spark, path) and _holds_only_a_table(spark, path)
-    rows.write.parquet(path, mode="overwrite" if replaces_table else "errorifexists")
+    parent, name = posixpath.split(storage.qualify(spark, path))
+    replaces_table = storage.exists(spark, path)
+    if replaces_table and not _holds_only_a_table(spark, path):
+        raise FileExistsError(f"{path} already exists and is not a Parquet table")
+    with storage.temporary_folder(spark, parent) as staging:
+        rows.write.parquet(storage.join(staging, name))
+        if replaces_table:
+            storage.move(spark, path, storage.join(storage.retirement_folder(parent), name))
+        storage.move(spark, storage.join(staging, name), path)
     return spark.read.schema(rows.schema).parquet(storage.literal(path))
 
 

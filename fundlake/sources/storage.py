@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -53,11 +54,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*", last: int = 0) -> list[str]:
-    """The matching names directly in ``folder``, sorted; all of them, or only the ``last`` few."""
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The matching names directly in ``folder``, sorted."""
     filesystem, location = _locate(spark, join(literal(str(folder)), pattern))
-    found = filesystem.globStatus(location)
-    return [found[at].getPath().getName() for at in range(len(found))[-last:]]
+    return [found.getPath().getName() for found in filesystem.globStatus(location)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its file system. Nothing may be at ``target`` yet."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -69,12 +77,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that appears under its name only when it is complete."""
-    filesystem, location = _locate(spark, path)
-    _, draft = _locate(spark, join(posixpath.dirname(path), f".{uuid.uuid4().hex}"))
-    with closing(filesystem.create(draft)) as stream:
+    draft = join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location)) as stream:
         stream.write(text.encode())
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
+
+
+def retirement_folder(parent: str) -> str:
+    """A new, dated path under ``parent`` for data that is out of use. No job deletes it."""
+    return join(parent, "_retired", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
 
 
 @contextmanager

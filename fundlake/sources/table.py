@@ -1,18 +1,16 @@
-"""Parquet tables whose changes take effect completely or not at all.
+"""Parquet tables whose writes take effect completely or not at all.
 
-Spark writes every change into a new folder. A small numbered JSON file then lists the folders that
-make up the table, and readers follow the newest list. A job that stops halfway leaves the table as
-it was, a DataFrame keeps seeing the rows it was read from, and nothing is ever deleted. One job may
-write to a table at a time.
+Spark writes each batch of rows into a new folder, and a small marker file then commits it. Readers
+see only committed batches, so a job that stops halfway leaves the table as it was. Nothing is ever
+deleted, and one job may write to a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,32 +20,17 @@ from pyspark.sql.types import StructType
 from fundlake.operators.columns import union_all
 from fundlake.sources import storage
 
-_VERSIONS = "_versions"
-_DATA = "data"
 _PART = "part"
 
 Notes = Mapping[str, Any]
 
 
-class Version(NamedTuple):
-    """What a table consists of after its ``number``-th change."""
-
-    number: int
-    schema: StructType
-    # Each folder inside the table, and the partition value that its rows have.
-    folders: Mapping[str, str | None]
-    notes: Notes
-    # Parquet data elsewhere that the table started from, and the partitions replaced since.
-    adopted: str | None = None
-    replaced: Sequence[str] = ()
-
-
 class Table:
     """A table in the folder ``path``.
 
     ``partition_by`` is a filled expression; rows are stored, read and replaced by its value.
-    Within a partition, files cover ranges of the ``sort_by`` columns, so that Parquet statistics
-    can skip most of them.
+    ``within(values)`` may say the same as a condition that Parquet statistics can answer. Within a
+    partition, files cover ranges of the ``sort_by`` columns.
     """
 
     def __init__(
@@ -56,16 +39,18 @@ class Table:
         path: str,
         partition_by: Column | None = None,
         sort_by: Sequence[str] = (),
+        within: Callable[[Collection[str]], Column] | None = None,
     ):
         self.spark = spark
         self.path = storage.qualify(spark, path)
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
-        self._seen: Version | None = None
+        self.within = within or (lambda values: partition_by.isin(list(values)))
+        self._markers: list[dict] = []
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
-        return self._latest() is not None
+        return bool(self._committed())
 
     def create(self, schema: StructType, adopt: str | None = None) -> Table:
         """Create the table unless it exists.
@@ -74,59 +59,42 @@ class Table:
         and the table never writes there.
         """
         if not self.exists():
-            self._save(Version(1, schema, {}, {}, adopt and storage.qualify(self.spark, adopt)))
+            self._commit(schema, adopted=adopt and storage.qualify(self.spark, adopt))
         return self
 
     def note(self, name: str, default: Any = None) -> Any:
-        """A value that a writer stored along with a change, such as its progress."""
-        version = self._latest()
-        return version.notes.get(name, default) if version else default
+        """A value that a writer committed along with its rows, such as its progress."""
+        newest_first = (marker["notes"] for marker in reversed(self._committed()))
+        return next((notes[name] for notes in newest_first if name in notes), default)
 
     def annotate(self, notes: Notes) -> None:
-        """Store ``notes`` without changing a row, unless the table has them already."""
-        version = self._latest()
-        if (all_notes := {**version.notes, **notes}) != version.notes:
-            self._save(version._replace(number=version.number + 1, notes=all_notes))
-
-    def n_changes(self) -> int:
-        """How often the table has changed. The number names its present state."""
-        version = self._latest()
-        return version.number if version else 0
-
-    def read(
-        self, partitions: Collection[Any] | None = None, as_of: int | None = None
-    ) -> DataFrame:
-        """The rows now or ``as_of`` an earlier change; all, or those of some partition values."""
-        version = self._latest() if as_of is None else self._version(as_of)
-        if version is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        wanted = None if partitions is None else set(map(str, partitions))
-        chosen = [
-            folder for folder, part in version.folders.items() if wanted is None or part in wanted
-        ]
-        if not version.adopted:
-            return self._scan(version.schema, chosen)
-
-        adopted = self.spark.read.schema(version.schema).parquet(storage.literal(version.adopted))
+        """Commit ``notes`` without any rows, unless the table has them already."""
+        if any(self.note(name) != value for name, value in notes.items()):
+            self._commit(self._schema(), notes=notes)
+
+    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The committed rows: all, or those of some partition values."""
+        schema, wanted = self._schema(), None if partitions is None else set(map(str, partitions))
+        folders, replaced, adopted = [], set(), None
+        for marker in reversed(self._markers):
+            parts = marker["parts"]
+            live = (parts.keys() if wanted is None else parts.keys() & wanted) - replaced
+            if live == parts.keys() and marker["folder"]:
+                folders.append(marker["folder"])
+            else:
+                folders += [f"{marker['folder']}/{parts[value]}" for value in sorted(live)]
+            if marker["replaces"] is None:
+                break
+            replaced, adopted = replaced.union(marker["replaces"]), marker.get("adopted")
+        if not adopted:
+            return self._scan(schema, folders)
+
+        older = self.spark.read.schema(schema).parquet(storage.literal(adopted))
         if wanted is not None:
-            adopted = adopted.where(self.partition_by.isin(wanted))
-        if version.replaced:
-            adopted = adopted.where(~self.partition_by.isin(*version.replaced))
-        return union_all([adopted, self._scan(version.schema, chosen)]) if chosen else adopted
-
-    def removed_since(self, change: int) -> DataFrame:
-        """The rows that the table had after a ``change`` and that were since removed or altered.
-
-        Only rewritten partitions are compared, so after mere appends nothing is read.
-        """
-        then, now = self._version(change), self._latest()
-        rewritten = {part for folder, part in then.folders.items() if folder not in now.folders}
-        rewritten |= set(now.replaced) - set(then.replaced)
-        if None in rewritten or then.adopted != now.adopted:
-            return self.read(as_of=change).exceptAll(self.read())
-        if not rewritten:
-            return self._scan(now.schema, [])
-        return self.read(rewritten, as_of=change).exceptAll(self.read(rewritten))
+            older = older.where(self.within(wanted - replaced))
+        elif replaced:
+            older = older.where(~self.within(replaced))
+        return union_all([older, self._scan(schema, folders)]) if folders else older
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values that ``rows`` would be stored under."""
@@ -137,7 +105,7 @@ class Table:
 
         Without ``spread`` the rows are taken to be partitioned for writing already.
         """
-        return self._extend(self._latest() or Version(0, rows.schema, {}, {}), rows, notes, spread)
+        return self._write(rows, [], notes, spread)
 
     def replace(
         self,
@@ -150,41 +118,11 @@ class Table:
 
         ``rows`` may be computed from the table itself. The files of other partitions stay.
         """
-        base = self._latest() or Version(0, rows.schema, {}, {})
-        if partitions is None:
-            kept = Version(base.number, base.schema, {}, base.notes)
-        else:
-            gone = set(map(str, partitions))
-            kept = base._replace(
-                folders={name: part for name, part in base.folders.items() if part not in gone},
-                replaced=sorted(gone.union(base.replaced)) if base.adopted else (),
-            )
-        return self._extend(kept, rows, notes, spread)
-
-    def merge_small_files(self, max_appends: int = 1) -> int:
-        """Rewrite the partitions that more than ``max_appends`` changes added to; count them.
-
-        No row changes. Frequent appends leave small files whose key ranges overlap, and this makes
-        them large and sorted again.
-        """
-        appends = Counter(self._latest().folders.values())
-        scattered = [part for part, count in appends.items() if count > max_appends]
-        if scattered:
-            partitions = None if self.partition_by is None else scattered
-            self.replace(self.read(partitions), partitions)
-        return len(scattered)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and stopped writes.
-
-        They can go once no job is running and nothing needs an earlier state of the table.
-        """
-        in_use = {folder.split("/")[1] for folder in self._latest().folders}
-        written = storage.names_in(self.spark, self._inside(_DATA))
-        return [self._inside(_DATA, name) for name in written if name not in in_use]
+        replaces = None if partitions is None else sorted(map(str, partitions))
+        return self._write(rows, replaces, notes, spread)
 
-    def write_files(self, rows: DataFrame, spread: bool) -> dict[str, str | None]:
-        """Write rows that are not part of the table yet; return each new folder's partition."""
+    def write_files(self, rows: DataFrame, spread: bool) -> str:
+        """Stage rows in a new folder, which is not part of the table yet, and return its name."""
         parts = [] if self.partition_by is None else [_PART]
         if parts:
             rows = rows.withColumn(_PART, self.partition_by)
@@ -194,62 +132,48 @@ class Table:
             rows = rows.hint("rebalance", _PART)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*parts, *self.sort_by)
-        folder = f"{_DATA}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*parts).parquet(self._inside(folder))
-        if not parts:
-            return {folder: None}
-        return {
-            f"{folder}/{name}": unquote(name.removeprefix(f"{_PART}="))
-            for name in storage.names_in(self.spark, self._inside(folder), f"{_PART}=*")
-        }
-
-    def amend_notes(self, notes: Notes, added: DataFrame) -> Notes:
-        """The notes to store with a change. Subclasses can keep statistics here."""
-        return notes
-
-    def _extend(
-        self, base: Version, rows: DataFrame, notes: Notes | None, spread: bool
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*parts).parquet(storage.join(self.path, folder))
+        return folder
+
+    def _write(
+        self, rows: DataFrame, replaces: list[str] | None, notes: Notes | None, spread: bool
     ) -> DataFrame:
-        """Make the table consist of ``base`` and ``rows``."""
-        written = self.write_files(_as_schema(rows, base.schema), spread)
-        added = self._scan(base.schema, list(written))
-        all_notes = self.amend_notes({**base.notes, **(notes or {})}, added)
-        folders = {**base.folders, **written}
-        self._save(base._replace(number=base.number + 1, folders=folders, notes=all_notes))
-        return added
+        schema = self._schema() if self.exists() else rows.schema
+        folder = self.write_files(_as_schema(rows, schema), spread)
+        names = storage.names_in(self.spark, storage.join(self.path, folder), f"{_PART}=*")
+        parts = {unquote(name.removeprefix(f"{_PART}=")): name for name in names}
+        self._commit(schema, folder=folder, parts=parts, replaces=replaces, notes=notes or {})
+        return self._scan(schema, [folder])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return _as_schema(self.spark.range(0).select(), schema).limit(0)
-        paths = (storage.literal(self._inside(folder)) for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _latest(self) -> Version | None:
-        """The lists are enumerated once. After that, a long-lived stream only probes for more."""
-        if self._seen is None:
-            saved = storage.names_in(self.spark, self._inside(_VERSIONS), "*.json", last=1)
-            self._seen = self._version(int(saved[0].removesuffix(".json"))) if saved else None
-            return self._seen
-        while storage.exists(self.spark, self._version_file(self._seen.number + 1)):
-            self._seen = self._version(self._seen.number + 1)
-        return self._seen
-
-    def _version(self, number: int) -> Version:
-        fields = json.loads(storage.read_text(self.spark, self._version_file(number)))
-        return Version(**fields | {"schema": StructType.fromJson(fields["schema"])})
-
-    def _save(self, version: Version) -> None:
-        fields = version._asdict() | {"schema": version.schema.jsonValue()}
-        try:
-            storage.create_text(self.spark, self._version_file(version.number), json.dumps(fields))
-        except FileExistsError as error:
-            raise RuntimeError(f"another job changed {self.path} in the meantime") from error
-
-    def _version_file(self, number: int) -> str:
-        return self._inside(_VERSIONS, f"{number:012d}.json")
-
-    def _inside(self, *names: str) -> str:
-        return storage.join(self.path, *names)
+        paths = (storage.literal(storage.join(self.path, folder)) for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return StructType.fromJson(self._markers[0]["schema"])
+
+    def _commit(self, schema: StructType, **batch: Any) -> None:
+        """Name a batch's ``folder``, its ``parts``, and the partitions it ``replaces`` (None: all).
+
+        The first marker also holds the table's columns.
+        """
+        marker = {"folder": None, "parts": {}, "replaces": [], "notes": {}} | batch
+        if not self.exists():
+            marker["schema"] = schema.jsonValue()
+        storage.create_text(self.spark, self._next_marker(), json.dumps(marker))
+
+    def _committed(self) -> list[dict]:
+        while storage.exists(self.spark, path := self._next_marker()):
+            self._markers.append(json.loads(storage.read_text(self.spark, path)))
+        return self._markers
+
+    def _next_marker(self) -> str:
+        return storage.join(self.path, "_committed", f"{len(self._markers):09d}.json")
 
 
 def _as_schema(rows: DataFrame, schema: StructType) -> DataFrame:

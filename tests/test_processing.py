@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 
 from fundlake.plans import processing
 from fundlake.plans.cleaning import clean_daily
+from fundlake.plans.date_formats import USUAL_FORMATS
 from fundlake.plans.incremental import RowsByFile, process_changed_files
 from fundlake.plans.ingest import ingest, ingest_new
 from fundlake.plans.lake import Lake, publish
 from fundlake.plans.repairs import repair_daily
 from fundlake.schemas import NOT_INFORMED
+from fundlake.settings import SLICE_BYTES
 from fundlake.sources.table import Table
 from tests.builders import (
     A,
@@ -70,6 +72,33 @@ def test_missing_invalid_and_malformed_input_leave_the_earlier_table(spark, tmp_
     assert rows_of(table, "vl_quota", "vl_total") == [(Decimal("1.5"), 0)]
 
 
+@pytest.mark.parametrize("slice_bytes", [2_000, 1 << 20])
+def test_an_unclosed_quote_names_its_file_and_leaves_the_earlier_table(
+    spark, configure, tmp_path, slice_bytes
+):
+    configure(SLICE_BYTES.name, slice_bytes)
+    path = str(tmp_path / "registry")
+    registry(fund(A)).write.parquet(path)
+    records = ["1;a", '2;"b;x', *(f"{number};c" for number in range(3, 1000))]
+    content = text_file("CNPJ_FUNDO;DENOM_SOCIAL", *records)
+    raw = folder_with(tmp_path / "raw", {"cad_fi.csv": content})
+    with pytest.raises(PySparkException, match="unclosed quote.*cad_fi.csv 2"):
+        processing.process_registry(spark, raw, path)
+    assert rows_of(spark.read.parquet(path), "cnpj_fundo") == [(A,)]
+
+
+def test_each_file_may_have_its_own_date_format_if_asked(spark, tmp_path):
+    dates = {1: ["2024-01-02", "03/01/2024"], 2: ["1/2/2024", "01/02/2024", "2024-02-02"], 3: ["x"]}
+    contents = {
+        f"inf_diario_fi_{n}.csv": text_file("CNPJ_FUNDO;DT_COMPTC", *(f"{A};{d}" for d in written))
+        for n, written in dates.items()
+    }
+    raw, path = folder_with(tmp_path / "raw", contents), str(tmp_path / "daily")
+    for formats, kept in (((), [day(2), day(33)]), (USUAL_FORMATS, [day(2), day(32)])):
+        assert processing.process_daily(spark, raw, path, formats).rows_read == 6
+        assert rows_of(spark.read.parquet(path), "dt_comptc") == list(zip(kept))
+
+
 @pytest.fixture
 def daily(spark, tmp_path):
     return RowsByFile(spark, str(tmp_path / "daily"))
@@ -136,6 +165,29 @@ def test_downloads_are_opened_again_only_when_they_land_again(spark, tmp_path):
     assert [(raw / name).read_bytes() for name in ("a.csv", "b.csv")] == [b"1", b"3"]
 
 
+@pytest.mark.parametrize("only_new", [False, True])
+def test_a_member_that_its_archive_lands_again_without_is_retired(spark, tmp_path, only_new):
+    record = Table(spark, str(tmp_path / "record"))
+    raw = folder_with(tmp_path / "raw", {"foreign.csv": b"not ours"})
+    for second, names in enumerate([("a.csv", "b.csv"), ("a.csv",)]):
+        landing = folder_with(tmp_path / "in", {"x.zip": zipped(*((name, b"1") for name in names))})
+        os.utime(tmp_path / "in" / "x.zip", (second, second))
+        ingest_new(record, landing, raw) if only_new else ingest(spark, landing, raw, None, record)
+    assert sorted(os.listdir(raw)) == ["a.csv", "foreign.csv"]
+    assert [path.name for path in tmp_path.glob("record/_retired/*/*")] == ["b.csv"]
+
+
+def test_a_publish_that_fails_halfway_leaves_the_published_rows(spark, tmp_path):
+    source, processed = tmp_path / "processed" / "a.parquet", str(tmp_path / "processed")
+    spark.range(5_000, numPartitions=2).write.parquet(str(source))
+    assert rows_of(publish(spark, processed, str(tmp_path), "lake"), "ok") == [(True,)]
+    last = max(source.glob("part-*"))
+    last.write_bytes(last.read_bytes()[:4] + bytes(500) + last.read_bytes()[504:])
+    assert rows_of(publish(spark, processed, str(tmp_path), "lake"), "ok") == [(False,)]
+    assert spark.read.parquet(f"{tmp_path}/lake/a.parquet").distinct().count() == 5_000
+    assert os.listdir(tmp_path / "lake") == ["a.parquet"]
+
+
 def test_one_unreadable_table_does_not_stop_publishing(spark, tmp_path):
     processed = folder_with(tmp_path / "processed", {"bad.parquet": b"junk", "note.txt": b""})
     funds = registry(fund(A), fund(A), fund(B))

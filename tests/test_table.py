@@ -48,33 +48,12 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, by_name):
     assert by_name.note("progress") == 1
 
 
-def test_only_folders_without_current_rows_are_unused(by_name):
-    (first,) = by_name.append(table(SCHEMA, [("a", 1)])).inputFiles()
-    by_name.append(table(SCHEMA, [("a", 2), ("b", 2)]))
-    by_name.replace(table(SCHEMA, [("a", 3)]), ["a"])
-    (unused,) = by_name.unused_folders()
-    assert unused.removeprefix("file:") in first
-
-
-def test_removed_rows_are_found_by_reading_only_rewritten_partitions(by_name):
-    by_name.append(table(SCHEMA, [("a", 1), ("a", 1), ("a", 2), ("b", 1)]))
-    seen = by_name.n_changes()
-    by_name.append(table(SCHEMA, [("a", 3)]))
-    assert by_name.removed_since(seen).inputFiles() == []
-    by_name.replace(table(SCHEMA, [("a", 1), ("a", None)]), ["a"])
-    removed = by_name.removed_since(seen)
-    assert_rows(removed, [("a", 1), ("a", 2)])
-    assert all("part=a" in name for name in removed.inputFiles())
-
-
-def test_merging_small_files_keeps_the_rows_and_the_tidy_partitions(by_name):
-    by_name.append(table(SCHEMA, [("a", 1), ("b", 1)]), {"progress": 1})
-    by_name.append(table(SCHEMA, [("a", 2)]))
-    tidy = by_name.read(["b"]).inputFiles()
-    assert [by_name.merge_small_files() for _ in range(2)] == [1, 0]
-    assert_rows(by_name.read(), [("a", 1), ("a", 2), ("b", 1)])
-    assert len(by_name.read(["a"]).inputFiles()) == 1
-    assert (by_name.read(["b"]).inputFiles(), by_name.note("progress")) == (tidy, 1)
+def test_a_marker_describes_only_its_own_batch(by_name, tmp_path):
+    for number in range(4):
+        by_name.append(table(SCHEMA, [("a", number)]), {f"note {number}": True})
+    _, *later = sorted((tmp_path / "table" / "_committed").glob("*.json"))
+    assert len({marker.stat().st_size for marker in later}) == 1
+    assert (by_name.read().count(), by_name.note("note 0")) == (4, True)
 
 
 def test_adopted_files_are_read_but_never_changed(by_name, tmp_path):
@@ -87,19 +66,6 @@ def test_adopted_files_are_read_but_never_changed(by_name, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == contents
 
 
-def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
-    path, rows = str(tmp_path), table(SCHEMA, [("a", 1)])
-
-    class Overtaken(Table):
-        def write_files(self, rows, spread):
-            Table(spark, path).append(rows)
-            return super().write_files(rows, spread)
-
-    with pytest.raises(RuntimeError, match="another job changed"):
-        Overtaken(spark, path).append(rows)
-    assert_rows(Table(spark, path).read(), [("a", 1)])
-
-
 def test_a_table_works_on_a_file_system_that_only_spark_knows(spark, tmp_path):
     mounts = spark.sparkContext._jsc.hadoopConfiguration()
     mounts.set("fs.viewfs.mounttable.shared.link./mount", tmp_path.as_uri())
@@ -111,7 +77,7 @@ def test_a_table_works_on_a_file_system_that_only_spark_knows(spark, tmp_path):
 
 def test_a_plain_table_replaces_a_table_but_no_other_folder(spark, tmp_path):
     write_parquet(spark.range(2), str(tmp_path / "plain"))
-    with pytest.raises(PySparkException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_parquet(spark.range(5), str(tmp_path))
     assert_rows(write_parquet(spark.range(1), str(tmp_path / "plain")), [(0,)])
 
