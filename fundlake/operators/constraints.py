@@ -25,6 +25,9 @@ class TableSpec:
     business_key: str
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     unique: tuple[str, ...] = ()
+    # For a copy in a database: each column's default as SQL, and the columns to index.
+    defaults: Mapping[str, str] = field(default_factory=dict)
+    indexed: tuple[str, ...] = ()
 
 
 def round_for(value: Column, target: DataType) -> Column:

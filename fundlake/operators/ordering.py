@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.series import Series
+from fundlake.session import materialize
 
 # Values within about 0.1% of each other share a slice while they are ranked.
 _SLICES_PER_LOG_UNIT = 1024
+# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROW_BITS = 33
 
 
 def sort_nulls_last(rows: DataFrame, name: str, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -34,14 +39,19 @@ def sort_nulls_last(rows: DataFrame, name: str, tie_break: Sequence[str] = ()) -
 def surrogate_keys(
     rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0
 ) -> DataFrame:
-    """Add unique ids greater than ``after`` that rise along ``order``. They have gaps.
+    """Number the rows ``after + 1``, ``after + 2`` and so on along ``order``.
 
-    Each task numbers its own range of the sorted rows from its own block of ids, so no counts are
-    exchanged and a retried task cannot collide with another. Write the result before using it
-    twice: ranges are drawn afresh for every action.
+    The other columns break ties, so the same rows always get the same numbers. Each task numbers
+    its own range of the sorted rows, and the sizes of the ranges before it give its offset. The
+    ranges are stored first, which keeps them fixed if a task runs again.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn(name, F.monotonically_increasing_id() + F.lit(after + 1))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, *rows.columns)
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    task = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(task).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    offset = F.lit(np.fromiter(accumulate(in_order, initial=after + 1), np.int64))[task]
+    return placed.withColumn(name, offset + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

@@ -113,9 +113,10 @@ def over_series(rows: DataFrame, hot: HotKeys, day: str, compute: Step) -> DataF
         return compute(rows, whole)
 
     id_range = number_slice(F.col(hot.row_id), SLICE_ROWS.of(rows.sparkSession))
-    hot_rows = rows.where(hot.may_be_hot).withColumn("_id_range", id_range)
+    hot_rows, others = (part.select(*rows.columns) for part in hot.split(rows))
+    hot_rows = hot_rows.withColumn("_id_range", id_range)
     sliced = compute(hot_rows, replace(whole, slices=(day, "_id_range"))).drop("_id_range")
-    return compute(rows.where(~hot.may_be_hot), whole).unionByName(sliced)
+    return compute(others, whole).unionByName(sliced)
 
 
 def previous_value(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:

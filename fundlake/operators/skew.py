@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import chain
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.session import materialize
 from fundlake.settings import HOT_KEY_ROWS
 
-MAX_LISTED_KEYS = 1_000
 # The hot keys share about this many salts in a join, each in proportion to its rows.
 SALTS = 2_048
+# A table of hot keys up to this size is broadcast. A larger one is joined like any other.
+BROADCAST_BYTES = 16 << 20
 # How many rows of a barely hot key the sample is expected to show.
 _SIGHTINGS = 100
 
@@ -24,13 +23,13 @@ _SIGHTINGS = 100
 class HotKeys:
     """The hot values of the filled column ``key``, in rows that ``row_id`` tells apart.
 
-    ``weights`` lists them with their relative sizes, largest first. They only steer how work is
-    split, so a wrong guess costs time but never changes a result.
+    ``listed`` has every one of them with its number of salts, or is None if there are none. They
+    only steer how work is split, so a wrong guess costs time but never changes a result.
     """
 
     key: str
     row_id: str
-    weights: Mapping[Any, int] = field(default_factory=dict)
+    listed: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_id: str) -> HotKeys:
@@ -38,16 +37,21 @@ class HotKeys:
         hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
         fraction = min(1.0, _SIGHTINGS / hot_rows)
         seen = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-        hot = seen.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-        return cls(key, row_id, dict(hot.take(MAX_LISTED_KEYS)))
+        hot = seen.where(F.col("count") > hot_rows * fraction)
+        row_bytes = F.octet_length(F.col(key).cast("string")) + 32
+        total, n_bytes = hot.agg(F.sum("count"), F.sum(row_bytes)).first()
+        if not total:
+            return cls(key, row_id)
+        n_salts = F.ceil(SALTS * F.col("count") / total).cast("int").alias("_n_salts")
+        listed = materialize(hot.select(key, n_salts), "hot-keys")
+        return cls(key, row_id, F.broadcast(listed) if n_bytes <= BROADCAST_BYTES else listed)
 
     def __bool__(self) -> bool:
-        return bool(self.weights)
+        return self.listed is not None
 
-    @property
-    def may_be_hot(self) -> Column:
-        """True for the rows of the listed keys, and for all rows if the list is full."""
-        return self._is_listed if len(self.weights) < MAX_LISTED_KEYS else F.lit(True)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others."""
+        return tuple(rows.join(self.listed, self.key, how) for how in ("left_semi", "left_anti"))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
@@ -60,14 +64,8 @@ class HotKeys:
         on = [self.key, *also_on]
         if not self:
             return rows.join(lookup, on, how)
-        total = sum(self.weights.values())
-        shares = ((key, math.ceil(SALTS * weight / total)) for key, weight in self.weights.items())
-        share = F.create_map(*map(F.lit, chain(*shares)))[F.col(self.key)]
-        n_salts = F.when(self._is_listed, share).otherwise(1)
+        rows, lookup = (side.join(self.listed, self.key, "left") for side in (rows, lookup))
+        n_salts = F.coalesce("_n_salts", F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.hash(self.row_id), n_salts))
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
-    @property
-    def _is_listed(self) -> Column:
-        return F.col(self.key).isin(list(self.weights))
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt", "_n_salts")

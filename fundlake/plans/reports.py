@@ -55,7 +55,7 @@ def returns_rows(facts: DataFrame, funds: DataFrame) -> DataFrame:
     def compute(reports: DataFrame, series: Series) -> DataFrame:
         if not series.slices:
             return _measure(reports, series, versions)
-        measure = partial(_measure, versions=versions.where(hot.may_be_hot), hot=hot)
+        measure = partial(_measure, versions=hot.split(versions)[0], hot=hot)
         # Without idle reports, at least every second one has a quote and gives the next a row.
         return series.looking_back(reports, 2 * AVERAGED_REPORTS, measure, thin=_drop_idle_reports)
 
@@ -77,13 +77,16 @@ def drawdown_rows(facts: DataFrame) -> DataFrame:
     return with_drawdown(running_peaks(facts))
 
 
-def running_peaks(facts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Each fact's id, fund, date and quote, with the fund's highest quote up to it."""
+def running_peaks(facts: DataFrame, at_least: str = QUOTE) -> DataFrame:
+    """Each fact's id, fund, date and quote, with the fund's highest quote up to it.
+
+    The column ``at_least`` can bring in the peak of earlier facts that are left out.
+    """
     return over_series(
-        facts.select(REPORT_ID, FUND, DAY, QUOTE),
-        hot_funds(facts) if hot is None else hot,
+        facts.select(REPORT_ID, FUND, DAY, QUOTE, F.greatest(QUOTE, at_least).alias(PEAK)),
+        hot_funds(facts),
         DAY,
-        lambda reports, series: running_peak(reports, series, QUOTE, PEAK),
+        lambda reports, series: running_peak(reports, series, PEAK, PEAK),
     )
 
 

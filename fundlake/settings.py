@@ -25,5 +25,10 @@ HOT_KEY_ROWS = Setting("spark.fundlake.hotKeyRows", 50_000)
 SLICE_ROWS = Setting("spark.fundlake.sliceRows", 1 << 18)
 # The most bytes of one text file whose records are put together or parsed by one task.
 SLICE_BYTES = Setting("spark.fundlake.sliceBytes", 32 << 20)
+# Each month of a new report table is stored in this many buckets of funds. A refresh rewrites
+# whole buckets, so choose it to make them about a gigabyte.
+REPORT_BUCKETS = Setting("spark.fundlake.reportBuckets", 8)
+# The most tasks that read from or write to a database at a time.
+DATABASE_CONNECTIONS = Setting("spark.fundlake.databaseConnections", 8)
 # About how many members of a group are compared with as many others in one piece of work.
 TILE_ROWS = Setting("spark.fundlake.tileRows", 2_000)

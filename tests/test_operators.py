@@ -92,11 +92,13 @@ def test_decimals_too_close_for_doubles_are_still_sorted(spark):
     assert [row.value for row in rows.collect()] == expected
 
 
-def test_surrogate_keys_rise_along_the_order(spark, configure):
+@pytest.mark.parametrize("n_tasks", [3, 8])
+def test_surrogate_keys_are_dense_and_the_same_for_any_tasks(spark, configure, n_tasks):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    keyed = ordering.surrogate_keys(spark.range(500).repartition(5), "key", ["id"], after=70)
-    keys = [key for _, key in rows_of(keyed)]
-    assert keys == sorted(set(keys)) and keys[0] > 70
+    configure("spark.sql.shuffle.partitions", n_tasks)
+    rows = spark.range(500).repartition(n_tasks + 2).selectExpr("id DIV 10 AS tied", "id")
+    keyed = ordering.surrogate_keys(rows, "key", ["tied"], after=70)
+    assert rows_of(keyed, "id", "key") == [(at, 71 + at) for at in range(500)]
 
 
 def test_ranks_count_the_greater_values_of_the_group(spark):

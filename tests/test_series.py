@@ -52,7 +52,9 @@ def test_windows_match_a_walk_over_the_sorted_rows(spark, configure, monkeypatch
         configure(HOT_KEY_ROWS.name, 100)
         configure(SLICE_ROWS.name, 64)
     if sliced == "all":
-        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+        configure(HOT_KEY_ROWS.name, 1)
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
 
     operator, by_hand = CASES[case]
     expected = []
@@ -64,3 +66,10 @@ def test_windows_match_a_walk_over_the_sorted_rows(spark, configure, monkeypatch
     stored = table("key string, day date, id long, value long", rows)
     hot = skew.HotKeys.find(stored, "key", "id")
     assert_rows(series.over_series(stored, hot, "day", operator), expected)
+
+
+def test_thousands_of_hot_keys_are_all_listed_and_no_others(spark, configure):
+    configure(HOT_KEY_ROWS.name, 2)
+    rows = spark.range(9_010).selectExpr("id", "if(id < 9000, id % 3000, id) AS key")
+    hot, others = skew.HotKeys.find(rows, "key", "id").split(rows)
+    assert (hot.count(), others.count()) == (9_000, 10)
