@@ -1,6 +1,7 @@
 """Correcting stored facts: restatements, withdrawals, reloaded months and repeated loads.
 
-Each job rewrites only the months it affects, in a single change of the fact table.
+Each job rewrites only the months it affects, in a single change of the fact table, and
+announces the funds and dates that it touches, so that stored reports can follow.
 """
 
 from __future__ import annotations
@@ -44,9 +45,10 @@ def upsert_reports(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     highest_id = facts.highest_id()
     updates = changes.where(F.col(REPORT_ID).isNotNull())
     if months := facts.partitions_of(changes):
-        inserts = facts.number(changes.where(F.col(REPORT_ID).isNull()), highest_id)
+        warehouse.announce_correction(updates)
+        inserts, reserved = facts.number(changes.where(F.col(REPORT_ID).isNull()), highest_id)
         untouched = facts.read(months).join(updates, REPORT_ID, "left_anti")
-        facts.replace(union_all([untouched, updates, materialize(inserts, "inserts")]), months)
+        facts.replace(union_all([untouched, updates, inserts]), months, reserved)
 
     updated = updates.select(REPORT_ID, F.lit("updated").alias("action"))
     return label_actions(facts.read(), REPORT_ID, updated, highest_id, "inserted")
@@ -63,6 +65,7 @@ def withdraw_reports(warehouse: Warehouse, withdrawn: DataFrame, archive: Table)
         leaving = keep_known_keys(stored, withdrawn, [FUND, DAY])
         archive.append(leaving.join(archived, REPORT_ID, "left_anti"))
         facts.reserve_ids()
+        warehouse.announce_correction(withdrawn)
         facts.replace(keep_new_keys(stored, withdrawn, [FUND, DAY]), months)
 
 
@@ -74,6 +77,7 @@ def reload_month(warehouse: Warehouse, daily: DataFrame, month: date) -> Load:
     first = month.replace(day=1)
     in_month = daily.where(F.col(DAY).between(F.lit(first), F.last_day(F.lit(first))))
     known = keep_known_keys(in_month, warehouse.funds.read(), [FUND])
+    warehouse.announce_correction(warehouse.facts.read([first]))
     return warehouse.facts.insert(known, tie_break=[FILE], replacing=[first])
 
 
@@ -101,6 +105,7 @@ def compact_facts(warehouse: Warehouse, archive: Table) -> DataFrame:
         marked = facts.read(months).join(repeated.select(FUND, DAY, "kept_id"), [FUND, DAY], "left")
         is_kept = F.col(REPORT_ID) == F.coalesce("kept_id", REPORT_ID)
         archive.append(marked.where(~is_kept).join(archived, REPORT_ID, "left_anti"))
+        warehouse.announce_correction(repeated)
         facts.replace(marked.where(is_kept), months)
 
     counts = ["n_removed", "n_conflicting"]

@@ -27,7 +27,7 @@ class _Stopped(Exception):
 class _DyingFacts(WarehouseTable):
     """A fact table whose writer dies with only the first half of each month on storage."""
 
-    def write_files(self, rows: DataFrame, spread: bool) -> dict[str, str | None]:
+    def write_files(self, rows: DataFrame, spread: bool) -> str:
         super().write_files(rows.where(F.dayofmonth(DAY) <= 15), spread)
         raise _Stopped(self.spec.name)
 
@@ -41,7 +41,8 @@ def load_with_two_stops(spark: SparkSession, lake: Lake, root: str, as_of: date)
 
     doomed = Warehouse(spark, root)
     facts = doomed.facts
-    doomed.facts = _DyingFacts(spark, root, facts.spec, facts.partition_by, facts.cluster_by)
+    layout = facts.partition_by, facts.cluster_by, facts.within
+    doomed.facts = _DyingFacts(spark, root, facts.spec, *layout)
     try:
         load_warehouse(lake, doomed, as_of)
     except _Stopped as stop:

@@ -37,6 +37,7 @@ def load_warehouse(
     warehouse: Warehouse,
     as_of: date | None = None,
     calendar_range: tuple[date, date] = (DEFAULT_START, DEFAULT_END),
+    skip_stored: bool = True,
 ) -> DataFrame:
     """Load funds, then the calendar, then facts, and report each table's volume and status.
 
@@ -50,7 +51,7 @@ def load_warehouse(
     steps = (
         lambda: load_funds(warehouse, waiting(lake.registry, warehouse.funds), as_of),
         lambda: load_calendar(warehouse, *calendar_range),
-        lambda: load_facts(warehouse, waiting(lake.daily, warehouse.facts)),
+        lambda: load_facts(warehouse, waiting(lake.daily, warehouse.facts), skip_stored),
     )
     volumes, stopped = [], False
     for table, step in zip(warehouse.create().tables, steps, strict=True):
@@ -79,22 +80,20 @@ def add_placeholder_funds(warehouse: Warehouse, daily: DataFrame, *waiting: Data
     )
 
 
-def load_facts(warehouse: Warehouse, daily: DataFrame) -> Load:
+def load_facts(warehouse: Warehouse, daily: DataFrame, skip_stored: bool = True) -> Load:
     """Add the reports of known funds whose fund and date are not stored yet.
 
-    Several new reports of one fund and date are all added, with ids in order of file name.
+    Several new reports of one fund and date are all added, with ids in order of file name. Without
+    ``skip_stored`` this is a plain append: it reads no stored facts, and a second run doubles them.
     """
     reports = select_present(normalize_headers(daily), [FUND, DAY, *MEASURES, FILE])
-    new = new_reports(warehouse, reports.withColumn(DAY, F.col(DAY).cast("date")))
+    reports = reports.withColumn(DAY, F.col(DAY).cast("date"))
+    new = keep_known_keys(reports, warehouse.funds.read(), [FUND])
+    if skip_stored:
+        new = keep_new_keys(new, stored_near(warehouse, reports), [FUND, DAY])
     return warehouse.facts.insert(new, tie_break=[FILE] if FILE in new.columns else [])
 
 
-def new_reports(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
-    """The ``reports`` of funds with any version whose fund and date are not stored."""
-    known = keep_known_keys(reports, warehouse.funds.read(), [FUND])
-    return keep_new_keys(known, stored_near(warehouse, reports), [FUND, DAY])
-
-
 def stored_near(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     """The stored facts of the months that ``reports`` fall in. The other months are not read."""
     return warehouse.facts.read(warehouse.facts.partitions_of(drop_null_rows(reports, [DAY])))

@@ -1,192 +1,214 @@
 """Keeping the two standard reports as tables, and updating them as facts arrive or change.
 
-A report table remembers the highest fact id it covers. A refresh recomputes each fund with newer
-facts from its earliest new date on, and rewrites only the months that those rows fall in.
-
-Changes to facts that were covered already cannot be told from ids. The ``follow`` functions find
-them by comparing the warehouse with the state that the report was last made from. For facts kept
-elsewhere, pass their funds and dates as ``corrected``: the restated or removed facts, or all facts
-of a fund whose name changed.
+The work of a refresh follows the change. New facts are told by their ids, and jobs that correct
+stored rows say which funds and dates they touched. Only those funds are recomputed, from the month
+of their first change on. A summary of each fund's months gives the peak so far and tells how far
+back to read, so older facts stay unread. A report is stored by month and bucket of funds, and only
+the partitions whose rows come out different are rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.dates import date_literal, month_start
+from fundlake.functions.dates import in_months, month_start
 from fundlake.operators.columns import union_all
-from fundlake.operators.joins import keep_known_keys
-from fundlake.operators.skew import HotKeys
 from fundlake.plans import reports
 from fundlake.plans.warehouse import Warehouse
-from fundlake.schemas import DAY, DIM_FUND, FACT, FUND, NAME, NET_FLOW, QUOTE, REPORT_ID
+from fundlake.schemas import DAY, FUND, NET_FLOW, QUOTE, REPORT_ID
 from fundlake.session import materialize
+from fundlake.settings import REPORT_BUCKETS
 from fundlake.sources import storage
 from fundlake.sources.table import Notes, Table
 
-# Calendar days in which nearly every fund has enough quotes to fill the moving average.
-RUN_UP_DAYS = 21
-
-_COVERED_ID = "covered_id"
-
+# All facts: any DataFrame, or a table that is partitioned by month and so cheaper to read in part.
+Facts = DataFrame | Table
 
-@dataclass(frozen=True)
-class _Outdated:
-    """The ``funds`` with new or corrected facts, each with the earliest such date, ``since``."""
+_COVERED_ID, _COVERED_CORRECTIONS, _BUCKETS = "covered_id", "covered_corrections", "buckets"
+_MONTH = "month"
 
-    funds: DataFrame
-    earliest: Column
-    hot: HotKeys
 
-    def mark(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Give facts or report rows their fund's ``since``."""
-        return self.hot.join(rows, self.funds, how)
+class ReportTable(Table):
+    """One of the reports at ``path``, and beside it the ``summary`` of the facts behind it.
 
-    def rows_of(self, rows: DataFrame, days_before: int = 0) -> DataFrame:
-        """These funds' rows from ``days_before`` their date on. Older files stay unread."""
-        recent = rows.where(F.col(DAY) >= F.date_sub(self.earliest, days_before))
-        return self.mark(recent).where(F.datediff("since", DAY) <= days_before)
+    The summary has each fund's months, with their number of quotes and their highest one.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.n_buckets = Table(spark, path).note(_BUCKETS, REPORT_BUCKETS.of(spark))
+        bucket = F.pmod(F.xxhash64(FUND), F.lit(self.n_buckets))
+        super().__init__(spark, path, F.concat_ws("_", month_start(DAY), bucket))
+        self.summary = Table(spark, storage.join(path, "summary"), F.col(_MONTH))
 
-def report_table(spark: SparkSession, path: str) -> Table:
-    """A table for one of the reports, partitioned by month."""
-    return Table(spark, path, partition_by=month_start(DAY))
 
-
-def follow_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Keep both reports up to date as the tables ``returns`` and ``drawdowns`` of ``warehouse``."""
+def follow_reports(warehouse: Warehouse, folder: str | None = None) -> dict[str, DataFrame]:
+    """Keep the tables ``returns`` and ``drawdowns`` up to date, by default inside ``warehouse``."""
+    spark, folder = warehouse.spark, folder or warehouse.root
     return {
-        name: follow(report_table(warehouse.spark, storage.join(warehouse.root, name)), warehouse)
+        name: follow(ReportTable(spark, storage.join(folder, name)), warehouse)
         for name, follow in (("returns", follow_returns), ("drawdowns", follow_drawdowns))
     }
 
 
-def follow_returns(report: Table, warehouse: Warehouse) -> DataFrame:
-    """Write the returns report, or update it for whatever has changed in ``warehouse`` since."""
-    state = _state_of(warehouse)
-    facts = warehouse.facts.read(as_of=state[FACT.name])
-    funds = warehouse.funds.read(as_of=state[DIM_FUND.name])
-    corrected = _withdrawn_facts(report, warehouse)
-    if report.note(DIM_FUND.name) not in (None, state[DIM_FUND.name]):
-        before = warehouse.funds.read(as_of=report.note(DIM_FUND.name))
-        corrected.append(keep_known_keys(facts, _renamed_funds(before, funds), [FUND]))
-    return refresh_returns(report, facts, funds, _first_of_each_month(corrected), state)
+def follow_returns(report: ReportTable, warehouse: Warehouse) -> DataFrame:
+    """Write the returns report, or update it for the warehouse's new facts and corrections."""
+    corrected, notes = _pending_corrections(report, warehouse)
+    return refresh_returns(report, warehouse.facts, warehouse.funds.read(), corrected, notes)
 
 
-def follow_drawdowns(report: Table, warehouse: Warehouse) -> DataFrame:
-    """Write the drawdown report, or update it for whatever has changed in ``warehouse`` since."""
-    state = _state_of(warehouse)
-    facts = warehouse.facts.read(as_of=state[FACT.name])
-    corrected = _first_of_each_month(_withdrawn_facts(report, warehouse))
-    return refresh_drawdowns(report, facts, corrected, state)
+def follow_drawdowns(report: ReportTable, warehouse: Warehouse) -> DataFrame:
+    """Write the drawdown report, or update it for the warehouse's new and corrected facts."""
+    corrected, notes = _pending_corrections(report, warehouse)
+    dated = None if corrected is None else corrected.dropna()
+    return refresh_drawdowns(report, warehouse.facts, dated, notes)
 
 
 def refresh_returns(
-    report: Table,
-    facts: DataFrame,
+    report: ReportTable,
+    facts: Facts,
     funds: DataFrame,
     corrected: DataFrame | None = None,
     notes: Notes | None = None,
+    new: DataFrame | None = None,
 ) -> DataFrame:
-    """Write or update the returns report, and return all of it."""
-    facts = facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
-
-    def recompute(outdated: _Outdated) -> DataFrame:
-        recent = outdated.rows_of(facts, RUN_UP_DAYS)
-        # Every quote gives the report after it a row. Funds with too few of them in the run-up,
-        # mostly young ones, start again from their first fact.
-        run_ups = recent.groupBy(FUND, "since").agg(
-            F.count(F.when(F.col(DAY) < F.col("since"), F.col(QUOTE))).alias("n_quotes")
-        )
-        short = materialize(run_ups.where(F.col("n_quotes") < reports.AVERAGED_REPORTS), "short")
-        older = outdated.hot.join(facts, short).where(F.datediff("since", DAY) > RUN_UP_DAYS)
-        needed = materialize(union_all([recent, older]).select(*facts.columns), "needed")
-        return outdated.rows_of(reports.returns_rows(needed, funds))
-
-    _refresh(report, facts, corrected, notes, lambda: reports.returns_rows(facts, funds), recompute)
+    """Write or update the returns report, and return all of it.
+
+    ``corrected`` has the funds and dates of restated or removed facts. A null date stands for all
+    of a fund's, as after a change of its name. A caller who has the ``new`` facts at hand saves
+    the search for them.
+    """
+
+    def compute(rows: DataFrame) -> DataFrame:
+        return reports.returns_rows(rows, funds)
+
+    # Every quote gives the report after it a row, so this many fill the moving average.
+    _refresh(report, facts, compute, reports.AVERAGED_REPORTS, corrected, notes or {}, new)
     return report.read().select(*reports.RETURNS_COLUMNS)
 
 
 def refresh_drawdowns(
-    report: Table, facts: DataFrame, corrected: DataFrame | None = None, notes: Notes | None = None
+    report: ReportTable,
+    facts: Facts,
+    corrected: DataFrame | None = None,
+    notes: Notes | None = None,
 ) -> DataFrame:
-    """Write or update the drawdown report, and return all of it in no particular order."""
-
-    def recompute(outdated: _Outdated) -> DataFrame:
-        is_old = F.col(DAY) < outdated.earliest
-        lately = outdated.mark(facts.where(~is_old)).where(F.col(DAY) < F.col("since"))
-        earlier = union_all([facts.where(is_old), lately])
-        carried = earlier.groupBy(FUND).agg(F.max(QUOTE).alias("carried"))
-        peaks = reports.running_peaks(outdated.rows_of(facts), outdated.hot)
-        raised = outdated.hot.join(peaks, materialize(carried, "peaks"), "left").withColumn(
-            reports.PEAK, F.greatest(reports.PEAK, "carried")
-        )
-        return reports.with_drawdown(raised)
-
-    _refresh(report, facts, corrected, notes, lambda: reports.drawdown_rows(facts), recompute)
+    """Like :func:`refresh_returns`, for the drawdown report. Its rows come in no order."""
+
+    def compute(rows: DataFrame) -> DataFrame:
+        return reports.with_drawdown(reports.running_peaks(rows, at_least="earlier_peak"))
+
+    _refresh(report, facts, compute, 0, corrected, notes or {})
     return report.read().select(*reports.DRAWDOWN_COLUMNS)
 
 
 def _refresh(
-    report: Table,
-    facts: DataFrame,
+    report: ReportTable,
+    facts: Facts,
+    compute: Callable[[DataFrame], DataFrame],
+    run_up: int,
     corrected: DataFrame | None,
-    notes: Notes | None,
-    compute_all: Callable[[], DataFrame],
-    recompute: Callable[[_Outdated], DataFrame],
+    notes: Notes,
+    new: DataFrame | None = None,
 ) -> None:
-    covered, notes = report.note(_COVERED_ID), dict(notes or {})
+    """Only the last write records progress, and all before it can be repeated."""
+    covered = report.note(_COVERED_ID)
     if covered is None:
-        newest = facts.agg(F.max(REPORT_ID)).first()[0]
-        report.replace(compute_all(), notes=notes | {_COVERED_ID: newest})
+        everything = _read(facts)
+        newest = report.summary.replace(_summarize(everything)).agg(F.max("newest")).first()[0]
+        rows = compute(everything.withColumn("earlier_peak", F.col(QUOTE)))
+        report.replace(rows, notes={**notes, _COVERED_ID: newest, _BUCKETS: report.n_buckets})
         return
 
-    changed = facts.where(F.col(REPORT_ID) > covered).select(FUND, DAY, REPORT_ID)
-    if corrected is not None:
-        changed = union_all([changed, corrected.select(FUND, DAY)])
-    starts = materialize(
-        changed.groupBy(FUND).agg(F.min(DAY).alias("since"), F.max(REPORT_ID).alias("newest")),
-        "outdated-funds",
-    )
-    first_day, newest = starts.agg(F.min("since"), F.max("newest")).first()
-    if first_day is None:
+    changes = [(_read(facts) if new is None else new).where(F.col(REPORT_ID) > covered)]
+    changes += [] if corrected is None else [corrected.select(FUND, DAY)]
+    changed = union_all(changes).groupBy(FUND, month_start(DAY).alias(_MONTH))
+    changed = materialize(changed.agg(F.max(REPORT_ID).alias("newest")), "changed-months")
+    newest_by_month = dict(changed.groupBy(_MONTH).agg(F.max("newest")).collect())
+    notes = {**notes, _COVERED_ID: max([covered, *filter(None, newest_by_month.values())])}
+    if not newest_by_month:
         report.annotate(notes)
         return
-    earliest = date_literal(first_day)
-    hot = reports.hot_funds(facts.where(F.col(DAY) >= F.add_months(earliest, -1)))
-    outdated = _Outdated(starts.drop("newest"), earliest, hot)
+    if months := newest_by_month.keys() - {None}:
+        report.summary.replace(_summarize(_read(facts, months)), months)
+
+    spans = materialize(_months_to_read(report.summary.read(), changed, run_up), "spans")
+    partition = F.when(F.col("is_stale"), report.partition_by)
+    listed = spans.withColumn(DAY, F.col(_MONTH)).select(_MONTH, partition).distinct().collect()
+    stale = spans.where("is_stale")
+
+    needed = _join_months(_read(facts, {month for month, _ in listed}), spans, "inner")
+    fresh = _join_months(compute(materialize(needed, "needed")), stale, "left_semi")
+    fresh = materialize(fresh, "fresh")
+    stored = report.read({value for _, value in listed if value})
+    if differing := _differing(report, _join_months(stored, stale, "left_semi"), fresh):
+        standing = _join_months(report.read(differing), stale, "left_anti")
+        renewed = fresh.where(report.within(differing))
+        report.replace(standing.unionByName(renewed), differing, notes)
+    else:
+        report.annotate(notes)
+
+
+def _read(facts: Facts, months: Collection[date] | None = None) -> DataFrame:
+    if isinstance(facts, Table):
+        facts = facts.read(months)
+    elif months is not None:
+        facts = facts.where(in_months(DAY, months))
+    return facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW)
+
 
-    months = report.partitions_of(union_all([outdated.rows_of(facts), changed]))
-    stored = outdated.mark(report.read(months), "left")
-    standing = stored.where(F.col("since").isNull() | (F.col(DAY) < F.col("since")))
-    progress = notes | {_COVERED_ID: covered if newest is None else newest}
-    report.replace(union_all([standing, recompute(outdated)]), months, progress)
+def _summarize(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(FUND, month_start(DAY).alias(_MONTH)).agg(
+        F.count(QUOTE).alias("n_quotes"),
+        F.max(QUOTE).alias("peak"),
+        F.max(REPORT_ID).alias("newest"),
+    )
 
 
-def _state_of(warehouse: Warehouse) -> Notes:
-    return {table.spec.name: table.n_changes() for table in (warehouse.funds, warehouse.facts)}
+def _months_to_read(summary: DataFrame, changed: DataFrame, run_up: int) -> DataFrame:
+    """The months of changed funds that are ``is_stale``, and before them enough for the run-up.
 
+    ``earlier_peak`` is a fund's highest quote before its stale months. The windows have one row
+    per month, however many facts a fund has.
+    """
+    marks = changed.select(FUND, _MONTH, F.lit(True).alias("is_changed"))
+    months = (
+        union_all([summary.join(changed, FUND, "left_semi"), marks])
+        .repartition(FUND)
+        .groupBy(FUND, _MONTH)
+        .agg(*(F.max(name).alias(name) for name in ("n_quotes", "peak", "is_changed")))
+    )
+    of_fund = Window.partitionBy(FUND)
+    later = of_fund.orderBy(F.desc(_MONTH)).rowsBetween(Window.unboundedPreceding, -1)
+    is_settled = ~F.col("is_stale")
+    return (
+        months.withColumn("is_stale", F.count("is_changed").over(of_fund.orderBy(_MONTH)) > 0)
+        .withColumn("earlier_peak", F.max(F.when(is_settled, F.col("peak"))).over(of_fund))
+        .withColumn("n_nearer", F.sum(F.when(is_settled, F.col("n_quotes"))).over(later))
+        .where(F.col(_MONTH).isNotNull() & (~is_settled | (F.zeroifnull("n_nearer") < run_up)))
+        .select(FUND, _MONTH, "is_stale", "earlier_peak")
+    )
 
-def _withdrawn_facts(report: Table, warehouse: Warehouse) -> list[DataFrame]:
-    """The facts behind ``report`` that were restated or removed; nothing for a new report."""
-    seen = report.note(FACT.name)
-    return [] if seen is None else [warehouse.facts.removed_since(seen)]
 
+def _join_months(rows: DataFrame, months: DataFrame, how: str) -> DataFrame:
+    return rows.withColumn(_MONTH, month_start(DAY)).join(months, [FUND, _MONTH], how).drop(_MONTH)
 
-def _renamed_funds(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The funds whose current versions differ in name or number between two dimensions."""
-    old, new = (funds.where("is_current").select(FUND, NAME) for funds in (before, after))
-    return old.exceptAll(new).union(new.exceptAll(old))
+
+def _differing(report: Table, old: DataFrame, new: DataFrame) -> list[str]:
+    """The partitions in which the sums of the rows' hashes differ."""
+    digest = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(28,0)")
+    signed = (
+        rows.select(report.partition_by.alias("part"), (digest * sign).alias("digest"))
+        for rows, sign in ((old, -1), (new, 1))
+    )
+    balances = union_all(signed).groupBy("part").agg(F.sum("digest").alias("balance"))
+    return [row.part for row in balances.where("balance != 0").collect()]
 
 
-def _first_of_each_month(corrected: list[DataFrame]) -> DataFrame | None:
-    """Each fund's earliest corrected date per month, which is all that a refresh needs."""
-    if not corrected:
-        return None
-    dated = union_all(rows.select(FUND, DAY) for rows in corrected)
-    firsts = dated.groupBy(FUND, month_start(DAY)).agg(F.min(DAY).alias(DAY))
-    return materialize(firsts.select(FUND, DAY), "corrected")
+def _pending_corrections(report: Table, warehouse: Warehouse) -> tuple[DataFrame | None, Notes]:
+    seen, recorded = report.note(_COVERED_CORRECTIONS, 0), warehouse.n_corrections()
+    pending = warehouse.corrections.read(range(seen, recorded)) if recorded > seen else None
+    return pending, {_COVERED_CORRECTIONS: recorded}

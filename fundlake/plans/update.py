@@ -16,6 +16,7 @@ from fundlake.operators.columns import union_all
 from fundlake.operators.joins import keep_known_keys, keep_new_keys
 from fundlake.plans.calendar import extend_calendar
 from fundlake.plans.corrections import upsert_reports, withdraw_reports
+from fundlake.plans.end_to_end import Results
 from fundlake.plans.incremental import RowsByFile, process_changed_files
 from fundlake.plans.ingest import ingest_new
 from fundlake.plans.lake import Lake
@@ -27,7 +28,7 @@ from fundlake.plans.warehouse import Warehouse
 from fundlake.schemas import DAY, FILE, FUND
 from fundlake.session import local_frame, materialize
 from fundlake.sources import storage
-from fundlake.sources.parquet import read_parquet
+from fundlake.sources.parquet import read_parquet, write_parquet
 from fundlake.sources.table import Table
 
 _SUMMARY_SCHEMA = "subject string, status string, count long"
@@ -66,6 +67,26 @@ def update_all_stages(
     return union_all([*(groups.count() for groups in counts), funds])
 
 
+def update_from_lake(lake: Lake, warehouse: Warehouse, reports_dir: str, as_of: date) -> Results:
+    """Merge the lake's funds and reports into ``warehouse``, and refresh both reports.
+
+    Funds go first, so that the reports of new ones load too. The rows of each stage are recorded
+    as ``volumes`` beside the reports. A second run changes no fund, fact or report.
+    """
+    spark = warehouse.create().spark
+    daily = read_parquet(spark, lake.daily)
+    funds = merge_versions(warehouse, read_parquet(spark, lake.registry), as_of)
+    days = extend_calendar(warehouse, daily).rows
+    facts = upsert_reports(warehouse, daily)
+    reports = follow_reports(warehouse, reports_dir)
+
+    stages = {"funds": funds, "calendar": days.withColumn("action", F.lit("added")), "facts": facts}
+    stages |= {name: rows.withColumn("action", F.lit("stored")) for name, rows in reports.items()}
+    actions = (rows.select(F.lit(name).alias("stage"), "action") for name, rows in stages.items())
+    volumes = union_all(actions).groupBy("stage", "action").agg(F.count("*").alias("n_rows"))
+    return Results(**reports, volumes=write_parquet(volumes, storage.join(reports_dir, "volumes")))
+
+
 def merge_new_runs(warehouse: Warehouse, daily: RowsByFile) -> None:
     """Make the facts agree with ``daily`` on each fund and date that changed since the last merge.
 

@@ -44,8 +44,9 @@ def merge_versions(warehouse: Warehouse, registry: DataFrame, as_of: date) -> Da
                 "is_current": F.col("is_current") & ~closes,
             }
         )
-        opened = funds.number(stamp_version(changed, as_of), highest_id)
-        funds.replace(union_all([updated, opened]), spread=False)
+        warehouse.announce_correction(changed)
+        opened, reserved = funds.number(stamp_version(changed, as_of), highest_id)
+        funds.replace(union_all([updated, opened]), notes=reserved, spread=False)
 
     closed = marked.where(closes).select(VERSION_ID, F.lit("closed").alias("action"))
     return label_actions(funds.read(), VERSION_ID, closed, highest_id, "opened")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.dates import month_start
+from fundlake.functions.dates import in_months, month_start
 from fundlake.operators.constraints import TableSpec, check_constraints, conform_types
 from fundlake.operators.ordering import surrogate_keys
 from fundlake.schemas import DAY, DIM_DATE, DIM_FUND, FACT, FUND
@@ -21,6 +22,7 @@ from fundlake.sources.table import Notes, Table
 log = logging.getLogger(__name__)
 
 _HIGHEST_ID = "highest_id"
+_CORRECTION = "correction"
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,10 @@ class WarehouseTable(Table):
         spec: TableSpec,
         partition_by: Column | None = None,
         cluster_by: Sequence[str] = (),
+        within: Callable[[Collection[str]], Column] | None = None,
     ):
         sort_by = (*cluster_by, spec.primary_key)
-        super().__init__(spark, storage.join(root, spec.name), partition_by, sort_by)
+        super().__init__(spark, storage.join(root, spec.name), partition_by, sort_by, within)
         self.spec = spec
         self.cluster_by = tuple(cluster_by)
 
@@ -77,8 +80,8 @@ class WarehouseTable(Table):
             typed, notes = conform_types(rows, self.spec.schema), dict(notes or {})
             has_keys = self.spec.primary_key in rows.columns
             if not has_keys:
-                notes[_HIGHEST_ID] = self.highest_id()
-                typed = self.number(typed, notes[_HIGHEST_ID], tie_break)
+                typed, reserved = self.number(typed, self.highest_id(), tie_break, n_rows)
+                notes |= reserved
             if replacing is None:
                 stored = self.append(typed, notes, spread=has_keys)
             else:
@@ -86,20 +89,30 @@ class WarehouseTable(Table):
         log.info("%s took %d rows", self.spec.name, n_rows)
         return Load("loaded", stored, n_rows)
 
-    def number(self, rows: DataFrame, after: int, tie_break: Sequence[str] = ()) -> DataFrame:
-        """Give rows primary keys above ``after``, rising in storage order, then by ``tie_break``.
+    def number(
+        self, rows: DataFrame, after: int, tie_break: Sequence[str] = (), n_rows: int | None = None
+    ) -> tuple[DataFrame, Notes]:
+        """Give rows the keys that follow ``after``, in storage order and then by ``tie_break``.
 
-        The one shuffle this takes also arranges the rows for writing.
+        They come arranged for writing, and with the notes that reserve their keys.
         """
         parts = [] if self.partition_by is None else [self.partition_by]
         order = [*parts, *self.cluster_by, *tie_break]
-        return surrogate_keys(rows, self.spec.primary_key, order, after)
+        numbered = surrogate_keys(rows, self.spec.primary_key, order, after)
+        return numbered, {_HIGHEST_ID: after + (numbered.count() if n_rows is None else n_rows)}
 
     def highest_id(self) -> int:
         """The highest primary key given out. After the first insert this needs no scan."""
         known = self.note(_HIGHEST_ID)
         return self._highest_in(self.read()) if known is None else known
 
+    def append(self, rows: DataFrame, notes: Notes | None = None, spread: bool = True) -> DataFrame:
+        """Add rows unchecked. Keys that they bring along are reserved too."""
+        notes, known = dict(notes or {}), self.note(_HIGHEST_ID)
+        if known is not None and _HIGHEST_ID not in notes:
+            notes[_HIGHEST_ID] = max(known, self._highest_in(rows))
+        return super().append(rows, notes, spread)
+
     def reserve_ids(self) -> None:
         """Make sure that no stored key is given out again, even if its row is removed."""
         self.annotate({_HIGHEST_ID: self.highest_id()})
@@ -108,11 +121,6 @@ class WarehouseTable(Table):
         """An empty DataFrame with the table's columns."""
         return self.read().limit(0)
 
-    def amend_notes(self, notes: Notes, added: DataFrame) -> Notes:
-        if _HIGHEST_ID not in notes:
-            return notes
-        return {**notes, _HIGHEST_ID: max(notes[_HIGHEST_ID], self._highest_in(added))}
-
     def _highest_in(self, rows: DataFrame) -> int:
         return rows.agg(F.max(self.spec.primary_key)).first()[0] or 0
 
@@ -129,7 +137,10 @@ class Warehouse:
         self.root = root
         self.funds = WarehouseTable(spark, root, DIM_FUND, cluster_by=[FUND])
         self.calendar = WarehouseTable(spark, root, DIM_DATE)
-        self.facts = WarehouseTable(spark, root, FACT, month_start(DAY), cluster_by=[FUND, DAY])
+        self.facts = WarehouseTable(
+            spark, root, FACT, month_start(DAY), [FUND, DAY], within=partial(in_months, DAY)
+        )
+        self.corrections = Table(spark, storage.join(root, "corrections"), F.col(_CORRECTION))
 
     @property
     def tables(self) -> tuple[WarehouseTable, ...]:
@@ -142,6 +153,21 @@ class Warehouse:
             table.create(table.spec.schema)
         return self
 
+    def announce_correction(self, touched: DataFrame) -> None:
+        """List in ``corrections`` the funds and dates whose stored rows are about to change.
+
+        Rows without a date stand for all of a fund's. Reports read the list to refresh only these.
+        It is written first, because after a stop an entry too many costs nothing but time.
+        """
+        number = self.n_corrections()
+        month = month_start(DAY) if DAY in touched.columns else F.lit(None).cast("date")
+        listed = touched.select(FUND, month.alias(DAY), F.lit(number).alias(_CORRECTION))
+        self.corrections.append(listed.distinct(), {_CORRECTION: number + 1}, spread=False)
+
+    def n_corrections(self) -> int:
+        """How many were announced. They are the partitions of ``corrections``, counted from 0."""
+        return self.corrections.note(_CORRECTION, 0)
+
     def register_views(self) -> None:
         """Make the tables, as they are now, available to ``spark.sql`` under their names."""
         for table in self.tables:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundlake.operators.columns import union_all
 from fundlake.plans import refresh, reports
 from fundlake.plans.corrections import upsert_reports
 from fundlake.plans.load import load_facts
+from fundlake.plans.update import update_from_lake
 from fundlake.plans.versions import merge_versions
 from fundlake.queries.snapshot import Snapshot
 from fundlake.queries.warehouse import LOAD_DATE
@@ -37,15 +40,15 @@ def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the returns report, load the lake's reports and update it; the updated report.
 
-    Each fund is recomputed only from its earliest new date on, which also corrects the rows after a
-    late report. The result equals a rebuild.
+    Each fund is recomputed only from the month of its earliest new date on, which also corrects the
+    rows after a late report. The result equals a rebuild.
     """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    report = refresh.report_table(spark, scratch_folder(spark, "returns"))
-    refresh.refresh_returns(report, warehouse.facts.read(), warehouse.funds.read())
+    report = refresh.ReportTable(spark, scratch_folder(spark, "returns"))
+    refresh.follow_returns(report, warehouse)
     load_facts(warehouse, snapshot.lake_daily)
-    return refresh.refresh_returns(report, warehouse.facts.read(), warehouse.funds.read())
+    return refresh.follow_returns(report, warehouse)
 
 
 def refresh_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +59,20 @@ def refresh_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    report = refresh.report_table(spark, scratch_folder(spark, "drawdowns"))
-    refresh.refresh_drawdowns(report, warehouse.facts.read())
+    report = refresh.ReportTable(spark, scratch_folder(spark, "drawdowns"))
+    refresh.follow_drawdowns(report, warehouse)
     load_facts(warehouse, snapshot.lake_daily)
-    return refresh.refresh_drawdowns(report, warehouse.facts.read())
+    return refresh.follow_drawdowns(report, warehouse)
 
 
 def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the returns report, merge the lake's restatements and update it; the updated report.
 
-    A restated fact keeps its id, so the update finds it by comparing the rewritten months.
+    A restated fact keeps its id, so the merge lists its fund and date for the update.
     """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    report = refresh.report_table(spark, scratch_folder(spark, "returns"))
+    report = refresh.ReportTable(spark, scratch_folder(spark, "returns"))
     refresh.follow_returns(report, warehouse)
     upsert_reports(warehouse, snapshot.lake_daily)
     return refresh.follow_returns(report, warehouse)
@@ -85,7 +88,23 @@ def refresh_after_fund_changes(
     """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    report = refresh.report_table(spark, scratch_folder(spark, "returns"))
+    report = refresh.ReportTable(spark, scratch_folder(spark, "returns"))
     refresh.follow_returns(report, warehouse)
     merge_versions(warehouse, snapshot.lake_registry, as_of)
     return refresh.follow_returns(report, warehouse)
+
+
+def update_warehouse_and_reports(
+    spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE
+) -> DataFrame:
+    """Write both reports, then apply the lake to the warehouse and to them; all their rows.
+
+    This is the recurring run on a warehouse in use: changed funds get new versions, corrections
+    replace stored values, and the reports follow without a rebuild.
+    """
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark, "reports")
+    warehouse = snapshot.warehouse()
+    refresh.follow_reports(warehouse, folder)
+    updated = update_from_lake(snapshot.lake, warehouse, folder, as_of)
+    named = {"returns": updated.returns, "drawdown": updated.drawdowns}
+    return union_all(rows.select(F.lit(name).alias("report"), "*") for name, rows in named.items())

@@ -18,7 +18,7 @@ _RESTATED = f"""{LATEST_IN_LAKE}, {DAILY},
 merged AS (
     SELECT informe_id, cnpj_fundo, dt_comptc, {ROUNDED_MEASURES}, file_name
     FROM (FROM latest_in_lake WHERE {ALL_FIT})
-    SEMI JOIN dim_fund USING (cnpj_fundo)
+    SEMI JOIN funds USING (cnpj_fundo)
     LEFT JOIN (SELECT informe_id, cnpj_fundo, dt_comptc FROM daily) USING (cnpj_fundo, dt_comptc)
 ),
 facts AS (
@@ -57,5 +57,11 @@ DAILY_RETURNS_REPORT = f"WITH {_STORED}, {_STORED_FUNDS}, {_RETURNS}"
 DRAWDOWN_REPORT = f"WITH {_STORED} {_DRAWDOWNS}"
 REFRESH_RETURNS_REPORT = f"WITH {_STORED_AND_NEW}, {_STORED_FUNDS}, {_RETURNS}"
 REFRESH_DRAWDOWN_REPORT = f"WITH {_STORED_AND_NEW} {_DRAWDOWNS}"
-REFRESH_AFTER_CORRECTIONS = f"WITH {_RESTATED}, {_STORED_FUNDS}, {_RETURNS}"
+REFRESH_AFTER_CORRECTIONS = f"WITH {_STORED_FUNDS}, {_RESTATED}, {_RETURNS}"
 REFRESH_AFTER_FUND_CHANGES = f"WITH {_STORED}, {_MERGED_FUNDS}, {_RETURNS}"
+UPDATE_WAREHOUSE_AND_REPORTS = f"""
+WITH {_MERGED_FUNDS}, {_RESTATED}
+SELECT 'returns' AS report, * FROM (WITH {_RETURNS})
+UNION ALL BY NAME
+SELECT 'drawdown' AS report, * FROM ({_DRAWDOWNS})
+"""

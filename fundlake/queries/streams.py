@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import month_start
-from fundlake.plans.refresh import report_table
+from fundlake.plans.refresh import ReportTable
 from fundlake.plans.reports import RETURNS_COLUMNS
 from fundlake.queries.snapshot import Snapshot
 from fundlake.schemas import DAY, EXTRACT_DATE, FILE, FUND, NET_FLOW, QUOTE, REPORT_ID, ROW_ID
@@ -88,7 +88,8 @@ def stream_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     After every batch it equals the report over all facts so far.
     """
     snapshot = Snapshot(spark, data_dir)
-    report, seen = report_table(spark, scratch_folder(spark, "returns")), _new_table(spark, "seen")
+    report = ReportTable(spark, scratch_folder(spark, "returns"))
+    seen = _new_table(spark, "seen", partition_by=month_start(DAY))
     job = partial(reports.maintain_returns, funds=snapshot.funds, report=report, seen=seen)
     replay(snapshot.facts.select(REPORT_ID, FUND, DAY, QUOTE, NET_FLOW), F.col(REPORT_ID), job)
     return report.read().select(*RETURNS_COLUMNS)

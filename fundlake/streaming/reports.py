@@ -12,7 +12,7 @@ from fundlake.functions.dates import week_start
 from fundlake.functions.numbers import round_decimal
 from fundlake.operators.columns import union_all
 from fundlake.operators.dedup import keep_last
-from fundlake.plans.refresh import refresh_returns
+from fundlake.plans.refresh import ReportTable, refresh_returns
 from fundlake.schemas import CLASS, DAY, FILE, FUND, HOLDERS, MONEY, NET_ASSETS, QUOTE, REPORT_ID
 from fundlake.session import materialize
 from fundlake.sources.table import Table
@@ -40,17 +40,18 @@ def maintain_positions(facts: DataFrame, schedule: Schedule, positions: Table) -
 
 
 def maintain_returns(
-    facts: DataFrame, schedule: Schedule, funds: DataFrame, report: Table, seen: Table
+    facts: DataFrame, schedule: Schedule, funds: DataFrame, report: ReportTable, seen: Table
 ) -> StreamingQuery:
     """Keep the returns ``report`` equal to that of all facts ``seen`` so far.
 
     Facts must arrive in order of their ids. Their dates may be as late as they like: the rows that
-    a late report falls between are corrected.
+    a late report falls between are corrected. If ``seen`` is partitioned by month, a batch reads
+    only the months that it changes and those just before.
     """
 
     def apply(batch: Batch) -> None:
         batch.append(seen, batch.rows)
-        refresh_returns(report, seen.read(), funds)
+        refresh_returns(report, seen, funds, new=batch.rows)
 
     return schedule.start(facts, apply)
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.joins import keep_known_keys
 from fundlake.plans import reports
+from fundlake.plans.load import stored_near
 from fundlake.queries.catalog import all_queries
+from fundlake.queries.snapshot import Snapshot
 from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS
-from tests.builders import day
+from tests.builders import A, day, lake_daily, report
 
 # Query -> its scans and shuffles.
 SHAPES = {
@@ -26,6 +28,8 @@ SHAPES = {
     "fund_risk_profile": (1, 2),
     "redemption_streaks": (1, 2),
 }
+# The same where a fund is hot, counting only scans of the facts. Most shuffles carry edge rows.
+HOT_SHAPES = {"daily_returns_report": (2, 4), "drawdown_report": (3, 9)}
 N_ROWS = 60_000
 
 
@@ -80,6 +84,26 @@ def test_the_returns_report_reads_only_what_it_uses(spark, data_dir, plan_of, co
     assert "vl_total" not in plan and "gestor" not in plan
 
 
+def test_a_load_pushes_its_months_down_to_the_stored_facts(spark, data_dir, plan_of, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    waiting = lake_daily(report(A, -200), report(A, -1), report(A, 1))
+    plan = plan_of(stored_near(Snapshot(spark, data_dir).warehouse(), waiting))
+    pushed = plan.partition("PushedFilters")[2]
+    bounds = re.findall(r"ThanOrEqual\(dt_comptc,([\d-]+)\)", pushed)
+    assert bounds == ["2023-06-01", "2023-06-30", "2023-12-01", "2024-01-31"]
+
+
+@pytest.mark.parametrize("name", HOT_SHAPES)
+def test_a_hot_fund_adds_a_fixed_number_of_steps(spark, data_dir, plan_of, configure, name):
+    configure(HOT_KEY_ROWS.name, 1_000)
+    rows = all_queries()[name](spark, data_dir)
+    rows.collect()
+    plan = plan_of(rows).partition("== Initial Plan ==")[0]
+    scans = len(re.findall(r"FileScan parquet \[[^\]]*dt_comptc", plan))
+    assert (scans, len(re.findall(r"- Exchange", plan))) == HOT_SHAPES[name]
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10 << 20, -1])
 def test_both_reports_spread_a_hot_fund_over_the_tasks(skewed, funds, configure, broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)

@@ -1,13 +1,18 @@
 """The two standard reports on hand-worked rows, and their refresh."""
 
 import random
-import shutil
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
+from fundlake.functions.dates import month_start
 from fundlake.plans import corrections, refresh
+from fundlake.plans.lake import Lake
 from fundlake.plans.reports import drawdown_report, returns_report
+from fundlake.plans.update import update_from_lake
 from fundlake.plans.versions import merge_versions
 from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS
+from fundlake.sources.table import Table
 from tests.builders import A, B, C, day, facts, fund, lake_daily, registry, report, versions
 from tests.compare import assert_rows, rows_of
 
@@ -25,6 +30,12 @@ WORKED = [
 ]
 
 
+def files_of(stored, month=""):
+    names = {name for name in stored.read().inputFiles() if f"part={month}" in name}
+    assert names
+    return names
+
+
 def worked_facts():
     return facts(*(report(A, *row[:3]) for row in reversed(WORKED)))
 
@@ -82,16 +93,16 @@ def test_refreshed_reports_equal_rebuilt_ones_and_keep_older_months(spark, tmp_p
     late_and_new = [report(A, 70, 500, 9), report(B, 95, 1, 9), report(C, 95), report(C, 96)]
     before, after = facts(*daily, *sparse), facts(*daily, *sparse, *late_and_new)
     funds = versions(fund(A), fund(B), fund(C))
-    returns = refresh.report_table(spark, str(tmp_path / "returns"))
-    drawdowns = refresh.report_table(spark, str(tmp_path / "drawdowns"))
+    returns = refresh.ReportTable(spark, str(tmp_path / "returns"))
+    drawdowns = refresh.ReportTable(spark, str(tmp_path / "drawdowns"))
 
     refresh.refresh_returns(returns, before, funds)
     refresh.refresh_drawdowns(drawdowns, before)
-    january = returns.read([day(1)]).inputFiles()
+    january = files_of(returns, day(1))
     assert_rows(refresh.refresh_drawdowns(drawdowns, after), drawdown_report(after).collect())
     refreshed = refresh.refresh_returns(returns, after, funds)
     assert_rows(refreshed, returns_report(after, funds).collect())
-    assert returns.read([day(1)]).inputFiles() == january
+    assert files_of(returns, day(1)) == january
 
     again = refresh.refresh_returns(returns, after, funds)
     assert sorted(again.inputFiles()) == sorted(refreshed.inputFiles())
@@ -99,7 +110,7 @@ def test_refreshed_reports_equal_rebuilt_ones_and_keep_older_months(spark, tmp_p
 
 def test_restated_and_removed_facts_leave_the_report_when_they_are_named(spark, tmp_path):
     kept = [report(A, 1, 10), report(A, 40, 900), report(A, 70, 9)]
-    drawdowns = refresh.report_table(spark, str(tmp_path))
+    drawdowns = refresh.ReportTable(spark, str(tmp_path))
     refresh.refresh_drawdowns(drawdowns, facts(*kept, report(A, 100, 5)))
 
     kept[1] = report(A, 40, 8)
@@ -109,8 +120,8 @@ def test_restated_and_removed_facts_leave_the_report_when_they_are_named(spark,
 
 
 def test_followed_reports_equal_rebuilt_ones_after_any_change(spark, warehouse, tmp_path):
-    returns = refresh.report_table(spark, str(tmp_path / "returns"))
-    drawdowns = refresh.report_table(spark, str(tmp_path / "drawdowns"))
+    returns = refresh.ReportTable(spark, str(tmp_path / "returns"))
+    drawdowns = refresh.ReportTable(spark, str(tmp_path / "drawdowns"))
 
     def assert_current():
         stored, funds = warehouse.facts.read(), warehouse.funds.read()
@@ -130,23 +141,61 @@ def test_followed_reports_equal_rebuilt_ones_after_any_change(spark, warehouse,
     assert_current()
 
 
-def test_a_refresh_without_differences_stops_needing_the_replaced_files(spark, warehouse, tmp_path):
-    drawdowns = refresh.report_table(spark, str(tmp_path / "drawdowns"))
-    for number in (1, 2):
-        warehouse.facts.append(facts(report(A, number, informe_id=number)))
-    refresh.follow_drawdowns(drawdowns, warehouse)
-    assert warehouse.facts.merge_small_files() == 1
-    refresh.follow_drawdowns(drawdowns, warehouse)
-
-    for uri in warehouse.facts.unused_folders():
-        shutil.rmtree(uri.removeprefix("file:"))
-    n_changes = drawdowns.n_changes()
-    assert refresh.follow_drawdowns(drawdowns, warehouse).count() == 2
-    assert drawdowns.n_changes() == n_changes
+def test_one_late_fact_rewrites_only_the_partitions_that_it_changes(spark, tmp_path):
+    keys = list("abcdefgh")
+    stored = [report(key, at, 100 + at, at) for key in keys for at in range(2, 150)]
+    before, after = facts(*stored), facts(*stored, report("a", 1, 130, 5))
+    funds = versions(*map(fund, keys))
+    for name, update, rebuild in (
+        ("returns", partial(refresh.refresh_returns, funds=funds), returns_report(after, funds)),
+        ("drawdowns", refresh.refresh_drawdowns, drawdown_report(after)),
+    ):
+        written = refresh.ReportTable(spark, str(tmp_path / name))
+        update(written, before)
+        earlier = files_of(written)
+        assert_rows(update(written, after), rebuild.collect())
+        assert len(earlier) > 20 and len(earlier - files_of(written)) == 1
+
+
+def test_a_refresh_opens_no_facts_from_before_its_run_up(spark, tmp_path):
+    seen = Table(spark, str(tmp_path / "seen"), month_start("dt_comptc"))
+    returns = refresh.ReportTable(spark, str(tmp_path / "returns"))
+    stored, funds = [report(A, at, at, at) for at in range(1, 120)], versions(fund(A), fund(B))
+    refresh.refresh_returns(returns, seen.append(facts(*stored)), funds)
+
+    everything = facts(*stored, report(A, 125), report(B, 125), report(B, 126))
+    new = seen.append(everything.where(f"informe_id > {len(stored)}"))
+    # This damage is made up for the test: reading January to March would now fail.
+    for name in files_of(seen, day(1)) | files_of(seen, day(32)) | files_of(seen, day(61)):
+        Path(name.removeprefix("file:")).write_bytes(b"unreadable")
+    refreshed = refresh.refresh_returns(returns, seen, funds, new=new)
+    assert_rows(refreshed, returns_report(everything, funds).collect())
+
+
+def test_a_second_update_from_the_lake_changes_nothing(spark, warehouse, tmp_path):
+    warehouse.funds.append(versions(fund(A, "OLD")))
+    warehouse.facts.append(facts(report(A, 1, 10), report(A, 2, 40), report(A, 40, 20)))
+    lake, folder = Lake.at(str(tmp_path)), str(tmp_path / "reports")
+    refresh.follow_reports(warehouse, folder)
+    registry(fund(A, "NEW"), fund(B)).write.parquet(lake.registry)
+    lake_daily(report(A, 2, 5), report(B, 3, 7)).write.parquet(lake.daily)
+
+    def update():
+        results = update_from_lake(lake, warehouse, folder, day(50))
+        assert rows_of(results.returns, "denom_social", "retorno_diario_pct") == [
+            ("NEW", -50),
+            ("NEW", 300),
+        ]
+        assert rows_of(results.drawdowns, "drawdown_pct") == [(-50,), (0,), (0,), (0,)]
+        return set(rows_of(results.volumes)), sorted(tmp_path.rglob("*.json"))
+
+    volumes, markers = update()
+    assert {("facts", "updated", 1), ("facts", "inserted", 1), ("calendar", "added", 40)} < volumes
+    assert update()[1] == markers
 
 
 def test_a_withdrawn_fact_does_not_pass_its_id_on(spark, warehouse, tmp_path):
-    drawdowns = refresh.report_table(spark, str(tmp_path / "drawdowns"))
+    drawdowns = refresh.ReportTable(spark, str(tmp_path / "drawdowns"))
     warehouse.funds.append(versions(fund(A)))
     warehouse.facts.append(facts(report(A, 1, 10), report(A, 2, 20)))
     refresh.follow_drawdowns(drawdowns, warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import month_start
 from fundlake.plans.load import load_funds
-from fundlake.plans.refresh import report_table
+from fundlake.plans.refresh import ReportTable
 from fundlake.queries.snapshot import SCHEMAS
 from fundlake.sources.table import Table
 from fundlake.streaming import deliveries, loading, reports
@@ -65,7 +65,7 @@ def test_corrections_replace_a_position_but_late_reports_do_not(feed, new_table)
 
 
 def test_a_late_report_corrects_the_returns_around_it(spark, feed, new_table, tmp_path):
-    returns, seen = report_table(spark, str(tmp_path / "returns")), new_table("seen")
+    returns, seen = ReportTable(spark, str(tmp_path / "returns")), new_table("seen")
     funds = build.versions(fund(A))
     job = partial(reports.maintain_returns, funds=funds, report=returns, seen=seen)
     first = facts(report(A, 1, 100, 1), report(A, 3, 120, 4))
