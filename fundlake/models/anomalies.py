@@ -3,17 +3,23 @@
 Each report is described by a few signals that are free of the fund's size. What is normal is
 learned from the reports themselves: each signal's centre and spread per class, from quantiles that
 outliers cannot move, and how the signals usually vary together.
+
+A change counts only as far as the report differs both from the one before and from the median of
+the reports around that one. So the sound report after a faulty one is not blamed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.analytics.history import before_date, by_date, daily_reports, with_class
+from fundlake.analytics.history import before_date, by_date, with_class
 from fundlake.models.training import clip
 from fundlake.operators.columns import union_all
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.ordering import rank_descending
 from fundlake.schemas import (
     CLASS,
@@ -40,10 +46,14 @@ MIN_SPREADS = {
     "portfolio_gap": 0.005,
     "flow_mismatch": 0.001,
     "missing_measures": 0.1,
+    "impossible_values": 0.001,
 }
 SIGNALS = tuple(MIN_SPREADS)
 REVIEW_SCORE = 8.0
 
+_LEVELS = (QUOTE, NET_ASSETS, HOLDERS)
+# The median covers the previous reporting date and this many on either side of it.
+_NEIGHBOURS = 2
 _QUANTILES = {"low": 0.01, "centre": 0.5, "high": 0.99}
 # A normal distribution has this many standard deviations between the low and the high quantile.
 _DEVIATIONS_IN_BULK = 4.65
@@ -59,7 +69,7 @@ def rank_for_review(scores: DataFrame, min_score: float = REVIEW_SCORE) -> DataF
 
 
 def score_reports(facts: DataFrame, funds: DataFrame) -> DataFrame:
-    """The last report of each fund and date, with its ``score`` and the ``main_signal`` behind it.
+    """Every report, with its ``score`` and the ``main_signal`` behind it.
 
     The score is a Mahalanobis distance: about 2 for an ordinary report.
     """
@@ -88,30 +98,72 @@ def score_reports(facts: DataFrame, funds: DataFrame) -> DataFrame:
 
 def _signals(facts: DataFrame) -> DataFrame:
     """Each report's signals in units of their least spread; null where they cannot be told."""
-    levels = (QUOTE, NET_ASSETS, PORTFOLIO, HOLDERS)
+    amounts, positive = (PORTFOLIO, *_LEVELS, INFLOW, REDEMPTIONS), (PORTFOLIO, *_LEVELS)
+    absent = [F.zeroifnull(name) == 0 if name in positive else F.isnull(name) for name in MEASURES]
     known = (
-        daily_reports(facts, *MEASURES)
-        .withColumns({name: F.col(name).cast("double") for name in MEASURES})
-        .withColumns({name: F.when(F.col(name) > 0, F.col(name)) for name in levels})
+        facts.withColumns({name: F.col(name).cast("double") for name in MEASURES})
+        .withColumn("n_missing", sum(flag.cast("double") for flag in absent))
+        .withColumn("n_negative", sum((F.zeroifnull(name) < 0).cast("double") for name in amounts))
+        .withColumns({name: F.when(F.col(name) > 0, F.col(name)) for name in positive})
     )
+    assets, flow = F.col(NET_ASSETS), F.col(NET_FLOW)
+
+    def nearest(value: Column, reference: str, name: str) -> Column:
+        low, high = (F.col(f"{reference}_{end}_{name}") for end in ("low", "high"))
+        return F.when(low.isNotNull(), F.least(F.greatest(value, low), high))
 
-    def growth(name: str) -> Column:
-        return F.col(name) / F.last(name, ignorenulls=True).over(before_date())
+    def growth(reference: str, name: str) -> Column:
+        return F.col(name) / nearest(F.col(name), reference, name)
 
-    assets, assets_before = F.col(NET_ASSETS), F.lag(NET_ASSETS).over(by_date())
-    size = F.greatest(assets, assets_before)
-    expected = assets_before * F.col(QUOTE) / F.lag(QUOTE).over(by_date()) + F.col(NET_FLOW)
+    def unexplained(reference: str) -> Column:
+        change = growth(reference, QUOTE)
+        expected = nearest((assets - flow) / change, reference, NET_ASSETS) * change + flow
+        return F.try_divide(assets - expected, F.greatest(size, expected))
+
+    def milder(signal: Callable[[str], Column]) -> Column:
+        one, other = signal("previous"), signal("usual")
+        return F.when(F.abs(one) < F.abs(other), one).otherwise(F.coalesce(other, one))
+
+    before = (nearest(assets, reference, NET_ASSETS) for reference in ("previous", "usual"))
+    size = F.greatest(assets, *before)
     signals = {
-        "quote_jump": F.log(growth(QUOTE)),
-        "unexplained_assets": F.try_divide(assets - expected, F.greatest(size, expected)),
-        "large_flow": F.col(NET_FLOW) / size,
-        "holders_jump": F.log(growth(HOLDERS)),
+        "quote_jump": milder(lambda reference: F.log(growth(reference, QUOTE))),
+        "unexplained_assets": milder(unexplained),
+        "large_flow": flow / size,
+        "holders_jump": milder(lambda reference: F.log(growth(reference, HOLDERS))),
         "portfolio_gap": F.log(F.col(PORTFOLIO) / assets),
-        "flow_mismatch": (F.col(NET_FLOW) - F.col(INFLOW) + F.col(REDEMPTIONS)) / size,
-        "missing_measures": sum(F.col(name).isNull().cast("double") for name in MEASURES),
+        "flow_mismatch": (flow - F.col(INFLOW) + F.col(REDEMPTIONS)) / size,
+        "missing_measures": F.col("n_missing"),
+        "impossible_values": F.col("n_negative"),
     }
     scaled = [(signals[name] / unit).alias(name) for name, unit in MIN_SPREADS.items()]
-    return known.select(REPORT_ID, FUND, DAY, *scaled)
+    return lookup_join(known, _references(known), [FUND, DAY]).select(REPORT_ID, FUND, DAY, *scaled)
+
+
+def _references(known: DataFrame) -> DataFrame:
+    """Per fund and date, the ``previous`` and the ``usual`` range of each level.
+
+    Most funds file one report a day, and their ranges are single values. An umbrella fund's span
+    its subclasses. It shrinks to one row per date here, before any window.
+    """
+    ranges = {
+        f"{end}_{name}": extreme(name)
+        for name in _LEVELS
+        for end, extreme in (("low", F.min), ("high", F.max))
+    }
+    dates = known.groupBy(FUND, DAY).agg(*(value.alias(name) for name, value in ranges.items()))
+    steps = range(-1 - _NEIGHBOURS, _NEIGHBOURS + 1)
+    columns = {}
+    for name in ranges:
+        columns[f"previous_{name}"] = F.last(name, ignorenulls=True).over(before_date())
+        oldest, *others, spare = (F.lead(name, step).over(by_date()) for step in steps)
+        # At the start of a series, one more later date makes up for the earlier ones.
+        around = F.array(F.coalesce(oldest, spare), *others)
+        columns[f"usual_{name}"] = F.sort_array(F.array_compact(around))
+    middles = {
+        name: F.get(name, F.shiftright(F.size(name), 1)) for name in columns if "usual" in name
+    }
+    return dates.withColumns(columns).withColumns(middles).select(FUND, DAY, *columns)
 
 
 def _class_norms(signals: DataFrame) -> DataFrame:

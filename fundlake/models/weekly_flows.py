@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from fundlake.analytics.history import daily_reports, whole_fund
 from fundlake.functions.dates import week_start
 from fundlake.functions.numbers import total
-from fundlake.models.training import clip, feature_vector, fit_repeatably
+from fundlake.models.training import feature_vector, fit_repeatably
 from fundlake.schemas import DAY, FUND, MONEY_TOTAL, NET_ASSETS, NET_FLOW
 from fundlake.session import materialize
 
 HEAVY_OUTFLOW = Decimal("0.02")
-# Shares of assets are capped here for learning, so that a few huge flows do not steer a model.
-SHARE_LIMIT = 0.05
+# Models see shares of assets through asinh: in proportion up to about this share, and by their
+# logarithm beyond. So a few huge flows do not steer a model, and yet none is cut off.
+SHARE_SCALE = 0.02
 USUAL_WEEKS = 8
 
 _CASE = (FUND, "week_start", "base_assets", "net_flow")
@@ -48,7 +49,8 @@ def forecast_flows(facts: DataFrame, cut_off: date) -> DataFrame:
         coming = fit_repeatably(regression, past, n_cases, FUND, "week_start").transform(coming)
     else:
         coming = coming.withColumn("prediction", F.lit(0.0))
-    return coming.select(*_CASE, (F.col("prediction") * F.col("base_assets")).alias("forecast"))
+    share = SHARE_SCALE * F.sinh(F.col("prediction") / SHARE_SCALE)
+    return coming.select(*_CASE, (share * F.col("base_assets")).alias("forecast"))
 
 
 def redemption_risk(facts: DataFrame, cut_off: date) -> DataFrame:
@@ -104,4 +106,4 @@ def weekly_cases(facts: DataFrame) -> DataFrame:
 
 
 def _share_of_assets(amount: str) -> Column:
-    return clip(F.col(amount).cast("double") / F.col("base_assets"), SHARE_LIMIT)
+    return SHARE_SCALE * F.asinh(F.col(amount).cast("double") / F.col("base_assets") / SHARE_SCALE)

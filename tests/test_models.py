@@ -71,6 +71,14 @@ def test_flow_forecasts_beat_a_forecast_of_zero(spark, data_dir):
     assert ((found.forecast - actual).abs() / assets).mean() < 0.9 * (actual.abs() / assets).mean()
 
 
+def test_large_steady_flows_are_forecast_in_full(spark):
+    flows = {"a": 40, "b": -20, "c": 1}
+    weeks = [(key, at, flow) for key, flow in flows.items() for at in range(1, 140, 7)]
+    stored = facts(*(report(key, at, flow=flow, vl_patrim_liq=100) for key, at, flow in weeks))
+    found = rows_of(weekly_flows.forecast_flows(stored, day(134)), "cnpj_fundo", "forecast")
+    assert dict(found) == pytest.approx(flows, rel=0.05)
+
+
 def test_heavy_outflows_get_higher_risks(spark, data_dir):
     found = as_pandas(models.redemption_risk(spark, data_dir))
     assert (found.heavy_outflow == (found.net_flow * 50 < -found.base_assets)).all()
@@ -109,26 +117,36 @@ def test_models_cope_with_funds_that_never_move(spark):
     )
 
 
-def test_planted_faults_rank_first_under_their_signal(spark):
-    chance, reports = np.random.default_rng(3), []
-    for key in "abcdefgh":
-        for row in quote_series(key, chance.normal(0, 0.005, 100)):
-            assets = f"{float(row['vl_quota']) * 1000:.2f}"
-            quiet = {"captc_dia": 0, "resg_dia": 0, "nr_cotst": 100}
-            reports.append(row | quiet | {"vl_patrim_liq": assets, "vl_total": assets})
-    # The faults are made up for the test, each in another fund's last report.
+def sound_reports(key, seed, scale=1):
+    quiet = {"captc_dia": 0, "resg_dia": 0, "nr_cotst": 100 * scale}
+    for row in quote_series(key, np.random.default_rng(seed).normal(0, 0.005, 100)):
+        quote = float(row["vl_quota"]) * scale
+        sizes = dict.fromkeys(("vl_patrim_liq", "vl_total"), f"{quote * 1000:.2f}")
+        yield row | quiet | sizes | {"vl_quota": f"{quote:.6f}"}
+
+
+@pytest.mark.parametrize("faulty_day", [1, 50, 101])
+def test_planted_faults_rank_first_under_their_signal_and_their_neighbours_do_not(
+    spark, faulty_day
+):
+    reports = [row for seed, key in enumerate("abcdefgh") for row in sound_reports(key, seed)]
+    umbrella = [row for scale in (1, 7, 40) for row in sound_reports("u", scale, scale)]
+    # The faults are made up for the test, each in another fund.
     faults = {
         "holders_jump": {"nr_cotst": 5000},
         "portfolio_gap": {"vl_total": 1},
         "flow_mismatch": {"captc_dia": 50_000},
         "missing_measures": {"vl_quota": None, "vl_total": 0},
+        "quote_jump": {"vl_quota": 1000},
+        "impossible_values": {"vl_quota": -100},
     }
-    last_reports = [row for row in reports if row["dt_comptc"] == day(101)]
-    for row, fault in zip(last_reports, faults.values()):
+    chosen = [row for row in reports if row["dt_comptc"] == day(faulty_day)]
+    for row, fault in zip(chosen, faults.values()):
         row.update(fault)
 
-    ranked = anomalies.rank_for_review(anomalies.score_reports(facts(*reports), versions()))
-    assert ranked.count() == len(reports)
+    stored = facts(*reports, *umbrella)
+    ranked = anomalies.rank_for_review(anomalies.score_reports(stored, versions()))
+    assert rows_of(ranked.dropna(subset="score"), "informe_id") == rows_of(stored, "informe_id")
     flagged = ranked.where("review_rank IS NOT NULL")
-    assert rows_of(flagged, "cnpj_fundo", "main_signal") == list(zip("abcd", faults))
-    assert [row.review_rank for row in flagged.orderBy("score").collect()] == [4, 3, 2, 1]
+    assert rows_of(flagged, "cnpj_fundo", "main_signal") == list(zip("abcdef", faults))
+    assert [row.review_rank for row in flagged.orderBy("score").collect()] == [6, 5, 4, 3, 2, 1]
