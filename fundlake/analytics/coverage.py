@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.analytics.history import by_date, daily_reports, to_date, with_class
 from fundlake.functions.dates import date_literal, is_weekday
 from fundlake.schemas import CLASS, DAY, FUND, NET_ASSETS, QUOTE
-from fundlake.session import local_frame, materialize
+from fundlake.session import local_frame
 
 
 def filled_positions(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -72,19 +74,22 @@ def reporting_gaps(facts: DataFrame) -> DataFrame:
     return gaps.where(F.col("n_days") > 0)
 
 
-def survival(facts: DataFrame, funds: DataFrame, silent_days: int = 30) -> DataFrame:
+def survival(
+    facts: DataFrame, funds: DataFrame, as_of: date | None = None, silent_days: int = 30
+) -> DataFrame:
     """The share of each class's funds that still report ``n_days`` after their first stored report.
 
-    A fund has stopped if its last report is more than ``silent_days`` older than the median last
-    report, which no mistyped year can move. The others count for as long as they were observed, as
+    A fund has stopped if its last report is more than ``silent_days`` before ``as_of``, by default
+    the :func:`last_attended_day`. The others count for as long as they were observed until then, as
     in the estimator of Kaplan and Meier. There is a row for each age at which a fund stopped.
     """
+    today = date_literal(as_of or last_attended_day(facts))
+    last_day = F.least(F.max(DAY), today)
     lifetimes = facts.groupBy(FUND).agg(
-        F.datediff(F.max(DAY), F.min(DAY)).alias("n_days"),
-        F.unix_date(F.max(DAY)).alias("last_day"),
+        F.datediff(last_day, F.min(DAY)).alias("n_days"), last_day.alias("last_day")
     )
-    lifetimes = materialize(with_class(lifetimes, funds), "lifetimes")
-    silence = lifetimes.agg(F.median("last_day")).scalar() - F.col("last_day")
+    lifetimes = with_class(lifetimes.where(F.col("n_days") >= 0), funds)
+    silence = F.datediff(today, "last_day")
     ages = (
         lifetimes.withColumn("stopped", silence > silent_days)
         .groupBy(CLASS, "n_days")
@@ -99,3 +104,14 @@ def survival(facts: DataFrame, funds: DataFrame, silent_days: int = 30) -> DataF
         .where(F.col("n_stopped") > 0)
         .withColumn("surviving_share", F.product(go_on).over(of_class.orderBy("n_days")))
     )
+
+
+def last_attended_day(facts: DataFrame, min_share: float = 0.02) -> date | None:
+    """The last date with reports of several funds, and of ``min_share`` of the busiest date's.
+
+    Mistyped years are too rare for that, while a market that has shrunk a lot still counts.
+    """
+    attendance = facts.groupBy(DAY).agg(F.count_distinct(FUND)).collect()
+    busiest = max((n_funds for _, n_funds in attendance), default=0)
+    needed = max(min(2, busiest), min_share * busiest)
+    return max((day for day, n_funds in attendance if n_funds >= needed), default=None)

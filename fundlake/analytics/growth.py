@@ -23,7 +23,8 @@ def asset_bridge(facts: DataFrame, funds: DataFrame) -> DataFrame:
 
     ``opening + entered - departed + net_flow + performance = closing``, exactly. A fund enters or
     departs if only one of the two months gives it net assets. Flow and performance are those of the
-    other funds. A month in which no fund of a class has net assets has no row.
+    other funds. The month in which a class loses its last fund has a row too, unless it lies after
+    the last month of all.
     """
     closing, flow = F.col("closing"), F.col("net_flow")
     # A month's closing assets are entered a second time as the next month's opening assets.
@@ -53,7 +54,7 @@ def asset_bridge(facts: DataFrame, funds: DataFrame) -> DataFrame:
         with_class(fund_months, funds)
         .groupBy(CLASS, "month_start")
         .agg(F.count(closing).alias("n_funds"), *sums)
-        .where(F.col("n_funds") > 0)
+        .where(F.col("month_start") <= facts.agg(F.max(DAY)).scalar())
     )
 
 

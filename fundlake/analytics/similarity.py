@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ from fundlake.session import materialize
 
 FUNDS_PER_BUCKET = 64
 MIN_BITS = 4
+SIGNATURE_BITS = 512
 HYPERPLANE_SEED = 7
 
 # A variance below this share of the sum of squares it came from is mostly rounding error.
 _CANCELLATION = 1e-6
+_PAIRS_AT_ONCE = 2_000
 
 
 def correlated_siblings(facts: DataFrame, funds: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -52,50 +55,65 @@ def correlated_siblings(facts: DataFrame, funds: DataFrame, threshold: float = 0
     return compare_in_tiles(histories, [MANAGER], FUND, correlate, schema)
 
 
-def twin_funds(facts: DataFrame, threshold: float = 0.95, miss_rate: float = 0.01) -> DataFrame:
+def twin_funds(
+    facts: DataFrame, threshold: float = 0.95, miss_rate: float = 0.01, bits: int | None = None
+) -> DataFrame:
     """Pairs of funds anywhere in the market whose return vectors have a cosine of ``threshold``.
 
-    Random hyperplanes sort the funds into buckets several times over, and only funds that share a
-    bucket are compared. Buckets multiply with the market. Every similarity returned is the true
-    one. A pair right at the threshold is missed with a chance of ``miss_rate``, closer pairs less
-    often.
+    Random hyperplanes sort the funds into buckets of ``bits`` several times over; by default,
+    buckets multiply with the market. Only a fund's key and a short signature go into its buckets.
+    Histories are fetched for the pairs whose signatures are close, so every similarity returned is
+    the true one. Whatever the ``bits``, a pair right at the threshold is missed with a chance of
+    ``miss_rate``, and closer pairs less often.
     """
     histories = materialize(return_histories(facts), "histories")
-    bits = max(MIN_BITS, (histories.count() // FUNDS_PER_BUCKET).bit_length())
-    shares_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-shares_bucket))
-
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bits = bits or max(MIN_BITS, (histories.count() // FUNDS_PER_BUCKET).bit_length())
+    # The chance that a plane separates such a pair. Buckets and signatures each miss half.
+    apart = math.acos(threshold) / math.pi
+    bands = math.ceil(math.log(miss_rate / 2) / math.log1p(-((1 - apart) ** bits)))
+    spread = math.sqrt(SIGNATURE_BITS * apart * (1 - apart))
+    max_distance = NormalDist(SIGNATURE_BITS * apart, spread).inv_cdf(1 - miss_rate / 2) + 1
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = _sides(ReturnMatrix.of(batch), SIGNATURE_BITS + bands * bits)
+            signatures = list(map(bytes, np.packbits(sides[:, :SIGNATURE_BITS], axis=1)))
+            buckets = sides[:, SIGNATURE_BITS:].reshape(-1, bands, bits) @ (1 << np.arange(bits))
+            columns = {FUND: batch[FUND], "signature": signatures, "buckets": list(buckets)}
+            yield pa.record_batch(columns)
+
+    def close_pairs(table: pa.Table, split: int) -> pa.Table:
+        packed = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8)
+        signs = np.unpackbits(packed).reshape(-1, SIGNATURE_BITS).astype(np.float32) * 2 - 1
+        distance = (SIGNATURE_BITS - signs[: split or None] @ signs[split:].T) / 2
+        row, column = _matches(distance <= max_distance, split)
+        return pa.table(_pair_names(table, row, column + split))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets = _bucket_numbers(ReturnMatrix.of(batch), bands, bits)
-            yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
-
-    def match(table: pa.Table, split: int) -> pa.Table:
-        vectors = ReturnMatrix.of(table).unit_vectors()
-        similarity = vectors[: split or None] @ vectors[split:].T
-        row, column = _matches(similarity >= threshold, split)
-        # A pair is reported by the first band that brings it together, and so only once.
-        buckets = pc.list_flatten(table["buckets"]).to_numpy().reshape(-1, bands)
-        for earlier in buckets.T[: table["band"][0].as_py()]:
-            is_new = earlier[row] != earlier[column + split]
-            row, column = row[is_new], column[is_new]
-        found = np.minimum(similarity[row, column], 1)
-        return pa.table({**_pair_names(table, row, column + split), "similarity": found})
-
-    hashed = histories.mapInArrow(add_buckets, f"{histories.schema.toDDL()}, buckets array<long>")
-    banded = materialize(hashed, "buckets").select(
-        "*", F.posexplode("buckets").alias("band", "bucket")
+            both = pa.Table.from_struct_array(pa.concat_arrays([batch["a"], batch["b"]]))
+            one, other = np.split(ReturnMatrix.of(both).unit_vectors(), 2)
+            similarity = pa.array(np.minimum(np.vecdot(one, other), 1))
+            yield batch.select(["fund_a", "fund_b"]).append_column("similarity", similarity)
+
+    sketches = histories.mapInArrow(sketch, f"{FUND} string, signature binary, buckets array<long>")
+    banded = materialize(sketches, "sketches").select(
+        FUND, "signature", F.posexplode("buckets").alias("band", "bucket")
     )
-    schema = "fund_a string, fund_b string, similarity double"
-    return compare_in_tiles(banded, ["band", "bucket"], FUND, match, schema)
+    names = "fund_a string, fund_b string"
+    pairs = compare_in_tiles(banded, ["band", "bucket"], FUND, close_pairs, names).distinct()
+    for side in "ab":
+        history = histories.select(FUND, F.struct("days", "returns")).toDF(f"fund_{side}", side)
+        pairs = pairs.join(history, f"fund_{side}")
+    measured = pairs.mapInArrow(measure, f"{names}, similarity double")
+    return measured.where(F.col("similarity") >= threshold)
 
 
-def _bucket_numbers(matrix: ReturnMatrix, bands: int, bits: int) -> np.ndarray:
-    """Per fund and band, the sides of ``bits`` hyperplanes. Every task draws the same planes."""
+def _sides(matrix: ReturnMatrix, n_planes: int) -> np.ndarray:
+    """On which side of each hyperplane each fund lies. Every task draws the same planes."""
     seeds = ([HYPERPLANE_SEED, day] for day in matrix.days.astype(np.uint32))
-    planes = np.array([np.random.default_rng(seed).standard_normal(bands * bits) for seed in seeds])
-    sides = (matrix.centred @ planes > 0).reshape(-1, bands, bits)
-    return sides @ (1 << np.arange(bits))
+    planes = np.array([np.random.default_rng(seed).standard_normal(n_planes) for seed in seeds])
+    return matrix.centred @ planes > 0
 
 
 def _shared_date_correlations(
@@ -110,12 +128,24 @@ def _shared_date_correlations(
         spread_x, spread_y = squares_x - sum_x**2 / n_days, squares_y - sum_y**2 / n_days
         correlation = (x @ y.T - sum_x * sum_y / n_days) / np.sqrt(spread_x * spread_y)
     doubtful = (spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)
-    for row, column in zip(*np.nonzero(doubtful & (n_days >= MIN_VECTOR_DAYS))):
-        pair = np.array([x[row], y[column]])[:, has_x[row] * has_y[column] > 0]
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    rows, columns = np.nonzero(doubtful & (n_days >= MIN_VECTOR_DAYS))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        row, column = rows[start:][:_PAIRS_AT_ONCE], columns[start:][:_PAIRS_AT_ONCE]
+        shared = has_x[row] * has_y[column]
+        sides = _standardized(x[row], shared), _standardized(y[column], shared)
+        correlation[row, column] = np.vecdot(*sides)
     return n_days, correlation
 
 
+def _standardized(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Each row's shared values, centred and of length 1; NaN if they are all equal."""
+    first = np.take_along_axis(values, shared.argmax(axis=1)[:, None], axis=1)
+    moved = (values - first) * shared
+    centred = (moved - np.average(moved, axis=1, weights=shared, keepdims=True)) * shared
+    with np.errstate(invalid="ignore"):
+        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
 def _matches(is_match: np.ndarray, split: int) -> tuple[np.ndarray, ...]:
     """Row and column of each match. A tile that meets itself counts every pair once."""
     return np.nonzero(is_match if split else np.triu(is_match, 1))

@@ -16,8 +16,8 @@ from fundlake.session import materialize
 
 # Brazilian legal forms, as they end a company name once punctuation is gone.
 LEGAL_FORMS = ("LTDA", "LIMITADA", "SA", "S A", "EIRELI", "ME", "EPP")
-# In shorter names, one letter more or less is likelier another name than a typo.
-MIN_TYPO_LENGTH = 10
+# Two names this long are hardly one added or moved letter apart by chance.
+SELF_EVIDENT_LENGTH = 10
 
 _UNACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -29,9 +29,10 @@ def resolve_spellings(mentions: DataFrame) -> DataFrame:
     """Give each spelling of a manager among ``mentions`` (fund and manager) its ``manager_name``.
 
     Spellings are equal if they differ only in case, accents, punctuation, spacing or legal form. A
-    name is a typo of a more widely used one if it is that name with one letter dropped, added or
-    moved, or with one letter changed and filed for one of the same funds. ``match`` says how a
-    spelling was placed: 'preferred' for the one with the most funds, 'format' or 'typo'.
+    name is a typo of a more widely used one if it is that name with one letter dropped, added,
+    moved or changed. A changed letter or a short name could as well mean another manager, so both
+    must then be filed for one of the same funds. ``match`` says how a spelling was placed:
+    'preferred' for the one with the most funds, 'format' or 'typo'.
     """
     named = mentions.where(is_named(F.col(MANAGER))).select(FUND, MANAGER).distinct()
     mandates = materialize(named.withColumn("plain", plain_name(F.col(MANAGER))), "mandates")
@@ -79,8 +80,7 @@ def _typo_links(mandates: DataFrame) -> DataFrame:
     usage = mandates.groupBy("plain").agg(F.count_distinct(FUND).alias("n_funds"))
     shortened = F.when(gap == 0, plain).otherwise(F.overlay(plain, F.lit(""), gap, 1))
     keyed = (
-        usage.where(F.length(plain) >= MIN_TYPO_LENGTH)
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(plain))))
+        usage.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(plain))))
         .where((gap == 0) | ~F.substr(plain, gap, F.lit(1)).rlike("[0-9]"))
         .select(
             "plain",
@@ -93,17 +93,18 @@ def _typo_links(mandates: DataFrame) -> DataFrame:
         {"plain": "leader", "gap": "its_gap", "rank": "its_rank"}
     )
     options = lookup_join(keyed, leaders, ["key"]).where(plain != F.col("leader"))
+    is_doubtful = (gap == F.col("its_gap")) | (F.length(plain) < SELF_EVIDENT_LENGTH)
     chosen = materialize(
         options.groupBy("plain").agg(
             F.min_by("leader", "its_rank").alias("leader"),
-            F.min_by(gap == F.col("its_gap"), F.struct("its_rank", "gap")).alias("letter_changed"),
+            F.min_by(is_doubtful, F.struct("its_rank", "gap")).alias("is_doubtful"),
         ),
         "typos",
     )
     same_fund = (
-        chosen.where("letter_changed")
+        chosen.where("is_doubtful")
         .join(mandates.select("plain", FUND), "plain")
         .join(mandates.select(plain.alias("leader"), FUND), ["leader", FUND], "left_semi")
     )
-    trusted = chosen.where(~F.col("letter_changed"))
+    trusted = chosen.where(~F.col("is_doubtful"))
     return trusted.select("plain", "leader").union(same_fund.select("plain", "leader"))

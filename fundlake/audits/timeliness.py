@@ -21,7 +21,8 @@ def completeness(raw_daily: DataFrame) -> DataFrame:
 
     This says how long to wait before a day's market totals can be published. ``first_assets`` adds
     up each fund's net assets as first delivered, ``final_assets`` as last delivered. Within one
-    delivery the first record counts, as it does in cleaning.
+    delivery the first record counts, as it does in cleaning. Reports that are dated after their
+    arrival or have a mistyped year are ``n_misdated``, and no milestone waits for them.
     """
     earliest = F.struct("landed_at", FILE, ROW_ID)
     latest = F.struct("landed_at", FILE, F.bitwise_not(ROW_ID))
@@ -30,21 +31,27 @@ def completeness(raw_daily: DataFrame) -> DataFrame:
         .groupBy(FUND, DAY)
         .agg(
             F.bool_and("is_valid").alias("is_valid"),
-            F.datediff(F.to_date(F.min("landed_at")), DAY).alias("delay"),
+            F.to_date(F.min("landed_at")).alias("landing_day"),
             parse_number(F.min_by(NET_ASSETS, earliest)).alias("first_assets"),
             parse_number(F.max_by(NET_ASSETS, latest)).alias("final_assets"),
         )
         .where("is_valid")
     )
+    is_misdated = (F.col(DAY) > F.col("landing_day")) | _has_mistyped_year()
+    reports = _with_proposal(reports).withColumn(
+        "delay", F.when(~is_misdated, F.datediff("landing_day", DAY))
+    )
     assets = ("first_assets", "final_assets")
     per_delay = reports.groupBy(DAY, "delay").agg(
         F.count("*").alias("n_funds"),
+        F.count("delay").alias("n_timed"),
         F.count_if(F.col("first_assets") != F.col("final_assets")).alias("n_revised"),
         *(F.sum(name).alias(name) for name in assets),
     )
     # These windows have one row per day of delay, however many funds report.
     of_date = Window.partitionBy(DAY)
-    arrived = F.sum("n_funds").over(of_date.orderBy("delay")) * 100 / F.sum("n_funds").over(of_date)
+    n_timed = F.sum("n_timed")
+    arrived = F.try_divide(100 * n_timed.over(of_date.orderBy("delay")), n_timed.over(of_date))
     waits = [
         F.min(F.when(F.col("arrived_pct") >= percent, F.col("delay"))).alias(name)
         for name, percent in MILESTONES.items()
@@ -54,6 +61,7 @@ def completeness(raw_daily: DataFrame) -> DataFrame:
         .groupBy(DAY)
         .agg(
             F.sum("n_funds").alias("n_funds"),
+            (F.sum("n_funds") - n_timed).alias("n_misdated"),
             *waits,
             F.sum("n_revised").alias("n_revised"),
             *(total(name, MONEY_TOTAL).alias(name) for name in assets),
@@ -69,24 +77,28 @@ def mistyped_years(raw_daily: DataFrame) -> DataFrame:
     one wrong digit or a shuffle of digits away. It ``fills_gap`` if the fund has no record of it.
     """
     records = identify_daily(raw_daily).withColumn("landing_day", F.to_date("landed_at"))
-    dated = records.withColumn("proposed", _last_anniversary(F.col(DAY), F.col("landing_day")))
+    columns = (ROW_ID, FILE, FUND, DAY, "proposed")
+    dated = _with_proposal(records)
+    suspects = dated.where(_has_mistyped_year() & F.col("is_valid")).select(*columns)
+    reported = records.select(FUND, F.col(DAY).alias("proposed"), F.lit(False).alias("fills_gap"))
+    checked = lookup_join(suspects, reported.distinct(), [FUND, "proposed"], "left")
+    return checked.select(*columns, "fills_gap").na.fill({"fills_gap": True})
+
+
+def _with_proposal(rows: DataFrame) -> DataFrame:
+    """Add the last anniversary of the filed date until the ``landing_day``, as ``proposed``."""
+    months = 12 * (F.year("landing_day") - F.year(DAY))
+    in_same_year = F.add_months(DAY, months)
+    proposed = F.when(in_same_year <= F.col("landing_day"), in_same_year)
+    return rows.withColumn("proposed", proposed.otherwise(F.add_months(DAY, months - 12)))
+
+
+def _has_mistyped_year() -> Column:
     filed, meant = (F.lpad(F.year(name).cast("string"), 4, "0") for name in (DAY, "proposed"))
     same_digits = F.sort_array(F.split(filed, "")) == F.sort_array(F.split(meant, ""))
-    is_mistyped = (
+    return (
         (F.col("proposed") != F.col(DAY))
         & (F.dayofmonth("proposed") == F.dayofmonth(DAY))
         & (F.datediff("landing_day", "proposed") <= PLAUSIBLE_DELAY_DAYS)
         & (same_digits | (F.levenshtein(filed, meant) == 1))
-        & F.col("is_valid")
     )
-    columns = (ROW_ID, FILE, FUND, DAY, "proposed")
-    suspects = dated.where(is_mistyped).select(*columns)
-    reported = records.select(FUND, F.col(DAY).alias("proposed"), F.lit(False).alias("fills_gap"))
-    checked = lookup_join(suspects, reported.distinct(), [FUND, "proposed"], "left")
-    return checked.select(*columns, "fills_gap").na.fill({"fills_gap": True})
-
-
-def _last_anniversary(day: Column, until: Column) -> Column:
-    months = 12 * (F.year(until) - F.year(day))
-    in_same_year = F.add_months(day, months)
-    return F.when(in_same_year <= until, in_same_year).otherwise(F.add_months(day, months - 12))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.analytics import (
@@ -220,13 +222,14 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.reporting_gaps(Snapshot(spark, data_dir).facts)
 
 
-def fund_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def fund_survival(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The share of each class's funds that still report, by days since their first report.
 
-    Averages over today's funds leave out those that closed. This shows how many did.
+    Averages over today's funds leave out those that closed. This shows how many did by
+    ``as_of``, which defaults to the last well-attended reporting day.
     """
     snapshot = Snapshot(spark, data_dir)
-    return coverage.survival(snapshot.facts, snapshot.funds)
+    return coverage.survival(snapshot.facts, snapshot.funds, as_of)
 
 
 def reports_with_version_in_force(spark: SparkSession, data_dir: str) -> DataFrame:

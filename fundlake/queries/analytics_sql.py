@@ -398,10 +398,11 @@ SELECT classe, month_start, count(b.assets) AS n_funds,
     coalesce(sum(b.assets) FILTER (a.assets IS NULL), 0) AS entered,
     coalesce(sum(a.assets) FILTER (b.assets IS NULL), 0) AS departed,
     coalesce(sum(b.flow) FILTER (a.assets > 0 AND b.assets > 0), 0) AS net_flow,
-    sum(b.assets) - opening - entered + departed - net_flow AS performance,
-    sum(b.assets) AS closing
+    coalesce(sum(b.assets), 0) - opening - entered + departed - net_flow AS performance,
+    coalesce(sum(b.assets), 0) AS closing
 FROM carried_over a FULL JOIN month_ends b USING (cnpj_fundo, classe, month_start)
-GROUP BY classe, month_start HAVING n_funds > 0
+GROUP BY classe, month_start
+HAVING opening + closing > 0 AND month_start <= (SELECT max(dt_comptc) FROM fact_informe_diario)
 """
 
 PERFORMANCE_PERSISTENCE = f"""
@@ -463,14 +464,21 @@ FROM tested
 
 FUND_SURVIVAL = f"""
 WITH {CURRENT_FUNDS},
+attendance AS (
+    SELECT dt_comptc, count(DISTINCT cnpj_fundo) AS n FROM fact_informe_diario GROUP BY 1
+),
+attended AS (
+    SELECT max(dt_comptc) AS today FROM attendance, (SELECT max(n) AS most FROM attendance)
+    WHERE n >= least(2, most) AND 50 * n >= most
+),
 lifetimes AS (
-    SELECT {CLASS} AS class, (max(dt_comptc) - min(dt_comptc))::INT AS n_days,
-        max(dt_comptc) - DATE '1970-01-01' AS last_day
-    FROM fact_informe_diario LEFT JOIN current_funds USING (cnpj_fundo) GROUP BY cnpj_fundo, class
+    SELECT {CLASS} AS class, (least(max(dt_comptc), today) - min(dt_comptc))::INT AS n_days,
+        today - max(dt_comptc) AS silence
+    FROM fact_informe_diario LEFT JOIN current_funds USING (cnpj_fundo), attended
+    GROUP BY cnpj_fundo, class, today
 ),
 stops AS (
-    SELECT class, n_days, count(*) AS n_stopped FROM lifetimes
-    WHERE (SELECT median(last_day) FROM lifetimes) - last_day > 30 GROUP BY ALL
+    SELECT class, n_days, count(*) AS n_stopped FROM lifetimes WHERE silence > 30 GROUP BY ALL
 ),
 risks AS (
     SELECT class AS classe, n_days,

@@ -4,7 +4,9 @@ from fundlake.plans.subclasses import SUMMED_MEASURES
 from fundlake.queries.common_sql import (
     CLEAN_DAILY,
     CLEAN_REGISTRY,
+    DATE,
     IS_NUMBER,
+    KEY,
     MEASURE_LIST,
     NUMBER,
     REGISTRY_RECORDS,
@@ -146,15 +148,26 @@ FROM subclasses GROUP BY ALL
 
 DELIVERY_COMPLETENESS = f"""
 WITH {TYPED_DAILY},
-reports AS (
-    SELECT dt_comptc, min(landed_at)::DATE - dt_comptc AS delay,
+arrivals AS (
+    SELECT dt_comptc, min(landed_at)::DATE AS landed,
         first(vl_patrim_liq ORDER BY landed_at, file_name, row_id) AS at_first,
         first(vl_patrim_liq ORDER BY landed_at DESC, file_name DESC, row_id) AS at_last
     FROM typed_daily WHERE cnpj_fundo NOTNULL AND dt_comptc NOTNULL GROUP BY cnpj_fundo, dt_comptc
+),
+slips AS (
+    SELECT DISTINCT dt_comptc, landed, strftime(dt_comptc, '%Y') AS filed,
+        strftime(landed - back::INT, '%Y') AS meant
+    FROM (SELECT DISTINCT dt_comptc, landed FROM arrivals), range(184) AS days(back)
+    WHERE strftime(landed - back::INT, '%m%d') = strftime(dt_comptc, '%m%d') AND filed <> meant
+        AND (hamming(filed, meant) = 1 OR list_sort(split(filed, '')) = list_sort(split(meant, '')))
+),
+reports AS (
+    SELECT *, CASE WHEN landed >= dt_comptc AND meant IS NULL THEN landed - dt_comptc END AS delay
+    FROM arrivals LEFT JOIN slips USING (dt_comptc, landed)
 )
-SELECT dt_comptc, count(*) AS n_funds,
-    list(delay ORDER BY delay)[(count(*) + 1) // 2]::INT AS days_to_half,
-    list(delay ORDER BY delay)[(count(*) * 95 + 99) // 100]::INT AS days_to_95_pct,
+SELECT dt_comptc, count(*) AS n_funds, count(*) - count(delay) AS n_misdated,
+    list(delay ORDER BY delay)[(count(delay) + 1) // 2]::INT AS days_to_half,
+    list(delay ORDER BY delay)[(count(delay) * 95 + 99) // 100]::INT AS days_to_95_pct,
     max(delay)::INT AS days_to_all, count(*) FILTER (at_first <> at_last) AS n_revised,
     sum(at_first)::DECIMAL(28,2) AS first_assets, sum(at_last)::DECIMAL(28,2) AS final_assets
 FROM reports GROUP BY 1
@@ -201,3 +214,27 @@ WHERE filed <> meant AND landed_at::DATE - proposed BETWEEN 0 AND 183
         levenshtein(filed, meant) = 1 OR list_sort(split(filed, '')) = list_sort(split(meant, ''))
     )
 """
+
+PROCESS_MIXED_DATE_FORMATS = f"""
+WITH dated AS (
+    SELECT *, {DATE} AS year_first,
+        CASE WHEN regexp_full_match(dt_comptc, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+            AND NOT suffix(dt_comptc, '0000') THEN try_strptime(dt_comptc, '%d/%m/%Y')::DATE
+        END AS day_first
+    FROM inf_diario_raw
+),
+formats AS (
+    SELECT file_name, arg_min(if(year_first NOTNULL, 'yyyy-MM-dd', 'dd/MM/yyyy'), row_id) AS form
+    FROM dated WHERE coalesce(year_first, day_first) NOTNULL GROUP BY file_name
+),
+typed AS (
+    SELECT row_id, file_name, form, {KEY} AS cnpj_fundo,
+        if(form = 'yyyy-MM-dd', year_first, day_first) AS dt_comptc,
+        {each(f"coalesce({NUMBER}, 0) AS @", FILED_MEASURES)}
+    FROM dated JOIN formats USING (file_name)
+)
+SELECT cnpj_fundo, dt_comptc, {each("@", FILED_MEASURES)},
+    captc_dia - resg_dia AS capt_liquida_dia, file_name, form AS date_format
+FROM typed WHERE cnpj_fundo NOTNULL AND dt_comptc NOTNULL
+QUALIFY row_number() OVER (PARTITION BY file_name, cnpj_fundo, dt_comptc ORDER BY row_id) = 1
+"""

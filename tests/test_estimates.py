@@ -12,6 +12,7 @@ from fundlake.analytics.money_weighted import money_weighted_growth
 from fundlake.analytics.spellings import resolve_spellings
 from fundlake.queries import analytics
 from fundlake.queries.common_sql import CLASS, CURRENT_FUNDS, DAILY, RETURNS
+from fundlake.queries.snapshot import Snapshot
 from fundlake.schemas import NOT_INFORMED
 from fundlake.settings import TILE_ROWS
 from tests import plain_python as plain
@@ -87,11 +88,16 @@ def test_heavy_keys_stand_out_among_more_funds_than_counters(spark):
     assert_rows(sketches.heavy_keys(table("cnpj_fundo string", [(None,), ("NA",), ("0",)])), [])
 
 
-def test_twins_are_true_and_few_are_missed(spark, large_data_dir):
+@pytest.fixture(scope="module")
+def twins(large_data_dir):
     vectors = unit_vectors(large_data_dir)
     products = (vectors.T @ vectors).stack()
-    twins = {pair: value for pair, value in products[products >= 0.95].items() if pair[0] < pair[1]}
-    found = analytics.approx_twin_funds(spark, large_data_dir).collect()
+    return {pair: value for pair, value in products[products >= 0.95].items() if pair[0] < pair[1]}
+
+
+@pytest.mark.parametrize("bits", [None, 11, 17])
+def test_twins_are_true_and_few_are_missed_in_any_market_size(spark, large_data_dir, twins, bits):
+    found = similarity.twin_funds(Snapshot(spark, large_data_dir).facts, bits=bits).collect()
     assert len({row[:2] for row in found}) == len(found) >= 0.95 * len(twins) > 0
     assert all(row.similarity == pytest.approx(twins[row[:2]]) for row in found)
 
@@ -157,3 +163,11 @@ def test_spellings_merge_but_different_managers_do_not(spark):
     mentions = table("cnpj_fundo string, gestor string", zip(map(str, range(99)), names))
     resolved = dict(rows_of(resolve_spellings(mentions), "gestor", "manager_name"))
     assert resolved == dict.fromkeys([proper, *variants], proper) | dict(zip(others, others))
+
+
+def test_short_names_merge_if_one_fund_was_filed_under_both(spark):
+    # The managers and their typos are made up for the test.
+    filed = [("1", "ITAPU"), ("2", "ITAPU"), ("2", "ITPU"), ("3", "ITAPUA")]
+    resolved = resolve_spellings(table("cnpj_fundo string, gestor string", filed))
+    expected = {"ITAPU": "ITAPU", "ITPU": "ITAPU", "ITAPUA": "ITAPUA"}
+    assert dict(rows_of(resolved, "gestor", "manager_name")) == expected

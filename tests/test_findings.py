@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from fundlake.analytics import coverage, market, risk
+from fundlake.analytics import coverage, flows, growth, market, quotes, risk
 from fundlake.audits import drift, timeliness
+from fundlake.plans.subclasses import consolidate
 from tests.builders import A, B, C, day, facts, fund, quote_series, raw_daily, report, versions
 from tests.compare import assert_rows, rows_of
 
@@ -21,7 +22,14 @@ def test_a_date_is_complete_when_its_last_fund_has_first_reported(spark):
     resent = raw_daily((B, "2024-01-01", "20"), first_id=7)
     raw = landed(early, day(3)).union(landed(late, day(11))).union(landed(resent, day(30)))
     found = timeliness.completeness(raw.withColumn("vl_patrim_liq", F.col("vl_quota")))
-    assert_rows(found, [(day(1), 3, 2, 10, 10, 1, 35, 36)])
+    assert_rows(found, [(day(1), 3, 0, 2, 10, 10, 1, 35, 36)])
+
+
+def test_no_milestone_waits_for_reports_from_the_future_or_a_mistyped_year(spark):
+    early = raw_daily((A, "2024-01-09"), (A, "2014-01-03"), (A, "2042-01-02"))
+    raw = landed(early, day(8)).union(landed(raw_daily((B, "2024-01-09"), first_id=4), day(12)))
+    found = timeliness.completeness(raw).select("n_misdated", "days_to_half", "days_to_all")
+    assert_rows(found, [(1, 3, 3), (1, None, None), (1, None, None)])
 
 
 def test_only_years_that_a_slip_explains_are_corrected(spark):
@@ -37,8 +45,8 @@ def test_only_years_that_a_slip_explains_are_corrected(spark):
 def test_a_file_in_thousands_drifts_completely(spark):
     units = {"a.csv": 1000, "b.csv": 1000, "c.csv": 1000, "thousands.csv": 1}
     raw = raw_daily(*((A, "", str(n * unit), name) for name, unit in units.items() for n in (2, 3)))
-    quotes = drift.measure_drift(raw).where("measure = 'vl_quota'")
-    assert_rows(quotes.select("drift", "band"), [(1.0, "1-digit"), *[(1 / 3, "4-digit")] * 3])
+    found = drift.measure_drift(raw).where("measure = 'vl_quota'")
+    assert_rows(found.select("drift", "band"), [(1.0, "1-digit"), *[(1 / 3, "4-digit")] * 3])
     alone = drift.measure_drift(raw.where("file_name = 'a.csv'"))
     assert set(rows_of(alone, "drift")) == {(None,)}
 
@@ -62,6 +70,71 @@ def test_young_funds_count_only_while_observed_and_a_wild_date_stops_nobody(spar
     assert_rows(found, [(10, 5, 1, 4 / 5), (50, 3, 1, 4 / 5 * 2 / 3)])
 
 
+def test_closures_count_even_when_most_funds_have_closed(spark):
+    ends = [101, 101, 101, 1001, 1001]
+    stored = facts(*(report(str(key), at) for key, end in enumerate(ends) for at in (1, end)))
+    assert_rows(coverage.survival(stored, versions()).drop("classe"), [(100, 5, 3, 0.4)])
+    assert_rows(coverage.survival(stored, versions(), as_of=day(120)), [])
+
+
+def test_a_class_that_falls_silent_for_a_month_departs_and_enters_again(spark):
+    months = [(5, 0, 100), (65, 0, 100), (95, 30, 150)]
+    stored = facts(*(report(A, at, flow=flow, vl_patrim_liq=size) for at, flow, size in months))
+    assert rows_of(growth.asset_bridge(stored, versions()).drop("classe")) == [
+        (day(1), 1, 0, 100, 0, 0, 0, 100),
+        (day(32), 0, 100, 0, 100, 0, 0, 0),
+        (day(61), 1, 0, 100, 0, 0, 0, 100),
+        (day(92), 1, 100, 0, 0, 30, 20, 150),
+    ]
+
+
+def test_a_frozen_quote_is_reported_with_its_flows_and_the_jump_after_it(spark):
+    prices = [9, *[10] * 5, *[12] * 4, *[8] * 6]
+    stored = facts(*(report(A, at, price, 2) for at, price in enumerate(prices, 1)))
+    expected = [(A, 10, day(2), day(6), 5, 10, 20), (A, 8, day(11), day(16), 6, 12, None)]
+    assert_rows(quotes.frozen_quotes(stored), expected)
+
+
+def test_only_powers_of_ten_are_misplaced_decimals(spark):
+    prices = [10, 10, 1100, 10, 10, 10, 30, 10, 10, 10, "0.9", 10, 10]
+    stored = facts(*(report(A, at, price) for at, price in enumerate(prices, 1)))
+    found = quotes.misplaced_decimals(stored).select("informe_id", "power", "repaired_quote")
+    assert_rows(found, [(3, 2, 11.0), (11, -1, 9.0)])
+
+
+def test_last_months_winner_comes_last_and_attracts_the_money(spark):
+    prices = {"a": (100, 140, 140), "b": (100, 130, 143), "c": (100, 120, 144), "d": (100, 110, 143)}
+    stored = facts(
+        *(
+            report(key, at, price, 25 * (key == "a"), vl_patrim_liq=100)
+            for key, series in prices.items()
+            for at, price in zip((5, 35, 65), series)
+        )
+    )
+    assert rows_of(growth.persistence(stored, versions()).drop("classe", "n_cases")) == [
+        (1, 0, 0, 0, 1, 25),
+        (2, 0, 0, 1, 0, 0),
+        (3, 0, 1, 0, 0, 0),
+        (4, 1, 0, 0, 0, 0),
+    ]
+
+
+def test_the_worst_thirty_days_are_scaled_to_todays_assets(spark):
+    history = [(1, 0, 100), (10, -10, 90), (31, -15, 75), (32, 5, 80), (90, -20, 400)]
+    reports = (report(A, at, flow=flow, vl_patrim_liq=size) for at, flow, size in history)
+    stored = facts(*reports, *(report(B, at, flow=1, vl_patrim_liq=9) for at in (1, 2)))
+    assert_rows(flows.redemption_stress(stored), [(A, day(1), 100, -25, 0.25, 400, 100.0)])
+
+
+def test_subclasses_add_up_with_the_latest_delivery_of_each(spark):
+    filed = [("S1", "2", "999", 1), ("S1", "2", "100", 2), ("S1", "7", "7", 2), ("S2", "5", "50", 1)]
+    raw = landed(raw_daily(*((A, "2024-01-01", quote) for _, quote, _, _ in filed)), day(2))
+    subclass, _, assets, delivery = (F.lit(list(v))[F.col("row_id") - 1] for v in zip(*filed))
+    raw = raw.withColumns({"id_subclasse": subclass, "vl_patrim_liq": assets, "file_name": delivery})
+    found = consolidate(raw).select("n_subclasses", "vl_patrim_liq", "blended_quote")
+    assert_rows(found, [(2, 150, 150 / (100 / 2 + 50 / 5))])
+
+
 def test_concentration_follows_the_manager_of_the_time(spark):
     funds = versions(
         fund(A, gestor="ONE"),
