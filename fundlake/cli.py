@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.quality import row_counts
 from fundlake.plans import calendar, corrections, end_to_end, lake, refresh
-from fundlake.plans.export import export_warehouse
+from fundlake.plans.export import export_warehouse, load_database
 from fundlake.plans.ingest import ingest
 from fundlake.plans.load import load_warehouse
 from fundlake.plans.processing import process_raw
-from fundlake.plans.update import update_all_stages
+from fundlake.plans.update import update_all_stages, update_from_lake
 from fundlake.plans.versions import merge_versions
 from fundlake.plans.warehouse import Warehouse
 from fundlake.queries.catalog import all_queries
 from fundlake.session import build_session, local_frame, temporary_scratch
+from fundlake.settings import DATABASE_CONNECTIONS
 from fundlake.sources import storage
 from fundlake.sources.database import Database
 from fundlake.sources.parquet import read_parquet
+from fundlake.sources.table import Table
 from fundlake.streaming.batches import Schedule
 from fundlake.streaming.deliveries import LiveLake, clean_arrivals, watch_landing
 
@@ -63,12 +65,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, given: Arguments) -> DataFrame:
     """Unpack the downloads of a landing folder into a raw folder."""
-    return ingest(spark, given.landing, given.raw)
+    record = Table(spark, given.record or f"{given.raw.rstrip('/')}.record")
+    return ingest(spark, given.landing, given.raw, record=record)
 
 
 def _process(spark: SparkSession, given: Arguments) -> DataFrame:
     """Clean and validate the files of a raw folder into two Parquet tables."""
-    return process_raw(spark, given.raw, given.processed)
+    return process_raw(spark, given.raw, given.processed, given.date_formats)
 
 
 def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -79,7 +82,7 @@ def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
 def _load(spark: SparkSession, given: Arguments) -> DataFrame:
     """Load funds, calendar and facts from the lake into the warehouse."""
     warehouse = Warehouse(spark, given.warehouse)
-    return load_warehouse(_lake(given), warehouse, given.as_of, given.calendar)
+    return load_warehouse(_lake(given), warehouse, given.as_of, given.calendar, not given.append)
 
 
 def _report(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -89,7 +92,9 @@ def _report(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _run(spark: SparkSession, given: Arguments) -> DataFrame:
     """Run all of the above, keeping each stage in a folder under one root."""
-    return end_to_end.run_all_stages(spark, given.landing, given.root, given.as_of).volumes
+    return end_to_end.run_all_stages(
+        spark, given.landing, given.root, given.as_of, date_formats=given.date_formats
+    ).volumes
 
 
 def _update(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -137,20 +142,27 @@ def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
     return row_counts(refresh.follow_reports(Warehouse(spark, given.warehouse)))
 
 
+def _apply(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Merge the lake's funds and reports into the warehouse, and refresh both reports."""
+    warehouse = Warehouse(spark, given.warehouse)
+    return update_from_lake(_lake(given), warehouse, given.reports, given.as_of).volumes
+
+
 def _tidy(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Merge the small files that frequent loads leave, and count the folders no longer in use."""
-    outcomes = [
-        (table.spec.name, table.merge_small_files(), len(table.unused_folders()))
-        for table in Warehouse(spark, given.warehouse).tables
-    ]
-    return local_frame(spark, outcomes, "table_name string, n_merged long, n_unused long")
+    """Rewrite a month of facts that many small loads have added to as large, sorted files."""
+    facts = Warehouse(spark, given.warehouse).facts
+    return row_counts({"rewritten": facts.replace(facts.read([given.month]), [given.month])})
 
 
 def _export(spark: SparkSession, given: Arguments) -> DataFrame:
     """Copy the warehouse's new rows to a relational database."""
-    login = {name: os.environ[key] for name, key in DATABASE_LOGIN.items() if key in os.environ}
-    database = Database(spark, given.jdbc_url, login, given.connections)
-    return export_warehouse(Warehouse(spark, given.warehouse), database)
+    return export_warehouse(Warehouse(spark, given.warehouse), _database(spark, given))
+
+
+def _load_database(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Append the lake's funds and reports to a relational database that assigns their keys."""
+    tables = (read_parquet(spark, path) for path in (_lake(given).registry, _lake(given).daily))
+    return local_frame(spark, [[load_database(_database(spark, given), *tables)]], "status string")
 
 
 def _watch(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -180,6 +192,13 @@ def _describe(name: str | None) -> str:
     return "\n".join(f"{name:31}{text.splitlines()[0]}" for name, text in texts.items())
 
 
+def _database(spark: SparkSession, given: Arguments) -> Database:
+    if given.connections:
+        spark.conf.set(DATABASE_CONNECTIONS.name, given.connections)
+    login = {name: os.environ[key] for name, key in DATABASE_LOGIN.items() if key in os.environ}
+    return Database(spark, given.jdbc_url, login)
+
+
 def _lake(given: Arguments) -> lake.Lake:
     return lake.Lake.at(storage.join(given.lake, given.prefix))
 
@@ -199,8 +218,8 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(argument)
         return options
 
-    command("ingest", _ingest, "landing", "raw")
-    command("process", _process, "raw", "processed")
+    unpack = command("ingest", _ingest, "landing", "raw")
+    process = command("process", _process, "raw", "processed")
     publish = command("publish", _publish, "processed", "lake")
     load = command("load", _load, "lake", "warehouse")
     command("report", _report, "warehouse", "reports")
@@ -212,19 +231,30 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "warehouse")
     command("extend-calendar", _extend_calendar, "warehouse")
     command("refresh", _refresh, "warehouse")
-    command("tidy", _tidy, "warehouse")
+    tidy = command("tidy", _tidy, "warehouse")
+    apply = command("apply", _apply, "lake", "warehouse", "reports")
     export = command("export", _export, "warehouse", "jdbc_url")
+    load_db = command("load-database", _load_database, "lake", "jdbc_url")
     watch = command("watch", _watch, "landing", "lake")
     query = command("query", _query)
     listing = commands.add_parser("queries", help="List the named queries, or explain one.")
 
-    for options in (publish, load, merge_funds, restate, reload):
+    for options in (publish, load, merge_funds, restate, reload, apply, load_db):
         options.add_argument("--prefix", default=lake.DEFAULT_PREFIX, help="folder inside the lake")
-    for options in (load, run, update, merge_funds):
+    for options in (load, run, update, merge_funds, apply):
         options.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
         )
-    reload.add_argument("month", type=_month, help="such as 2024-01")
+    for options in (reload, tidy):
+        options.add_argument("month", type=_month, help="such as 2024-01")
+    for options in (process, run):
+        options.add_argument(
+            "--date-formats", nargs="+", default=(), help="such as yyyy-MM-dd dd/MM/yyyy"
+        )
+    for options in (export, load_db):
+        options.add_argument("--connections", type=int, help="parallel database connections")
+    unpack.add_argument("--record", help="where to list the written files; default: RAW.record")
+    load.add_argument("--append", action="store_true", help="also add reports that are stored")
     load.add_argument(
         "--calendar",
         nargs=2,
@@ -233,7 +263,6 @@ def _parser() -> argparse.ArgumentParser:
         default=(calendar.DEFAULT_START, calendar.DEFAULT_END),
         help="days to put into an empty calendar",
     )
-    export.add_argument("--connections", type=int, default=8, help="parallel database connections")
     watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     listing.add_argument("name", nargs="?", choices=all_queries(), metavar="name")
     query.add_argument("name", choices=all_queries(), metavar="name")

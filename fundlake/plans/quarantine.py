@@ -43,6 +43,40 @@ def load_or_quarantine(
     return reported.na.fill({"outcome": "loaded"})
 
 
+def replay_unknown_funds(warehouse: Warehouse, quarantine: Table, delivery: str) -> DataFrame:
+    """Judge anew the rows of ``delivery`` that were set aside for an unknown fund, and load some.
+
+    Returns each of its quarantined rows with its cleaned key and date, ``first_outcome`` and new
+    ``outcome``. The new outcomes are stored first, then the facts, and only then do the loaded rows
+    leave the quarantine. So repeating the call finishes a stopped replay.
+    """
+    of_delivery, outcome = F.col("delivery") == delivery, F.col("outcome")
+    is_loaded, counter = of_delivery & (outcome == "loaded"), f"replays:{delivery}"
+    before = judged = quarantine.read()
+    if before.where(is_loaded).isEmpty():
+        waiting = before.where(of_delivery & (outcome == "unknown_fund"))
+        verdicts = _assess_first_records(warehouse, waiting).where(outcome != "unknown_fund")
+        verdicts = verdicts.select(F.lit(delivery).alias("delivery"), ROW_ID, outcome.alias("new"))
+        verdicts = materialize(verdicts, "verdicts")
+        if not verdicts.isEmpty():
+            revised = before.join(verdicts, ["delivery", ROW_ID], "left")
+            revised = revised.withColumn("outcome", F.coalesce("new", outcome))
+            judged = quarantine.replace(revised, notes={counter: quarantine.note(counter, 0) + 1})
+
+    if not judged.where(is_loaded).isEmpty():
+        if warehouse.facts.note(counter) != quarantine.note(counter):
+            cleaned = parse_measures(identify_daily(judged.where(is_loaded)))
+            reports = cleaned.select(ROW_ID, FUND, DAY, *MEASURES)
+            warehouse.facts.insert(reports, [ROW_ID], notes={counter: quarantine.note(counter)})
+        # A refused append leaves no receipt, and its rows stay.
+        if warehouse.facts.note(counter) == quarantine.note(counter):
+            quarantine.replace(judged.where(~is_loaded))
+
+    earlier = identify_daily(before.where(of_delivery))
+    earlier = earlier.select(ROW_ID, FUND, DAY, outcome.alias("first_outcome"))
+    return earlier.join(judged.where(of_delivery).select(ROW_ID, "outcome"), ROW_ID)
+
+
 def _assess_first_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """The ``outcome`` of the first valid record of each file, fund and date."""
     known = warehouse.funds.read().select(FUND, F.lit(True).alias("known"))

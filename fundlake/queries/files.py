@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from fundlake.audits.deliveries import file_layouts
 from fundlake.functions.numbers import total
 from fundlake.plans import processing
 from fundlake.plans.cleaning import REGISTRY_LAYOUT
+from fundlake.plans.date_formats import DATE_FORMAT, USUAL_FORMATS
 from fundlake.plans.end_to_end import run_all_stages
 from fundlake.plans.incremental import RowsByFile, process_changed_files
 from fundlake.plans.ingest import ingest, ingest_new, read_zipped_daily
@@ -85,6 +87,20 @@ def process_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(spark, outcome, path, SCHEMAS["lake_inf_diario"])
 
 
+def process_mixed_date_formats(
+    spark: SparkSession, data_dir: str, date_formats: Sequence[str] = USUAL_FORMATS
+) -> DataFrame:
+    """Clean, validate and write the raw daily rows, each file in its own date format; the table.
+
+    Strict cleaning drops a whole day-first delivery. Here a file's first readable date sets its
+    format, which is recorded with the rows that the file had and kept.
+    """
+    path, raw = scratch_folder(spark, "daily"), Snapshot(spark, data_dir).raw_daily
+    outcome, files = processing.process_daily_records(raw, path, date_formats)
+    write_parquet(files, scratch_folder(spark, "file-formats"))
+    return _read_back(spark, outcome, path, f"{SCHEMAS['lake_inf_diario']}, {DATE_FORMAT} string")
+
+
 def process_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process both datasets of the raw folder; the counts and status of each.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,12 @@ from pyspark.sql import functions as F
 
 from fundlake.audits import integrity
 from fundlake.operators.columns import union_all
-from fundlake.plans import calendar, corrections, load, versions
+from fundlake.plans import calendar, corrections, export, load, versions
 from fundlake.plans.drill import load_with_two_stops
-from fundlake.plans.export import export_warehouse
-from fundlake.plans.quarantine import load_or_quarantine
+from fundlake.plans.quarantine import load_or_quarantine, replay_unknown_funds
 from fundlake.plans.warehouse import Warehouse
 from fundlake.queries.snapshot import Snapshot
-from fundlake.schemas import FUND, NET_FLOW
+from fundlake.schemas import FILE, FUND, NET_FLOW
 from fundlake.session import materialize, scratch_folder
 from fundlake.sources.database import Database, embedded_database
 from fundlake.sources.parquet import write_parquet
@@ -102,6 +102,20 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_or_quarantine(warehouse, snapshot.raw_daily, quarantine, delivery="inf_diario_raw")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
+    """Quarantine bad rows, load the lake's new funds and replay; both outcomes of each such row.
+
+    A fund often reports before it is registered. Its reports are recovered from the quarantine
+    alone, without reading the raw deliveries again.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    quarantine = warehouse.side_table("quarantine")
+    load_or_quarantine(warehouse, snapshot.raw_daily, quarantine, delivery="inf_diario_raw")
+    load.load_funds(warehouse, snapshot.lake_registry, as_of)
+    return replay_unknown_funds(warehouse, quarantine, delivery="inf_diario_raw")
+
+
 def load_unregistered_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake's reports, with placeholders for funds that no registry knows; those funds.
 
@@ -231,7 +245,27 @@ def export_to_database(spark: SparkSession, data_dir: str, url: str | None = Non
     which only a local session can reach.
     """
     warehouse = Snapshot(spark, data_dir).warehouse()
+    with _database(spark, url) as database:
+        return materialize(export.export_warehouse(warehouse, database), "export-summary")
+
+
+def load_lake_into_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, cut: str = "inf_diario_fi_202402"
+) -> DataFrame:
+    """Load the lake straight into a database, in two deliveries; each fund as read back.
+
+    The database itself assigns ids, fills the version columns and enforces the schema. The first
+    delivery has the files that sort before ``cut``. ``url`` is as for the export.
+    """
+    snapshot, is_early = Snapshot(spark, data_dir), F.col(FILE) < cut
+    with _database(spark, url) as database:
+        for delivery in (is_early, ~is_early):
+            daily = snapshot.lake_daily.where(delivery)
+            export.load_database(database, snapshot.lake_registry, daily)
+        return materialize(export.stored_funds(database), "stored-funds")
+
+
+def _database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
     if url := url or spark.conf.get(DATABASE_URL_SETTING, None):
-        return export_warehouse(warehouse, Database(spark, url))
-    with embedded_database(spark, scratch_folder(spark, "database")) as database:
-        return materialize(export_warehouse(warehouse, database), "export-summary")
+        return nullcontext(Database(spark, url))
+    return embedded_database(spark, scratch_folder(spark, "database"))

@@ -122,6 +122,24 @@ LEFT JOIN (SELECT DISTINCT cnpj_fundo, dt_comptc, true AS stored FROM fact_infor
     USING (cnpj_fundo, dt_comptc)
 """
 
+REPLAY_QUARANTINE = f"""
+WITH {TYPED_DAILY}, {_NEW_FUNDS},
+set_aside AS (
+    SELECT row_id, outcome AS first_outcome FROM ({LOAD_WITH_QUARANTINE}) WHERE outcome <> 'loaded'
+)
+SELECT row_id, cnpj_fundo, dt_comptc, first_outcome,
+    CASE
+        WHEN first_outcome <> 'unknown_fund' THEN first_outcome
+        WHEN cnpj_fundo NOT IN (SELECT cnpj_fundo FROM new_funds) THEN 'unknown_fund'
+        WHEN stored THEN 'already_stored'
+        WHEN NOT ({ALL_FIT}) THEN 'overflow'
+        ELSE 'loaded'
+    END AS outcome
+FROM typed_daily JOIN set_aside USING (row_id)
+LEFT JOIN (SELECT DISTINCT cnpj_fundo, dt_comptc, true AS stored FROM fact_informe_diario)
+    USING (cnpj_fundo, dt_comptc)
+"""
+
 LOAD_UNREGISTERED_FUNDS = f"""
 WITH unknown AS (
     SELECT cnpj_fundo, min(dt_comptc) AS valid_from
@@ -306,3 +324,15 @@ UNION ALL
 SELECT 'dim_date', count(*), min(date_id), max(date_id), count(DISTINCT full_date), NULL
 FROM dim_date
 """
+
+FUNDS_LOADED_INTO_DATABASE = f"""
+WITH {_INCOMING},
+funds AS (FROM incoming WHERE (SELECT bool_and({_SHORT_ENOUGH}) FROM incoming)),
+facts AS (
+    FROM lake_inf_diario SEMI JOIN funds USING (cnpj_fundo)
+    QUALIFY bool_and({ALL_FIT}) OVER (PARTITION BY file_name < 'inf_diario_fi_202402')
+)
+SELECT cnpj_fundo, denom_social, sg_uf, valid_to, is_current, count(dt_comptc) AS n_facts,
+    count(DISTINCT dt_comptc) AS n_dates, coalesce(sum(round(capt_liquida_dia, 2)), 0) AS net_flow
+FROM funds LEFT JOIN facts USING (cnpj_fundo) GROUP BY ALL
+"""

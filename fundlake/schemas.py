@@ -77,6 +77,7 @@ DIM_FUND = TableSpec(
         STATE: 2,
         CITY: 150,
     },
+    defaults={"valid_from": "CURRENT_DATE", "is_current": "TRUE"},
 )
 
 DIM_DATE = TableSpec(
@@ -117,6 +118,7 @@ FACT = TableSpec(
     primary_key=REPORT_ID,
     business_key=FUND,
     max_lengths={FUND: 14},
+    indexed=(FUND, DAY),
 )
 
 STAR_SCHEMA = (DIM_FUND, DIM_DATE, FACT)

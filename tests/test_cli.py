@@ -75,7 +75,8 @@ def test_corrections_reach_the_refreshed_reports_and_the_analyses(spark, landing
         ["reload", lake, stored, "2024-01"],
         ["compact", stored],
         ["extend-calendar", stored],
-        ["tidy", stored],
+        ["tidy", stored, "2024-01"],
+        ["apply", lake, stored, stored],
         ["refresh", stored],
         ["query", "fund_fact_sheet", stored, "--output", str(tmp_path / "sheets")],
     ):

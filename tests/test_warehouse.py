@@ -3,17 +3,21 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from fundlake.plans import calendar, corrections, load
 from fundlake.plans.drill import load_with_two_stops
-from fundlake.plans.export import export_warehouse
+from fundlake.plans.export import export_warehouse, load_database
 from fundlake.plans.lake import Lake
-from fundlake.plans.quarantine import load_or_quarantine
+from fundlake.plans.quarantine import load_or_quarantine, replay_unknown_funds
 from fundlake.plans.versions import merge_versions
-from fundlake.schemas import NOT_INFORMED
+from fundlake.queries.warehouse import load_lake_into_database
+from fundlake.queries.warehouse_sql import FUNDS_LOADED_INTO_DATABASE
+from fundlake.schemas import DIM_DATE, DIM_FUND, FACT, NOT_INFORMED
+from fundlake.settings import DATABASE_CONNECTIONS
 from fundlake.sources.database import Database, embedded_database
 from tests.builders import A, B, C, day, facts, fund, lake_daily, raw_daily, registry, report, stop
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 TOO_LARGE = 10**13
 
@@ -69,6 +73,12 @@ def test_one_overflow_refuses_all_facts(stocked):
     assert stocked.facts.read().count() == 2
 
 
+def test_a_plain_append_also_adds_what_is_stored_and_ids_run_on(stocked):
+    for _ in range(2):
+        load.load_facts(stocked, lake_daily(report(A, 2), report(C, 2)), skip_stored=False)
+    assert rows_of(stocked.facts.read(), "informe_id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_the_calendar_is_filled_once_and_extended_on_request(warehouse):
     leap_day = date(2024, 2, 29)
     assert calendar.load_calendar(warehouse, day(2), day(1)).status == "unchanged"
@@ -147,6 +157,23 @@ def test_every_raw_row_ends_in_one_table_even_after_a_stop(stocked, monkeypatch)
     assert_rows(quarantine.read(), [row for row in set_aside if "loaded" not in row])
 
 
+def test_a_replay_recovers_the_rows_of_a_new_fund_even_after_a_stop(stocked, monkeypatch):
+    quotes = [(B, "2024-01-03", "7"), (B, "2024-01-04", str(TOO_LARGE)), (C, "2024-01-03", "1")]
+    quarantine = stocked.side_table("quarantine")
+    load_or_quarantine(stocked, raw_daily(*quotes, (B, "2024-01-03", "8")), quarantine, "week 1")
+    load.load_funds(stocked, registry(fund(B)), day(5))
+    insert = stocked.facts.insert
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(stocked.facts, "insert", lambda *rows, **more: stop(insert(*rows, **more)))
+        replay_unknown_funds(stocked, quarantine, "week 1")
+
+    for _ in range(2):
+        replay_unknown_funds(stocked, quarantine, "week 1")
+        assert [quote for _, _, quote in quotes_in(stocked)] == [1, 1, 7]
+        left = rows_of(quarantine.read(), "row_id", "outcome")
+        assert left == [(2, "overflow"), (3, "unknown_fund"), (4, "duplicate")]
+
+
 def test_a_placeholder_lets_reports_in_and_yields_to_the_registry(warehouse):
     reports = lake_daily(report(A, 3), report(A, 2))
     load.add_placeholder_funds(warehouse, reports)
@@ -184,6 +211,29 @@ def test_an_export_goes_on_when_a_committed_task_runs_again(spark, stocked, tmp_
         assert_rows(database.read(stocked.facts.spec), stocked.facts.read().collect())
 
 
+def test_the_lake_loads_straight_into_a_database(spark, data_dir):
+    funds = load_lake_into_database(spark, data_dir)
+    assert_matches_sql(funds.drop("fund_sk", "valid_from"), data_dir, FUNDS_LOADED_INTO_DATABASE)
+    keys, starts = zip(*rows_of(funds, "fund_sk", "valid_from"))
+    assert len(set(keys)) == len(keys) and abs(max(starts) - date.today()).days <= 1
+
+
+def test_the_database_takes_an_append_whole_or_not_and_is_read_evenly(spark, configure, tmp_path):
+    configure(DATABASE_CONNECTIONS.name, 3)
+    reports = [report(A, at) for at in range(30)]
+    with embedded_database(spark, str(tmp_path / "database")) as database:
+        for more, status in (([report(A, 1, TOO_LARGE)], "refused"), ([], "loaded")):
+            assert load_database(database, registry(fund(A)), lake_daily(*reports, *more)) == status
+        tasks = database.read(FACT).selectExpr("spark_partition_id() AS task").groupBy("task")
+        assert rows_of(tasks.count(), "count") in ([(9,), (10,), (11,)], [(10,)] * 3)
+
+        days = calendar.calendar_rows(spark, day(0), day(1)).replace(20240101, 1, "date_id")
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            with database.staging_table(DIM_DATE, days.columns) as staging:
+                database.append(staging, days.withColumn("row_no", days.date_id))
+        assert [database.read(spec).count() for spec in (DIM_FUND, DIM_DATE)] == [1, 366]
+
+
 def test_lookups_and_views_see_the_stored_rows(spark, stocked):
     of_day = stocked.reports_of_day(day(40))
     assert rows_of(of_day, "informe_id") == [(2,)]
