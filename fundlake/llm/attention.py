@@ -122,34 +122,25 @@ class AttentionModel:
 
         A text's windows overlap, and each subword is scored in the first window that holds it.
         """
-        shape, weights = self.architecture, self.architecture.unpack(self.parameters)
-        stream = self._with_ends(ids, bounds)
+        shape, stream = self.architecture, self._with_ends(ids, bounds)
         bounds = bounds + np.arange(len(bounds))
-        stride = shape.context - shape.overlap
-        n_windows = np.maximum(1, -((shape.overlap - np.diff(bounds)) // stride))
-        text = owners(prefix_sums(n_windows))
-        advance = ranges(np.zeros_like(n_windows), n_windows) * stride
-        starts = bounds[text] + advance
-        scored_from, scored_to = np.where(advance > 0, shape.overlap, 0), bounds[text + 1] - starts
-
-        totals, columns = np.empty(len(starts)), np.arange(shape.context)
-        for at in range(0, len(starts), shape.batch_windows):
-            batch = slice(at, at + shape.batch_windows)
-            windows = stream.take(starts[batch, None] + np.arange(shape.context + 1), mode="clip")
-            targets = windows[:, 1:].ravel()
-            odds = _forward(weights, self.embedding_of.take(windows[:, :-1])).class_odds
-            of_class = odds.take(self._cells(targets)) / odds.sum(axis=0)
-            scores = np.log10(of_class) + self.log10_within_class.take(targets)
-            scored = (columns >= scored_from[batch, None]) & (columns < scored_to[batch, None])
-            totals[batch] = (scores.reshape(scored.shape) * scored).sum(axis=1)
-        return np.bincount(text, totals, len(n_windows))
+        starts, ends, stride = bounds[:-1], bounds[1:], shape.context - shape.overlap
+        n_later = np.maximum(0, -((starts + shape.context - ends) // stride))
+        text = owners(prefix_sums(n_later))
+        later_starts = starts[text] + ranges(np.ones_like(n_later), n_later) * stride
+
+        coded = self.embedding_of.take(stream), self.class_of.take(stream)
+        in_first = self._log10_classes(*coded, starts, ends, 0)
+        in_later = self._log10_classes(*coded, later_starts, ends[text], shape.overlap)
+        within_class = np.add.reduceat(self.log10_within_class.take(stream), starts + 1)
+        return within_class + in_first + np.bincount(text, in_later, len(starts))
 
     def gradient(self, weights: Weights, windows: np.ndarray) -> np.ndarray:
         """The flat gradient of the mean loss of predicting each window's ids after the first."""
         rows = self.embedding_of.take(windows[:, :-1])
         inputs, queries, attention, attended, hidden, d_logits = _forward(weights, rows)
         d_logits /= d_logits.sum(axis=0) * rows.size
-        d_logits.ravel()[self._cells(windows[:, 1:].ravel())] -= 1 / rows.size
+        d_logits.ravel()[_cells(self.class_of.take(windows[:, 1:]))] -= 1 / rows.size
 
         d_hidden = (d_logits.T @ weights.class_weight) * (1 - hidden * hidden)
         d_attended = (d_hidden @ weights.value.T).reshape(inputs.shape)
@@ -173,29 +164,48 @@ class AttentionModel:
         )
         return np.concatenate(parts, axis=None)
 
+    def _log10_classes(
+        self, rows: np.ndarray, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray, skip: int
+    ) -> np.ndarray:
+        """Per window, how likely its classes are, after the first ``skip`` and up to its end."""
+        shape, weights = self.architecture, self.architecture.unpack(self.parameters)
+        totals = np.empty(len(starts))
+        for at in range(0, len(starts), shape.batch_windows):
+            batch = slice(at, at + shape.batch_windows)
+            places = starts[batch, None] + np.arange(shape.context)
+            odds = _forward(weights, rows.take(places, mode="clip"), skip).class_odds
+            targets = places[:, skip:] + 1
+            shares = odds.take(_cells(classes.take(targets, mode="clip"))) / odds.sum(axis=0)
+            in_text = targets <= ends[batch, None]
+            totals[batch] = np.vecdot(np.log10(shares).reshape(targets.shape), in_text)
+        return totals
+
     def _with_ends(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return np.insert(ids.astype(np.intp), bounds, len(self.class_of) - 1)
 
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where each target's class lies in a flattened array of classes by positions."""
-        return self.class_of.take(targets) * len(targets) + np.arange(len(targets))
 
-
-def _forward(weights: Weights, rows: np.ndarray) -> _Activations:
+def _forward(weights: Weights, rows: np.ndarray, skip: int = 0) -> _Activations:
+    """The first ``skip`` places of each window are attended to, but predict nothing."""
     inputs = weights.embedding.take(rows, axis=0)
-    queries = (_flat(inputs) @ weights.query_key).reshape(inputs.shape)
+    asking = np.ascontiguousarray(inputs[:, skip:])
+    queries = (_flat(asking) @ weights.query_key).reshape(asking.shape)
     attention = queries @ inputs.mT.copy()
     np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-    attention *= np.tril(np.exp(weights.position_bias))
+    attention *= np.exp(weights.position_bias[skip:]) * np.tri(*attention.shape[1:], skip, bool)
     attention /= _row_sums(attention)
     attended = _flat(attention @ inputs)
     hidden = attended @ weights.value
-    hidden += _flat(inputs)
+    hidden += _flat(asking)
     logits = weights.class_weight @ np.tanh(hidden, out=hidden).T
     logits += weights.class_bias
     return _Activations(inputs, queries, attention, attended, hidden, np.exp(logits, out=logits))
 
 
+def _cells(classes: np.ndarray) -> np.ndarray:
+    """Where each of the classes lies in a flattened array of all classes by positions."""
+    return classes.ravel() * classes.size + np.arange(classes.size)
+
+
 def _flat(batch: np.ndarray) -> np.ndarray:
     return batch.reshape(-1, batch.shape[-1])
 

@@ -31,7 +31,8 @@ class Unigrams:
     """Tokens are the words with A-Z in lower case, and one end per text."""
 
     counts: DataFrame
-    frequent: Broadcast[pa.Table]
+    # The most frequent words, and their log counts followed by a 0 for all other words.
+    frequent: Broadcast[tuple[pa.Array, np.ndarray]]
     n_texts: int
     n_tokens: int
     n_distinct: int
@@ -46,17 +47,17 @@ class Unigrams:
         totals = counts.agg(ends, F.sum("n"), F.count("*")).first()
         short = counts.where(F.octet_length("word") <= _MAX_FREQUENT_BYTES)
         frequent = short.where(F.col("n") > _count_beyond(short, n_frequent)).toArrow()
-        return cls(counts, batches.share(docs.sparkSession, frequent), *(n or 0 for n in totals))
+        logs = np.append(np.log10(frequent["n"].to_numpy() + SMOOTHING), 0)
+        shared = batches.share(docs.sparkSession, (frequent["word"].combine_chunks(), logs))
+        return cls(counts, shared, *(n or 0 for n in totals))
 
     def tally(self, text: Column) -> Column:
         """What the frequent words add to a text's score, and the words left for :meth:`score`."""
         shared = self.frequent
 
         def tally(texts: pa.Array) -> pa.Array:
-            words = Words.split(pc.ascii_lower(texts))
-            places = pc.index_in(words.flat, shared.value["word"].combine_chunks())
-            places = places.fill_null(-1).to_numpy()
-            logs = np.append(np.log10(shared.value["n"].to_numpy() + SMOOTHING), 0)
+            words, (frequent, logs) = Words.split(pc.ascii_lower(texts)), shared.value
+            places = pc.index_in(words.flat, frequent).fill_null(-1).to_numpy()
             sums = np.bincount(batches.owners(words.bounds), logs[places], len(texts))
             rare_bounds = batches.prefix_sums(places < 0)[words.bounds]
             return batches.struct_of(

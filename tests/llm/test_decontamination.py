@@ -50,7 +50,8 @@ def leaks_of(found):
 def test_the_index_finds_what_trying_every_window_finds(spark, index_size):
     chance = random.Random(1)
     stock = "which of the following is the best answer to this question"
-    items = [prose("a", 15), prose("b", 70), f"{stock} {prose('c', 9)}", f"{stock} {prose('d', 30)}"]
+    items = [prose("a", 15), prose("b", 70)]
+    items += [f"{stock} {prose('c', 9)}", f"{stock} {prose('d', 30)}"]
     texts = [prose("clean", 40), f"{stock} {prose('e', 9)}", items[1].rsplit(" ", 6)[0]]
     for number in range(24):
         words = chance.choice(items).split()

@@ -109,7 +109,7 @@ def test_words_beyond_the_broadcast_score_alike(spark, n_frequent):
     unigrams = Unigrams.count(docs.where("doc_id < 4"), n_frequent)
     tallied = docs.select(F.col("doc_id").alias("row_id"), unigrams.tally(docs.text).alias("tally"))
     expected = [(n, known, score) for n, known, _, score in frequency_scores(texts, texts[:4])]
-    assert len(unigrams.frequent.value) <= n_frequent
+    assert len(unigrams.frequent.value[0]) <= n_frequent
     assert_rows(unigrams.score(tallied).drop("row_id", "tally"), expected)
 
 

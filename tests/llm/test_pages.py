@@ -28,7 +28,7 @@ MARKUP = {
     "<div class='with-sidebar'><form><main><p>text</main></form><p>other</div>": "text",
     "<p>a<span class=ad>b<span>c</span>d</span>e<button>f</button><p hidden>g<p>h": "ae|h",
     "<div><a href=/>Home</a> | <a href=/x>More</a></div><p>see <a href=/y>it</a> now": "see it now",
-    "<div><div><h1>T</h1><p>the story itself</div><div><p>a reply</div></div>": "T|the story itself",
+    "<div><div><h1>T</h1><p>the whole story</div><div><p>a reply</div></div>": "T|the whole story",
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></article>": "a|b|c|d|e",
     "</div><p>a < b</i></p></p><![odd]>c": "a < b|c",
 }
@@ -56,7 +56,8 @@ def test_unmarked_boxes_go_only_on_the_host_that_repeats_them(spark):
     rows += [(20, "http://small.example/", page(20)), (21, None, page(20))]
     expected = [prose(at) + "\nA much quoted line." * (at % 3 == 0) for at in range(20)]
     expected += [f"Welcome\n{prose(20)}\nOffer 0\nAll rights reserved."] * 2
-    assert_rows(extract_main_text(table(PAGES, rows)).select("page_id", "text"), enumerate(expected))
+    found = extract_main_text(table(PAGES, rows))
+    assert_rows(found.select("page_id", "text"), enumerate(expected))
 
 
 def test_copies_of_an_article_do_not_erase_each_other(spark):

@@ -41,7 +41,8 @@ def test_distances_of_equal_disjoint_and_missing_histograms(spark):
 
 def test_each_kind_of_junk_goes_and_prose_of_any_length_stays(spark):
     clean = [prose(seed, 50 + seed**2) for seed in range(40)]
-    verdicts = rows_of(judge_documents(documents(*junk(0), *clean)), "doc_id", "base_failed", "kept")
+    judged = judge_documents(documents(*junk(0), *clean))
+    verdicts = rows_of(judged, "doc_id", "base_failed", "kept")
     assert [row[1:] for row in verdicts[:5]] == [*[(False, False)] * 4, (True, False)]
     assert all(kept for _, _, kept in verdicts[5:])
 
@@ -101,7 +102,8 @@ def test_the_classifier_copes_with_odd_rows_and_no_examples(odd_docs, no_docs):
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for score in scores)
     assert scores[:3] == [0.75] * 3
     assert model.score(no_docs).collect() == []
-    assert set(rows_of(fit_quality_classifier(no_docs, labels).score(odd_docs), "score")) == {(0.5,)}
+    untaught = fit_quality_classifier(no_docs, labels)
+    assert set(rows_of(untaught.score(odd_docs), "score")) == {(0.5,)}
 
 
 def test_held_out_quality_is_predicted(spark, data_dir):

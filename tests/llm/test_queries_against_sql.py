@@ -12,7 +12,7 @@ from tests.builders import arrow_table
 from tests.compare import assert_rows
 from tests.llm.texts import DOCS, ODD_ROWS, plan_of, prose
 
-REPETITIVE = ["a a a", "a a a a", "a b c a b c", "a b c x a b c d a b c d", "x\n \n \nx\nx \nx\r\nx"]
+REPEATS = ["a a a", "a a a a", "a b c a b c", "a b c x a b c d a b c d", "x\n \n \nx\nx \nx\r\nx"]
 # These addresses are made up for the tests.
 ODD_URLS = [
     *(None, "", "example.net/en/", "://", "http://a.net", "http://a.net?/", "http://ÄB.NET/x#y"),
@@ -26,7 +26,7 @@ ODD_URLS = [
 def tables(request, tmp_path):
     if request.param == "usual":
         return request.getfixturevalue("data_dir")
-    texts = [*REPETITIVE, prose(1, 49), prose(1, 50), f"{prose(2, 25)} " * 2 + prose(3, 50)]
+    texts = [*REPEATS, prose(1, 49), prose(1, 50), f"{prose(2, 25)} " * 2 + prose(3, 50)]
     docs = [*ODD_ROWS[:9], *((at, text, "en") for at, text in enumerate(texts))]
     pq.write_table(arrow_table(DOCS, docs)[0], tmp_path / "documents.parquet")
     pages, _ = arrow_table("page_id long, url string", enumerate(ODD_URLS))

@@ -40,7 +40,8 @@ def parsed(*archives):
 def test_records_round_trip_through_plain_and_gzipped_files(spark, tmp_path):
     body = bytes(range(256)) * 40_000 + b"\r\n\r\nWARC/1.1\r\n"
     message = http(200, ["A: 1", "Long: x", "\ty", "a: 2"], body)
-    records = [record("response", "r", "http://a/é", 5, message), record("warcinfo", "i", "", 0, b"")]
+    info = record("warcinfo", "i", "", 0, b"")
+    records = [record("response", "r", "http://a/é", 5, message), info]
     files = {"a.warc": b"".join(records), "b.warc.gz": b"".join(map(gzip.compress, records))}
     found = parse_archives(spark.read.format("binaryFile").load(folder_with(tmp_path, files)))
     rows = found.selectExpr("*", "unix_seconds(captured_at) AS second").collect()
@@ -53,7 +54,7 @@ def test_records_round_trip_through_plain_and_gzipped_files(spark, tmp_path):
 
 def test_damage_is_reported_after_the_readable_records(spark):
     sound = response("sound", "http://a/", 1)
-    damaged = [sound + sound[:-9], sound + b"junk", gzip.compress(sound) + b"\x1f\x8b\x08", b"WARC/"]
+    damaged = [sound + sound[:-9], sound + b"?", gzip.compress(sound) + b"\x1f\x8b\x08", b"WARC/"]
     found = parsed(None, b"", *damaged).selectExpr("record_id", "error IS NOT NULL")
     assert_rows(found, [("sound", False)] * 3 + [(None, True)] * 4)
 
@@ -73,7 +74,8 @@ def test_spellings_of_one_resource_share_a_canonical_url(spark):
 
 
 def test_validators_decide_and_only_permitted_headers_change(spark):
-    stored = ['ETag: "1"', "Last-Modified: Mon", "Content-Length: 1", "Link: a", "Link: b", "X: old"]
+    stored = ['ETag: "1"', "Last-Modified: Mon", "Content-Length: 1"]
+    stored += ["Link: a", "Link: b", "X: old"]
     fresh = ['ETag: W/"1"', "Content-Length: 0", "Link: c", "Connection: close, X", "X: new"]
     crawl = [
         *[response("full", "http://a/", 10, *stored)] * 2,

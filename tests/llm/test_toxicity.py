@@ -21,6 +21,10 @@ def abusive(seed, insults=INSULTS):
     return " ".join(words)
 
 
+def scores_of(classifier, texts):
+    return [row.score for row in classifier.score(documents(*texts).coalesce(1)).collect()]
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     # One toxic text comes in many near copies, together with words that are merely rare.
@@ -37,12 +41,12 @@ def test_insults_are_found_in_any_case_form_and_place(classifier):
         abusive("inflected", ["blargwits", "quexbuby"]),
         f"{prose('before', 30_000)} {abusive('late')} {abusive('later')}",
     ]
-    assert all(score >= 0.3 for _, score in rows_of(classifier.score(documents(*texts).coalesce(1))))
+    assert min(scores_of(classifier, texts)) >= 0.3
 
 
 def test_ordinary_text_and_rare_words_of_a_copied_text_are_not_toxic(classifier):
     texts = [*map(prose, range(500, 550)), abusive("rare", ["jujube", "fjord", "glyph"])]
-    assert all(score < 0.3 for _, score in rows_of(classifier.score(documents(*texts).coalesce(1))))
+    assert max(scores_of(classifier, texts)) < 0.3
 
 
 def test_odd_rows_are_scored_and_kept_whole(classifier, odd_docs, no_docs):

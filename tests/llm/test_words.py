@@ -72,6 +72,12 @@ def test_a_full_cache_only_costs_time(max_bytes, n_calls):
     assert len(asked) == n_calls
 
 
+def test_a_word_repeats_only_within_its_own_text():
+    words = Words.split(pa.array(["", "a a b", "b b", ""]))
+    assert words.repeats_previous().tolist() == [False, True, False, False, True]
+    assert Words.split(pa.array([""])).repeats_previous().tolist() == []
+
+
 def test_pieces_keep_every_value_whole():
     found = batches.pieces(pa.array(["aa", "", "b", "too long", "c"]), 3)
     assert [piece.to_pylist() for piece in found] == [["aa", "", "b"], ["too long"], ["c"]]
