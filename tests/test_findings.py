@@ -103,12 +103,12 @@ def test_only_powers_of_ten_are_misplaced_decimals(spark):
 
 
 def test_last_months_winner_comes_last_and_attracts_the_money(spark):
-    prices = {"a": (100, 140, 140), "b": (100, 130, 143), "c": (100, 120, 144), "d": (100, 110, 143)}
+    prices = {"a": (140, 140), "b": (130, 143), "c": (120, 144), "d": (110, 143)}
     stored = facts(
         *(
             report(key, at, price, 25 * (key == "a"), vl_patrim_liq=100)
             for key, series in prices.items()
-            for at, price in zip((5, 35, 65), series)
+            for at, price in zip((5, 35, 65), (100, *series))
         )
     )
     assert rows_of(growth.persistence(stored, versions()).drop("classe", "n_cases")) == [
@@ -127,10 +127,10 @@ def test_the_worst_thirty_days_are_scaled_to_todays_assets(spark):
 
 
 def test_subclasses_add_up_with_the_latest_delivery_of_each(spark):
-    filed = [("S1", "2", "999", 1), ("S1", "2", "100", 2), ("S1", "7", "7", 2), ("S2", "5", "50", 1)]
+    filed = [("S1", "2", "9", 1), ("S1", "2", "100", 2), ("S1", "7", "7", 2), ("S2", "5", "50", 1)]
     raw = landed(raw_daily(*((A, "2024-01-01", quote) for _, quote, _, _ in filed)), day(2))
-    subclass, _, assets, delivery = (F.lit(list(v))[F.col("row_id") - 1] for v in zip(*filed))
-    raw = raw.withColumns({"id_subclasse": subclass, "vl_patrim_liq": assets, "file_name": delivery})
+    subclass, _, assets, file = (F.lit(list(v))[F.col("row_id") - 1] for v in zip(*filed))
+    raw = raw.withColumns({"id_subclasse": subclass, "vl_patrim_liq": assets, "file_name": file})
     found = consolidate(raw).select("n_subclasses", "vl_patrim_liq", "blended_quote")
     assert_rows(found, [(2, 150, 150 / (100 / 2 + 50 / 5))])
 
