@@ -40,6 +40,7 @@ _SEARCH = {
     "window_log": 18,
 }
 _FOLDS = 4
+_PIECE_BYTES = 2 << 20
 # A word's fragments are this many of its first characters: two stems, and any real word whole.
 _FRAGMENT_CHARS = (4, 5, 64)
 # The most fragments of either class that are fetched to train the dictionaries on.
@@ -142,7 +143,7 @@ class ToxicityClassifier:
         def score(texts: pa.Array) -> pa.Array:
             return pa.array(shared.value.probabilities(texts))
 
-        return batches.map_pieces(batches.filled_text(), score, "double", batches.LARGE_PIECE)
+        return batches.map_pieces(batches.filled_text(), score, "double", _PIECE_BYTES)
 
 
 def fit_toxicity_classifier(
@@ -163,7 +164,7 @@ def fit_toxicity_classifier(
         evidence = np.empty((len(texts), 1 + len(SAVINGS)), np.int64)
         for number in np.unique(fold):
             chosen = fold.to_numpy() == number
-            pieces = batches.pieces(texts.filter(chosen), batches.LARGE_PIECE)
+            pieces = batches.pieces(texts.filter(chosen), _PIECE_BYTES)
             evidence[chosen] = np.vstack(list(map(without_fold[number].evidence, pieces)))
         return pa.array(evidence.tolist(), pa.list_(pa.int64()))
 
@@ -205,7 +206,7 @@ def _count_fragments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arriving:
             waiting = batch["cell"].to_numpy()
-            for texts in batches.pieces(batch["text"], batches.LARGE_PIECE):
+            for texts in batches.pieces(batch["text"], _PIECE_BYTES):
                 cell, waiting = np.split(waiting, [len(texts)])
                 fragments, fragment, text = _fragments_of(texts)
                 counts = np.zeros((len(cells), len(fragments)), np.int64)
