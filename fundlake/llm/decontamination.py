@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations
+from itertools import chain, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ _WHOLE_FIELDS = [(name, pa.int64()) for name in ("item_id", "start", "n_words",
 _LEAKS_IN_ARROW = pa.list_(pa.struct([*_WHOLE_FIELDS, ("similarity", pa.float64())]))
 _BLOCKS = bit_blocks(5)
 _SEEN_BITS = 24
-_PROBED_TOGETHER = 4096
+_PROBED_TOGETHER, _HELD_TOGETHER = 4096, 1 << 21
 _ROUNDING = 1e-9
 
 
@@ -116,7 +116,8 @@ class _Index:
         hashes, bounds = words.shingle_hashes(self.matching.shingle_words)
         n_words, n_shingles = np.diff(words.bounds), np.diff(bounds)
         leaks: list[dict] = [{} for _ in range(len(texts))]
-        for start, end, at, distance in sorted(self._within_radius(hashes, bounds)):
+        near = (self._within_radius(hashes, *part) for part in self._windows(hashes, bounds))
+        for start, end, at, distance in sorted(chain.from_iterable(near)):
             item = self.items[at]
             similarity = item.similarity(hashes[start:end].view(np.int64).tolist())
             text = np.searchsorted(bounds, start, "right") - 1
@@ -126,9 +127,10 @@ class _Index:
                 leaks[text][at] = (item.item_id, *span, distance, similarity)
         return pa.array([list(found.values()) for found in leaks], _LEAKS_IN_ARROW)
 
-    def _within_radius(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, ...]]:
+    def _within_radius(
+        self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray
+    ) -> set[tuple[int, ...]]:
         """Start, end, item and distance of the windows that lie near an item of their size."""
-        starts, ends, lengths = self._windows(hashes, bounds)
         prints, found = simhash(hashes, starts, ends), set()
         for keys in _block_keys(lengths, prints):
             first = np.searchsorted(self.keys, keys)
@@ -143,7 +145,7 @@ class _Index:
                 found.update(zip(*(column.tolist() for column in columns)))
         return found
 
-    def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Start, end and item length of windows at every offset; a shorter text is one window.
 
         A window's similarity cannot exceed its share of shingles that occur in the benchmark.
@@ -159,7 +161,9 @@ class _Index:
             ends = starts + np.repeat(widths, counts)
             possible = seen[ends] - seen[starts] >= share * (ends - starts)
             windows.append(np.stack([starts, ends, np.full_like(starts, length)])[:, possible])
-        return np.hstack(windows)
+            if length == self.lengths[-1] or sum(part.size for part in windows) > _HELD_TOGETHER:
+                yield np.hstack(windows)
+                windows = []
 
     @cached_property
     def _seen(self) -> np.ndarray:

@@ -22,6 +22,7 @@ _PROSE = {*_HEADINGS, *"p pre blockquote ul ol dl table figure figcaption captio
 _ITEMS = {"li", "dt", "dd", "tr", "td", "th"}
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 _CONTAINERS = {*_FURNITURE, *"address article center details div fieldset main section".split()}
+_PHRASES = {"a", "b", "em", "i", "ins", "small", "span", "strong"}
 _BLOCKS = _PROSE | _ITEMS | _CONTAINERS
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = {
@@ -30,7 +31,10 @@ _FURNITURE_WORDS = {
     *"masthead menu modal nav navbar navigation newsletter notice pagination popup promo".split(),
     *"related replies share sidebar social sponsor sponsored subscribe widget".split(),
 }
+# Words that make a "header" the article's own, as in "entry-header".
+_ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,7 +61,8 @@ class Outline(NamedTuple):
 def outline(html: str) -> Outline:
     """Outline a whole page. Unclosed and stray tags are read much as a browser reads them."""
     reader = _Reader()
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on unknown marked sections and on endless character numbers.
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     blocks, elements = reader.blocks, reader.elements
 
@@ -160,7 +165,7 @@ class _Reader(HTMLParser):
             self._open_block(tag, dict(attrs))
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag in _UNREAD or attrs and tag not in _VOID and _is_unwanted_inline(dict(attrs)):
+        elif tag in _UNREAD or tag in _PHRASES and attrs and _is_unwanted_inline(dict(attrs)):
             self._push(_Element(tag, len(self.blocks), is_unread=True))
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
@@ -235,7 +240,8 @@ class _Reader(HTMLParser):
 
 def _furniture_words(attributes: dict) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names)))
+    words = set(map(str.lower, _NAME_WORDS.findall(names)))
+    return _FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words)
 
 
 def _is_hidden(attributes: dict) -> bool:

@@ -203,7 +203,7 @@ def _words() -> Column:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Each three words and their start, equal ones side by side. The last two hold nulls."""
+    """Each three words and their start, equal ones side by side. Past the end they hold nulls."""
     size = F.size(words)
     second, third = F.slice(words, 2, size), F.slice(words, 3, size)
     parts = {"first": words, "second": second, "third": third, "start": F.sequence(F.lit(0), size)}

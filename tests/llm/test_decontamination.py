@@ -87,6 +87,12 @@ def test_odd_rows_and_items(odd_docs, no_docs):
     assert drop_contaminated(odd_docs, table(ITEMS, [])).count() == len(ODD_ROWS)
 
 
+def test_a_dump_of_the_whole_benchmark_names_every_item(spark):
+    items = [prose(seed, 15 + seed % 45) for seed in range(900)]
+    found = find_leaks(documents("\n".join(items)), table(ITEMS, enumerate(items)).coalesce(1))
+    assert [leak.item_id for leak in found.first().leaks] == list(range(900))
+
+
 def test_stored_documents_are_flagged_if_they_quote_an_item_and_are_not_shuffled(spark, data_dir):
     items = [row.text for row in queries.read_table(spark, data_dir, "benchmark").collect()]
     docs = rows_of(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")

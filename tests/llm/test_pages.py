@@ -30,6 +30,7 @@ MARKUP = {
     "<div><a href=/>Home</a> | <a href=/x>More</a></div><p>see <a href=/y>it</a> now": "see it now",
     "<div><div><h1>T</h1><p>the whole story</div><div><p>a reply</div></div>": "T|the whole story",
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></article>": "a|b|c|d|e",
+    "<body class=no-sidebar><div class=post-header><h1>T</h1></div><p>the story": "T|the story",
     "</div><p>a < b</i></p></p><![odd]>c": "a < b|c",
 }
 
@@ -73,6 +74,7 @@ def test_odd_pages(spark):
         (None, "http://a/", "", ""),
         *[(2, "http://a/", "<p>😀é", "😀é")] * 2,
         (3, "junk", "".join(f"<p>{text}" for text in texts), "\n".join(texts)),
+        (5, "http://a/", f"&#{'9' * 5_000};&#{'0' * 5_000}65;", "\N{REPLACEMENT CHARACTER}A"),
         (4, "http://a/", "<div>" * 20_000 + "deep", "deep"),
     ]
     found = extract_main_text(with_clashes(table(PAGES, rows)).coalesce(2)).drop("n_templates")
