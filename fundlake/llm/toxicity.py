@@ -41,12 +41,12 @@ _SEARCH = {
 }
 _FOLDS = 4
 _PIECE_BYTES = 2 << 20
-# A word's fragments are this many of its first characters: two stems, and any real word whole.
-_FRAGMENT_CHARS = (4, 5, 64)
+# A word's fragments are its stems of these lengths, and itself as far as a dictionary entry goes.
+_STEM_CHARS, _ENTRY_CHARS = range(3, 9), 64
 # The most fragments of either class that are fetched to train the dictionaries on.
 _MAX_FRAGMENTS = 30_000
-# A telling fragment is in this many toxic examples, and in this many times fewer ordinary ones.
-_MIN_EXAMPLES, _MIN_RATIO = 3, 4
+# A telling fragment has this many uses in toxic examples, and this many times fewer in others.
+_MIN_USES, _MIN_RATIO = 3, 4
 # Two spaces on either side make a whole word a longer match than the inside of another.
 _EDGE = "  "
 # zstandard stores very short inputs unchanged, so each window is set between compressible margins.
@@ -200,7 +200,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 
 def _count_fragments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Words and word beginnings, and the examples that hold each, by fold and label."""
+    """Words and stems, and their uses by fold and label. A word counts once per example."""
     cells = [f"cell_{at}" for at in range(2 * _FOLDS)]
 
     def count(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,14 +208,21 @@ def _count_fragments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             waiting = batch["cell"].to_numpy()
             for texts in batches.pieces(batch["text"], _PIECE_BYTES):
                 cell, waiting = np.split(waiting, [len(texts)])
-                fragments, fragment, text = _fragments_of(texts)
-                counts = np.zeros((len(cells), len(fragments)), np.int64)
-                np.add.at(counts, (cell[text], fragment), 1)
-                yield pa.record_batch([fragments, *counts], ["fragment", *cells])
-
+                words = Words.normalized(texts)
+                coded = words.flat.dictionary_encode()
+                counts = np.zeros((len(cells), len(coded.dictionary)), np.int64)
+                uses = pc.unique(batches.owners(words.bounds) << 32 | coded.indices.to_numpy())
+                text, word = np.divmod(uses.to_numpy(), 1 << 32)
+                np.add.at(counts, (cell[text], word), 1)
+                yield pa.record_batch([coded.dictionary, *counts], ["word", *cells])
+
+    window = F.concat(F.lit(_EDGE), "word", F.lit(_EDGE))
+    stems = (F.when(F.length("word") > n, window.substr(1, len(_EDGE) + n)) for n in _STEM_CHARS)
     counted = (
         examples.select((F.col("fold") * 2 + F.col("label")).alias("cell"), "text")
-        .mapInArrow(count, ", ".join(["fragment string", *(f"{cell} long" for cell in cells)]))
+        .mapInArrow(count, ", ".join(["word string", *(f"{cell} long" for cell in cells)]))
+        .withColumn("fragment", F.explode(F.array(window.substr(1, _ENTRY_CHARS), *stems)))
+        .dropna()
         .groupBy("fragment")
         .agg(
             F.array(*map(F.sum, cells)).alias("counts"),
@@ -225,7 +232,7 @@ def _count_fragments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     )
     counted = materialize(counted, "fragments")
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    suspect = (toxic >= _MIN_EXAMPLES) & (toxic > ordinary)
+    suspect = (toxic >= _MIN_USES) & (toxic > ordinary)
     everyday = counted.where(~suspect & F.col("fragment").endswith(_EDGE))
     chosen = counted.where(suspect).orderBy(toxic.desc(), "fragment").limit(_MAX_FRAGMENTS)
     chosen = chosen.union(everyday.orderBy(ordinary.desc(), "fragment").limit(_MAX_FRAGMENTS))
@@ -234,23 +241,12 @@ def _count_fragments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["fragment"].to_numpy(), counts.reshape(-1, _FOLDS, 2)
 
 
-def _fragments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct fragments, and each pair of a fragment's and a text's number once."""
-    words = Words.normalized(texts)
-    coded = words.flat.dictionary_encode()
-    windows = pc.binary_join_element_wise(_EDGE, coded.dictionary, _EDGE, "")
-    cuts = [pc.utf8_slice_codeunits(windows, 0, len(_EDGE) + n) for n in _FRAGMENT_CHARS]
-    fragments = pa.concat_arrays(cuts).dictionary_encode()
-    used = fragments.indices.to_numpy().reshape(len(cuts), -1)[:, coded.indices.to_numpy()]
-    pairs = pc.unique((used.astype(np.int64) * len(texts) + batches.owners(words.bounds)).ravel())
-    return fragments.dictionary, *np.divmod(pairs.to_numpy(), len(texts))
-
-
 def _train(fragments: np.ndarray, counts: np.ndarray) -> Dictionaries:
     order = np.argsort(-counts.sum(axis=1), kind="stable")
     fragments, (ordinary, toxic) = fragments[order], counts[order].T
-    telling = (toxic >= _MIN_EXAMPLES) & (toxic >= _MIN_RATIO * ordinary)
-    return Dictionaries.train(fragments[telling], fragments[~telling & (ordinary > 0)])
+    telling = (toxic >= _MIN_USES) & (toxic >= _MIN_RATIO * ordinary)
+    # One use in an ordinary example may be a quotation, and must not cancel a toxic stem.
+    return Dictionaries.train(fragments[telling], fragments[~telling & (ordinary > 1)])
 
 
 def _train_content(fragments: Sequence[str]) -> bytes:
