@@ -73,7 +73,7 @@ def ingest_new(
     earlier = record.create(StructType.fromDDL(_RECORD_SCHEMA)).read()
     landing = list(DELIVERY_ORDER)
     unseen = arrivals.join(earlier, landing, "left_anti")
-    delivered, damaged = archives.inventory(unseen, landing_dir)
+    delivered, damaged = archives.inventory(unseen, landing_dir, few=True)
 
     standing, status = earlier.join(arrivals, landing, "left_semi"), F.col("status")
     outcomes = _with_status(

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.quality import validate
@@ -14,9 +14,9 @@ from fundlake.plans import cleaning
 from fundlake.plans.date_formats import DATE_FORMAT, file_formats, with_iso_dates
 from fundlake.plans.lake import Lake
 from fundlake.schemas import DAY, FILE, FUND, NOT_INFORMED, ROW_ID
-from fundlake.session import cached, local_frame, materialize
+from fundlake.session import local_frame, materialize
 from fundlake.sources.delimited import DelimitedFiles, Layout, first_present
-from fundlake.sources.parquet import write_parquet
+from fundlake.sources.parquet import staged
 
 log = logging.getLogger(__name__)
 
@@ -139,16 +139,16 @@ def _write_if_valid(
     table_path: str,
     unique: bool,
 ) -> Outcome:
-    """Count, validate and write from one reading of the files."""
-    with cached(groups):
-        rows = valid_rows(groups)
-        rows_read = groups.agg(F.sum("n_records")).first()[0] or 0
-        finding = validate(rows, FUND, unique).first()
-        outcome = outcome._replace(rows_read=rows_read, rows_clean=finding.n_rows)
+    """Read the files once. The gate then needs only the key column of the staged table."""
+    read = Observation()
+    rows = valid_rows(groups.observe(read, F.sum("n_records").alias("n_records")))
+    with staged(rows, table_path) as (written, swap_in):
+        finding = validate(written, FUND, unique).first()
+        outcome = outcome._replace(rows_read=read.get["n_records"] or 0, rows_clean=finding.n_rows)
         if not finding.passed:
             log.error("the %s dataset failed validation: %s", outcome.dataset, finding.reason)
             return _logged(outcome._replace(status="invalid"))
-        write_parquet(rows, table_path)
+        swap_in()
     return _logged(outcome._replace(n_funds=finding.n_keys, status="written"))
 
 

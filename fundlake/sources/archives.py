@@ -85,16 +85,23 @@ def list_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return local_frame(spark, listing, "source_name string, landed_at timestamp_ntz")
 
 
-def inventory(arrivals: DataFrame, landing_dir: str) -> tuple[Members, DataFrame]:
+def inventory(
+    arrivals: DataFrame, landing_dir: str, few: bool = False
+) -> tuple[Members, DataFrame]:
     """Read each landed ``source_name`` to its end; return what it delivers and what is damaged.
 
     The delivered files keep the columns of ``arrivals`` and gain ``n_bytes`` and ``sha256``. An
     archive that cannot be read completely delivers nothing and has its ``source_name`` listed.
+    If the arrivals are ``few`` of the folder's files, tasks look them up and it is not listed.
     """
     spark = arrivals.sparkSession
     folder = storage.qualify(spark, landing_dir)
-    tasks = files.task_count(spark, sum(entry.size or 0 for entry in files.list_entries(folder)))
     sources = arrivals.withColumn("path", F.concat(F.lit(f"{folder}/"), "source_name"))
+    if few:
+        sizes = files.add_columns(sources.select("path"), _look_up_sizes, "size long")
+        tasks = files.task_count(spark, sizes.agg(F.sum("size")).first()[0] or 0)
+    else:
+        tasks = files.task_count(spark, sum(file.size or 0 for file in files.list_entries(folder)))
     listed = files.add_columns(
         sources.repartition(tasks, "path"), _list_members, "entry int, raw_name string"
     )
@@ -149,6 +156,10 @@ def write_files(contents: DataFrame, folder: str, name: str, content: str) -> in
         return contents.select(name, content).mapInArrow(write, f"{name} string").count()
 
 
+def _look_up_sizes(sources: Iterator[dict]) -> Iterator[dict]:
+    return (source | {"size": files.size_of(source["path"])} for source in sources)
+
+
 def _list_members(sources: Iterator[dict]) -> Iterator[dict]:
     """One row per file of each source. Of entries with one name, only the last keeps it."""
     for source in sources:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,23 +24,38 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the table at ``path`` and return them, read back.
+    """Write ``rows`` as the table at ``path`` and return them, read back; see :func:`staged`."""
+    with staged(rows, path) as (_, swap_in):
+        swap_in()
+    return _read_back(rows, path)
 
-    The rows are written beside ``path`` and moved there only when all are on storage, so a failed
-    write leaves an earlier table as it was. That table is then moved to ``_retired`` beside it.
-    Anything else at ``path`` is refused, so that a mistyped path cannot displace other data.
+
+@contextmanager
+def staged(rows: DataFrame, path: str) -> Iterator[tuple[DataFrame, Callable[[], None]]]:
+    """Write ``rows`` beside ``path``. The block gets them and a function that puts them in place.
+
+    So a failed write or check leaves an earlier table as it was. When it is replaced, it moves to
+    ``_retired`` beside it. Anything else at ``path`` is refused, so that a mistyped path cannot
+    displace other data.
     """
     spark = rows.sparkSession
     parent, name = posixpath.split(storage.qualify(spark, path))
     replaces_table = storage.exists(spark, path)
     if replaces_table and not _holds_only_a_table(spark, path):
         raise FileExistsError(f"{path} already exists and is not a Parquet table")
-    with storage.temporary_folder(spark, parent) as staging:
-        rows.write.parquet(storage.join(staging, name))
+
+    def swap_in() -> None:
         if replaces_table:
             storage.move(spark, path, storage.join(storage.retirement_folder(parent), name))
-        storage.move(spark, storage.join(staging, name), path)
-    return spark.read.schema(rows.schema).parquet(storage.literal(path))
+        storage.move(spark, draft, path)
+
+    with storage.temporary_folder(spark, parent) as staging:
+        rows.write.parquet(draft := storage.join(staging, name))
+        yield _read_back(rows, draft), swap_in
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
 
 
 def _holds_only_a_table(spark: SparkSession, path: str) -> bool:

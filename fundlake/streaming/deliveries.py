@@ -92,7 +92,7 @@ def _unpack_and_inspect(arrivals: DataFrame, landing_dir: str) -> tuple[Delimite
     Several deliveries of one raw name can arrive together, so each gets a ``file_name`` of its own.
     """
     spark = arrivals.sparkSession
-    delivered, damaged = archives.inventory(arrivals, landing_dir)
+    delivered, damaged = archives.inventory(arrivals, landing_dir, few=True)
     daily = delivered.rows.where(name_matches(F.col("raw_name"), DAILY_PATTERN))
     named = daily.withColumn(FILE, F.sha2(F.concat_ws("/", "source_name", "raw_name"), 256))
     folder = scratch_folder(spark, "unpacked")
