@@ -136,18 +136,25 @@ def _judge(docs: DataFrame, key: str, rules: QualityRules) -> DataFrame:
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's two histograms: the median share of each bin, which junk hardly moves.
 
-    Shares are rounded to 10,001 values, and that bounds the state of an exact median.
+    Shares are rounded to 10,001 values and counted first. So the exact medians of a language come
+    from a bounded number of rows, however many documents it has.
     """
-
-    def medians(counts: str, n_bins: int) -> Column:
-        whole = _total(F.col(counts)) / 10_000
-        shares = (F.round(F.try_divide(F.col(counts)[at], whole)) for at in range(n_bins))
-        return F.array(*map(F.median, shares))
-
-    references = profiles.where(~F.col("base_failed")).groupBy("lang").agg(
-        F.count("*").alias("n_docs"),
-        medians("class_counts", len(CHARACTER_CLASSES) + 1).alias("class_reference"),
-        medians("word_counts", rules.n_common_words + 1).alias("word_reference"),
+    sizes = {"class": len(CHARACTER_CLASSES) + 1, "word": rules.n_common_words + 1}
+    shares = F.concat(*(_shares(F.col(f"{kind}_counts")) for kind in sizes))
+    counted = (
+        profiles.where(~F.col("base_failed"))
+        .select("lang", F.posexplode(shares).alias("bin", "share"))
+        .groupBy("lang", "bin", F.rint(F.col("share") * 10_000).alias("share"))
+        .count()
+    )
+    medians = [
+        F.percentile(F.when(F.col("bin") == at, F.col("share")), 0.5, F.col("count"))
+        for at in range(sum(sizes.values()))
+    ]
+    references = counted.groupBy("lang").agg(
+        F.sum(F.when(F.col("bin") == 0, F.col("count"))).alias("n_docs"),
+        F.array(*medians[: sizes["class"]]).alias("class_reference"),
+        F.array(*medians[sizes["class"] :]).alias("word_reference"),
     )
     return references.where(F.col("n_docs") >= rules.min_reference_docs)
 
@@ -234,7 +241,7 @@ def _barrier(rows: DataFrame) -> DataFrame:
 
 
 def _shares(counts: Column) -> Column:
-    return F.transform(counts, lambda count: F.try_divide(count, _total(counts)))
+    return F.zip_with(counts, F.array_repeat(_total(counts), F.size(counts)), F.try_divide)
 
 
 def _total(values: Column) -> Column:
