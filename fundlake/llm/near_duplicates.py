@@ -54,15 +54,15 @@ def drop_near_duplicates(
     The smallest id stays, a null id last. A hash of the text breaks ties, and of rows that are
     equal in both, any one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", F.xxhash64("text"))
-    prints = docs.select(
-        identity.alias("identity"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    )
-    prints = materialize(prints, "fingerprints")
-    distinct = _group_fingerprints(prints, F.col("identity"), max_distance)
-    winners = distinct.groupBy("root").agg(F.min("lowest").alias("identity"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(winners, "identity", "left_semi").select("row.*")
+    # With a plain key, the join reuses the partitions of the grouping, and texts move only once.
+    identity = F.concat_ws(" ", "doc_id", F.xxhash64("text")).alias("identity")
+    hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    prints = materialize(docs.select("doc_id", identity, hashed), "fingerprints")
+    rank = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "identity")
+    distinct = _group_fingerprints(prints, rank, max_distance)
+    winners = distinct.groupBy("root").agg(F.min("lowest")["identity"].alias("identity"))
+    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
+    return rows.join(winners, "identity", "left_semi").select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:

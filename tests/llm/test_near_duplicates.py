@@ -16,7 +16,7 @@ from fundlake.llm.near_duplicates import (
 )
 from tests.builders import table
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import ODD_ROWS, documents, lower_words, prose
+from tests.llm.texts import ODD_ROWS, documents, lower_words, plan_of, prose
 
 
 def fingerprint_by_hand(text):
@@ -82,7 +82,11 @@ def test_exactly_one_row_of_each_group_stays_whole(odd_docs, no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 
 
-def test_a_small_edit_is_a_near_copy_and_a_shared_passage_is_not(spark):
+def test_a_small_edit_is_a_near_copy_and_a_shared_passage_is_not(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     text = prose(1, 3000)
     docs = documents(text, f"{text} and more", prose(2, 300) + text[:400], text.replace(" ", "\n"))
-    assert rows_of(drop_near_duplicates(docs), "doc_id") == [(0,), (2,)]
+    kept = drop_near_duplicates(docs)
+    assert rows_of(kept, "doc_id") == [(0,), (2,)]
+    # One shuffle is that of the texts, the other that of the winners' keys.
+    assert plan_of(kept).count("Exchange hashpartitioning(identity") == 2
