@@ -33,8 +33,9 @@ def pieces(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
         yield values[start:end]
         start = end
-    # An idle worker would otherwise hold on to the memory of its largest task.
-    pa.default_memory_pool().release_unused()
+        # Arrow holds on to freed memory, which NumPy cannot use and an idle worker does not need.
+        if max_bytes >= LARGE_PIECE or end == len(values):
+            pa.default_memory_pool().release_unused()
 
 
 def map_pieces(
