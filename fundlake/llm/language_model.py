@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.llm import batches
 from fundlake.llm.attention import Architecture, AttentionModel
+from fundlake.llm.dealing import deal, gather
 from fundlake.llm.subwords import Subwords
 from fundlake.llm.unigrams import Unigrams
 from fundlake.session import materialize
@@ -90,8 +91,7 @@ def train_model(
     counts = _count_ids(encoded, n_ids, id_type)
     model = AttentionModel.untrained(counts, architecture)
     n_shards = math.ceil(counts.sum() / shard_subwords)
-    dealt = encoded.withColumn("place", F.xxhash64("doc_id", "ids"))
-    dealt = dealt.select("ids", "place", F.pmod("place", F.lit(max(n_shards, 1))).alias("shard"))
+    dealt = deal(encoded.select("doc_id", "ids"), "shard", max(n_shards, 1)).drop("doc_id")
     first, size = 0, 1
     while first < n_shards:
         wave = dealt.where(F.col("shard").between(first, first + size - 1))
@@ -117,7 +117,7 @@ def _count_ids(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
 
 def _train_wave(model: AttentionModel, shards: DataFrame, id_type: np.dtype) -> AttentionModel:
     def train(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by("place")["ids"].combine_chunks()
+        texts = gather(shard, "place")["ids"].combine_chunks()
         trained = model.trained_on(*batches.from_binary(texts, id_type))
         # The last value counts the shards.
         values = np.rint(np.append(trained.parameters, 1) * _FIXED_POINT).astype(np.int64)

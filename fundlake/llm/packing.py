@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm import batches
+from fundlake.llm.dealing import deal, gather
 from fundlake.llm.subwords import Subwords
 
 ID_TYPE = np.dtype("<u4")
@@ -70,8 +71,9 @@ def pack_documents(
     and bounds a task's memory. A pool's padding is less than one sequence. The result does not
     depend on partitioning, so a repeated task gives the same pieces.
 
-    A null or empty text is just ``end_id``. Repeated rows and null ids are packed like any other;
-    ties go by id and text. An empty table gives no rows. Other columns are ignored.
+    A null or empty text is just ``end_id``. Repeated rows and null ids are packed like any other,
+    and spread over the pools too; ties go by id and text. An empty table gives no rows. Other
+    columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), batches.filled_text().alias("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
@@ -79,7 +81,7 @@ def pack_documents(
     subwords = batches.share(docs.sparkSession, Subwords(tokenizer_path))
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        pool = gather(pool, "doc_id", "text")
         ids, bounds = subwords.value.encode(pool["text"].combine_chunks())
         ids = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id)
         sizes = np.diff(bounds) + 1
@@ -97,8 +99,7 @@ def pack_documents(
         }
         return pa.table(columns)
 
-    pooled = docs.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
-    return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+    return deal(docs, "pool", n_pools).groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def place_documents(sizes: np.ndarray, capacity: int, cost: AttentionCost) -> Iterator[Placement]:

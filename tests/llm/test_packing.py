@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from fundlake.llm import queries
 from fundlake.llm.packing import AttentionCost, assemble_sequences, pack_documents, place_documents
+from tests.builders import table
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import ODD_ROWS, documents, prose
+from tests.llm.texts import DOCS, ODD_ROWS, documents, prose
 
 
 def covered(spans):
@@ -68,3 +69,12 @@ def test_pieces_do_not_depend_on_partitions_even_with_ties(spark):
         for rows in (docs, docs.orderBy(docs.doc_id.desc()).repartition(3))
     )
     assert_rows(one, other.collect())
+
+
+def test_a_much_repeated_row_is_packed_whole_in_many_pools(spark, encode):
+    text = prose("viral", 5)
+    docs = table(DOCS, [(None, text, "en")] * 90)
+    pieces = pack_documents(docs, queries.tokenizer_path(), 1, pool_bytes=1_000).collect()
+    filled = covered((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
+    n_tokens = len(encode(text)) + 1
+    assert sum(filled.values()) == 90 * n_tokens and max(filled.values()) <= 15 * n_tokens
