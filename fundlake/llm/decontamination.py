@@ -29,6 +29,9 @@ _LEAKS = "array<struct<item_id:long, start:long, n_words:long, distance:long, si
 _WHOLE_FIELDS = [(name, pa.int64()) for name in ("item_id", "start", "n_words", "distance")]
 _LEAKS_IN_ARROW = pa.list_(pa.struct([*_WHOLE_FIELDS, ("similarity", pa.float64())]))
 _BLOCKS = bit_blocks(5)
+# The index lists each item under blocks with up to this many bits changed. Windows change the rest
+# when they probe it, so a wider radius does not make the broadcast larger.
+_INDEXED_FLIPS = 2
 _SEEN_BITS = 24
 _PROBED_TOGETHER, _HELD_TOGETHER = 4096, 1 << 21
 _ROUNDING = 1e-9
@@ -39,21 +42,24 @@ class Matching:
     """When a window counts as a copy of an item.
 
     Copies that differ only in case, spacing or punctuation are always found. The radius admits
-    about 95% of the windows at a similarity of 0.8, and nearly all from 0.9 on.
+    over 99.5% of the windows at a similarity of 0.8, and more of those that are more similar.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    max_distance: int = 14
+    max_distance: int = 19
     # The most shingles and index entries in one broadcast. A larger benchmark takes more passes.
     index_size: int = 4_000_000
 
     @cached_property
     def flips(self) -> list[np.ndarray]:
-        """Per block, the changes of so few bits that one block of any match shows one of them."""
-        sizes = range(self.max_distance // len(_BLOCKS) + 1)
-        values = [[1 << bit for bit in range(len(block))] for block in _BLOCKS]
-        return [np.array([sum(c) for n in sizes for c in combinations(bits, n)]) for bits in values]
+        """Per block, the changes of bits under which an item is indexed."""
+        return _bit_flips(min(self.max_distance // len(_BLOCKS), _INDEXED_FLIPS))
+
+    @cached_property
+    def probes(self) -> list[np.ndarray]:
+        """Per block, the changes that a window tries. In any match, one meets one of ``flips``."""
+        return _bit_flips(max(self.max_distance // len(_BLOCKS) - _INDEXED_FLIPS, 0))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -132,7 +138,8 @@ class _Index:
     ) -> set[tuple[int, ...]]:
         """Start, end, item and distance of the windows that lie near an item of their size."""
         prints, found = simhash(hashes, starts, ends), set()
-        for keys in _block_keys(lengths, prints):
+        blocks = zip(_block_keys(lengths, prints), self.matching.probes)
+        for keys in (own ^ probe for own, probes in blocks for probe in probes):
             first = np.searchsorted(self.keys, keys)
             n_items = np.searchsorted(self.keys, keys, "right") - first
             for at in range(0, len(keys), _PROBED_TOGETHER):
@@ -172,6 +179,12 @@ class _Index:
         return seen
 
 
+def _bit_flips(most: int) -> list[np.ndarray]:
+    """Per block, all masks of at ``most`` so many bits."""
+    values, sizes = [[1 << bit for bit in range(len(block))] for block in _BLOCKS], range(most + 1)
+    return [np.array([sum(c) for n in sizes for c in combinations(bits, n)]) for bits in values]
+
+
 def _block_keys(lengths: np.ndarray, prints: np.ndarray) -> Iterator[np.ndarray]:
     """Per block, keys made of the item length, the block's number and, lowest, its bits."""
     for number, block in enumerate(_BLOCKS):

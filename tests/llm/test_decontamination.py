@@ -35,7 +35,7 @@ def best_window(text, item, items):
     wanted, matches = fingerprint(own), []
     for start in range(max(len(found) - len(own), 0) + 1):
         window = found[start : start + len(own)]
-        if (distance := (fingerprint(window) ^ wanted).bit_count()) <= 14:
+        if (distance := (fingerprint(window) ^ wanted).bit_count()) <= Matching().max_distance:
             bags = Counter(own) & Counter(window), Counter(own) | Counter(window)
             shared, either = (sum(weights.get(key, 1) for key in bag.elements()) for bag in bags)
             matches.append((start, len(window) + 4, distance, round(shared / either, 12)))
@@ -101,3 +101,16 @@ def test_stored_documents_are_flagged_if_they_quote_an_item_and_are_not_shuffled
     assert "Exchange" not in plan_of(found)
     assert any(quotes for _, quotes in expected)
     assert rows_of(found, "doc_id", "contaminated") == expected
+
+
+@pytest.mark.parametrize("radius", [9, 14, 16, Matching().max_distance])
+def test_barely_similar_quotes_are_found_exactly_within_the_radius(spark, radius):
+    # One word changed in fifty leaves 41 of 51 shingles shared, a similarity of 0.804.
+    items = [" ".join(f"w{seed}x{at}" for at in range(50)) for seed in range(1_000)]
+    quotes = [item.replace("x25 ", "changed ") for item in items]
+    prints = ([fingerprint(shingles_of(text)) for text in pair] for pair in zip(items, quotes))
+    near = [at for at, (one, other) in enumerate(prints) if (one ^ other).bit_count() <= radius]
+    benchmark, matching = table(ITEMS, enumerate(items)).coalesce(1), Matching(max_distance=radius)
+    found = leaks_of(find_leaks(documents(*quotes).coalesce(2), benchmark, matching))
+    assert_rows(found.select("doc_id", "item_id"), zip(near, near))
+    assert radius < Matching().max_distance or len(near) > 0.995 * len(items)
