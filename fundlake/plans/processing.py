@@ -14,7 +14,7 @@ from fundlake.plans import cleaning
 from fundlake.plans.date_formats import DATE_FORMAT, file_formats, with_iso_dates
 from fundlake.plans.lake import Lake
 from fundlake.schemas import DAY, FILE, FUND, NOT_INFORMED, ROW_ID
-from fundlake.session import local_frame, materialize
+from fundlake.session import local_frame, materialize, meanwhile
 from fundlake.sources.delimited import DelimitedFiles, Layout, first_present
 from fundlake.sources.parquet import staged
 
@@ -69,14 +69,13 @@ def process_raw(
     """Clean, validate and write both datasets of ``raw_dir``; return an :class:`Outcome` for each.
 
     A dataset that is missing or fails validation leaves its earlier table in place and does not
-    stop the other. A malformed file raises, also before anything is replaced.
+    stop the other. A malformed file raises before its table is replaced. Both are cleaned at the
+    same time, but the daily table is replaced only once the registry is through.
     """
     lake = Lake.at(processed_dir)
-    outcomes = [
-        process_registry(spark, raw_dir, lake.registry),
-        process_daily(spark, raw_dir, lake.daily, date_formats),
-    ]
-    return local_frame(spark, outcomes, _OUTCOME_SCHEMA)
+    with meanwhile(spark, lambda: process_registry(spark, raw_dir, lake.registry)) as registry:
+        daily = process_daily(spark, raw_dir, lake.daily, date_formats, wait_for=registry)
+    return local_frame(spark, [registry(), daily], _OUTCOME_SCHEMA)
 
 
 def process_registry(spark: SparkSession, raw_dir: str, table_path: str) -> Outcome:
@@ -91,11 +90,16 @@ def process_registry(spark: SparkSession, raw_dir: str, table_path: str) -> Outc
 
 
 def process_daily(
-    spark: SparkSession, raw_dir: str, table_path: str, date_formats: Sequence[str] = ()
+    spark: SparkSession,
+    raw_dir: str,
+    table_path: str,
+    date_formats: Sequence[str] = (),
+    wait_for: Callable[[], object] | None = None,
 ) -> Outcome:
     """Write the typed daily rows of all files to ``table_path``, one per fund, date and file.
 
     Dates must be yyyy-MM-dd, unless there are ``date_formats`` from which each file may use one.
+    ``wait_for`` is called before the table is replaced, and prevents that if it raises.
     """
     source = daily_files(spark, raw_dir)
     if not source:
@@ -105,7 +109,9 @@ def process_daily(
         formats = file_formats(records, "position", date_formats)
         records = with_iso_dates(records, formats, date_formats)
     groups, found = cleaning.daily_groups(records, "position"), Outcome("daily", len(source))
-    return _write_if_valid(found, groups, cleaning.valid_daily_rows, table_path, unique=False)
+    return _write_if_valid(
+        found, groups, cleaning.valid_daily_rows, table_path, unique=False, wait_for=wait_for
+    )
 
 
 def process_daily_records(
@@ -138,6 +144,7 @@ def _write_if_valid(
     valid_rows: Callable[[DataFrame], DataFrame],
     table_path: str,
     unique: bool,
+    wait_for: Callable[[], object] | None = None,
 ) -> Outcome:
     """Read the files once. The gate then needs only the key column of the staged table."""
     read = Observation()
@@ -148,6 +155,8 @@ def _write_if_valid(
         if not finding.passed:
             log.error("the %s dataset failed validation: %s", outcome.dataset, finding.reason)
             return _logged(outcome._replace(status="invalid"))
+        if wait_for:
+            wait_for()
         swap_in()
     return _logged(outcome._replace(n_funds=finding.n_keys, status="written"))
 

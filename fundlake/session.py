@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,6 +92,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def meanwhile[T](spark: SparkSession, job: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """Run ``job`` beside the block, so that a small job does not leave the cluster idle.
+
+    The block gets a function that waits for the job's result. The job shares the caller's job group
+    and scratch folder. The block always waits for it at its end, and raises its error first.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(inheritable_thread_target(spark)(copy_context().run), job)
+        try:
+            yield running.result
+        finally:
+            running.result()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change one setting inside the block."""
