@@ -70,7 +70,9 @@ def extract_main_text(
     templates = materialize(_site_templates(outlines, boxes, prose), "templates")
 
     present = F.array_intersect("subtrees.hash", F.coalesce("templates", F.array()))
-    matched = outlines.join(templates, "host", "left").withColumn("present", present)
+    # As a generator this runs once per page, and is not copied into the lambda below.
+    once = F.explode(F.array(present))
+    matched = outlines.join(templates, "host", "left").withColumn("present", once)
     deleted = F.filter("subtrees", lambda subtree: F.array_contains("present", subtree["hash"]))
     gone = F.transform(deleted, lambda subtree: F.sequence(subtree["start"], subtree["end"] - 1))
     left = F.array_except(F.transform("blocks", lambda _, at: at), F.flatten(gone))
