@@ -217,10 +217,10 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         return pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
 
     hashes = batches.map_pieces(batches.filled_text(), shingle, "array<long>")
-    items = benchmark.select(F.col("item_id").cast("long"), hashes.alias("hashes")).distinct()
-    shingles = items.select(
-        "item_id", F.xxhash64("hashes").alias("content"), F.explode("hashes").alias("hash")
-    )
+    items = benchmark.select(F.col("item_id").cast("long"), hashes.alias("hashes"))
+    # Before the shuffle an item is hashed once. After it, that would be once per shingle.
+    items = items.withColumn("content", F.xxhash64("hashes")).distinct()
+    shingles = items.select("item_id", "content", F.explode("hashes").alias("hash"))
     spread = shingles.groupBy("hash").agg(F.count_distinct("content").alias("n_items"))
     weighted = lookup_join(shingles, spread, ["hash"]).groupBy("item_id", "content")
     listed = weighted.agg(F.collect_list(F.struct("hash", "n_items")).alias("shingles"))

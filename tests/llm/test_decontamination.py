@@ -114,3 +114,9 @@ def test_barely_similar_quotes_are_found_exactly_within_the_radius(spark, radius
     found = leaks_of(find_leaks(documents(*quotes).coalesce(2), benchmark, matching))
     assert_rows(found.select("doc_id", "item_id"), zip(near, near))
     assert radius < Matching().max_distance or len(near) > 0.995 * len(items)
+
+
+def test_a_very_long_item_is_found(spark):
+    text = ODD_ROWS[5][1]
+    found = leaks_of(find_leaks(documents(text), table(ITEMS, [(3, text)])))
+    assert_rows(found, [(0, 3, 0, 200_000, 0, 1.0)])
