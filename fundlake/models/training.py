@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.session import scratch_folder
+
 ROWS_PER_TASK = 50_000
 MAX_TASKS = 20_000
 
@@ -16,10 +18,16 @@ MAX_TASKS = 20_000
 def fit_repeatably(estimator: Estimator, rows: DataFrame, n_rows: int, *keys: str) -> Model:
     """Fit on rows arranged by their unique ``keys``, whatever files or cluster they came from.
 
-    Seeded sampling and floating-point sums both depend on that arrangement.
+    Seeded sampling and floating-point sums both depend on that arrangement. The model comes
+    without its training summary.
     """
     tasks = min(1 + n_rows // ROWS_PER_TASK, MAX_TASKS)
-    return estimator.fit(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    model = estimator.fit(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    # A summary can hold the session, which cannot be sent to tasks once it has observed a metric.
+    # Saving leaves the summary behind.
+    path = scratch_folder(rows.sparkSession, "model")
+    model.save(path)
+    return type(model).load(path)
 
 
 def feature_vector(features: Iterable[Column]) -> Column:

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fundlake.models import anomalies, factors, peers, weekly_flows
@@ -87,6 +88,17 @@ def test_heavy_outflows_get_higher_risks(spark, data_dir):
     assert (heavy[:, None] > calm).mean() >= 0.75
 
 
+def test_risks_are_estimated_in_a_session_that_has_observed_a_metric(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+
+    weeks = [(key, at, flow) for key, flow in ((A, -9), (B, 1)) for at in range(1, 70, 7)]
+    stored = facts(*(report(key, at, flow=flow, vl_patrim_liq=100) for key, at, flow in weeks))
+    risks = dict(rows_of(weekly_flows.redemption_risk(stored, day(64)), "cnpj_fundo", "risk"))
+    assert risks[B] < 0.1 and risks[A] > 0.9
+
+
 @pytest.mark.parametrize("estimate", [weekly_flows.forecast_flows, weekly_flows.redemption_risk])
 def test_an_estimate_uses_nothing_from_its_week_or_later(spark, data_dir, estimate):
     stored, week = Snapshot(spark, data_dir).facts, models.FIRST_TEST_WEEK
