@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics.history import by_date, daily_quotes, to_date
 from fundlake.functions.finance import return_pct
-from fundlake.functions.numbers import total
 from fundlake.schemas import DAY, FUND, MONEY_TOTAL, NET_FLOW, QUOTE, REPORT_ID
 
 # A quote is compared with the median of itself and this many reports on either side.
@@ -21,27 +20,39 @@ def frozen_quotes(facts: DataFrame, min_reports: int = 5) -> DataFrame:
 
     Investors who deal at a stale price gain or lose that jump, ``catch_up_pct``, at the others'
     cost. It is null while the quote is still frozen.
+
+    Nearly every report starts a run, so grouping by run would hold them all in memory. Each run is
+    instead read off the fund's running totals, at its last report.
     """
+    quote, next_quote = F.col(QUOTE), F.col("next_quote")
+    starts, ends = F.col("starts"), ~quote.eqNullSafe(next_quote)
     marked = daily_quotes(facts, NET_FLOW).withColumns(
         {
-            "moved": ~F.col(QUOTE).eqNullSafe(F.lag(QUOTE).over(by_date())),
+            "starts": ~quote.eqNullSafe(F.lag(QUOTE).over(by_date())),
             "next_quote": F.lead(QUOTE).over(by_date()),
         }
     )
-    runs = (
-        marked.withColumn("run", F.count_if("moved").over(to_date()))
-        .groupBy(FUND, "run", QUOTE)
-        .agg(
-            F.min(DAY).alias("start_date"),
-            F.max(DAY).alias("end_date"),
-            F.count("*").alias("n_reports"),
-            total(NET_FLOW, MONEY_TOTAL).alias("net_flow"),
-            F.max_by("next_quote", DAY).alias("next_quote"),
+    if min_reports > 1:
+        marked = marked.where(~(starts & ends))
+
+    flow, n_so_far, flow_so_far = F.zeroifnull(NET_FLOW), F.col("n_so_far"), F.col("flow_so_far")
+    totals = {"n_so_far": F.count("*").over(to_date()), "flow_so_far": F.sum(flow).over(to_date())}
+    opening = F.struct(DAY, (n_so_far - 1).alias("n"), (flow_so_far - flow).alias("flow"))
+    return (
+        marked.withColumns(totals)
+        .withColumn("opening", F.last(F.when(starts, opening), ignorenulls=True).over(to_date()))
+        .where(ends)
+        .select(
+            FUND,
+            QUOTE,
+            F.col("opening")[DAY].alias("start_date"),
+            F.col(DAY).alias("end_date"),
+            (n_so_far - F.col("opening.n")).alias("n_reports"),
+            (flow_so_far - F.col("opening.flow")).cast(MONEY_TOTAL).alias("net_flow"),
+            return_pct(next_quote, quote).alias("catch_up_pct"),
         )
         .where(F.col("n_reports") >= min_reports)
     )
-    catch_up = return_pct(F.col("next_quote"), F.col(QUOTE))
-    return runs.withColumn("catch_up_pct", catch_up).drop("run", "next_quote")
 
 
 def misplaced_decimals(facts: DataFrame) -> DataFrame:

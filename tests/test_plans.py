@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fundlake.analytics.quotes import frozen_quotes
 from fundlake.operators.joins import keep_known_keys
 from fundlake.plans import reports
 from fundlake.plans.load import stored_near
@@ -77,6 +78,12 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, data_dir
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_frozen_quotes_are_found_in_one_sort_and_without_a_table_of_all_runs(skewed, plan_of):
+    last_stage = plan_of(frozen_quotes(skewed)).partition("Exchange")[0]
+    assert "Window" in last_stage and "Aggregate" not in last_stage
+    assert last_stage.count("Sort ") == 1
+
+
 def test_the_returns_report_reads_only_what_it_uses(spark, data_dir, plan_of, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(all_queries()["daily_returns_report"](spark, data_dir))
