@@ -43,7 +43,8 @@ def upsert_reports(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     )
 
     highest_id = facts.highest_id()
-    updates = changes.where(F.col(REPORT_ID).isNotNull())
+    # Stored on their own, a few updates are seen to be few, and the facts join them unshuffled.
+    updates = materialize(changes.where(F.col(REPORT_ID).isNotNull()), "updates")
     if months := facts.partitions_of(changes):
         warehouse.announce_correction(updates)
         inserts, reserved = facts.number(changes.where(F.col(REPORT_ID).isNull()), highest_id)

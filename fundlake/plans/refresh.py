@@ -3,8 +3,8 @@
 The work of a refresh follows the change. New facts are told by their ids, and jobs that correct
 stored rows say which funds and dates they touched. Only those funds are recomputed, from the month
 of their first change on. A summary of each fund's months gives the peak so far and tells how far
-back to read, so older facts stay unread. A report is stored by month and bucket of funds, and only
-the partitions whose rows come out different are rewritten.
+back to read, so older facts stay unread. A report is stored by month and bucket of funds. The
+partitions that hold a change are rewritten, and later ones only if their rows come out different.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import in_months, month_start
-from fundlake.operators.columns import union_all
+from fundlake.operators.columns import default_columns, union_all
+from fundlake.operators.joins import latest_current
 from fundlake.plans import reports
-from fundlake.plans.warehouse import Warehouse
-from fundlake.schemas import DAY, FUND, NET_FLOW, QUOTE, REPORT_ID
-from fundlake.session import materialize
+from fundlake.plans.warehouse import ONLY_NAME, Warehouse
+from fundlake.schemas import DAY, FUND, NAME, NET_FLOW, QUOTE, REPORT_ID, VERSION_ID
+from fundlake.session import materialize, meanwhile
 from fundlake.settings import REPORT_BUCKETS
 from fundlake.sources import storage
 from fundlake.sources.table import Notes, Table
@@ -46,18 +47,29 @@ class ReportTable(Table):
 
 
 def follow_reports(warehouse: Warehouse, folder: str | None = None) -> dict[str, DataFrame]:
-    """Keep the tables ``returns`` and ``drawdowns`` up to date, by default inside ``warehouse``."""
+    """Keep the tables ``returns`` and ``drawdowns`` up to date, by default inside ``warehouse``.
+
+    Both are worked on at the same time, so that one's small steps do not leave the cluster idle.
+    """
     spark, folder = warehouse.spark, folder or warehouse.root
-    return {
-        name: follow(ReportTable(spark, storage.join(folder, name)), warehouse)
-        for name, follow in (("returns", follow_returns), ("drawdowns", follow_drawdowns))
-    }
+
+    def update(name: str, follow: Callable[[ReportTable, Warehouse], DataFrame]) -> DataFrame:
+        # A table object remembers the markers that it has read, so threads do not share one.
+        own = Warehouse(spark, warehouse.root)
+        return follow(ReportTable(spark, storage.join(folder, name)), own)
+
+    with meanwhile(spark, lambda: update("drawdowns", follow_drawdowns)) as drawdowns:
+        return {"returns": update("returns", follow_returns), "drawdowns": drawdowns()}
 
 
 def follow_returns(report: ReportTable, warehouse: Warehouse) -> DataFrame:
     """Write the returns report, or update it for the warehouse's new facts and corrections."""
     corrected, notes = _pending_corrections(report, warehouse)
-    return refresh_returns(report, warehouse.facts, warehouse.funds.read(), corrected, notes)
+    funds, renamed = warehouse.funds.read(), None
+    if corrected is not None:
+        listed = default_columns(corrected, {ONLY_NAME: F.lit(False)})
+        corrected, renamed = listed.where(~F.col(ONLY_NAME)), listed.where(ONLY_NAME)
+    return refresh_returns(report, warehouse.facts, funds, corrected, notes, renamed=renamed)
 
 
 def follow_drawdowns(report: ReportTable, warehouse: Warehouse) -> DataFrame:
@@ -74,19 +86,24 @@ def refresh_returns(
     corrected: DataFrame | None = None,
     notes: Notes | None = None,
     new: DataFrame | None = None,
+    renamed: DataFrame | None = None,
 ) -> DataFrame:
     """Write or update the returns report, and return all of it.
 
     ``corrected`` has the funds and dates of restated or removed facts. A null date stands for all
-    of a fund's, as after a change of its name. A caller who has the ``new`` facts at hand saves
-    the search for them.
+    of a fund's, as after a change of its versions. A caller who has the ``new`` facts at hand saves
+    the search for them. ``renamed`` funds had and still have one current version, so their stored
+    rows only take its name.
     """
 
     def compute(rows: DataFrame) -> DataFrame:
         return reports.returns_rows(rows, funds)
 
+    names = None
+    if renamed is not None:
+        names = latest_current(funds.join(renamed, FUND, "left_semi"), FUND, VERSION_ID)
     # Every quote gives the report after it a row, so this many fill the moving average.
-    _refresh(report, facts, compute, reports.AVERAGED_REPORTS, corrected, notes or {}, new)
+    _refresh(report, facts, compute, reports.AVERAGED_REPORTS, corrected, notes or {}, new, names)
     return report.read().select(*reports.RETURNS_COLUMNS)
 
 
@@ -113,6 +130,7 @@ def _refresh(
     corrected: DataFrame | None,
     notes: Notes,
     new: DataFrame | None = None,
+    names: DataFrame | None = None,
 ) -> None:
     """Only the last write records progress, and all before it can be repeated."""
     covered = report.note(_COVERED_ID)
@@ -129,27 +147,66 @@ def _refresh(
     changed = materialize(changed.agg(F.max(REPORT_ID).alias("newest")), "changed-months")
     newest_by_month = dict(changed.groupBy(_MONTH).agg(F.max("newest")).collect())
     notes = {**notes, _COVERED_ID: max([covered, *filter(None, newest_by_month.values())])}
-    if not newest_by_month:
+    if not newest_by_month and names is None:
         report.annotate(notes)
         return
     if months := newest_by_month.keys() - {None}:
         report.summary.replace(_summarize(_read(facts, months)), months)
 
-    spans = materialize(_months_to_read(report.summary.read(), changed, run_up), "spans")
-    partition = F.when(F.col("is_stale"), report.partition_by)
-    listed = spans.withColumn(DAY, F.col(_MONTH)).select(_MONTH, partition).distinct().collect()
-    stale = spans.where("is_stale")
-
-    needed = _join_months(_read(facts, {month for month, _ in listed}), spans, "inner")
-    fresh = _join_months(compute(materialize(needed, "needed")), stale, "left_semi")
-    fresh = materialize(fresh, "fresh")
-    stored = report.read({value for _, value in listed if value})
-    if differing := _differing(report, _join_months(stored, stale, "left_semi"), fresh):
-        standing = _join_months(report.read(differing), stale, "left_anti")
-        renewed = fresh.where(report.within(differing))
-        report.replace(standing.unionByName(renewed), differing, notes)
-    else:
+    summary = report.summary.read()
+    spans = _months_to_read(summary, changed, run_up)
+    if names is not None:
+        relabelled = summary.join(names, FUND).select(FUND, _MONTH, F.col(NAME).alias("new_name"))
+        spans = union_all([spans, relabelled.withColumn("is_changed", F.lit(True))])
+    _rewrite(report, facts, compute, materialize(spans, "spans"), notes)
+
+
+def _rewrite(
+    report: ReportTable,
+    facts: Facts,
+    compute: Callable[[DataFrame], DataFrame],
+    spans: DataFrame,
+    notes: Notes,
+) -> None:
+    """Recompute the stale months of ``spans``, and give the other rows any ``new_name``.
+
+    A fund's months run on to its last one, so facts and stored rows meet just one row per fund.
+    """
+    is_stale, is_changed = F.col("is_stale"), F.col("is_changed")
+    month_read = F.when(is_stale.isNotNull(), F.col(_MONTH))
+    listed = month_read, *(F.when(flag, report.partition_by) for flag in (is_changed, is_stale))
+    found = spans.withColumn(DAY, F.col(_MONTH)).agg(*map(F.collect_set, listed)).first()
+    months, differing, stale = map(set, found)
+
+    renames = "new_name" in spans.columns
+    bounds = spans.groupBy(FUND).agg(
+        F.min(month_read).alias("read_from"),
+        F.min(F.when(is_stale, F.col(_MONTH))).alias("stale_from"),
+        F.max("earlier_peak").alias("earlier_peak"),
+        *([F.max("new_name").alias("new_name")] if renames else []),
+    )
+    bounds = materialize(bounds, "bounds")
+    is_recomputed = F.coalesce(F.col(DAY) >= F.col("stale_from"), F.lit(False))
+
+    def recomputed(rows: DataFrame) -> DataFrame:
+        return rows.join(bounds, FUND).where(is_recomputed).select(*rows.columns)
+
+    recent = _read(facts, months)
+    needed = recent.join(bounds, FUND).where(F.col(DAY) >= F.col("read_from"))
+    needed = materialize(needed.select(*recent.columns, "earlier_peak"), "needed")
+    fresh = recomputed(compute(needed))
+    if doubtful := stale - differing:
+        fresh, stored = materialize(fresh, "fresh"), recomputed(report.read(doubtful))
+        differing.update(_differing(report, stored, fresh.where(report.within(doubtful))))
+        fresh = fresh.where(report.within(differing))
+    if not differing:
         report.annotate(notes)
+        return
+
+    standing = report.read(differing).join(bounds, FUND, "left").where(~is_recomputed)
+    if renames:
+        standing = standing.withColumn(NAME, F.coalesce("new_name", NAME))
+    report.replace(standing.select(*fresh.columns).unionByName(fresh), differing, notes)
 
 
 def _read(facts: Facts, months: Collection[date] | None = None) -> DataFrame:
@@ -171,8 +228,8 @@ def _summarize(facts: DataFrame) -> DataFrame:
 def _months_to_read(summary: DataFrame, changed: DataFrame, run_up: int) -> DataFrame:
     """The months of changed funds that are ``is_stale``, and before them enough for the run-up.
 
-    ``earlier_peak`` is a fund's highest quote before its stale months. The windows have one row
-    per month, however many facts a fund has.
+    ``is_changed`` marks those with a change of their own, and ``earlier_peak`` is a fund's highest
+    quote before its stale months. The windows have one row per month, however many facts it has.
     """
     marks = changed.select(FUND, _MONTH, F.lit(True).alias("is_changed"))
     months = (
@@ -184,19 +241,17 @@ def _months_to_read(summary: DataFrame, changed: DataFrame, run_up: int) -> Data
     of_fund = Window.partitionBy(FUND)
     later = of_fund.orderBy(F.desc(_MONTH)).rowsBetween(Window.unboundedPreceding, -1)
     is_settled = ~F.col("is_stale")
+    is_changed = F.col("is_changed").isNotNull() | F.max(F.isnull(_MONTH)).over(of_fund)
     return (
         months.withColumn("is_stale", F.count("is_changed").over(of_fund.orderBy(_MONTH)) > 0)
         .withColumn("earlier_peak", F.max(F.when(is_settled, F.col("peak"))).over(of_fund))
+        .withColumn("is_changed", is_changed)
         .withColumn("n_nearer", F.sum(F.when(is_settled, F.col("n_quotes"))).over(later))
         .where(F.col(_MONTH).isNotNull() & (~is_settled | (F.zeroifnull("n_nearer") < run_up)))
-        .select(FUND, _MONTH, "is_stale", "earlier_peak")
+        .select(FUND, _MONTH, "is_stale", "is_changed", "earlier_peak")
     )
 
 
-def _join_months(rows: DataFrame, months: DataFrame, how: str) -> DataFrame:
-    return rows.withColumn(_MONTH, month_start(DAY)).join(months, [FUND, _MONTH], how).drop(_MONTH)
-
-
 def _differing(report: Table, old: DataFrame, new: DataFrame) -> list[str]:
     """The partitions in which the sums of the rows' hashes differ."""
     digest = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(28,0)")

@@ -82,8 +82,8 @@ def update_from_lake(lake: Lake, warehouse: Warehouse, reports_dir: str, as_of:
 
     stages = {"funds": funds, "calendar": days.withColumn("action", F.lit("added")), "facts": facts}
     stages |= {name: rows.withColumn("action", F.lit("stored")) for name, rows in reports.items()}
-    actions = (rows.select(F.lit(name).alias("stage"), "action") for name, rows in stages.items())
-    volumes = union_all(actions).groupBy("stage", "action").agg(F.count("*").alias("n_rows"))
+    actions = (rows.groupBy(F.lit(name).alias("stage"), "action") for name, rows in stages.items())
+    volumes = union_all(groups.agg(F.count("*").alias("n_rows")) for groups in actions)
     return Results(**reports, volumes=write_parquet(volumes, storage.join(reports_dir, "volumes")))
 
 

@@ -11,8 +11,8 @@ from fundlake.functions.dates import date_literal
 from fundlake.operators.columns import union_all
 from fundlake.operators.joins import latest_current
 from fundlake.plans.load import dimension_attributes, stamp_version
-from fundlake.plans.warehouse import Warehouse
-from fundlake.schemas import ATTRIBUTES, EXTRACT_DATE, FUND, VERSION_ID
+from fundlake.plans.warehouse import ONLY_NAME, Warehouse
+from fundlake.schemas import ATTRIBUTES, EXTRACT_DATE, FUND, NAME, VERSION_ID
 from fundlake.session import materialize
 
 HISTORY_COLUMNS = (*ATTRIBUTES, "valid_from", "valid_to", "is_current")
@@ -44,7 +44,7 @@ def merge_versions(warehouse: Warehouse, registry: DataFrame, as_of: date) -> Da
                 "is_current": F.col("is_current") & ~closes,
             }
         )
-        warehouse.announce_correction(changed)
+        warehouse.announce_correction(_named_anew(changed, stored))
         opened, reserved = funds.number(stamp_version(changed, as_of), highest_id)
         funds.replace(union_all([updated, opened]), notes=reserved, spread=False)
 
@@ -134,3 +134,18 @@ def change_log(extracts: DataFrame) -> DataFrame:
         ),
     ]
     return sightings.select(F.inline(F.array_compact(F.array(*entries))))
+
+
+def _named_anew(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``changed`` funds that reports show differently from now on.
+
+    A fund with exactly one current version keeps its report rows, under a new name at most.
+    """
+    current = stored.where("is_current").groupBy(FUND)
+    names = current.agg((F.count("*") == 1).alias("is_single"), F.max(NAME).alias("old_name"))
+    is_single = F.coalesce("is_single", F.lit(False))
+    return (
+        changed.join(names, FUND, "left")
+        .where(~(is_single & F.col(NAME).eqNullSafe(F.col("old_name"))))
+        .select(FUND, (is_single & F.col(NAME).isNotNull()).alias(ONLY_NAME))
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import in_months, month_start
+from fundlake.operators.columns import default_columns
 from fundlake.operators.constraints import TableSpec, check_constraints, conform_types
 from fundlake.operators.ordering import surrogate_keys
 from fundlake.schemas import DAY, DIM_DATE, DIM_FUND, FACT, FUND
@@ -21,6 +22,8 @@ from fundlake.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
 
+ONLY_NAME = "only_name"
+
 _HIGHEST_ID = "highest_id"
 _CORRECTION = "correction"
 
@@ -156,12 +159,14 @@ class Warehouse:
     def announce_correction(self, touched: DataFrame) -> None:
         """List in ``corrections`` the funds and dates whose stored rows are about to change.
 
-        Rows without a date stand for all of a fund's. Reports read the list to refresh only these.
+        Rows without a date stand for all of a fund's, and a true ``only_name`` says that its one
+        current version is merely renamed. Reports read the list to refresh only these.
         It is written first, because after a stop an entry too many costs nothing but time.
         """
         number = self.n_corrections()
         month = month_start(DAY) if DAY in touched.columns else F.lit(None).cast("date")
-        listed = touched.select(FUND, month.alias(DAY), F.lit(number).alias(_CORRECTION))
+        marked = default_columns(touched, {ONLY_NAME: F.lit(False)})
+        listed = marked.select(FUND, month.alias(DAY), ONLY_NAME, F.lit(number).alias(_CORRECTION))
         self.corrections.append(listed.distinct(), {_CORRECTION: number + 1}, spread=False)
 
     def n_corrections(self) -> int:

@@ -83,8 +83,8 @@ def refresh_after_fund_changes(
 ) -> DataFrame:
     """Write the returns report, merge the lake's registry and update it; the updated report.
 
-    No fact changes here. Only funds that were renamed, or gained or lost a current version, are
-    recomputed.
+    No fact changes here. Only funds that gained or lost a current version are recomputed, and the
+    rows of renamed ones take the new name.
     """
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()

@@ -1,6 +1,7 @@
 """The two standard reports on hand-worked rows, and their refresh."""
 
 import random
+import threading
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -13,7 +14,7 @@ from fundlake.plans.update import update_from_lake
 from fundlake.plans.versions import merge_versions
 from fundlake.settings import HOT_KEY_ROWS, SLICE_ROWS
 from fundlake.sources.table import Table
-from tests.builders import A, B, C, day, facts, fund, lake_daily, registry, report, versions
+from tests.builders import A, B, C, day, facts, fund, lake_daily, registry, report, stop, versions
 from tests.compare import assert_rows, rows_of
 
 # Day, quote and net flow; then return, flow average, peak and drawdown.
@@ -172,6 +173,40 @@ def test_a_refresh_opens_no_facts_from_before_its_run_up(spark, tmp_path):
     assert_rows(refreshed, returns_report(everything, funds).collect())
 
 
+def test_new_names_and_attributes_reach_the_report_without_recomputing_it(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    returns = refresh.ReportTable(spark, str(tmp_path / "returns"))
+    warehouse.funds.append(versions(fund(A, "OLD"), fund(B), fund(C), fund(C)))
+    days = [*range(1, 10), *range(32, 42)]
+    warehouse.facts.append(facts(*(report(key, at, at, at) for key in (A, B, C) for at in days)))
+    refresh.follow_returns(returns, warehouse)
+    merge_versions(warehouse, registry(fund(A, "BRIEF"), fund(B, classe="other")), day(50))
+    merge_versions(warehouse, registry(fund(A, "NEW"), fund(C, classe="other")), day(51))
+    corrections.upsert_reports(warehouse, lake_daily(report(A, 70, 5, 5)))
+    rebuilt = returns_report(warehouse.facts.read(), warehouse.funds.read()).collect()
+
+    computed, compute = [], refresh.reports.returns_rows
+
+    def recording(rows, funds):
+        computed.extend(rows_of(rows, "cnpj_fundo", "dt_comptc"))
+        return compute(rows, funds)
+
+    monkeypatch.setattr(refresh.reports, "returns_rows", recording)
+    # Every stale partition holds a change, so none needs comparing.
+    monkeypatch.setattr(refresh, "_differing", stop)
+    assert_rows(refresh.follow_returns(returns, warehouse), rebuilt)
+    # A needs February as the run-up to its new fact, and C no longer has its rows twice.
+    assert computed == [(A, day(at)) for at in (*range(32, 42), 70)] + [(C, day(at)) for at in days]
+
+
+def test_both_reports_are_followed_at_the_same_time(warehouse, monkeypatch):
+    both = threading.Barrier(2, timeout=10)
+    for name in ("follow_returns", "follow_drawdowns"):
+        monkeypatch.setattr(refresh, name, lambda *_: both.wait())
+    assert sorted(refresh.follow_reports(warehouse).values()) == [0, 1]
+
+
 def test_a_second_update_from_the_lake_changes_nothing(spark, warehouse, tmp_path):
     warehouse.funds.append(versions(fund(A, "OLD")))
     warehouse.facts.append(facts(report(A, 1, 10), report(A, 2, 40), report(A, 40, 20)))
